@@ -41,7 +41,7 @@ def apply_frequency_rules(
     """Return an alert for each stored action and valid rule whose threshold it reaches."""
     counters = load_frequency_rules(spark, rules, report)
     events = counters.fan_out(open_table(spark, source, "user_actions"), *RECEIVING_ORDER)
-    alerts = counters.alerts(RULE_COUNTER.trailing_counts(events, period_count=counters.period_ms))
+    alerts = counters.alerts(RULE_COUNTER.trailing_counts(events, period_count=counters.period))
     return alerts.select("rule_id", "action_id", "counter_key", "period_count")
 
 

@@ -1,6 +1,5 @@
 """Frequency alerts on a stream of actions that arrives in receiving order."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,11 +55,10 @@ def alert_on_frequency(
     that length, however busy the key, and an action may be counted for that much too long.
     """
     rule = FrequencyRule.of(fields, period, unit, threshold)
-    counter = replace(KEY_COUNTER, granularity=granularity)
 
     def step(actions: DataFrame, state: State) -> list[Write]:
         arrivals = new_arrivals(actions, state, RECEIVING_ORDER)
-        counted = continue_trailing_counts(arrivals, state, counter, rule.period)
+        counted = continue_trailing_counts(arrivals, state, KEY_COUNTER, rule.period, granularity)
         alerts = counted.where(F.col("period_count") >= rule.threshold)
         return [ALERTS.append(alerts.withColumn("severe", F.col("period_count") >= severe_threshold))]
 
@@ -87,7 +85,8 @@ def alert_once_per_period(
     def step(actions: DataFrame, state: State) -> list[Write]:
         arrivals = new_arrivals(actions, state, RECEIVING_ORDER)
         periods = continue_fixed_periods(arrivals, state, KEY_COUNTER, rule.period, rule.threshold)
-        return [PERIOD_ALERTS.upsert(periods.where("trigger_id IS NOT NULL"))]
+        alerts = periods.where("trigger_id IS NOT NULL").withColumnRenamed("period_count", "events")
+        return [PERIOD_ALERTS.upsert(alerts)]
 
     keyed = keyed_actions(open_stream(spark, source, "user_actions"), rule.fields)
     return StreamJob(keyed, step, open_store(spark, output), progress)
@@ -103,7 +102,7 @@ def alert_by_rules(
     def step(actions: DataFrame, state: State) -> list[Write]:
         arrivals = new_arrivals(actions, state, RECEIVING_ORDER)
         events = Arrivals(counters.fan_out(arrivals.rows, *RECEIVING_ORDER), arrivals.watermark)
-        counted = continue_trailing_counts(events, state, RULE_COUNTER, counters.period_ms)
+        counted = continue_trailing_counts(events, state, RULE_COUNTER, counters.period)
         return [RULE_ALERTS.append(counters.alerts(counted))]
 
     return StreamJob(open_stream(spark, source, "user_actions"), step, store, progress)

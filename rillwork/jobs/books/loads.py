@@ -57,7 +57,7 @@ def insert_books_exactly_once(
     def step(batch: DataFrame, state: State) -> list[Write]:
         records = new_arrivals(batch, state, ["feed_id"]).rows
         first = first_per_key(records.where(IS_VALID), ["book_id"], ["feed_id"])
-        inserted = materialize(first.join(store.read(INSERTED, matching=first), "book_id", "anti"))
+        inserted = materialize(first.join(store.read(INSERTED), "book_id", "anti"))
         refused = records.dropDuplicates(["feed_id"]).join(inserted, "feed_id", "anti")
         outcome = F.expr(f"if({IS_VALID}, 'duplicate_key', 'invalid')")
         return [INSERTED.append(inserted), REFUSED.append(refused.withColumn("outcome", outcome))]

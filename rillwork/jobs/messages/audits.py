@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import HOUR, period_start
 from rillwork.jobs.messages.parsing import IS_BAD, IS_GOOD, POSITION, parse_messages
+from rillwork.plans.scratch import materialize_as_table
 from rillwork.plans.timeline import Timeline
 from rillwork.sources.tables import read_table
 
@@ -28,11 +29,30 @@ def message_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataF
 
 def message_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets, between a partition's lowest and highest, that never arrived."""
-    offsets = read_table(spark, data_dir, "topic_messages").select(*POSITION)
-    line = Timeline.of(offsets, ["partition_no"], ["msg_offset"]).following(next_offset="msg_offset")
-    return line.rows.where("next_offset - 1 > msg_offset").selectExpr(
+    edges = _run_edges(read_table(spark, data_dir, "topic_messages"))
+    line = Timeline.of(edges, ["partition_no"], ["msg_offset"]).following(next_offset="msg_offset")
+    return line.rows.where("ends_run AND next_offset - 1 > msg_offset").selectExpr(
         "partition_no",
         "msg_offset + 1 AS first_missing",
         "next_offset - 1 AS last_missing",
         "next_offset - 1 - msg_offset AS missing",
     )
+
+
+def _run_edges(messages: DataFrame) -> DataFrame:
+    """Find the offsets that may begin or end an unbroken run, so that only they need sorting.
+
+    Offsets are packed into 64-bit masks before the shuffle, which also merges redeliveries.
+    """
+    masks = messages.groupBy("partition_no", F.expr("msg_offset & -64 AS base")).agg(
+        F.expr("bit_or(shiftleft(1L, int(msg_offset & 63))) AS mask")
+    )
+    edges = masks.selectExpr(
+        "*", "mask & ~shiftleft(mask, 1) AS starts", "mask & ~shiftrightunsigned(mask, 1) AS ends"
+    )
+    bits = edges.withColumn("bit", F.expr("explode(sequence(0, 63))"))
+    return materialize_as_table(
+        bits.where("getbit(starts | ends, bit) = 1").selectExpr(
+            "partition_no", "base + bit AS msg_offset", "getbit(ends, bit) = 1 AS ends_run"
+        )
+    )

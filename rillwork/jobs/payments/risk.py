@@ -1,28 +1,49 @@
 """Learning the chance that a payment is disputed, with Spark's logistic regression."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import utc_date
 from rillwork.jobs.payments.discounts import with_recent_actions
 from rillwork.plans.scratch import materialize, scratch_folder
+from rillwork.sources.bounded import from_records
 from rillwork.sources.tables import read_table
 
-# Each number enters as a piecewise linear curve through these knots. The model can then follow
-# a threshold or a plateau, and an absurd value weighs no more than the outermost knot.
+
+@dataclass(frozen=True)
+class Curve:
+    """A number that enters the model as a piecewise linear curve through `knots`.
+
+    The model can then follow a threshold or a plateau, and an absurd value weighs no more than
+    the outermost knot. Values are taken in steps of `grain`.
+    """
+
+    value: str
+    grain: float
+    knots: tuple[float, ...]
+
+    def ramps(self) -> list[Column]:
+        """Return one feature per pair of knots, rising from 0 to 1 between them."""
+        stepped = f"ceil({self.value} / {self.grain}D) * {self.grain}D"
+        return [
+            F.expr(f"least(greatest({stepped} - {low}D, 0D) / {high - low}D, 1D)")
+            for low, high in pairwise(self.knots)
+        ]
+
+
 CURVES = {
-    "activity": ("log2(1 + recent_actions)", [0, 3, 4, 5, 6, 7, 9, 14]),
-    "price": ("log2(1 + greatest(double(price), 0))", [0, 4, 7, 10, 14]),
-    "discount": ("coalesce(double(discount), 1)", [0, 0.25, 0.5, 0.75, 1]),
+    "activity": Curve("log2(1 + recent_actions)", 0.5, (0, 3, 4, 5, 6, 7, 9, 14)),
+    "price": Curve("log2(1 + greatest(double(price), 0))", 0.25, (0, 4, 7, 10, 14)),
+    "discount": Curve("least(double(discount), 1)", 0.125, (0, 0.25, 0.5, 0.625, 0.75, 1)),
 }
-CHANNEL_BUCKETS = 256
+CHANNEL_BUCKETS = 64
 MAX_ITERATIONS = 30
 
 # The penalty on the weights counts as much as this many payments, so it fades as data grows.
@@ -32,29 +53,32 @@ PRIOR_STRENGTH = 10
 def fit_risk_model(payments: DataFrame, model_path: str) -> None:
     """Fit a model on the labelled ones among payments with `recent_actions`, and save it.
 
-    Without examples of both labels there is nothing to tell apart, and the risk is a constant.
+    Payments with equal features are merged into one weighted example, so the data is read once
+    and the iterations run on a table that does not grow with it.
     """
-    labelled = payments.where("disputed IS NOT NULL")
-    examples, disputes = labelled.agg(F.count("*"), F.count_if("disputed")).first()
-    if 0 < disputes < examples:
-        stages = [
-            FeatureHasher(inputCols=["channel"], outputCol="channels", numFeatures=CHANNEL_BUCKETS),
-            VectorAssembler(inputCols=[*_features(), "channels"], outputCol="features"),
-            LogisticRegression(maxIter=MAX_ITERATIONS, tol=1e-4, regParam=PRIOR_STRENGTH / examples),
-        ]
-    else:
-        rate = (disputes + 1) / (examples + 2)
-        stages = [SQLTransformer(statement=f"SELECT *, double({rate}) AS risk FROM __THIS__")]
-    training = _with_features(labelled).withColumn("label", F.col("disputed").cast("double"))
-    Pipeline(stages=stages).fit(training).save(model_path)
+    features = _features()
+    labelled = payments.where("disputed IS NOT NULL").withColumns(features)
+    examples = labelled.groupBy(*features, "channel", F.expr("double(disputed) AS label")).count()
+    # One featureless example of each label keeps the model defined if a label never occurs.
+    smoothing = from_records(payments.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count long")
+    examples = examples.unionByName(smoothing, allowMissingColumns=True).fillna(0)
+    examples = materialize(examples.hint("rebalance"))
+    [total] = examples.agg(F.sum("count")).first()
+
+    stages = [
+        FeatureHasher(inputCols=["channel"], outputCol="channels", numFeatures=CHANNEL_BUCKETS),
+        VectorAssembler(inputCols=[*features, "channels"], outputCol="features"),
+        LogisticRegression(
+            weightCol="count", regParam=PRIOR_STRENGTH / total, maxIter=MAX_ITERATIONS, tol=1e-4
+        ),
+    ]
+    Pipeline(stages=stages).fit(examples).save(model_path)
 
 
 def score_risk(payments: DataFrame, model_path: str) -> DataFrame:
     """Add the `risk` that a saved model gives to payments with `recent_actions`."""
-    scored = PipelineModel.load(model_path).transform(_with_features(payments))
-    if "risk" not in scored.columns:
-        scored = scored.withColumn("risk", vector_to_array("probability")[1])
-    return scored.select(*payments.columns, "risk")
+    scored = PipelineModel.load(model_path).transform(payments.withColumns(_features()))
+    return scored.select(*payments.columns, vector_to_array("probability")[1].alias("risk"))
 
 
 def learned_payment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +95,9 @@ def learned_payment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("payment_id", "recent_actions", "risk")
 
 
-def _features() -> dict[str, str]:
+def _features() -> dict[str, Column]:
     return {
         f"{name}_{number}": ramp
-        for name, (value, knots) in CURVES.items()
-        for number, ramp in enumerate(_ramps(value, knots))
+        for name, curve in CURVES.items()
+        for number, ramp in enumerate(curve.ramps())
     }
-
-
-def _ramps(value: str, knots: Sequence[float]) -> list[str]:
-    return [f"least(greatest({value} - {low}, 0) / {high - low}, 1)" for low, high in pairwise(knots)]
-
-
-def _with_features(payments: DataFrame) -> DataFrame:
-    return payments.withColumns({name: F.expr(sql) for name, sql in _features().items()})

@@ -12,6 +12,7 @@ from rillwork.jobs.trades.patterns import (
     CHURN,
     DELAY_US,
     IS_BUY,
+    IS_PLACED,
     IS_SELL,
     QUICKLY,
     SELL_THEN_CHEAPER_BUY,
@@ -19,18 +20,28 @@ from rillwork.jobs.trades.patterns import (
     SELL_THEN_QUICK_BUY,
     TIME_ORDER,
     event_ids,
+    flatten_matches,
     per_account,
     placed_trades,
 )
 from rillwork.operators.patterns import Matcher, Pattern
 from rillwork.plans.scratch import materialize, scratch_folder
 from rillwork.plans.timeline import Timeline
-from rillwork.sources.tables import Source, open_table, read_table
+from rillwork.sources.tables import Source, open_table, read_table, table_path
 
 # How an event is printed, given its type and id.
 EVENT_FORMAT = "Event{type='%s', id=%s}"
 
 
+def match_stored_trades(
+    spark: SparkSession, source: Source, patterns: Mapping[str, Pattern]
+) -> DataFrame:
+    """Match any patterns within each account, in event time, as `match_trades` does on a stream."""
+    matcher = Matcher(patterns, ACCOUNT, TIME_ORDER)
+    trades = open_table(spark, source, "trade_events").where(IS_PLACED)
+    return flatten_matches(matcher.matches(trades), matcher)
+
+
 def list_trade_matches(
     spark: SparkSession,
     source: Source,
@@ -133,7 +144,7 @@ def unkeyed_sell_then_buy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def custom_pattern_matches(spark: SparkSession, data_dir: str, pattern: Pattern = CHURN) -> DataFrame:
-    """The event ids of each match of any pattern within an account; by default, of churning."""
-    matches = per_account(pattern).matches(placed_trades(spark, data_dir, "price"))
-    return matches.selectExpr(*ACCOUNT, *event_ids(pattern))
+def custom_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches of a four-stage churning pattern, which uses every kind of stage."""
+    matches = match_stored_trades(spark, table_path(data_dir, "trade_events"), {"churn": CHURN})
+    return matches.select(*ACCOUNT, *[f"{name}_id" for name in CHURN.names])

@@ -18,6 +18,7 @@ from rillwork.jobs.trades.patterns import (
     SELL_THEN_QUICK_BUY,
     TIME_ORDER,
     event_ids,
+    flatten_matches,
     per_account,
 )
 from rillwork.operators.patterns import Matcher, Outcome, Pattern
@@ -66,15 +67,10 @@ def match_trades(
     """
     order = TIME_ORDER if in_event_time else ARRIVAL_ORDER
     matcher = Matcher(patterns, ACCOUNT, order)
-    fields = [
-        f"`{name}`.{field} AS `{name}_{suffix}`"
-        for name in matcher.stage_names
-        for field, suffix in (("event_id", "id"), ("price", "price"))
-    ]
 
     def step(batch: DataFrame, state: State) -> list[Write]:
         attempts = continue_matching(new_arrivals(batch, state, order), state, matcher)
-        matches = Outcome.MATCHED.of(attempts).selectExpr("pattern", *ACCOUNT, *fields)
+        matches = flatten_matches(Outcome.MATCHED.of(attempts), matcher)
         return [matches_table(matcher).append(matches)]
 
     trades = open_stream(spark, source, "trade_events").dropna(subset=[*ACCOUNT, *order])
@@ -125,12 +121,10 @@ def round_trip_pattern_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.selectExpr(*ACCOUNT, "start_id", "middle_id", "end_id", gain)
 
 
-def custom_pattern_matches_stream(
-    spark: SparkSession, data_dir: str, pattern: Pattern = CHURN
-) -> DataFrame:
+def custom_pattern_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same matches as `custom_pattern_matches`, found on a stream that is restarted."""
-    matches = _replay_matches(spark, data_dir, {"custom": pattern})
-    return matches.select(*ACCOUNT, *[f"{name}_id" for name in pattern.names])
+    matches = _replay_matches(spark, data_dir, {"churn": CHURN})
+    return matches.select(*ACCOUNT, *[f"{name}_id" for name in CHURN.names])
 
 
 def sell_matches_and_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

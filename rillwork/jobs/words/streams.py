@@ -1,23 +1,23 @@
-"""Word counts on streams. The counts live in Spark's state store and are pre-aggregated, so a
-frequent word costs its task no more than a rare one."""
+"""Word counts on streams. Words are counted before the shuffle, so a frequent one is no burden."""
 
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.text import tuple_text
 from rillwork.operators.transforms import tokenize
-from rillwork.operators.windows import interval_text, window_word_counts
+from rillwork.operators.windows import window_word_counts
 from rillwork.sinks import Target, open_store
-from rillwork.sinks.store import Store, Table, Write
+from rillwork.sinks.store import Table, Write
 from rillwork.sources.streams import open_lines, open_stream
 from rillwork.sources.tables import Source, read_table
 from rillwork.streaming.job import StreamJob
+from rillwork.streaming.ordering import Arrivals, all_arrivals
 from rillwork.streaming.replay import Replay
 from rillwork.streaming.state import State
-from rillwork.streaming.windows import unclosed_counts
+from rillwork.streaming.windows import closed_window_sums, unclosed_counts
 
 WINDOW = timedelta(seconds=5)
 
@@ -39,19 +39,34 @@ def count_words_per_window(
 ) -> StreamJob:
     """Write each window's final word counts once, as a table and as `(word,3)` lines.
 
-    `received_at` is the receiver's clock, so lines come in its order and none is late. If they
-    reach the folder out of order, `storage_lag` is how long a window has to stay open for them.
+    `received_at` is the receiver's clock, so lines come in its order. If they reach the folder
+    out of order, `storage_lag` keeps windows open for them. No line is ever dropped: one that
+    comes later still adds a further count for its window.
     """
-    lines = open_stream(spark, source, "text_lines")
-    return _windowed(lines, window, storage_lag, open_store(spark, output), progress)
+
+    def step(lines: DataFrame, state: State) -> list[Write]:
+        arrivals = all_arrivals(lines, state, "received_at", storage_lag)
+        words = Arrivals(tokenize(lines), arrivals.watermark)
+        closed = closed_window_sums(words, state, "received_at", window, ["word"], occurrences="1")
+        return _final_counts(closed, F.timestamp_micros("window_start"), window)
+
+    lines = open_stream(spark, source, "text_lines").select("received_at", "line_text")
+    return StreamJob(lines, step, open_store(spark, output), progress)
 
 
 def count_words_by_wall_clock(
     spark: SparkSession, source: Source, output: Target, progress: str, window: timedelta = WINDOW
 ) -> StreamJob:
     """Count words in windows of the time at which they are processed, for lines without a time."""
-    lines = open_stream(spark, source, "text_lines").withColumn("received_at", F.now())
-    return _windowed(lines, window, timedelta(0), open_store(spark, output), progress)
+    lines = open_stream(spark, source, "text_lines").select("line_text", F.now().alias("clock"))
+    return StreamJob(
+        window_word_counts(lines.withWatermark("clock", "0 seconds"), "clock", window),
+        lambda closed, _: _final_counts(closed, F.col("window.start"), window),
+        open_store(spark, output),
+        progress,
+        stateful_source=True,
+        held_back=partial(unclosed_counts, name="occurrences"),
+    )
 
 
 def count_words_in_text_files(
@@ -88,20 +103,6 @@ def _printed(counts: DataFrame) -> DataFrame:
     return counts.withColumn("printed", tuple_text("word", "occurrences"))
 
 
-def _windowed(
-    lines: DataFrame, window: timedelta, lag: timedelta, store: Store, progress: str
-) -> StreamJob:
-    def step(closed: DataFrame, _: State) -> list[Write]:
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        counts = _printed(closed).withColumns(bounds)
-        return [WINDOW_COUNTS.append(counts), PRINTED_COUNTS.append(counts)]
-
-    timed = lines.withWatermark("received_at", interval_text(lag))
-    return StreamJob(
-        window_word_counts(timed, "received_at", window),
-        step,
-        store,
-        progress,
-        stateful_source=True,
-        held_back=partial(unclosed_counts, name="occurrences"),
-    )
+def _final_counts(counts: DataFrame, start: Column, window: timedelta) -> list[Write]:
+    counts = _printed(counts).withColumns({"window_start": start, "window_end": start + window})
+    return [WINDOW_COUNTS.append(counts), PRINTED_COUNTS.append(counts)]

@@ -46,7 +46,7 @@ def _jump(rows: DataFrame, entries: DataFrame, row_id: str) -> DataFrame:
     extended = lookup_join(rows.where("_exit IS NOT NULL"), onward, ["_exit"], "left").withColumns(
         {
             "last": F.col("_onward.last"),
-            "hops": F.expr("hops + _onward.hops"),
+            "hops": F.expr("hops + 1 + _onward.hops"),
             "_exit": F.col("_onward._exit"),
         }
     )

@@ -1,24 +1,32 @@
 """Frequency counters: how many events a key had within a period.
 
-Every event is entered twice in its key's ledger, as +1 when it happens and as -1 when it leaves
-the period. The running balance is the trailing count. That takes one sort and linear work,
-where a self-join or a sliding frame would visit every pair of events in a busy period.
+A trailing count is the number of arrivals so far minus the number that have expired. That takes
+one sort and linear work, where a self-join or a sliding frame would visit every pair of events
+in a busy period.
+
+A task that holds a whole key finds the expired events by looking back. The slices of a hot key,
+and the batches of a stream, cannot look into each other. For them an event is also entered as
+an expiry, at the time when it leaves the period, and the count is the balance of that ledger.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.expressions import Expression, as_column
-from rillwork.functions.numbers import floor_to
-from rillwork.functions.times import Clock, Duration, period_start
+from rillwork.functions.expressions import quoted
+from rillwork.functions.times import MICROSECOND, period_start
+from rillwork.plans.slicing import IS_HOT
 from rillwork.plans.timeline import Timeline
 
-# Entries with equal times are ordered by `_lane`: expiries (-1 for the first period, -2 for the
-# second and so on), then arrivals (0), then enquiries that only read the balance (1).
+# A length, or lengths by SQL condition where the period differs from key to key.
+Period = timedelta | Mapping[str, timedelta]
+
+# Ledger entries are ordered by their microsecond `_at`, then by `_lane`: expiries (-1 for the
+# first period, -2 for the second and so on), arrivals (0), and enquiries that only read (1).
+# An entry is `_paired` if its event's arrival and expiries are all in the same ledger.
 IS_ARRIVAL = "_lane = 0"
 IS_EXPIRY = "_lane < 0"
 
@@ -27,117 +35,125 @@ IS_EXPIRY = "_lane < 0"
 class Counter:
     """Says which events share a counter, and that they are ordered by `time`, then `event_id`.
 
-    Events need a time. Copies of an event count once. With a `granularity`, an event stays until
-    one period after the end of its bucket of that length, so that a bucket expires as a whole.
+    Every event needs a timestamp. Copies of an event count once.
     """
 
     keys: Sequence[str]
     time: str
     event_id: str
-    granularity: timedelta | None = None
 
-    def trailing_counts(self, events: DataFrame, **periods: Duration) -> DataFrame:
+    def trailing_counts(self, events: DataFrame, **periods: Period) -> DataFrame:
         """Add, per named period, the number of events up to this one that are less than it old."""
-        line = self.balances(self.ledger(events, list(periods.values())), list(periods))
+        line = self.balances(self.ledger(events, periods), periods)
         return line.rows.where(IS_ARRIVAL).select(*events.columns, *periods)
 
-    def alerts(self, events: DataFrame, period: Duration, threshold: int | Expression) -> DataFrame:
+    def alerts(self, events: DataFrame, period: Period, threshold: int) -> DataFrame:
         """Keep the events whose trailing `period_count` is at least the threshold."""
         counted = self.trailing_counts(events, period_count=period)
-        return counted.where(F.col("period_count") >= as_column(threshold))
+        return counted.where(F.col("period_count") >= threshold)
 
     def counts_as_of(
-        self, events: DataFrame, enquiries: DataFrame, time: str, row_id: str, **periods: Duration
+        self, events: DataFrame, enquiries: DataFrame, time: str, row_id: str, **periods: Period
     ) -> DataFrame:
         """Add to the rows of another table their key's trailing counts at their own `time`."""
-        entries = self.ledger(events, list(periods.values()))
         readings = enquiries.select(
             *self.keys,
-            Clock.of(enquiries, time).ticks().alias("_at"),
+            F.unix_micros(time).alias("_at"),
             F.lit(1).alias("_lane"),
             F.col(row_id).alias(self.event_id),
             F.struct("*").alias("_enquiry"),
         )
-        both = readings.unionByName(
-            entries.select(*self.keys, "_at", "_lane", self.event_id, "_weight"),
-            allowMissingColumns=True,
-        )
-        answered = self.balances(both, list(periods)).rows.where("_lane = 1")
-        return answered.select("_enquiry.*", *periods)
+        entries = self.ledger(events, periods).unionByName(readings, allowMissingColumns=True)
+        return self.balances(entries, periods).rows.where("_lane = 1").select("_enquiry.*", *periods)
 
-    def episodes(self, events: DataFrame, period: Duration, threshold: int) -> DataFrame:
+    def episodes(self, events: DataFrame, period: Period, threshold: int) -> DataFrame:
         """Collapse each unbroken run of a key's alerts into one row.
 
         The row has `first_id`, `started_at`, `ended_at`, `alerts` and `peak_count`.
         """
-        position = F.struct(self.time, self.event_id)
-        quiet = F.expr(f"{IS_ARRIVAL} AND _count < {threshold:d}")
-        line = self.balances(self.ledger(events, [period]), ["_count"])
-        # The alerts of one run all follow the same quiet event.
-        alerts = line.preceding(_last_quiet=F.when(quiet, position)).rows.where(
-            f"{IS_ARRIVAL} AND _count >= {threshold:d}"
-        )
-        runs = alerts.groupBy(*self.keys, "_last_quiet").agg(
-            F.min_by(self.event_id, position).alias("first_id"),
+        periods = {"_count": period}
+        line = self.balances(self.ledger(events, periods), periods).where(IS_ARRIVAL)
+        # The alerts of one run all have the same number of quiet events before them.
+        line = line.running_sum(_quiet_events=f"int(_count < {threshold:d})")
+        alerts = line.rows.where(f"_count >= {threshold:d}")
+        runs = alerts.groupBy(*self.keys, "_quiet_events").agg(
+            F.min_by(self.event_id, F.struct(self.time, self.event_id)).alias("first_id"),
             F.min(self.time).alias("started_at"),
             F.max(self.time).alias("ended_at"),
             F.count("*").alias("alerts"),
             F.max("_count").alias("peak_count"),
         )
-        return runs.drop("_last_quiet")
+        return runs.drop("_quiet_events")
+
+    def fixed_counts(
+        self, events: DataFrame, length: timedelta, opening: DataFrame | None = None
+    ) -> DataFrame:
+        """Add a `period_count` that starts anew at every epoch-aligned `period_start`.
+
+        `opening` has a row, with the count so far, for each period that these events continue.
+        """
+        start = period_start(F.col(self.time), length)
+        entries = events.withColumns({"period_start": start, "period_count": F.lit(1)})
+        if opening is not None:
+            entries = entries.unionByName(opening, allowMissingColumns=True)
+        line = Timeline.of(entries, [*self.keys, "period_start"], [self.time, self.event_id])
+        return line.running_sum(period_count="period_count").rows
 
     def fixed_periods(
-        self,
-        events: DataFrame,
-        length: timedelta,
-        threshold: int,
-        opening: DataFrame | None = None,
+        self, events: DataFrame, length: timedelta, threshold: int, opening: DataFrame | None = None
     ) -> DataFrame:
-        """Count each key's `events` per epoch-aligned period, starting anew at `period_start`.
+        """Return the last `period_count` of each key and fixed period.
 
         `trigger_id` and `triggered_at` name the event that reached the threshold, if one did.
         `opening` holds earlier results of this method, which these events continue.
         """
-        groups = [*self.keys, "period_start"]
-        entries = events.select(
-            *self.keys,
-            period_start(F.col(self.time), length).alias("period_start"),
-            self.time,
-            self.event_id,
-            F.lit(1).alias("events"),
+
+        def trigger(name: str, source: str) -> Column:
+            value = F.when(F.col("period_count") == threshold, F.col(source))
+            return F.max(value if opening is None else F.coalesce(value, name)).alias(name)
+
+        return (
+            self.fixed_counts(events, length, opening)
+            .groupBy(*self.keys, "period_start")
+            .agg(
+                trigger("trigger_id", self.event_id),
+                trigger("triggered_at", self.time),
+                F.max("period_count").alias("period_count"),
+            )
         )
-        carried = {"trigger_id": F.lit(None), "triggered_at": F.lit(None)}
-        if opening is not None:
-            entries = entries.unionByName(opening, allowMissingColumns=True)
-            carried = {name: F.col(name) for name in carried}
-
-        line = Timeline.of(entries, groups, [self.time, self.event_id]).running_sum(_count="events")
-        reached = F.col("_count") == threshold
-        trigger = [
-            F.max(F.coalesce(carried[name], F.when(reached, F.col(source)))).alias(name)
-            for name, source in (("trigger_id", self.event_id), ("triggered_at", self.time))
-        ]
-        return line.rows.groupBy(*groups).agg(*trigger, F.sum("events").alias("events"))
-
-    def ledger(self, events: DataFrame, periods: Sequence[Duration]) -> DataFrame:
-        """Enter each event as an arrival and as one expiry per period, due at the tick `_at`."""
-        clock = Clock.of(events, self.time)
-        counted_from = arrived = clock.ticks()
-        if self.granularity:
-            bucket = self.granularity // clock.tick
-            counted_from = floor_to(arrived, bucket) + bucket
-
-        at = F.when(F.expr(IS_ARRIVAL), arrived)
-        for number, period in enumerate(periods, start=1):
-            at = at.when(F.expr(f"_lane = -{number}"), counted_from + clock.span(period))
-        lanes = F.expr(f"explode(sequence(0, -{len(periods)}))")
-        return events.withColumn("_lane", lanes).withColumns({"_at": at, "_weight": F.lit(1)})
-
-    def balances(self, entries: DataFrame, names: Sequence[str]) -> Timeline:
-        """Run through a ledger, adding its balance for each period under the given names."""
-        changes: Mapping[str, str] = {
-            name: f"CASE _lane WHEN 0 THEN _weight WHEN -{number} THEN -_weight END"
-            for number, name in enumerate(names, start=1)
-        }
+
+    def expiry(self, period: Period) -> str:
+        """Return SQL for the microsecond at which an event leaves a period."""
+        return f"unix_micros({quoted(self.time)}) + {_by_length(period, '{}L'.format)}"
+
+    def ledger(self, events: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
+        """Enter each event as an arrival and as one expiry per period."""
+        expiries = " ".join(
+            f"WHEN -{number} THEN {self.expiry(period)}"
+            for number, period in enumerate(periods.values(), start=1)
+        )
+        at = f"CASE _lane {expiries} ELSE unix_micros({quoted(self.time)}) END"
+        entries = events.selectExpr("*", f"explode(sequence(0, -{len(periods)})) AS _lane")
+        return entries.selectExpr("*", f"{at} AS _at", "1 AS _weight", "true AS _paired")
+
+    def balances(self, entries: DataFrame, periods: Mapping[str, Period]) -> Timeline:
+        """Run through a ledger, adding each period's balance under the period's name."""
         line = Timeline.of(entries, self.keys, ["_at", "_lane", self.event_id])
-        return line.running_sum(**changes)
+        line = line.where(f"{IS_HOT} OR NOT ({IS_EXPIRY} AND _paired IS TRUE)")
+
+        def arrivals_before(microseconds: int) -> str:
+            frame = f"ORDER BY _at RANGE BETWEEN UNBOUNDED PRECEDING AND {microseconds} PRECEDING"
+            return f"count_if({IS_ARRIVAL} AND _paired) OVER ({line.partitioning} {frame})"
+
+        changes, counts = {}, {}
+        for number, (name, period) in enumerate(periods.items(), start=1):
+            changes[name] = f"CASE _lane WHEN 0 THEN _weight WHEN -{number} THEN -_weight END"
+            counts[name] = f"{quoted(name)} - if({IS_HOT}, 0, {_by_length(period, arrivals_before)})"
+        return line.running_sum(**changes).with_columns(**counts)
+
+
+def _by_length(period: Period, sql_for: Callable[[int], str]) -> str:
+    """Return SQL that applies `sql_for` to the row's period in microseconds."""
+    lengths = {"true": period} if isinstance(period, timedelta) else period
+    cases = [f"WHEN {key} THEN {sql_for(length // MICROSECOND)}" for key, length in lengths.items()]
+    return f"CASE {' '.join(cases)} END" if cases else "NULL"

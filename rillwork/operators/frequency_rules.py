@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rillwork.functions.numbers import MAX_LONG
 from rillwork.functions.text import composite_key
 from rillwork.functions.times import DAY, MILLISECOND, UNITS
+from rillwork.operators.counters import Period
 from rillwork.operators.rules import InvalidRule
 
 RULE_FORM = re.compile(
@@ -61,7 +62,7 @@ class FrequencyRule:
 class SharedCounters:
     """Runs many rules in one pass. Rules that differ only in threshold share a counter."""
 
-    KEYS = ("counter_id", "counter_key")
+    KEYS = ("counter_key", "counter_id")
 
     def __init__(self, rules: Mapping[int, FrequencyRule], readable: Collection[str]):
         self._rules = rules
@@ -78,13 +79,9 @@ class SharedCounters:
         return events.select(*columns, F.inline(listed))
 
     @property
-    def period_ms(self) -> str:
-        """SQL for the period of a fanned-out row."""
-        cases = [
-            f"WHEN {counter_id}L THEN {rule.period // MILLISECOND}L"
-            for counter_id, rule in self._counters.items()
-        ]
-        return f"CASE counter_id {' '.join(cases)} END" if cases else "NULL"
+    def period(self) -> Period:
+        """The period of a fanned-out row."""
+        return {f"counter_id = {key}L": rule.period for key, rule in self._counters.items()}
 
     def alerts(self, counted: DataFrame) -> DataFrame:
         """Repeat each row for every `rule_id` whose threshold its `period_count` reaches."""

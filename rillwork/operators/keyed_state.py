@@ -8,22 +8,26 @@ clears its state now and then soon forgets a wrong start, so two trials usually
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from rillwork.plans.scratch import materialize
-from rillwork.plans.slicing import SLICE
+from rillwork.plans.scratch import materialize, materialize_as_table
+from rillwork.plans.slicing import IS_HOT, SLICE
 from rillwork.plans.timeline import Timeline
 
 # After this many trials the guessing stops, and a key's remaining slices run one at a time.
 _PARALLEL_TRIALS = 3
 
+# Few, large slices keep the number of trials low when guessing does not help.
+_SLICES_PER_TASK = 2
+
 
 @dataclass(frozen=True)
 class StateLogic:
@@ -55,25 +59,13 @@ def fold_by_key(
     opening: DataFrame | None = None,
 ) -> Folded:
     """Feed each key's records to the logic. `opening` holds the `states` of an earlier call."""
-    state_type = StructType.fromDDL(logic.state_schema)
-    record = F.struct(*logic.inputs).alias("_record")
-    entries = rows.select(*keys, *order, record, F.lit(None).cast(state_type).alias("state"))
+    no_state = F.lit(None).cast(StructType.fromDDL(logic.state_schema)).alias("state")
+    entries = rows.select(*keys, *order, F.struct(*logic.inputs).alias("_record"), no_state)
     if opening is not None:
         entries = entries.unionByName(opening, allowMissingColumns=True)
-    line = Timeline.of(entries, keys, order)
-    grouped = line.sorted_groups("_opens_group").select(
-        *keys, SLICE, "_opens_group", "_record", "state"
-    )
-    schema = StructType(
-        [
-            *grouped.select(*keys, SLICE, "state").schema,
-            StructField("_output", StructType.fromDDL(logic.output_schema)),
-        ]
-    )
+    line = Timeline.of(entries, keys, order, _SLICES_PER_TASK)
 
-    slice_states = _settle_slice_states(grouped, line.hot_ranges, logic, schema)
-    fold = _Fold(logic, to_arrow_schema(schema), slice_states, is_trial=False)
-    results = materialize(grouped.mapInArrow(fold, schema))
+    results = materialize(_fold(line, logic, _settle_slice_states(line, logic)))
     ends_key = F.col(SLICE).isNull() | F.col(SLICE).isin([r[-1] for r in line.hot_ranges])
     return Folded(
         outputs=results.where("_output IS NOT NULL").select(*keys, "_output.*"),
@@ -81,73 +73,85 @@ def fold_by_key(
     )
 
 
-def _settle_slice_states(
-    grouped: DataFrame, hot_ranges: Sequence[range], logic: StateLogic, schema: StructType
-) -> dict[int, tuple | None]:
+def _settle_slice_states(line: Timeline, logic: StateLogic) -> dict[int, tuple | None]:
     """Find the state in which each slice of a hot key begins."""
-    starts = {number: None for slices in hot_ranges for number in slices}
+    starts = {number: None for slices in line.hot_ranges for number in slices}
     if not starts:
         return starts
-    hot = materialize(grouped.where(f"{SLICE} IS NOT NULL"))
-    ends, untried = {}, list(starts)
+    hot = materialize_as_table(line.deliveries.where(IS_HOT), partition_by=SLICE)
+    trial_logic = replace(logic, update=_silent(logic.update))
+    last_slices = {slices[-1] for slices in line.hot_ranges}
+
+    ends, changed = {}, set(starts)
     for trial in itertools.count(1):
-        fold = _Fold(logic, to_arrow_schema(schema), dict(starts), is_trial=True)
-        chosen = hot.where(f"{SLICE} IN ({', '.join(map(str, untried))})")
-        ended = chosen.mapInArrow(fold, schema).select(SLICE, "state").toArrow()
+        if changed <= last_slices:
+            return starts
+        chosen = hot.where(f"{SLICE} IN ({', '.join(map(str, changed - last_slices))})")
+        ended = _fold(replace(line, deliveries=chosen), trial_logic, starts).toArrow()
         ends.update(zip(ended[SLICE].to_pylist(), _tuples(ended["state"].combine_chunks())))
 
-        untried = []
-        for slices in hot_ranges:
+        changed = set()
+        for slices in line.hot_ranges:
             # Comparing the texts makes NaN equal to itself.
             wrong = [n for n in slices[1:] if repr(starts[n]) != repr(ends[n - 1])]
-            untried += wrong if trial < _PARALLEL_TRIALS else wrong[:1]
-        if not untried:
-            return starts
-        starts.update({number: ends[number - 1] for number in untried})
+            changed.update(wrong if trial < _PARALLEL_TRIALS else wrong[:1])
+        starts = {**starts, **{number: ends[number - 1] for number in changed}}
 
 
-@dataclass(frozen=True)
-class _Fold:
-    """Passes through sorted groups, emitting the logic's rows and each group's last state."""
+def _silent(update: Callable) -> Callable:
+    """Drop the output and any failure. One may stem from a wrong guess; a real one recurs later."""
 
-    logic: StateLogic
-    schema: pa.Schema
-    slice_states: Mapping[int, tuple | None]
-    is_trial: bool
+    def try_update(state: tuple, *inputs) -> tuple[tuple | None, Iterable[tuple]]:
+        try:
+            return update(state, *inputs)[0], ()
+        except Exception:
+            return None, ()
 
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        update = self._try_update if self.is_trial else self.logic.update
+    return try_update
+
+
+def _fold(line: Timeline, logic: StateLogic, starts: Mapping[int, tuple | None]) -> DataFrame:
+    """Return a row per `_output` of the logic, and one with the last `state` of each group."""
+    group_columns = [*line.keys, SLICE]
+    grouped = line.sorted_groups("_opens").select(*group_columns, "state", "_record", "_opens")
+    output = StructField("_output", StructType.fromDDL(logic.output_schema))
+    schema = StructType([*grouped.select(*group_columns, "state").schema, output])
+    result_type = pa.struct(to_arrow_schema(schema))
+
+    def to_batch(results: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(pa.array(results, result_type))
+
+    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, state = None, None
         for batch in batches:
-            groups = zip(*(batch[name].to_pylist() for name in self.schema.names[:-2]))
-            opens = batch["_opens_group"].to_pylist()
+            heads = batch.filter(batch["_opens"])
+            groups = zip(_tuples(heads.select(group_columns).to_struct_array()), _tuples(heads["state"]))
             results = []
-            for row in zip(groups, opens, _tuples(batch["_record"]), _tuples(batch["state"])):
-                row_group, opens_group, record, saved_state = row
-                if opens_group:
-                    if group is not None:
+            for opens, record in zip(_values(batch["_opens"]), _tuples(batch["_record"])):
+                if opens:
+                    if group:
                         results.append((*group, state, None))
-                    group, state = row_group, self.slice_states.get(row_group[-1])
-                if record is None:
-                    state = saved_state
-                else:
-                    state, emitted = update(self.logic.default if state is None else state, *record)
-                    results.extend((*group, None, output) for output in emitted)
-            yield self._to_batch(results)
-        if group is not None:
-            yield self._to_batch([(*group, state, None)])
-
-    def _try_update(self, state: tuple, *inputs) -> tuple[tuple | None, Iterable[tuple]]:
-        """Update without output. A failure may stem from a wrong guess; a real one recurs later."""
-        try:
-            return self.logic.update(state, *inputs)[0], ()
-        except Exception:
-            return None, ()
+                    group, saved = next(groups)
+                    state = saved or starts.get(group[-1])
+                if record:
+                    state, emitted = logic.update(state or logic.default, *record)
+                    for row in emitted:
+                        results.append((*group, None, row))
+            yield to_batch(results)
+        if group:
+            yield to_batch([(*group, state, None)])
 
-    def _to_batch(self, results: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(pa.array(results, pa.struct(self.schema)))
+    return grouped.mapInArrow(fold_partition, schema)
 
 
 def _tuples(structs: pa.StructArray) -> list[tuple | None]:
-    values = zip(*(field.to_pylist() for field in structs.flatten()))
-    return [row if known else None for row, known in zip(values, structs.is_valid().to_pylist())]
+    present = iter(zip(*map(_values, pc.drop_null(structs).flatten())))
+    return [next(present) if known else None for known in _values(structs.is_valid())]
+
+
+def _values(array: pa.Array) -> list:
+    """Convert to Python values, by way of NumPy where that is exact, because it is much faster."""
+    is_plain = pa.types.is_integer(array.type) or pa.types.is_boolean(array.type)
+    if is_plain and not array.null_count:
+        return array.to_numpy(zero_copy_only=False).tolist()
+    return array.to_pylist()

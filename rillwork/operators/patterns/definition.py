@@ -1,12 +1,14 @@
 """Describing a pattern: named stages, their conditions and a time bound."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rillwork.functions.expressions import Expression, as_column
-from rillwork.functions.times import Duration
+from rillwork.functions.times import MILLISECOND, Duration
 from rillwork.operators.search import COMPARISONS
 
 
@@ -72,6 +74,8 @@ class Pattern:
     bound: Duration | None = None
 
     def __post_init__(self):
+        if not self.stages or self.stages[0].strict or self.stages[0].given is not None:
+            raise ValueError("a pattern begins with a stage that depends on no earlier one")
         if len(set(self.names)) < len(self.names):
             raise ValueError(f"stage names must differ: {', '.join(self.names)}")
 
@@ -80,6 +84,20 @@ class Pattern:
         """Start a pattern with its first stage."""
         return cls((Stage(name, where),))
 
+    @classmethod
+    def from_spec(cls, spec: Mapping[str, Any]) -> "Pattern":
+        """Build a pattern from plain data, such as JSON: its `stages` and an optional `within_ms`.
+
+        A stage has the fields of `Stage`, with a `Compare` written as a list of its three parts.
+        """
+        stages = [Stage(**fields) for fields in spec["stages"]]
+        compared = [
+            replace(stage, given=Compare(*stage.given)) if isinstance(stage.given, list) else stage
+            for stage in stages
+        ]
+        bound = spec.get("within_ms")
+        return cls(tuple(compared), bound * MILLISECOND if isinstance(bound, int) else bound)
+
     def next(
         self, name: str, where: Expression | None = None, given: Expression | Compare | None = None
     ) -> "Pattern":

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from rillwork.functions.expressions import quoted
 from rillwork.operators.threshold_scan import ThresholdScan
 from rillwork.plans.scratch import materialize, materialize_as_table
-from rillwork.plans.slicing import SLICE
-from rillwork.plans.timeline import Timeline
+from rillwork.plans.slicing import IS_HOT, SLICE
+from rillwork.plans.timeline import EARLIER_ROWS, Timeline
 
 COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 
@@ -57,13 +57,13 @@ class ForwardSearch:
         grouped = line.sorted_groups("_opens_group").select(
             "_opens_group", SLICE, *self._origin_columns, "_value", "_probe", "_event"
         )
-        scanned = grouped.mapInArrow(scan, grouped.schema)
+        scanned = grouped.mapInArrow(scan, grouped.schema.toNullable())
         if not line.hot_ranges:
             return self._answers(scanned)
 
-        # The scan has left a slice number only on the probes that a later slice answers.
+        # Of the probes, only those that a later slice answers still have a slice number.
         scanned = materialize(scanned)
-        crossing = self._answer_from_slice_start(scanned.where(f"{SLICE} IS NOT NULL"), line, scan)
+        crossing = self._answer_from_slice_start(scanned.where(f"{SLICE} IS NOT NULL"), scan)
         return self._answers(scanned.where(f"{SLICE} IS NULL")).union(self._answers(crossing))
 
     def first_satisfying(self, condition: Column, in_reach: Column) -> DataFrame:
@@ -117,9 +117,7 @@ class ForwardSearch:
         answered = rows.where("_probe IS NOT NULL")
         return answered.selectExpr("_probe.*", f"_event AS {quoted(self.result)}")
 
-    def _answer_from_slice_start(
-        self, probes: DataFrame, line: Timeline, scan: ThresholdScan
-    ) -> DataFrame:
+    def _answer_from_slice_start(self, rows: DataFrame, scan: ThresholdScan) -> DataFrame:
         """Answer probes that enter a slice at its start.
 
         Only a candidate that beats all before it in the slice can be the answer, and those come
@@ -127,24 +125,19 @@ class ForwardSearch:
         over values finds in parallel even if all probes head for one slice.
         """
         extreme, beats = ("max", ">") if scan.upward else ("min", "<")
-        earlier = f"{line.window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        sets_record = F.expr(f"coalesce(_value {beats} {extreme}(_value) OVER ({earlier}), true)")
+        order = ", ".join(f"_event.{quoted(name)}" for name in self.order)
+        best = f"{extreme}(_value) OVER (PARTITION BY {SLICE} ORDER BY {order} {EARLIER_ROWS})"
         records = (
-            line.hot_rows.where("_probe IS NULL AND _value IS NOT NULL")
-            .withColumn("_sets_record", sets_record)
-            .where("_sets_record")
-            .selectExpr(SLICE, "_value", "0 AS _side", "_event")
+            rows.where("_probe IS NULL")
+            .withColumn("_best", F.expr(best))
+            .where(f"_best IS NULL OR _value {beats} _best")
+            .drop("_best")
         )
+        # Among equal values, a probe stands on the side from which it finds them if it may.
         side = 1 if scan.inclusive != scan.upward else -1
-        limits = probes.selectExpr(
-            SLICE, "_value", f"{side} AS _side", *self._origin_columns, "_probe"
-        )
-        both = records.unionByName(limits, allowMissingColumns=True)
-        by_value = Timeline.of(
-            materialize(both.withColumnRenamed(SLICE, "_target")),
-            ["_target"],
-            ["_value", "_side", *self._origin_columns],
-        )
+        both = records.union(rows.where("_probe IS NOT NULL")).withColumnRenamed(SLICE, "_target")
+        both = materialize_as_table(both.withColumn("_side", F.expr(f"nvl2(_probe, {side}, 0)")))
+        by_value = Timeline.of(both, ["_target"], ["_value", "_side", *self._origin_columns])
         nearest = by_value.following if scan.upward else by_value.preceding
         return nearest(_event="_event").rows
 
@@ -182,7 +175,8 @@ def _slice_extremes(line: Timeline, upward: bool) -> tuple[pa.ChunkedArray | Non
     if not line.hot_ranges:
         return None, []
     extreme = (F.max if upward else F.min)("_value").alias("_value")
-    present = line.hot_rows.where("_probe IS NULL").groupBy(SLICE).agg(extreme).toArrow()
+    candidates = line.deliveries.where(f"{IS_HOT} AND _probe IS NULL")
+    present = candidates.groupBy(SLICE).agg(extreme).toArrow()
     last_slices = [slices[-1] for slices in line.hot_ranges for _ in slices]
     places = pc.index_in(pa.array(range(len(last_slices)), pa.int32()), present[SLICE])
     return present["_value"].take(places), last_slices

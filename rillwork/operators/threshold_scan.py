@@ -39,6 +39,9 @@ def first_below(values: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> n
 class ThresholdScan:
     """Answers the probes of sorted groups, and says in which slice the others find their answer.
 
+    Of the candidates it passes on only those that could answer such a probe: the ones that beat
+    all before them in their slice, as far as the chunk at hand shows.
+
     `slice_extremes` holds each slice's most favourable value and `last_slices` the last slice of
     the same key, both by slice number.
     """
@@ -63,7 +66,7 @@ class ThresholdScan:
             yield from done.to_batches()
 
     def _answer(self, chunk: pa.Table, more_to_come: bool) -> tuple[pa.Table, pa.Table]:
-        """Return the probes that are done, and those whose group may go on in the next chunk."""
+        """Return the rows to pass on, and the probes whose group may go on in the next chunk."""
         groups = np.append(np.cumsum(chunk["_opens_group"].to_numpy()), -1)
         is_probe = chunk["_probe"].is_valid().to_numpy()
         probes = np.flatnonzero(is_probe)
@@ -78,7 +81,12 @@ class ThresholdScan:
             "_event": chunk["_event"].take(pa.array(hits[~waits], mask=missed)),
             "_slice": self._answering_slices(done, missed),
         }
-        return pa.table(answers), chunk.take(probes[waits])
+        in_slice = chunk["_slice"].is_valid().to_numpy()
+        rivals = np.flatnonzero(in_slice & ~is_probe & (values < _NEVER))
+        # The offset makes the running minimum start anew with each group.
+        best = np.minimum.accumulate(values[rivals] - groups[rivals] * (len(values) + 1))
+        records = chunk.take(rivals[np.diff(best, prepend=len(values) + 1) < 0])
+        return pa.concat_tables([pa.table(answers, chunk.schema), records]), chunk.take(probes[waits])
 
     def _answering_slices(self, probes: pa.Table, missed: np.ndarray) -> pa.Array:
         """Find, for probes that their own slice left unanswered, the first later one that can."""

@@ -38,12 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table.
+def materialize_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute rows once into a Parquet table, with a folder per value of `partition_by`.
 
-    Unlike a checkpoint, the table has a measured size. Loops need that, because the size
-    estimate of a repeated self-join is squared on every pass.
+    Unlike a checkpoint, the table can be read in part and has a measured size. Loops need that,
+    because the size estimate of a repeated self-join is squared on every pass.
     """
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
+    arranged = rows.hint("rebalance", partition_by) if partition_by else rows
+    arranged.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

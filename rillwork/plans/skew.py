@@ -32,7 +32,11 @@ class KeyLoad:
 
     bucket: Column
     heavy: dict[int, int]
-    slice_rows: int
+    fair_share: float
+
+    def slice_rows(self, slices_per_task: int = SLICES_PER_TASK) -> int:
+        """Return how many rows to put in one piece of a hot key."""
+        return max(1, math.ceil(self.fair_share / slices_per_task))
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -60,7 +64,7 @@ def measure_key_load(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
     sizes = dict(rows.groupBy(bucket.alias("_bucket")).count().collect())
     fair_share = sum(sizes.values()) / tasks
     heavy = {number: size for number, size in sizes.items() if size > fair_share}
-    return KeyLoad(bucket, heavy, max(1, math.ceil(fair_share / SLICES_PER_TASK)))
+    return KeyLoad(bucket, heavy, fair_share)
 
 
 def lookup_join(
@@ -78,7 +82,7 @@ def lookup_join(
     if not (load and load.heavy):
         return rows.join(lookup, keys, how)
 
-    pairs = (f"{bucket}L, {math.ceil(n / load.slice_rows)}" for bucket, n in load.heavy.items())
+    pairs = (f"{bucket}L, {math.ceil(n / load.slice_rows())}" for bucket, n in load.heavy.items())
     salts = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(pairs)})"), load.bucket), F.lit(1))
     # The salt is a hash of the row, so a recomputed task sends each row to the same place.
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))

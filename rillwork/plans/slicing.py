@@ -9,14 +9,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rillwork.functions.expressions import quoted
-from rillwork.plans.skew import SLICES_PER_TASK, KeyLoad, is_small_input, measure_key_load
+from rillwork.plans.skew import KeyLoad, is_small_input, measure_key_load
 
+HOT_KEY = "_hot_key"
 SLICE = "_slice"
+IS_HOT = f"{HOT_KEY} IS NOT NULL"
 
 _SAMPLES_PER_SLICE = 16
 _EXACT_JSON_TIMES = {
@@ -27,7 +28,7 @@ _EXACT_JSON_TIMES = {
 
 @dataclass(frozen=True)
 class SlicedRows:
-    """Rows with a `_slice` column, which is null for keys that stay whole.
+    """Rows with the numbers of their `_hot_key` and `_slice`, or nulls if their key stays whole.
 
     Slice numbers are unique across keys, and `ranges` holds those of each hot key. Their count
     is a small multiple of the number of shuffle partitions, whatever the size of the data,
@@ -38,78 +39,76 @@ class SlicedRows:
     ranges: tuple[range, ...]
 
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedRows:
+def slice_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices_per_task: int
+) -> SlicedRows:
     """Assign slices to the rows of keys that exceed a task's share. No keys means one hot key."""
-    whole = SlicedRows(rows.withColumn(SLICE, F.expr("int(NULL)")), ())
-    if keys and is_small_input(rows):
-        return whole
-    load = measure_key_load(rows, keys)
-    if not load.heavy:
-        return whole
-    hot = _sample_cuts(rows, keys, order, load)
-    if not hot.num_rows:
-        return whole
+    load = None if keys and is_small_input(rows) else measure_key_load(rows, keys)
+    hot = _sample_cuts(rows, keys, order, load, slices_per_task) if load and load.heavy else None
+    if not hot:
+        whole = rows.selectExpr("*", f"int(NULL) AS {HOT_KEY}", f"int(NULL) AS {SLICE}")
+        return SlicedRows(whole, ())
 
     sampled = hot["_cuts"].to_pylist()
-    if any(len(set(cuts)) < len(cuts) for cuts in sampled):
+    if any(len(set(positions)) < len(positions) for positions in sampled):
         # The copies of one record fill a slice and cannot be cut apart, so merge them first.
         rows = rows.dropDuplicates([*keys, *order])
 
-    upper_ends, ranges = [], []
-    for cuts in sampled:
-        first = len(upper_ends)
-        upper_ends += [*dict.fromkeys(cuts), "null"]
-        ranges.append(range(first, len(upper_ends)))
-    sliced = _with_slice_range(rows, hot.select(list(keys)), ranges).withColumn(
-        SLICE, _search_slice(rows, order, upper_ends, max(map(len, ranges)))
-    )
-    return SlicedRows(sliced.select(*map(quoted, rows.columns), SLICE), tuple(ranges))
+    cuts, ranges = [], []
+    for number, positions in enumerate(sampled):
+        first = len(cuts) + number
+        cuts += [f'{{"key":{number},"at":{position}}}' for position in dict.fromkeys(positions)]
+        ranges.append(range(first, len(cuts) + number + 1))
+    placed = _with_cuts_below(_with_key_numbers(rows, hot.select(list(keys))), order, cuts)
+    # As a generator's output, the search is not copied into the filters that read the slice.
+    number = f"explode(array(_cuts_below + {HOT_KEY})) AS {SLICE}"
+    return SlicedRows(placed.selectExpr(*map(quoted, rows.columns), HOT_KEY, number), tuple(ranges))
 
 
 def _sample_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], load: KeyLoad
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], load: KeyLoad, slices_per_task: int
 ) -> pa.Table:
     """Return each hot key with its ascending cut points as JSON. The sample's size is fixed."""
-    stride = min(_SAMPLES_PER_SLICE, load.slice_rows)
+    slice_rows = load.slice_rows(slices_per_task)
+    stride = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = (
         rows.where(load.bucket.isin(list(load.heavy)))
-        .select(*keys, F.struct(*order).alias("_position"))
-        .sample(stride / load.slice_rows, seed=0)
+        .select(*keys, F.expr(f"{_position(order)} AS _position"))
+        .sample(stride / slice_rows, seed=0)
     )
-    positions = F.sort_array(F.collect_list("_position"))
-    cuts = F.filter(positions, lambda _, index: F.pmod(index + 1, F.lit(stride)) == 0)
+    cuts = F.expr(f"filter(sort_array(collect_list(_position)), (_, i) -> mod(i + 1, {stride}) = 0)")
     as_json = F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_JSON_TIMES))
     per_key = sample.groupBy(*keys).agg(as_json.alias("_cuts"))
-    return per_key.where(F.size("_cuts") >= (SLICES_PER_TASK // 2 if keys else 1)).toArrow()
+    # A heavy bucket also holds ordinary keys. Those with under half a task's share stay whole.
+    return per_key.where(f"2 * size(_cuts) >= {slices_per_task if keys else 1}").toArrow()
 
 
-def _with_slice_range(rows: DataFrame, hot_keys: pa.Table, ranges: Sequence[range]) -> DataFrame:
-    """Add the first and last slice number of the row's key, or nulls if it is not hot."""
+def _with_key_numbers(rows: DataFrame, hot_keys: pa.Table) -> DataFrame:
+    """Add the place of the row's key among the hot keys, or null if it is not one of them."""
     keys = hot_keys.column_names
     if not keys:
-        return rows.withColumns({"_first_slice": F.lit(0), "_last_slice": F.lit(ranges[0][-1])})
-
-    bounds = {f"_hot{i}": hot_keys[key] for i, key in enumerate(keys)}
-    bounds["_first_slice"] = pa.array([slices[0] for slices in ranges], pa.int32())
-    bounds["_last_slice"] = pa.array([slices[-1] for slices in ranges], pa.int32())
+        return rows.withColumn(HOT_KEY, F.expr("explode(array(0))"))
+    numbered = {f"_hot{i}": hot_keys[key] for i, key in enumerate(keys)}
+    numbered[HOT_KEY] = pa.array(range(hot_keys.num_rows), pa.int32())
     same_key = " AND ".join(f"{quoted(key)} <=> _hot{i}" for i, key in enumerate(keys))
-    hot = rows.sparkSession.createDataFrame(pa.table(bounds))
+    hot = rows.sparkSession.createDataFrame(pa.table(numbered))
     return rows.join(F.broadcast(hot), F.expr(same_key), "left")
 
 
-def _search_slice(
-    rows: DataFrame, order: Sequence[str], upper_ends: Sequence[str], most_slices: int
-) -> Column:
-    """Find, by binary search, the first slice of the key whose upper end is not below the row."""
-    position_type = StructType([StructField(name, rows.schema[name].dataType) for name in order])
-    ends = F.lit(f"[{','.join(upper_ends)}]")
-    ends = F.from_json(ends, ArrayType(position_type), _EXACT_JSON_TIMES)
-    strides = ", ".join(str(2**power) for power in reversed(range(most_slices.bit_length())))
+def _with_cuts_below(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:
+    """Count the cuts below each row by binary search, finding one bit of the count per step."""
+    types = dict(rows.dtypes)
+    fields = ", ".join(f"c{i}: {types[name]}" for i, name in enumerate(order))
+    place_type = f"struct<key: int, at: struct<{fields}>>"
+    place = f"CAST(struct({HOT_KEY}, {_position(order)}) AS {place_type})"
+    rows = rows.selectExpr("*", f"if({HOT_KEY} IS NULL, NULL, {place}) AS _place", "0 AS _cuts_below")
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = F.lit("[" + ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)]) + "]")
+        middle = F.get(F.from_json(middles, f"array<{place_type}>", _EXACT_JSON_TIMES), "_cuts_below")
+        next_bit = F.when(middle < F.col("_place"), 1).otherwise(0)
+        rows = rows.withColumn("_cuts_below", F.expr("2 * _cuts_below") + next_bit)
+    return rows
 
-    def advance(current: Column, stride: Column) -> Column:
-        further = current + stride
-        passed = (further <= F.col("_last_slice")) & (F.get(ends, further - 1) < F.struct(*order))
-        return F.when(passed, further).otherwise(current)
 
-    first = F.col("_first_slice")
-    return F.when(first.isNotNull(), F.aggregate(F.expr(f"array({strides})"), first, advance))
+def _position(order: Sequence[str]) -> str:
+    return "struct(" + ", ".join(f"{quoted(name)} AS c{i}" for i, name in enumerate(order)) + ")"

@@ -2,24 +2,25 @@
 
 A plain window sends a whole key to one task. A timeline evaluates the window per slice instead,
 reduces each slice of a hot key to one summary row, and hands every slice what the slices
-before or after it contribute. The rows themselves are shuffled and sorted once, however many
-scans are chained.
+before or after it contribute. Chained scans share one shuffle and one sort of the rows.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.expressions import Expression, as_column, quoted, quoted_list
 from rillwork.plans.scratch import materialize
-from rillwork.plans.slicing import SLICE, slice_hot_keys
+from rillwork.plans.skew import SLICES_PER_TASK
+from rillwork.plans.slicing import HOT_KEY, IS_HOT, SLICE, slice_hot_keys
 
-# Each scan of a sliced timeline reads its input twice, so long chains are checkpointed.
-_MAX_CHAINED_SCANS = 2
+# Each scan of a sliced timeline reads its hot rows twice, so long chains are checkpointed.
+_MAX_CHAINED_SCANS = 3
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
@@ -29,78 +30,85 @@ class _Scan:
     others: str  # what the other rows of a slice, or the other slices of a key, contribute
     summary: str  # one slice reduced to a value
     result: str  # the row's value combined with the `near` rows and the `far` slices
+    minds_copies: bool = False
 
 
 _RUNNING_SUM = _Scan(
-    others=f"sum({{value}}) OVER ({{window}} {_EARLIER_ROWS})",
+    others=f"sum({{value}}) OVER ({{window}} {EARLIER_ROWS})",
     summary="sum({value})",
     result="coalesce({far}, 0) + coalesce({near}, 0) + coalesce({value}, 0)",
+    minds_copies=True,
 )
 _MAX_BEFORE = _Scan(
-    others=f"max({{value}}) OVER ({{window}} {_EARLIER_ROWS})",
+    others=f"max({{value}}) OVER ({{window}} {EARLIER_ROWS})",
     summary="max({value})",
     result="greatest({near}, {far})",
 )
 _PRECEDING = _Scan(
-    others=f"last({{value}}) IGNORE NULLS OVER ({{window}} {_EARLIER_ROWS})",
-    summary="max_by({value}, {position}) FILTER (WHERE {value} IS NOT NULL)",
+    others=f"last({{value}}) IGNORE NULLS OVER ({{window}} {EARLIER_ROWS})",
+    summary="max_by({value}, struct({order})) FILTER (WHERE {value} IS NOT NULL)",
     result="coalesce({near}, {far})",
 )
 _FOLLOWING = _Scan(
     others="lead({value}) IGNORE NULLS OVER ({window})",
-    summary="min_by({value}, {position}) FILTER (WHERE {value} IS NOT NULL)",
+    summary="min_by({value}, struct({order})) FILTER (WHERE {value} IS NOT NULL)",
     result="coalesce({near}, {far})",
 )
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in order within their key. Each scan adds the columns named by its arguments."""
+    """Rows in order within their key. Each scan adds the columns named by its arguments.
 
-    sliced: DataFrame
+    `deliveries` has the slice columns, and until the first scan it still has the copies too.
+    """
+
+    deliveries: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     hot_ranges: tuple[range, ...]
-    chained_scans: int = 0
+    scans: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        slices_per_task: int = SLICES_PER_TASK,
+    ) -> "Timeline":
         """Arrange deterministic rows by key and order. With no keys they form one sequence.
 
         `order` identifies a record within its key: rows that agree on both are copies and
         count once. Null is a key like any other, and it comes first in the order.
         """
-        sliced = slice_hot_keys(rows, keys, order)
-        line = cls(sliced.rows, tuple(keys), tuple(order), sliced.ranges)
-        is_copy = F.expr(f"{line._position} <=> lag({line._position}) OVER ({line.window})")
-        once = line.sliced.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
-        return replace(line, sliced=once)
+        sliced = slice_hot_keys(rows, keys, order, slices_per_task)
+        return cls(sliced.rows, tuple(keys), tuple(order), sliced.ranges)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, each once, with the columns that the scans added."""
-        return self.sliced.drop(SLICE)
+        return self._records.drop(HOT_KEY, SLICE)
 
     @property
-    def hot_rows(self) -> DataFrame:
-        """The rows of the hot keys, with their slice numbers."""
-        return self.sliced.where(f"{SLICE} IS NOT NULL")
+    def partitioning(self) -> str:
+        """The SQL clause that gives a window one whole key or one slice of a hot key."""
+        return f"PARTITION BY {quoted_list(self._groups)}"
 
-    @property
-    def groups(self) -> tuple[str, ...]:
-        """The columns that tell apart the runs of rows which one task sees whole."""
-        return self.keys if self.keys and not self.hot_ranges else (*self.keys, SLICE)
+    def where(self, condition: Expression) -> "Timeline":
+        """Keep some rows. Before the first scan, the others are not even shuffled."""
+        return replace(self, deliveries=self.deliveries.where(condition))
 
-    @property
-    def window(self) -> str:
-        """The SQL window over one whole key or one slice of a hot key."""
-        return f"PARTITION BY {quoted_list(self.groups)} ORDER BY {quoted_list(self.order)}"
+    def with_columns(self, **values: Expression) -> "Timeline":
+        """Add or replace columns other than the keys and the order."""
+        columns = {name: as_column(value) for name, value in values.items()}
+        return replace(self, deliveries=self.deliveries.withColumns(columns))
 
     def sorted_groups(self, first_flag: str) -> DataFrame:
-        """Return the sliced rows group after group, in order, flagging each group's first row."""
-        is_first = F.expr(f"row_number() OVER ({self.window}) = 1")
-        flagged = self.sliced.withColumn(first_flag, is_first)
-        return flagged.sortWithinPartitions(*self.groups, *self.order)
+        """Return keys and slices one after the other, in order, flagging the first row of each."""
+        is_first = F.expr(f"row_number() OVER ({self._window}) = 1")
+        flagged = self._records.withColumn(first_flag, is_first)
+        return flagged.sortWithinPartitions(*self._groups, *self.order)
 
     def running_sum(self, **values: Expression) -> "Timeline":
         """Sum each value over the key's rows up to and including this one. Nulls add nothing."""
@@ -119,37 +127,51 @@ class Timeline:
         return self._scan(_FOLLOWING, values)
 
     @property
-    def _position(self) -> str:
-        return f"struct({quoted_list(self.order)})"
+    def _groups(self) -> tuple[str, ...]:
+        return self.keys if self.keys and not self.hot_ranges else (*self.keys, SLICE, HOT_KEY)
 
-    def _scan(self, scan: _Scan, values: Mapping[str, Expression]) -> "Timeline":
-        rows, chained = self.sliced, self.chained_scans
-        if self.hot_ranges and chained == _MAX_CHAINED_SCANS:
-            rows, chained = materialize(rows), 0
-        rows = rows.withColumns({name: as_column(value) for name, value in values.items()})
+    @property
+    def _window(self) -> str:
+        return f"{self.partitioning} ORDER BY {quoted_list(self.order)}"
+
+    @cached_property
+    def _records(self) -> DataFrame:
+        """Drop copies after the sort, where they are neighbours, so it costs no extra shuffle."""
+        if self.scans:
+            return self.deliveries
+        repeats = [f"{name} <=> lag({name}) OVER ({self._window})" for name in map(quoted, self.order)]
+        is_copy = F.expr(" AND ".join([*repeats, f"row_number() OVER ({self._window}) > 1"]))
+        return self.deliveries.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
+    def _scan(self, scan: _Scan, values: Mapping[str, Expression]) -> "Timeline":
+        columns = {name: as_column(value) for name, value in values.items()}
         far = {name: f"_far{i}" for i, name in enumerate(values)}
+        rows = self._records.withColumns(columns)
         if self.hot_ranges:
-            rows = rows.join(F.broadcast(self._from_other_slices(rows, scan, far)), SLICE, "left")
+            if self.scans and self.scans % _MAX_CHAINED_SCANS == 0:
+                rows = materialize(rows)
+            # The first scan's summaries need no sort, so they are made from the deliveries.
+            hot = (rows if self.scans else self.deliveries.withColumns(columns)).where(IS_HOT)
+            if scan.minds_copies and not self.scans:
+                hot = hot.select(HOT_KEY, SLICE, *self.order, *values).distinct()
+            rows = rows.join(F.broadcast(self._from_other_slices(hot, scan, far)), SLICE, "left")
         results = {
             name: scan.result.format(
                 value=quoted(name),
-                near=scan.others.format(value=quoted(name), window=self.window),
+                near=scan.others.format(value=quoted(name), window=self._window),
                 far=far[name] if self.hot_ranges else "NULL",
             )
             for name in values
         }
         rows = rows.withColumns({name: F.expr(sql) for name, sql in results.items()})
-        return replace(self, sliced=rows.drop(*far.values()), chained_scans=chained + 1)
+        return replace(self, deliveries=rows.drop(*far.values()), scans=self.scans + 1)
 
-    def _from_other_slices(self, rows: DataFrame, scan: _Scan, far: Mapping[str, str]) -> DataFrame:
+    def _from_other_slices(self, hot: DataFrame, scan: _Scan, far: Mapping[str, str]) -> DataFrame:
         """Return one row per slice with what the key's other slices contribute to it."""
+        order, window = quoted_list(self.order), f"PARTITION BY {HOT_KEY} ORDER BY {SLICE}"
         summaries = [
-            F.expr(f"{scan.summary.format(value=quoted(name), position=self._position)} {alias}")
+            F.expr(f"{scan.summary.format(value=quoted(name), order=order)} AS {alias}")
             for name, alias in far.items()
         ]
-        slices = rows.where(f"{SLICE} IS NOT NULL").groupBy(*self.keys, SLICE).agg(*summaries)
-        same_key = quoted_list(self.keys) or f"{SLICE} >= 0"
-        window = f"PARTITION BY {same_key} ORDER BY {SLICE}"
-        others = [f"{scan.others.format(value=name, window=window)} {name}" for name in far.values()]
-        return slices.selectExpr(SLICE, *others)
+        others = [f"{scan.others.format(value=name, window=window)} AS {name}" for name in far.values()]
+        return hot.groupBy(SLICE, HOT_KEY).agg(*summaries).selectExpr(SLICE, *others)

@@ -31,9 +31,10 @@ _MANIFEST = "_manifest.json"
 
 @dataclass(frozen=True)
 class _Extent:
-    """The commits that make up a table: `parts` of them, from number `since` on."""
+    """The commits that make up a table: `parts` of them, numbered from `since` to `until`."""
 
     since: int = 0
+    until: int = 0
     parts: int = 0
     has_revisions: bool = False
 
@@ -83,11 +84,11 @@ class FolderStore(Store):
         self._own_commits: dict[int, OwnedFolder] = {}
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        head = self._head()
-        extent = head.tables.get(table.name)
+        """Return the published rows, or only those whose key occurs in `matching`."""
+        extent = self._head().tables.get(table.name)
         if extent is None:
             return no_rows(self.spark, table.schema)
-        counted = map(_commit_name, range(extent.since, head.number + 1))
+        counted = map(_commit_name, range(extent.since, extent.until + 1))
         commits = "{" + ",".join(counted) + "}" if extent.since else "commit-*"
         path = f"{self._root}/{commits}/{table.name}"
         if table.text:
@@ -96,7 +97,7 @@ class FolderStore(Store):
         stored_schema = StructType([*table.schema, StructField(_COMMIT, LongType())])
         rows = self.spark.read.schema(stored_schema).parquet(path)
         if matching is not None:
-            rows = rows.join(matching.select(*table.key).distinct(), list(table.key), "left_semi")
+            rows = table.with_keys_of(rows, matching.select(*table.key).distinct())
         if extent.has_revisions:
             latest = F.max_by(F.struct(*table.schema.names), _COMMIT).alias("_latest")
             return rows.groupBy(*table.key).agg(latest).select("_latest.*")
@@ -171,21 +172,22 @@ class FolderStore(Store):
 
     def _next_part(self, write: Write, extent: _Extent, number: int) -> tuple[DataFrame, _Extent]:
         """Return the rows to save for a write, and the table's extent once they are published."""
-        table, rows, key = write.table, write.rows, list(write.table.key)
-        fresh_start = _Extent(since=number, parts=1)
+        table, rows = write.table, write.rows
+        fresh_start = _Extent(since=number, until=number, parts=1)
         if write.mode is Mode.REPLACE:
             return rows, fresh_start
         if write.mode is Mode.INSERT_NEW:
-            rows = rows.join(self.read(table), key, "left_anti")
+            rows = table.with_keys_of(rows, self.read(table), "anti")
 
         revises = write.mode is Mode.UPSERT and extent.parts > 0
         can_shrink = revises or write.retain is not None
         if not can_shrink or extent.parts < self._max_parts:
-            return rows, _Extent(extent.since, extent.parts + 1, extent.has_revisions or revises)
+            has_revisions = extent.has_revisions or revises
+            return rows, _Extent(extent.since, number, extent.parts + 1, has_revisions)
 
         stored = self.read(table)
         if revises:
-            stored = stored.join(rows, key, "left_anti")
+            stored = table.with_keys_of(stored, rows, "anti")
         rows = stored.unionByName(rows, allowMissingColumns=True)
         return rows if write.retain is None else rows.where(write.retain), fresh_start
 

@@ -52,14 +52,11 @@ class JdbcStore(Store):
             for statement in statements:
                 database.update(statement)
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, table: Table) -> DataFrame:
         self._create_if_missing(table)
         options = {**self._options, **self._key_ranges(table), "dbtable": table.name}
         stored = self.spark.read.load(format="jdbc", **options)
-        rows = stored.select(*[stored[f.name].cast(f.dataType).alias(f.name) for f in table.schema])
-        if matching is not None:
-            rows = rows.join(matching.select(*table.key).distinct(), list(table.key), "left_semi")
-        return rows.select(*table.schema.names)
+        return stored.select(*[stored[f.name].cast(f.dataType).alias(f.name) for f in table.schema])
 
     def holds(self, batch: BatchId) -> bool:
         self._create_if_missing(LEDGER, createTableColumnTypes="writer VARCHAR(200)")

@@ -12,8 +12,8 @@ from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.errors import UnknownException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rillwork.functions.expressions import quoted
@@ -22,7 +22,7 @@ DEFAULT_RETRIES = 3
 
 # Failures of the file system, the database or a task. Errors in a query or its data, such as
 # an overflow, have other types and are not worth a second attempt.
-_TRANSIENT_ERRORS = (OSError, Py4JJavaError, UnknownException)
+_TRANSIENT_ERRORS = (OSError, Py4JJavaError)
 _FIRST_PAUSE_SECONDS = 0.2
 
 _log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ class Table:
     """A declared output table. With `text=True` a folder store keeps it as lines of text.
 
     Rows are bound to its columns by name and cast to the declared types. Columns that the rows
-    lack are left to the database's defaults. Keyed writes need rows with distinct, non-null keys.
+    lack are left to the database's defaults. Keyed writes need rows with distinct keys.
     """
 
     name: str
@@ -62,6 +62,12 @@ class Table:
         """The declared columns."""
         return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
 
+    def with_keys_of(self, stored: DataFrame, others: DataFrame, how: str = "semi") -> DataFrame:
+        """Keep the rows whose key occurs in `others`, or with `how="anti"` the rest."""
+        keys = others.selectExpr(*[f"{quoted(name)} AS _key{i}" for i, name in enumerate(self.key)])
+        same_key = " AND ".join(f"{quoted(name)} <=> _key{i}" for i, name in enumerate(self.key))
+        return stored.join(keys, F.expr(same_key), how)
+
     def append(self, rows: DataFrame, retain: Column | None = None) -> "Write":
         """Add every row."""
         return self._write(Mode.APPEND, rows, retain)
@@ -136,8 +142,8 @@ class Store(ABC):
             self.release(staged)
 
     @abstractmethod
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """Return the published rows, or only those whose key occurs in `matching`."""
+    def read(self, table: Table) -> DataFrame:
+        """Return the published rows of a table."""
 
     @abstractmethod
     def holds(self, batch: BatchId) -> bool:

@@ -1,42 +1,56 @@
 """Frequency counters that continue across the micro-batches of a stream in time order."""
 
 from datetime import timedelta
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import MICROSECOND, Duration
-from rillwork.operators.counters import IS_ARRIVAL, IS_EXPIRY, Counter
+from rillwork.functions.numbers import floor_to
+from rillwork.functions.times import MICROSECOND
+from rillwork.operators.counters import IS_ARRIVAL, IS_EXPIRY, Counter, Period
 from rillwork.plans.scratch import materialize
 from rillwork.streaming.ordering import Arrivals
 from rillwork.streaming.state import State
 
 
 def continue_trailing_counts(
-    arrivals: Arrivals, state: State, counter: Counter, period: Duration
+    arrivals: Arrivals,
+    state: State,
+    counter: Counter,
+    period: Period,
+    granularity: timedelta | None = None,
 ) -> DataFrame:
     """Add each event's trailing `period_count`, counting the events of earlier batches too.
 
     The state is each active key's balance and a log of the expiries to come. A batch takes only
     the expiries that have fallen due from the log, so it never sorts the whole period again.
+
+    A `granularity` puts saved expiries off to the next multiple of it. A key then needs one row
+    per multiple, however busy it is, and an event may be counted for up to that much too long.
     """
-    rows, now, keys = arrivals.rows, arrivals.watermark, list(counter.keys)
+    rows, now, periods = arrivals.rows, arrivals.watermark, {"period_count": period}
     if now is None:
-        return counter.trailing_counts(rows, period_count=period)
+        return counter.trailing_counts(rows, **periods)
 
-    ledger = counter.ledger(rows, [period])
-    entries = [ledger.where(F.col("_at") <= now)]
+    entries = counter.ledger(rows, periods).where(f"_at <= {now}")
     if (balances := state.read("balances")) is not None:
-        fallen_due = F.col("_at").between(state.values["expired_through"] + 1, now)
-        entries += [balances.withColumn("_lane", F.lit(0)), state.read("expiries").where(fallen_due)]
-    everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
-    counted = materialize(counter.balances(everything, ["period_count"]).rows)
+        due = state.read("expiries").where(f"_at > {state.values['expired_until']} AND _at <= {now}")
+        for carried in (balances.withColumn("_lane", F.lit(0)), due):
+            entries = entries.unionByName(carried, allowMissingColumns=True)
+    ledger = counter.balances(entries, periods).rows
+    ledger = materialize(ledger.where(f"{IS_ARRIVAL} OR _paired IS NULL"))
+    counted = ledger.where("_paired")
 
-    balance = F.expr(f"sum(if({IS_EXPIRY}, -_weight, _weight)) AS _weight")
-    state.replace("balances", counted.groupBy(*keys).agg(balance).where("_weight > 0"))
-    _log_expiries(ledger.where(F.col("_at") > now), state, counter, now)
-    return counted.where(f"{IS_ARRIVAL} AND _at IS NOT NULL").select(*rows.columns, "period_count")
+    coming = counted.withColumns({"_at": F.expr(counter.expiry(period)), "_lane": F.lit(-1)})
+    coming = coming.where(f"_at > {now}")
+    carried = ledger.where("_paired IS NULL")
+    live = coming.select(*counter.keys, "_weight").union(
+        carried.select(*counter.keys, F.expr(f"if({IS_EXPIRY}, -_weight, _weight)"))
+    )
+    balances = live.groupBy(*counter.keys).agg(F.sum("_weight").alias("_weight"))
+    state.replace("balances", balances.where("_weight > 0"))
+    _log_expiries(coming, state, counter, now, granularity)
+    return counted.select(*rows.columns, "period_count")
 
 
 def continue_fixed_periods(
@@ -51,17 +65,18 @@ def continue_fixed_periods(
     return periods
 
 
-def _log_expiries(coming: DataFrame, state: State, counter: Counter, now: int) -> None:
-    moment = [*counter.keys, "_at", "_lane"]
-    coming = coming.select(*moment, counter.event_id, "_weight")
-    to_come = F.col("_at") > now
-    if counter.granularity:
-        # The events of a bucket expire together, so a key needs only one row per bucket.
-        coming = coming.distinct()
-        if (logged := state.read("expiries")) is not None:
-            coming = coming.unionByName(logged.where(to_come))
-        merged = [F.max(counter.event_id).alias(counter.event_id), F.sum("_weight").alias("_weight")]
-        state.replace("expiries", coming.groupBy(*moment).agg(*merged))
-    else:
+def _log_expiries(
+    coming: DataFrame, state: State, counter: Counter, now: int, granularity: timedelta | None
+) -> None:
+    moment, event_id = [*counter.keys, "_at", "_lane"], counter.event_id
+    coming, to_come = coming.select(*moment, event_id, "_weight"), F.col("_at") > now
+    state.values["expired_until"] = now
+    if granularity is None:
         state.append("expiries", coming, retain=to_come)
-    state.values["expired_through"] = now
+        return
+    step = granularity // MICROSECOND
+    coming = coming.withColumn("_at", floor_to(f"_at + {step - 1}", step))
+    if (logged := state.read("expiries")) is not None:
+        coming = coming.unionByName(logged.where(to_come))
+    merged = [F.max(event_id).alias(event_id), F.sum("_weight").alias("_weight")]
+    state.replace("expiries", coming.groupBy(*moment).agg(*merged))

@@ -2,9 +2,10 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +14,7 @@ from rillwork.operators.windows import interval_text
 from rillwork.plans.files import SharedPath
 from rillwork.plans.scratch import materialize
 from rillwork.session import runs_on_one_machine, using_settings
-from rillwork.sinks.folder import FolderStore
+from rillwork.sinks.folder import FolderStore, StagedCommit
 from rillwork.sinks.store import BatchId, Store, Write, side_by_side
 from rillwork.sources.bounded import no_rows
 from rillwork.streaming.state import State
@@ -132,16 +133,25 @@ class StreamJob:
 
     def _commit(self, writes: Sequence[Write], state: State, batch: BatchId) -> None:
         """Publish the output first and the state after it, computing both at the same time."""
-        store, actions = self._state_store, []
-        keeps_state = bool(state.writes or state.values)
-        if keeps_state:
-            actions.append(partial(store.stage, state.writes))
-        if writes:
-            actions.append(partial(self.output.commit, writes, batch if self.exactly_once else None))
-        results = side_by_side(self._spark, actions)
-        if keeps_state:
-            store.publish(results[0].with_notes(state.notes), batch)
-            store.drop_superseded()
+        store = self._state_store
+
+        def commit_output() -> None:
+            if writes:
+                self.output.commit(writes, batch if self.exactly_once else None)
+
+        if not (state.writes or state.values):
+            commit_output()
+            return
+        with ExitStack() as cleanup:
+
+            def stage_state() -> StagedCommit:
+                staged = store.stage(state.writes)
+                cleanup.callback(store.release, staged)
+                return staged.with_notes(state.notes)
+
+            staged_state, _ = side_by_side(self._spark, [stage_state, commit_output])
+            store.publish(staged_state, batch)
+        store.drop_superseded()
 
 
 def _missing_defaults(spark: SparkSession) -> dict[str, str]:

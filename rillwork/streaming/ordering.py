@@ -19,12 +19,21 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Arrivals:
-    """New rows, with the promise that no later row has a time below the tick `watermark`."""
+    """New rows, with the tick `watermark` below which no later row is expected."""
 
     rows: DataFrame
     watermark: int | None
 
 
+def all_arrivals(rows: DataFrame, state: State, time: str, lag: timedelta) -> Arrivals:
+    """Keep every row, under a watermark that follows the highest time at a distance of `lag`."""
+    if state.input_ended:
+        return Arrivals(rows, MAX_LONG)
+    clock = Clock.of(rows, time)
+    highest = _raise_highest_time(state, rows.agg(F.max(clock.ticks())).first()[0])
+    return Arrivals(rows, None if highest is None else highest - lag // clock.tick)
+
+
 def new_arrivals(rows: DataFrame, state: State, order: Sequence[str]) -> Arrivals:
     """Drop what earlier batches have covered from a stream that arrives in `order`.
 
@@ -83,6 +92,10 @@ def _advance(
         _log.warning("skipped %d rows that were at or before the position reached", skipped)
     if last is not None:
         state.values["position"] = last
+    return rows.where(is_new), _raise_highest_time(state, latest)
+
+
+def _raise_highest_time(state: State, latest: int | None) -> int | None:
     if latest is not None:
         state.values["highest_time"] = max(latest, state.values.get("highest_time", latest))
-    return rows.where(is_new), state.values.get("highest_time")
+    return state.values.get("highest_time")

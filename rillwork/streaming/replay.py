@@ -102,8 +102,8 @@ class CrashingStore(Store):
             return False
         return True
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        return self._store.read(table, matching)
+    def read(self, table: Table) -> DataFrame:
+        return self._store.read(table)
 
     def holds(self, batch: BatchId) -> bool:
         return self._store.holds(batch)

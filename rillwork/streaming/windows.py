@@ -27,7 +27,8 @@ def closed_window_sums(
 ) -> DataFrame:
     """Sum the named terms per key and tumbling window, returning each window once, as it closes.
 
-    `window_start` is in the ticks of the time column.
+    `window_start` is in the ticks of the time column. Rows that come for a closed window are not
+    lost: they give a further row, to be added to the first.
     """
     clock = Clock.of(arrivals.rows, time)
     width = length // clock.tick
@@ -41,7 +42,7 @@ def closed_window_sums(
     sums = entries.groupBy("window_start", *keys).agg(*[F.sum(name).alias(name) for name in terms])
     if state.input_ended or arrivals.watermark is None:
         return sums
-    closed = F.col("window_start") <= arrivals.watermark - width
+    sums, closed = materialize(sums), F.col("window_start") <= arrivals.watermark - width
     state.replace("time_windows", sums.where(~closed))
     state.hold_output()
     return sums.where(closed)
