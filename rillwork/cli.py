@@ -57,6 +57,7 @@ ENTRY_POINTS = (
     rule_streams.match_rules_from_creation,
     rule_streams.match_live_rules,
     trade_matches.list_trade_matches,
+    trade_matches.match_stored_trades,
     trade_streams.match_trades,
     trade_streams.decide_sells,
     discounts.issue_coupons,

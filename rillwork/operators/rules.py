@@ -12,10 +12,9 @@ from typing import Generic, NamedTuple, TypeVar
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
 
+from rillwork.plans.inspection import inserted_casts
 from rillwork.session import using_settings
-from rillwork.sources.bounded import no_rows
 
 # Rules become part of the query plan, so their number has to stay small.
 MAX_RULES = 10_000
@@ -105,45 +104,46 @@ class RuleSet(Generic[Compiled]):
 
 
 class ConditionLanguage:
-    """The SQL that a rule may use: the given columns and functions, literals, `+`, `-`, `*`,
-    comparisons, LIKE, IS NULL, AND, OR, NOT and parentheses."""
+    """The part of SQL that a rule may use.
+
+    That is the given columns and functions, literals, `+`, `-`, `*`, comparisons, LIKE, IS NULL,
+    AND, OR, NOT and parentheses.
+    """
 
     def __init__(self, readable: DataFrame, *functions: RuleFunction):
+        self._readable = readable
         self._names = {name.lower() for name in readable.columns} | _KEYWORDS
         for function in functions:
             function.register(readable.sparkSession)
             self._names.add(function.name.lower())
-        # Spark casts between text and numbers silently and fails only on the data. For the type
-        # check, an array stands in for every text, because nothing is cast to or from an array.
-        texts = [field.name for field in readable.schema if field.dataType == StringType()]
-        stand_ins = dict.fromkeys(texts, F.expr("array('')"))
-        self._specimen = no_rows(readable.sparkSession, readable.schema).withColumns(stand_ins)
 
     def compile(self, text: str) -> str:
-        """Return the condition as Spark SQL, or raise `InvalidRule`."""
-        runnable, typed, in_like_pattern = [], [], False
+        """Return the condition as Spark SQL, with decimal literals, or raise `InvalidRule`."""
+        pieces, in_like_pattern = [], False
         for token in _TOKEN.finditer(text):
             kind, piece = token.lastgroup, token.group()
             if kind == "stray" or (kind == "name" and piece.lower() not in self._names):
                 raise InvalidRule(f"unknown name or symbol: {piece}")
-            if kind == "number":
-                piece += "BD"
             # A backslash is an ordinary character in a rule, but an escape in Spark's literals
             # and again in its LIKE patterns.
-            runnable.append(piece.replace("\\", "\\" * (4 if in_like_pattern else 2)))
-            is_like = piece.lower() == "like"
-            typed.append("array('')" if kind == "text" else "= array('') ||" if is_like else piece)
-            in_like_pattern = is_like or (in_like_pattern and piece == "(")
-        self._check_types(" ".join(typed))
-        return f"({' '.join(runnable)})"
+            piece = piece.replace("\\", "\\" * (4 if in_like_pattern else 2))
+            pieces.append(f"{piece}BD" if kind == "number" else piece)
+            in_like_pattern = piece.lower() == "like" or (in_like_pattern and piece == "(")
+        sql = " ".join(pieces)
+        self._check_types(sql)
+        return f"({sql})"
 
     def _check_types(self, sql: str) -> None:
         try:
-            schema = self._specimen.selectExpr(re.sub(r"(?i)\bnot =", "=", sql) + " AS _rule").schema
+            applied = self._readable.selectExpr(f"{sql} AS verdict")
         except PySparkException as error:
-            raise InvalidRule(f"not a well-formed condition: {error.getCondition()}") from error
-        if [field.dataType for field in schema] != [BooleanType()]:
+            raise InvalidRule(f"not well formed: {error.getCondition()}") from error
+        if applied.dtypes != [("verdict", "boolean")]:
             raise InvalidRule("not a condition")
+        # Spark converts between text, numbers and truth values silently, and fails on the data.
+        for source, target in inserted_casts(applied):
+            if source not in ("void", target) and {source, target} & {"string", "boolean"}:
+                raise InvalidRule(f"{source} is used as {target}")
 
 
 def with_verdicts(rows: DataFrame, verdicts: Mapping[str, str]) -> DataFrame:

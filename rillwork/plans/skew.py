@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.plans.inspection import estimated_bytes, input_bytes
+
 # Inputs below this many bytes on disk fit any task, so their keys are not examined.
 MIN_INPUT_BYTES_SETTING = "spark.rillwork.skew.minInputBytes"
 DEFAULT_MIN_INPUT_BYTES = 2 * 2**20
@@ -39,12 +41,6 @@ class KeyLoad:
         return max(1, math.ceil(self.fair_share / slices_per_task))
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """Return the stored size of everything that `rows` is computed from, without running a job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
 def is_small_input(rows: DataFrame) -> bool:
     """Tell whether everything behind `rows` fits one task easily."""
     return input_bytes(rows) < _setting(rows, MIN_INPUT_BYTES_SETTING, DEFAULT_MIN_INPUT_BYTES)
@@ -52,8 +48,8 @@ def is_small_input(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether Spark's size estimate of `rows` is within the broadcast bound."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= _setting(rows, MAX_BROADCAST_BYTES_SETTING, DEFAULT_MAX_BROADCAST_BYTES)
+    bound = _setting(rows, MAX_BROADCAST_BYTES_SETTING, DEFAULT_MAX_BROADCAST_BYTES)
+    return estimated_bytes(rows) <= bound
 
 
 def measure_key_load(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import Clock
 from rillwork.plans.files import SharedPath
+from rillwork.plans.inspection import input_bytes
 from rillwork.plans.scratch import scratch_folder
-from rillwork.plans.skew import input_bytes
 from rillwork.sinks.store import BatchId, Store, Table, Write
 from rillwork.streaming.job import StreamJob
 

@@ -61,8 +61,10 @@ class Feed:
         self._numbers = count()
 
     def add(self, *rows):
-        """Let one more file arrive."""
-        write_parquet(self.inbox / f"{next(self._numbers)}.parquet", self._table_name, list(rows))
+        """Let one more file arrive. It has a hidden name until it is complete."""
+        name = f"{next(self._numbers)}.parquet"
+        write_parquet(self.inbox / f".{name}", self._table_name, list(rows))
+        (self.inbox / f".{name}").rename(self.inbox / name)
 
     def run(self, build_job, *batches):
         """Deliver the batches one at a time, each to a newly built job, and return the last job."""
