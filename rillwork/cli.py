@@ -1,4 +1,4 @@
-"""The command line. Each command is a job function, and its options are that function's parameters."""
+"""The command line. Each command is a job function, with its parameters as options."""
 
 import argparse
 import importlib
@@ -155,7 +155,7 @@ def _add_options(command: argparse.ArgumentParser, signature: inspect.Signature)
             help="keep running; stop after the present input; or also declare that input the last",
         )
     elif signature.return_annotation is DataFrame:
-        command.add_argument("--result", help="write the result here as Parquet instead of a preview")
+        command.add_argument("--result", help="write the result here as Parquet, not as a preview")
 
 
 def _run_stream(job: StreamJob, until: str) -> None:

@@ -52,7 +52,7 @@ def frequency_rule_set_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each action, how many with its user, address and name fell in its last event-time hour."""
+    """For each action, how many like it (user, address and name) fell in its trailing hour."""
     actions = read_table(spark, data_dir, "user_actions").where("event_time IS NOT NULL")
     counter = Counter(KEY_FIELDS.split(","), "event_time", "action_id")
     return counter.trailing_counts(actions, hour_count=HOUR).select("action_id", "hour_count")
@@ -75,4 +75,6 @@ def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counted = KEY_COUNTER.trailing_counts(actions, **periods)
     hits = count_hits(counted, ["counter_key"], ["period_seconds", "threshold"], grid)
-    return hits.selectExpr("period_seconds", "threshold", "hits AS alerts", "keys_hit AS alerted_keys")
+    return hits.selectExpr(
+        "period_seconds", "threshold", "hits AS alerts", "keys_hit AS alerted_keys"
+    )

@@ -61,7 +61,8 @@ def summarize_active_keys(
 def estimate_active_keys(spark: SparkSession, summaries: str) -> DataFrame:
     """Estimate the distinct counter keys per hour and per day from the summaries alone."""
     hours = spark.read.schema(SUMMARY_SCHEMA).parquet(summaries)
-    grains = F.create_map(F.lit("hour"), "hour_start", F.lit("day"), period_start("hour_start", DAY))
+    day_start = period_start("hour_start", DAY)
+    grains = F.create_map(F.lit("hour"), "hour_start", F.lit("day"), day_start)
     periods = hours.select("*", F.explode(grains).alias("grain", "period_start"))
     return periods.groupBy("grain", "period_start").agg(
         F.sum("deliveries").alias("deliveries"),

@@ -6,14 +6,17 @@ actions AS (
         concat(userid, ':', ip, ':', action_name, ':') AS counter_key
     FROM user_actions)"""
 
-# The events of the period before this instant, plus those at it up to this one.
-_TRAILING_COUNT = """(
-    count(*) OVER (
-        PARTITION BY {key} ORDER BY {time}
-        RANGE BETWEEN {seconds}::bigint * 1000000 - 1 PRECEDING AND 1 PRECEDING)
-    + row_number() OVER (PARTITION BY {key}, {time} ORDER BY action_id))"""
 
-_HOUR_COUNT = _TRAILING_COUNT.format(key="counter_key", time="us", seconds=3600)
+def _trailing_count(key: str, seconds: int | str, time: str = "us") -> str:
+    """Count the events of the period before this instant, plus those at it up to this one."""
+    return f"""(
+        count(*) OVER (
+            PARTITION BY {key} ORDER BY {time}
+            RANGE BETWEEN {seconds}::bigint * 1000000 - 1 PRECEDING AND 1 PRECEDING)
+        + row_number() OVER (PARTITION BY {key}, {time} ORDER BY action_id))"""
+
+
+_HOUR_COUNT = _trailing_count("counter_key", 3600)
 
 COUNTER_KEYS = f"""
 WITH {_ACTIONS}
@@ -32,8 +35,7 @@ WHERE regexp_full_match(ip, '[0-9]{1,3}(\.[0-9]{1,3}){3}')
 TRAILING_HOUR_COUNTS = f"""
 WITH {_ACTIONS}
 SELECT action_id,
-    {_TRAILING_COUNT.format(key="userid, ip, action_name", time="epoch_us(event_time)", seconds=3600)}
-    AS hour_count
+    {_trailing_count("userid, ip, action_name", 3600, "epoch_us(event_time)")} AS hour_count
 FROM actions WHERE event_time IS NOT NULL"""
 
 FREQUENCY_ALERTS = f"""
@@ -45,7 +47,7 @@ FROM actions QUALIFY hour_count >= 100"""
 HOUR_COUNT_BOUNDS = f"""
 WITH {_ACTIONS}
 SELECT action_id, counter_key, {_HOUR_COUNT} AS lowest,
-    {_TRAILING_COUNT.format(key="counter_key", time="us", seconds=3660)} AS highest
+    {_trailing_count("counter_key", 3660)} AS highest
 FROM actions"""
 
 FIXED_HOUR_ALERTS = f"""
@@ -71,8 +73,7 @@ THRESHOLD_BACKTEST = f"""
 WITH {_ACTIONS},
 counted AS (
     SELECT period_seconds, counter_key,
-        {_TRAILING_COUNT.format(key="period_seconds, counter_key", time="us", seconds="period_seconds")}
-        AS n
+        {_trailing_count("period_seconds, counter_key", "period_seconds")} AS n
     FROM (SELECT *, unnest([60, 3600, 86400]) AS period_seconds FROM actions)),
 grid AS (
     SELECT period_seconds, unnest([10, 100, 1000, 10000]) AS threshold
@@ -101,7 +102,7 @@ keyed AS (
             WHEN 'action_name' THEN action_name END, ':')), 'string_agg', '') AS counter_key
     FROM (SELECT *, unnest((SELECT list(rules) FROM rules)) AS rule FROM actions))
 SELECT rule_id, action_id, counter_key,
-    {_TRAILING_COUNT.format(key="rule_id, counter_key", time="us", seconds="seconds")} AS period_count
+    {_trailing_count("rule_id, counter_key", "seconds")} AS period_count
 FROM keyed QUALIFY period_count >= threshold"""
 
 ACTIVE_KEYS = """

@@ -60,7 +60,8 @@ def alert_on_frequency(
         arrivals = new_arrivals(actions, state, RECEIVING_ORDER)
         counted = continue_trailing_counts(arrivals, state, KEY_COUNTER, rule.period, granularity)
         alerts = counted.where(F.col("period_count") >= rule.threshold)
-        return [ALERTS.append(alerts.withColumn("severe", F.col("period_count") >= severe_threshold))]
+        severe = F.col("period_count") >= severe_threshold
+        return [ALERTS.append(alerts.withColumn("severe", severe))]
 
     keyed = keyed_actions(open_stream(spark, source, "user_actions"), rule.fields)
     return StreamJob(keyed, step, open_store(spark, output), progress)
@@ -116,7 +117,7 @@ def frequency_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequency_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same alerts from at most 61 counts per key, with an hour that may be a minute too long."""
+    """Hourly alerts from at most 61 counts per key, where the hour may be a minute too long."""
     replay = _in_receiving_order(spark, data_dir)
     job = alert_on_frequency(spark, *replay.locations, granularity=MINUTE)
     alerts = replay.run(job).read(ALERTS)

@@ -20,8 +20,9 @@ def bucket_histogram(actions: DataFrame) -> DataFrame:
     """
     bucket = [*KEY_FIELDS.split(","), "hour"]
     named = actions.where("action_name IS NOT NULL")
-    events = named.withColumn("hour", period_start("received_at", HOUR)).select("action_id", *bucket)
-    sizes = events.distinct().groupBy(*bucket).agg(F.count("*").alias("size"))
+    events = named.withColumn("hour", period_start("received_at", HOUR))
+    distinct = events.select("action_id", *bucket).distinct()
+    sizes = distinct.groupBy(*bucket).agg(F.count("*").alias("size"))
     day = F.unix_date(utc_date("hour")).alias("day")
     return sizes.groupBy("action_name", day, "size").agg(F.count("*").alias("buckets"))
 

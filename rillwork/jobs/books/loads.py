@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rillwork.jobs.books.validation import BOOK_FIELDS, IS_INVALID, IS_VALID
 from rillwork.operators.transforms import first_per_key, last_per_key
+from rillwork.plans.joins import anti_join
 from rillwork.plans.scratch import materialize, scratch_folder
 from rillwork.sinks import Target, open_store
 from rillwork.sinks.store import Store, Table, Write
@@ -57,7 +58,7 @@ def insert_books_exactly_once(
     def step(batch: DataFrame, state: State) -> list[Write]:
         records = new_arrivals(batch, state, ["feed_id"]).rows
         first = first_per_key(records.where(IS_VALID), ["book_id"], ["feed_id"])
-        inserted = materialize(first.join(store.read(INSERTED), "book_id", "anti"))
+        inserted = materialize(anti_join(first, store.read(INSERTED), INSERTED.key))
         refused = records.dropDuplicates(["feed_id"]).join(inserted, "feed_id", "anti")
         outcome = F.expr(f"if({IS_VALID}, 'duplicate_key', 'invalid')")
         return [INSERTED.append(inserted), REFUSED.append(refused.withColumn("outcome", outcome))]
@@ -102,7 +103,7 @@ def _quarantine(records: DataFrame) -> Write:
 
 
 def _compared_with(books: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add an `outcome` that says whether each book is new to the catalog, differs or is the same."""
+    """Add an `outcome`: whether each book is new to the catalog, differs or is the same."""
     before = catalog.select("book_id", F.struct(*BOOK_FIELDS).alias("before"))
     outcome = (
         F.when(F.col("before").isNull(), "inserted")

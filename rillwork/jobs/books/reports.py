@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rillwork.jobs.books.validation import BOOK_FIELDS, IS_VALID, list_problems
 from rillwork.operators.transforms import first_per_key, flat_map
-from rillwork.plans.skew import lookup_join
+from rillwork.plans.joins import lookup_join
 from rillwork.sources.tables import read_table
 
 

@@ -60,5 +60,5 @@ AUTHOR_ROWS = """
 SELECT book_id, generate_subscripts(names, 1)::integer AS author_no, unnest(names) AS author
 FROM (
     SELECT book_id,
-        [trim(piece, ' ') FOR piece IN string_split(authors, ',') IF trim(piece, ' ') <> ''] AS names
+        [trim(part, ' ') FOR part IN string_split(authors, ',') IF trim(part, ' ') <> ''] AS names
     FROM book_catalog)"""

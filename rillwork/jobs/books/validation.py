@@ -1,7 +1,6 @@
 """What the catalog accepts: a key, and texts that fit their columns."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 MAX_TEXT_LENGTH = 100
 BOOK_FIELDS = ["title", "authors", "pub_year"]
@@ -22,6 +21,6 @@ def list_problems(feed: DataFrame) -> DataFrame:
         f"struct(if({found}, '{name}', NULL) AS problem, {length} AS actual_length)"
         for name, (found, length) in PROBLEMS.items()
     )
-    checked = feed.where(IS_INVALID).select("feed_id", "book_id", F.expr(f"inline(array({findings}))"))
+    checked = feed.where(IS_INVALID).selectExpr("feed_id", "book_id", f"inline(array({findings}))")
     problems = checked.where("problem IS NOT NULL")
     return problems.select("feed_id", "problem", "book_id", "actual_length").distinct()

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.jobs.messages.parsing import IS_BAD, IS_GOOD, POSITION, QUARANTINE, parse_messages
+from rillwork.plans.joins import lookup_join
 from rillwork.plans.scratch import materialize_as_table, scratch_folder
-from rillwork.plans.skew import lookup_join
 from rillwork.sinks import Target, open_store
 from rillwork.sinks.store import Table, Write
 from rillwork.sources.streams import open_topic
@@ -24,7 +24,9 @@ RESUME_POSITIONS = Table(
 APPEND_RETRIES = 3
 
 
-def ingest_messages(spark: SparkSession, source: Source, output: Target, progress: str) -> StreamJob:
+def ingest_messages(
+    spark: SparkSession, source: Source, output: Target, progress: str
+) -> StreamJob:
     """Append each good delivery to `message_values`, at least once, and quarantine the others.
 
     This is the cheapest ingest: it keeps no state, and a crash may repeat rows but loses none.

@@ -34,16 +34,21 @@ WINDOW_SUMS = Table(
 )
 
 
-def maintain_totals(spark: SparkSession, source: Source, output: Target, progress: str) -> StreamJob:
+def maintain_totals(
+    spark: SparkSession, source: Source, output: Target, progress: str
+) -> StreamJob:
     """Keep the number of messages and the sum of their values per name, counting each once."""
     messages = good_messages(open_topic(spark, source)).dropDuplicates(POSITION)
     totals = messages.groupBy("name").agg(*_count_and_sum())
     return _upserting(totals, TOTALS, open_store(spark, output), progress)
 
 
-def maintain_latest(spark: SparkSession, source: Source, output: Target, progress: str) -> StreamJob:
+def maintain_latest(
+    spark: SparkSession, source: Source, output: Target, progress: str
+) -> StreamJob:
     """Keep each name's most recently sent message. Late and repeated ones change nothing."""
-    latest = last_per_key(good_messages(open_topic(spark, source)), ["name"], ["sent_at", *POSITION])
+    messages = good_messages(open_topic(spark, source))
+    latest = last_per_key(messages, ["name"], ["sent_at", *POSITION])
     return _upserting(latest, LATEST, open_store(spark, output), progress)
 
 

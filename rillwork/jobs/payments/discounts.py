@@ -61,7 +61,7 @@ def discount_until_below_limit(
     progress: str,
     max_passes: int = MAX_DISCOUNT_PASSES,
 ) -> StreamJob:
-    """Apply each payment's discount again and again, to whole cents, until it is below its limit."""
+    """Apply each payment's discount again and again, in whole cents, until below its limit."""
     loop = Loop(
         step=lambda amount: F.round(amount * F.col("discount"), 2),
         feed_back=lambda amount: amount >= F.col("price_limit"),
@@ -107,7 +107,7 @@ def discount_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_with_frequency_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each payment is eligible and its payer had fewer than 100 actions in the last hour."""
+    """Whether each payment is eligible and its payer had under 100 actions in the last hour."""
     payments = read_table(spark, data_dir, "payments").select(
         "payment_id", "paid_at", "userid", is_eligible().alias("eligible")
     )

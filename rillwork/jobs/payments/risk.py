@@ -60,7 +60,8 @@ def fit_risk_model(payments: DataFrame, model_path: str) -> None:
     labelled = payments.where("disputed IS NOT NULL").withColumns(features)
     examples = labelled.groupBy(*features, "channel", F.expr("double(disputed) AS label")).count()
     # One featureless example of each label keeps the model defined if a label never occurs.
-    smoothing = from_records(payments.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count long")
+    one_of_each = [(0.0, 1), (1.0, 1)]
+    smoothing = from_records(payments.sparkSession, one_of_each, "label double, count long")
     examples = examples.unionByName(smoothing, allowMissingColumns=True).fillna(0)
     examples = materialize(examples.hint("rebalance"))
     [total] = examples.agg(F.sum("count")).first()

@@ -78,11 +78,8 @@ def payment_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     rule_set = load_payment_rules(spark, table_path(data_dir, "rule_texts"))
     payments = read_table(spark, data_dir, "payments").select("payment_id", *READABLE_COLUMNS)
     verdicts = {"true_count": "TRUE", "false_count": "FALSE", "null_count": "NULL"}
-    counts = (
-        verdict_rows(payments.distinct(), rule_set.valid)
-        .groupBy("rule_id")
-        .agg(*[F.expr(f"count_if(verdict IS {value}) AS {name}") for name, value in verdicts.items()])
-    )
+    tallies = [F.expr(f"count_if(verdict IS {value}) {name}") for name, value in verdicts.items()]
+    counts = verdict_rows(payments.distinct(), rule_set.valid).groupBy("rule_id").agg(*tallies)
     validity = [(rule_id, True) for rule_id in rule_set.valid]
     validity += [(rule.rule_id, False) for rule in rule_set.invalid]
     rules = from_records(spark, validity, "rule_id bigint, valid boolean")

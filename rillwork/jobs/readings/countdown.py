@@ -1,6 +1,8 @@
 """A feedback loop that subtracts one until a value is no longer above zero."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import exact_add
@@ -19,13 +21,19 @@ def reading_seeds(readings: DataFrame) -> DataFrame:
     return readings.selectExpr("reading_id AS seed_id", "reading AS seed").dropna().distinct()
 
 
-def run_loop(seeds: DataFrame, output: str, loop: Loop = COUNTDOWN) -> DataFrame:
+def run_loop(
+    seeds: DataFrame,
+    output: str,
+    step: Callable[[Column], Column] = COUNTDOWN.step,
+    feed_back: Callable[[Column], Column] = COUNTDOWN.feed_back,
+    max_passes: int = COUNTDOWN.max_passes,
+) -> DataFrame:
     """Send each row's `seed` through a loop, and return the result as it is written.
 
     Rows that left go to `finished=true` under `output`, and those that were still looping at
     the pass limit go to `finished=false`.
     """
-    looped = loop.run_per_distinct_seed(seeds, "seed")
+    looped = Loop(step, feed_back, max_passes).run_per_distinct_seed(seeds, "seed")
     looped = looped.select(*seeds.columns, "passes", "final_value", "finished")
     looped.write.parquet(output, partitionBy="finished")
     return seeds.sparkSession.read.schema(looped.schema).parquet(output)

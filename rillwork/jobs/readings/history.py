@@ -31,7 +31,9 @@ def count_window_mean_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer means of each meter's runs of 2, 5 and 100 readings."""
     readings = read_table(spark, data_dir, "keyed_readings").where(IS_USABLE)
     means = window_means(count_windows(readings, METER, "reading_id", "reading", BACKFILL_SIZES))
-    return means.selectExpr(*METER, "window_size", "window_no", "last_id AS last_reading_id", "mean")
+    return means.selectExpr(
+        *METER, "window_size", "window_no", "last_id AS last_reading_id", "mean"
+    )
 
 
 def keyed_sum_and_reset_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

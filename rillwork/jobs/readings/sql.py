@@ -59,7 +59,8 @@ COUNTDOWN_PASS_PROFILE = """
 WITH seeds AS (
     SELECT reading, count(DISTINCT reading_id) AS n FROM keyed_readings
     WHERE reading IS NOT NULL GROUP BY reading),
-visits AS (SELECT *, unnest(generate_series(1, least(greatest(reading, 1), 1000))) AS pass FROM seeds)
+visits AS (
+    SELECT *, unnest(generate_series(1, least(greatest(reading, 1), 1000))) AS pass FROM seeds)
 SELECT pass::integer AS pass_no, sum(n)::bigint AS entered,
     sum(if(reading <= pass, n, 0))::bigint AS exited,
     sum(if(reading > pass, n, 0))::bigint AS fed_back

@@ -13,7 +13,8 @@ def rule_patterns_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     signals = read_table(spark, data_dir, "signal_events").dropna(subset=["source_id", "epoch_ms"])
     rules = read_table(spark, data_dir, "pattern_rules").drop("created_at")
     matcher = Matcher(rule_pattern(OWN_BOUND), ["rule_id", "source_id"], TIME_ORDER)
-    return matcher.matches(watched_by(signals, rules).drop("signal_name", "signal_value")).selectExpr(
+    watched = watched_by(signals, rules).drop("signal_name", "signal_value")
+    return matcher.matches(watched).selectExpr(
         "rule_id",
         "source_id",
         "start.signal_id AS start_id",

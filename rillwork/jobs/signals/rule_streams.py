@@ -13,7 +13,7 @@ from rillwork.jobs.signals.rules import (
     watched_by,
 )
 from rillwork.operators.patterns import Matcher, Outcome
-from rillwork.plans.skew import lookup_join
+from rillwork.plans.joins import lookup_join
 from rillwork.sinks import Target, open_store
 from rillwork.sinks.store import Table, Write
 from rillwork.sources.streams import open_stream
@@ -25,7 +25,8 @@ from rillwork.streaming.replay import Replay
 from rillwork.streaming.state import State
 
 MATCHES = Table(
-    "rule_matches", "rule_id bigint, start_id bigint, end_id bigint, label string, difference bigint"
+    "rule_matches",
+    "rule_id bigint, start_id bigint, end_id bigint, label string, difference bigint",
 )
 PRINTED_MATCHES = Table("printed_matches", "printed string", text=True)
 
@@ -124,7 +125,8 @@ def rule_patterns_reload_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _timed_signals(spark: SparkSession, source: Source) -> DataFrame:
-    return open_stream(spark, source, "signal_events").where("epoch_ms IS NOT NULL").drop("source_id")
+    signals = open_stream(spark, source, "signal_events")
+    return signals.where("epoch_ms IS NOT NULL").drop("source_id")
 
 
 def _watched(arrivals: Arrivals, rules: DataFrame) -> Arrivals:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import Duration
 from rillwork.operators.patterns import Pattern
+from rillwork.plans.joins import lookup_join
 from rillwork.plans.scratch import materialize_as_table
-from rillwork.plans.skew import lookup_join
 from rillwork.sinks import open_store
 from rillwork.sinks.store import Table
 from rillwork.sources.tables import SCHEMAS, Source, open_table

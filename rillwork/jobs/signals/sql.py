@@ -62,7 +62,8 @@ FROM pattern_rules LEFT JOIN delays USING (rule_id) GROUP BY rule_id"""
 MATCH_CHAINS = """
 WITH RECURSIVE complete AS (SELECT DISTINCT * FROM signal_events WHERE COLUMNS(*) IS NOT NULL),
 links AS (
-    SELECT a.signal_id, a.signal_value, first(b.signal_id ORDER BY b.epoch_ms, b.signal_id) AS next_id
+    SELECT a.signal_id, a.signal_value,
+        first(b.signal_id ORDER BY b.epoch_ms, b.signal_id) AS next_id
     FROM complete a LEFT JOIN complete b
         ON a.source_id = b.source_id AND a.signal_name = b.signal_name
         AND b.epoch_ms >= a.epoch_ms AND b.epoch_ms < a.epoch_ms + 5000

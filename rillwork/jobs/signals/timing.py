@@ -50,9 +50,8 @@ def sum_signal_windows(
     def step(signals: DataFrame, state: State) -> list[Write]:
         on_time, _ = split_late(signals, state, "signal_id", "epoch_ms")
         named = Arrivals(on_time.rows.where("signal_name IS NOT NULL"), on_time.watermark)
-        sums = closed_window_sums(
-            named, state, "epoch_ms", window, ["signal_name"], events="1", value_total="signal_value"
-        )
+        terms = {"events": "1", "value_total": "signal_value"}
+        sums = closed_window_sums(named, state, "epoch_ms", window, ["signal_name"], **terms)
         return [WINDOW_SUMS.append(sums.withColumnRenamed("window_start", "window_start_ms"))]
 
     timed = open_stream(spark, source, "signal_events").where("epoch_ms IS NOT NULL")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rillwork.jobs.trades.patterns import (
     ACCOUNT,
-    ARRIVAL_ORDER,
     BASIC_PATTERNS,
     CHURN,
     DELAY_US,
@@ -21,10 +20,11 @@ from rillwork.jobs.trades.patterns import (
     TIME_ORDER,
     event_ids,
     flatten_matches,
+    in_arrival_order,
     per_account,
     placed_trades,
 )
-from rillwork.operators.patterns import Matcher, Pattern
+from rillwork.operators.patterns import Pattern
 from rillwork.plans.scratch import materialize, scratch_folder
 from rillwork.plans.timeline import Timeline
 from rillwork.sources.tables import Source, open_table, read_table, table_path
@@ -37,7 +37,7 @@ def match_stored_trades(
     spark: SparkSession, source: Source, patterns: Mapping[str, Pattern]
 ) -> DataFrame:
     """Match any patterns within each account, in event time, as `match_trades` does on a stream."""
-    matcher = Matcher(patterns, ACCOUNT, TIME_ORDER)
+    matcher = per_account(patterns)
     trades = open_table(spark, source, "trade_events").where(IS_PLACED)
     return flatten_matches(matcher.matches(trades), matcher)
 
@@ -54,7 +54,7 @@ def list_trade_matches(
     The printed events are also written to one text folder per pattern under `output`.
     """
     trades = open_table(spark, source, "trade_events").dropna(subset=[key])
-    matcher = Matcher(patterns, [key], ARRIVAL_ORDER)
+    matcher = in_arrival_order(patterns, [key])
     listed = matcher.list_events(matcher.matches(trades)).select(
         "pattern",
         F.col("first_event.event_id").alias("match_id"),

@@ -39,7 +39,9 @@ def sell_outcomes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_match_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quick sell-buy matches that are at least their account's tenth within a minute."""
     matches = per_account(SELL_THEN_QUICK_BUY).matches(placed_trades(spark, data_dir))
-    events = matches.selectExpr(*ACCOUNT, "sell.event_id AS sell_id", "buy.event_time AS matched_at")
+    events = matches.selectExpr(
+        *ACCOUNT, "sell.event_id AS sell_id", "buy.event_time AS matched_at"
+    )
     counter = Counter(ACCOUNT, "matched_at", "sell_id")
     alerts = counter.alerts(materialize(events), MINUTE, MATCHES_PER_MINUTE)
     return alerts.withColumnRenamed("period_count", "minute_count")

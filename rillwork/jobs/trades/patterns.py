@@ -1,5 +1,6 @@
 """The patterns that the trade jobs look for, and the order in which they see events."""
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,6 @@ from rillwork.sources.tables import read_table
 
 ACCOUNT = ["account_id"]
 TIME_ORDER = ["event_time", "event_id"]
-ARRIVAL_ORDER = ["event_id"]
 IS_PLACED = "account_id IS NOT NULL AND event_time IS NOT NULL"
 
 IS_SELL = "trade_type = 'sell'"
@@ -41,20 +41,27 @@ BASIC_PATTERNS = {
     "followed": Pattern.begin("start", IS_SELL).followed_by("any"),
 }
 
-# A position is sold and bought back at almost the same price, the buy is not cancelled, and the
-# position is sold again at no loss, all within a minute.
+# A position is sold and bought back at little or no loss, trading goes on at a similar price,
+# and the position is sold again for at least what it cost, all within a minute.
 CHURN = (
     Pattern.begin("sell", IS_SELL)
-    .followed_by("buy", IS_BUY, given="abs(buy.price - sell.price) <= sell.price * 0.01")
-    .next("sequel", "trade_type <> 'cancel'")
+    .followed_by("buy", IS_BUY, given=Compare("price", "<=", "sell.price * 1.01"))
+    .next("sequel", "trade_type <> 'cancel'", "abs(sequel.price - buy.price) <= sell.price * 0.02")
     .followed_by("resale", IS_SELL, given=Compare("price", ">=", "buy.price"))
     .within(timedelta(minutes=1))
 )
 
 
-def per_account(pattern: Pattern) -> Matcher:
-    """Match a pattern within each account, in event time."""
-    return Matcher(pattern, ACCOUNT, TIME_ORDER)
+def per_account(patterns: Pattern | Mapping[str, Pattern]) -> Matcher:
+    """Match patterns within each account, in event time."""
+    return Matcher(patterns, ACCOUNT, TIME_ORDER)
+
+
+def in_arrival_order(patterns: Mapping[str, Pattern], keys: Sequence[str]) -> Matcher:
+    """Match patterns in the order of `event_id`, without regard to time."""
+    if any(pattern.bound is not None for pattern in patterns.values()):
+        raise ValueError("a time bound needs matching in event time, not in arrival order")
+    return Matcher(patterns, keys, ["event_id"])
 
 
 def placed_trades(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

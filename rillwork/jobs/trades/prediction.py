@@ -1,22 +1,22 @@
 """Learning which type of trade comes next in an account.
 
 The model is a Markov chain with back-off, kept as a table: it predicts from the last two types
-where that context was seen often, else from the last type, else the commonest type overall.
+where they clearly point to one sequel, else from the last type, else the commonest type overall.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import utc_date
 from rillwork.jobs.trades.patterns import ACCOUNT, TIME_ORDER, placed_trades
+from rillwork.plans.joins import lookup_join
 from rillwork.plans.scratch import materialize, scratch_folder
-from rillwork.plans.skew import lookup_join
 from rillwork.plans.timeline import Timeline
 
-# Below this many examples, the commonest sequel of two types is too much a matter of chance.
-MIN_PAIR_EXAMPLES = 1000
+# The commonest sequel of two types must lead the runner-up by this many standard errors.
+MIN_LEAD = 4
 
-MODEL_SCHEMA = "context array<string>, predicted_type string, examples bigint"
+MODEL_SCHEMA = "context array<string>, predicted_type string, wins bigint"
 
 
 def with_history(trades: DataFrame) -> DataFrame:
@@ -29,11 +29,15 @@ def fit_next_type_model(history: DataFrame, model_path: str) -> None:
     """Save the commonest next type of each context. Ties go to the type that sorts first."""
     examples = history.select(F.explode(F.array(*_contexts())).alias("context"), "trade_type")
     sequels = examples.dropna().groupBy("context", "trade_type").count()
-    model = sequels.groupBy("context").agg(
-        F.min_by("trade_type", F.struct(-F.col("count"), "trade_type")).alias("predicted_type"),
-        F.sum("count").alias("examples"),
+    ranking = Window.partitionBy("context").orderBy(F.desc("count"), "trade_type")
+    leaders = sequels.withColumn("place", F.row_number().over(ranking)).where("place <= 2")
+    model = leaders.groupBy("context").agg(
+        F.min_by("trade_type", "place").alias("predicted_type"),
+        F.max("count").alias("wins"),
+        F.sum("count").alias("contests"),
     )
-    model.where(f"size(context) < 2 OR examples >= {MIN_PAIR_EXAMPLES}").write.parquet(model_path)
+    is_trusted = f"size(context) < 2 OR 2 * wins - contests > {MIN_LEAD} * sqrt(contests)"
+    model.where(is_trusted).drop("contests").write.parquet(model_path)
 
 
 def predict_next_type(history: DataFrame, model_path: str) -> DataFrame:

@@ -7,8 +7,9 @@ placed AS (
     SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY event_time, event_id) AS n
     FROM trades WHERE account_id IS NOT NULL AND event_time IS NOT NULL),
 sells AS (
-    SELECT *, min(struct_pack(n, us, event_id, event_time, price)) FILTER (trade_type = 'buy') OVER (
-        PARTITION BY account_id ORDER BY n ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS buy
+    SELECT *, min(struct_pack(n, us, event_id, event_time, price)) FILTER (trade_type = 'buy')
+        OVER (PARTITION BY account_id ORDER BY n ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+        AS buy
     FROM placed QUALIFY trade_type = 'sell')"""
 
 _CHEAPER_BUYS = f"""{_TRADES},
@@ -76,14 +77,16 @@ QUALIFY e.n = min(e.n) OVER (PARTITION BY sell_id)"""
 CHURN_MATCHES = f"""
 WITH {_TRADES},
 bought_back AS (
-    SELECT s.account_id, s.us, b.n, b.price, s.event_id AS sell_id, b.event_id AS buy_id
+    SELECT s.account_id, s.us, b.n, b.price, s.price AS sell_price,
+        s.event_id AS sell_id, b.event_id AS buy_id
     FROM placed s JOIN placed b
         ON s.account_id = b.account_id AND b.n > s.n AND b.us < s.us + 60000000
-    WHERE s.trade_type = 'sell' AND b.trade_type = 'buy' AND abs(b.price - s.price) * 100 <= s.price
+    WHERE s.trade_type = 'sell' AND b.trade_type = 'buy' AND b.price * 100 <= s.price * 101
     QUALIFY b.n = min(b.n) OVER (PARTITION BY s.event_id))
 SELECT b.account_id, sell_id, buy_id, q.event_id AS sequel_id, r.event_id AS resale_id
 FROM bought_back b
 JOIN placed q ON q.account_id = b.account_id AND q.n = b.n + 1 AND q.trade_type <> 'cancel'
+    AND abs(q.price - b.price) * 50 <= sell_price
 JOIN placed r ON r.account_id = b.account_id AND r.n > q.n AND r.us < b.us + 60000000
     AND r.trade_type = 'sell' AND r.price >= b.price
 QUALIFY r.n = min(r.n) OVER (PARTITION BY sell_id)"""

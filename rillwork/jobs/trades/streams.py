@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rillwork.jobs.trades.patterns import (
     ACCOUNT,
-    ARRIVAL_ORDER,
     CHURN,
     IS_BUY,
     IS_PLACED,
@@ -16,9 +15,9 @@ from rillwork.jobs.trades.patterns import (
     QUICKLY,
     ROUND_TRIP,
     SELL_THEN_QUICK_BUY,
-    TIME_ORDER,
     event_ids,
     flatten_matches,
+    in_arrival_order,
     per_account,
 )
 from rillwork.operators.patterns import Matcher, Outcome, Pattern
@@ -65,15 +64,14 @@ def match_trades(
 
     Trades arrive, and are matched, in the order of `event_time`, or else of `event_id`.
     """
-    order = TIME_ORDER if in_event_time else ARRIVAL_ORDER
-    matcher = Matcher(patterns, ACCOUNT, order)
+    matcher = _account_matcher(patterns, in_event_time)
 
     def step(batch: DataFrame, state: State) -> list[Write]:
-        attempts = continue_matching(new_arrivals(batch, state, order), state, matcher)
+        attempts = continue_matching(new_arrivals(batch, state, matcher.order), state, matcher)
         matches = flatten_matches(Outcome.MATCHED.of(attempts), matcher)
         return [matches_table(matcher).append(matches)]
 
-    trades = open_stream(spark, source, "trade_events").dropna(subset=[*ACCOUNT, *order])
+    trades = open_stream(spark, source, "trade_events").dropna(subset=[*ACCOUNT, *matcher.order])
     return StreamJob(trades, step, open_store(spark, output), progress)
 
 
@@ -134,10 +132,14 @@ def sell_matches_and_timeouts_stream(spark: SparkSession, data_dir: str) -> Data
     return store.read(MATCHED_SELLS).union(store.read(TIMED_OUT_SELLS))
 
 
+def _account_matcher(patterns: Mapping[str, Pattern], in_event_time: bool) -> Matcher:
+    return per_account(patterns) if in_event_time else in_arrival_order(patterns, ACCOUNT)
+
+
 def _replay_matches(
     spark: SparkSession, data_dir: str, patterns: Mapping[str, Pattern], in_event_time: bool = True
 ) -> DataFrame:
-    order = TIME_ORDER if in_event_time else ARRIVAL_ORDER
-    replay = Replay(read_table(spark, data_dir, "trade_events"), order_by=order[0])
+    matcher = _account_matcher(patterns, in_event_time)
+    replay = Replay(read_table(spark, data_dir, "trade_events"), order_by=matcher.order[0])
     store = replay.run(match_trades(spark, *replay.locations, patterns, in_event_time))
-    return store.read(matches_table(Matcher(patterns, ACCOUNT, order)))
+    return store.read(matches_table(matcher))

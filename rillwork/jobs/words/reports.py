@@ -18,6 +18,7 @@ TOP_PLACES = 3
 SKETCH_COUNTERS = 10_000
 REPORTED_SHARE = 0.0015
 MAX_REPORTED = 1000
+MERGE_GROUPS = 1024
 
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +63,20 @@ def word_tallies_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's heavy words. Only fixed-size sketches are shuffled, never the vocabulary."""
-    words = tokenize(read_table(spark, data_dir, "text_lines")).where("word <> ''")
-    days = words.groupBy(utc_date("received_at").alias("line_date")).agg(
-        F.expr(f"approx_top_k(word, {MAX_REPORTED}, {SKETCH_COUNTERS})").alias("heaviest"),
-        F.count("*").alias("total_words"),
+    # Merging in two steps keeps one task from receiving the sketches of all the others.
+    split = F.hash("_metadata.file_path", "_metadata.file_block_start")
+    lines = read_table(spark, data_dir, "text_lines").withColumns(
+        {"line_date": utc_date("received_at"), "merge_group": F.pmod(split, F.lit(MERGE_GROUPS))}
+    )
+    words = tokenize(lines).where("word <> ''")
+    sketches = words.groupBy("line_date", "merge_group").agg(
+        F.expr(f"approx_top_k_accumulate(word, {SKETCH_COUNTERS}) AS sketch"),
+        F.count("*").alias("words"),
+    )
+    merged = f"approx_top_k_combine(sketch, {SKETCH_COUNTERS})"
+    days = sketches.groupBy("line_date").agg(
+        F.expr(f"approx_top_k_estimate({merged}, {MAX_REPORTED}) AS heaviest"),
+        F.sum("words").alias("total_words"),
     )
     heavy = days.select("line_date", F.inline("heaviest").alias("word", "estimate"), "total_words")
     return heavy.where(F.col("estimate") >= F.col("total_words") * REPORTED_SHARE)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.text import tuple_text
+from rillwork.functions.times import MICROSECOND
 from rillwork.operators.transforms import tokenize
 from rillwork.operators.windows import window_word_counts
 from rillwork.sinks import Target, open_store
@@ -104,5 +105,6 @@ def _printed(counts: DataFrame) -> DataFrame:
 
 
 def _final_counts(counts: DataFrame, start: Column, window: timedelta) -> list[Write]:
-    counts = _printed(counts).withColumns({"window_start": start, "window_end": start + window})
+    end = F.timestamp_micros(F.unix_micros(start) + window // MICROSECOND)
+    counts = _printed(counts).withColumns({"window_start": start, "window_end": end})
     return [WINDOW_COUNTS.append(counts), PRINTED_COUNTS.append(counts)]

@@ -14,7 +14,7 @@ def count_hits(
     `grid` maps values of the `settings` to a condition. Every point gives one row, with its
     settings, the number of rows `tested`, their `hits` and the distinct `keys_hit`.
     """
-    hits = [F.expr(f"count_if({condition}) AS _hits{i}") for i, condition in enumerate(grid.values())]
+    hits = [F.expr(f"count_if({sql}) AS _hits{i}") for i, sql in enumerate(grid.values())]
     per_key = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *hits)
     points = [
         F.struct(

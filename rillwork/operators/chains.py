@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.expressions import quoted
+from rillwork.plans.joins import lookup_join
 from rillwork.plans.scratch import materialize, materialize_as_table
-from rillwork.plans.skew import lookup_join
 
 # Each jump doubles the distance covered, so only a cycle could need more.
 _MAX_JUMPS = 48
@@ -42,7 +42,9 @@ def follow_links(rows: DataFrame, row_id: str, link: str, payload: Column) -> Da
 
 def _jump(rows: DataFrame, entries: DataFrame, row_id: str) -> DataFrame:
     """Extend each unfinished chain by what is known about the row that it has reached."""
-    onward = entries.selectExpr(f"{quoted(row_id)} AS _exit", "struct(last, hops, _exit) AS _onward")
+    onward = entries.selectExpr(
+        f"{quoted(row_id)} AS _exit", "struct(last, hops, _exit) AS _onward"
+    )
     extended = lookup_join(rows.where("_exit IS NOT NULL"), onward, ["_exit"], "left").withColumns(
         {
             "last": F.col("_onward.last"),

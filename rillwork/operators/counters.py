@@ -64,7 +64,8 @@ class Counter:
             F.struct("*").alias("_enquiry"),
         )
         entries = self.ledger(events, periods).unionByName(readings, allowMissingColumns=True)
-        return self.balances(entries, periods).rows.where("_lane = 1").select("_enquiry.*", *periods)
+        answered = self.balances(entries, periods).rows.where("_lane = 1")
+        return answered.select("_enquiry.*", *periods)
 
     def episodes(self, events: DataFrame, period: Period, threshold: int) -> DataFrame:
         """Collapse each unbroken run of a key's alerts into one row.
@@ -148,7 +149,8 @@ class Counter:
         changes, counts = {}, {}
         for number, (name, period) in enumerate(periods.items(), start=1):
             changes[name] = f"CASE _lane WHEN 0 THEN _weight WHEN -{number} THEN -_weight END"
-            counts[name] = f"{quoted(name)} - if({IS_HOT}, 0, {_by_length(period, arrivals_before)})"
+            expired_in_sight = f"if({IS_HOT}, 0, {_by_length(period, arrivals_before)})"
+            counts[name] = f"{quoted(name)} - {expired_in_sight}"
         return line.running_sum(**changes).with_columns(**counts)
 
 

@@ -125,7 +125,8 @@ def _fold(line: Timeline, logic: StateLogic, starts: Mapping[int, tuple | None])
         group, state = None, None
         for batch in batches:
             heads = batch.filter(batch["_opens"])
-            groups = zip(_tuples(heads.select(group_columns).to_struct_array()), _tuples(heads["state"]))
+            names = _tuples(heads.select(group_columns).to_struct_array())
+            groups = zip(names, _tuples(heads["state"]))
             results = []
             for opens, record in zip(_values(batch["_opens"]), _tuples(batch["_record"])):
                 if opens:

@@ -11,13 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.plans.joins import lookup_join
 from rillwork.plans.scratch import materialize_as_table
-from rillwork.plans.skew import lookup_join
 
 
 @dataclass(frozen=True)
 class Loop:
-    """A pass applies `step` to a value, then `feed_back` decides whether it goes round again.
+    """A pass applies `step` to a value, then `feed_back` decides whether it takes another.
 
     Every row takes at least one pass and at most `max_passes`. A null verdict lets it leave.
     The value may be a struct.
@@ -39,7 +39,8 @@ class Loop:
         value_type = rows.schema[seed].dataType
 
         def after_pass(value: Column, passes: Column) -> Column:
-            return F.struct(self.step(value).cast(value_type).alias("value"), passes.alias("passes"))
+            stepped = self.step(value).cast(value_type)
+            return F.struct(stepped.alias("value"), passes.alias("passes"))
 
         def repeat(times: int, state: Column, advance: Callable[[Column], Column]) -> Column:
             def guarded(current: Column, _: Column) -> Column:
@@ -57,8 +58,8 @@ class Loop:
         last = repeat(block, first, lambda state: repeat(block, state, one_pass))
         # As a generator's output, the loop is not copied into every filter that reads it.
         looped = rows.select("*", F.inline(F.array(last)).alias("final_value", "passes"))
-        goes_round = self.feed_back(F.col("final_value"))
-        return looped.withColumn("finished", ~F.coalesce(goes_round, F.lit(False)))
+        still_looping = self.feed_back(F.col("final_value"))
+        return looped.withColumn("finished", ~F.coalesce(still_looping, F.lit(False)))
 
     def run_per_distinct_seed(self, rows: DataFrame, seed: str) -> DataFrame:
         """Like `run` on a table's non-null seeds, but equal seeds share one trip through the loop.
@@ -66,5 +67,5 @@ class Loop:
         The step and the condition may read only the value.
         """
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        seeds = rows.select(seed).dropna().distinct().repartition(tasks)
+        seeds = rows.select(seed).dropna().distinct().repartition(tasks, seed)
         return lookup_join(rows, materialize_as_table(self.run(seeds, seed)), [seed])

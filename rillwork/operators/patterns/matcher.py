@@ -19,7 +19,7 @@ from rillwork.functions.numbers import MAX_LONG
 from rillwork.functions.times import Clock
 from rillwork.operators.patterns.definition import Compare, Pattern, Stage
 from rillwork.operators.search import ForwardSearch
-from rillwork.plans.scratch import materialize
+from rillwork.plans.scratch import materialize_as_table
 from rillwork.plans.timeline import Timeline
 
 END_OF_TIME = MAX_LONG
@@ -136,7 +136,8 @@ class Matcher:
         line = Timeline.of(rows, self.keys, order)
         for depth in reversed(range(1, max(len(pattern.stages) for pattern in patterns))):
             deep_enough = [n for n, pattern in enumerate(patterns) if depth < len(pattern.stages)]
-            line = line.following(**{f"_ahead{n}_{depth}": path_from(n, depth) for n in deep_enough})
+            ahead = {f"_ahead{n}_{depth}": path_from(n, depth) for n in deep_enough}
+            line = line.following(**ahead)
         attempts = F.inline(F.array(*map(attempt, range(len(patterns)))))
         return line.rows.select(*self.keys, attempts).where("_path IS NOT NULL")
 
@@ -148,13 +149,15 @@ class Matcher:
         finished = []
         for depth in range(1, len(pattern.stages)):
             if depth > 1:
-                current = materialize(current)
+                current = materialize_as_table(current)
                 finished.append(current.where(f"size(_path) < {depth}"))
                 current = current.where(f"size(_path) = {depth}")
             if waiting is not None:
-                current = current.unionByName(waiting.where(f"size(_path) = {depth}").drop("pattern"))
+                resumed = waiting.where(f"size(_path) = {depth}").drop("pattern")
+                current = current.unionByName(resumed)
             current = self._take_stage(current, events, pattern, depth)
-        return reduce(DataFrame.unionByName, [*finished, current]).withColumn("pattern", F.lit(name))
+        paths = reduce(DataFrame.unionByName, [*finished, current])
+        return paths.withColumn("pattern", F.lit(name))
 
     def _take_stage(
         self, attempts: DataFrame, events: DataFrame, pattern: Pattern, depth: int

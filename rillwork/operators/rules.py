@@ -64,7 +64,7 @@ IS_DISCOUNT = RuleFunction(
     parameters="discount decimal(38,10), price decimal(38,10), price_limit decimal(38,20)",
     returns="boolean",
     body="""CASE WHEN price_limit IS NOT NULL THEN coalesce(
-        try_multiply(discount, price) < price_limit, sign(discount) * sign(price) < 0) END""",
+        try_multiply(discount, price) < price_limit, (discount < 0) <> (price < 0)) END""",
 )
 
 
@@ -154,9 +154,12 @@ def with_verdicts(rows: DataFrame, verdicts: Mapping[str, str]) -> DataFrame:
 
 def verdict_rows(rows: DataFrame, conditions: Mapping[int, str]) -> DataFrame:
     """Repeat each row for every rule, with its `rule_id` and three-valued `verdict`."""
-    pairs = ", ".join(f"struct({rule_id}L, {sql})" for rule_id, sql in conditions.items())
-    listed = f"CAST(array({pairs}) AS array<struct<rule_id: bigint, verdict: boolean>>)"
-    return with_verdicts(rows, {"_verdicts": listed}).select(*rows.columns, F.inline("_verdicts"))
+    rule_ids = F.lit(list(conditions)).cast("array<bigint>")
+    listed = f"CAST(array({', '.join(conditions.values())}) AS array<boolean>)"
+    verdicts = with_verdicts(rows, {"_verdicts": listed}).select(
+        *rows.columns, F.posexplode("_verdicts").alias("rule_id", "verdict")
+    )
+    return verdicts.withColumn("rule_id", F.get(rule_ids, "rule_id"))
 
 
 def is_discount(discount: Column, price: Column, price_limit: Column) -> Column:

@@ -21,9 +21,10 @@ from rillwork.plans.timeline import EARLIER_ROWS, Timeline
 
 COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 
-# Candidates are fetched in blocks of this many, and each pass looks this much further ahead.
+# Candidates are fetched in blocks. Each pass tests more of them per probe, up to a steady pace.
 _BLOCK_ROWS = 16
 _REACH_GROWTH = 8
+_STEADY_REACH = 2**20
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ class ForwardSearch:
             waiting = tested.where("_goes_on").selectExpr(
                 "_probe.*", *self._origin_columns, f"_tested + {reach} AS _tested"
             )
-            reach *= _REACH_GROWTH
+            reach = min(reach * _REACH_GROWTH, _STEADY_REACH)
         return reduce(DataFrame.union, answers)
 
     @property

@@ -86,7 +86,8 @@ class ThresholdScan:
         # The offset makes the running minimum start anew with each group.
         best = np.minimum.accumulate(values[rivals] - groups[rivals] * (len(values) + 1))
         records = chunk.take(rivals[np.diff(best, prepend=len(values) + 1) < 0])
-        return pa.concat_tables([pa.table(answers, chunk.schema), records]), chunk.take(probes[waits])
+        passed_on = pa.concat_tables([pa.table(answers, chunk.schema), records])
+        return passed_on, chunk.take(probes[waits])
 
     def _answering_slices(self, probes: pa.Table, missed: np.ndarray) -> pa.Array:
         """Find, for probes that their own slice left unanswered, the first later one that can."""

@@ -30,6 +30,10 @@ class SharedPath:
         """Tell whether a file or folder has this path."""
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """Return the number of bytes in this file or folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and any missing parents."""
         self._file_system.mkdirs(self._path)

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.plans.files import OwnedFolder, SharedPath
 from rillwork.session import runs_on_one_machine
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`.
@@ -26,10 +31,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create an empty folder in the shared folder. It lasts until the application ends."""
+    """Create an empty folder in the shared folder.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
     path = SharedPath(spark, shared_folder(spark)) / f"rillwork-{label}-{uuid.uuid4().hex}"
-    OwnedFolder.create(path).remove_on_exit()
-    return str(path)
+    folder = OwnedFolder.create(path)
+    if (scope := _scope.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scope.callback(folder.remove)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a `with` block, the scratch folders that were created inside it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

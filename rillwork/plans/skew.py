@@ -1,4 +1,4 @@
-"""Finding keys that are too large for one task, and joining on them safely."""
+"""Finding keys that are too large for one task."""
 
 import math
 from collections.abc import Sequence
@@ -7,15 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.plans.inspection import estimated_bytes, input_bytes
+from rillwork.plans.inspection import input_bytes
+from rillwork.session import int_setting
 
 # Inputs below this many bytes on disk fit any task, so their keys are not examined.
 MIN_INPUT_BYTES_SETTING = "spark.rillwork.skew.minInputBytes"
-DEFAULT_MIN_INPUT_BYTES = 2 * 2**20
-
-# The largest estimated size of a lookup table that is copied to every executor.
-MAX_BROADCAST_BYTES_SETTING = "spark.rillwork.skew.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 10 * 2**20
+DEFAULT_MIN_INPUT_BYTES = 512 * 2**10
 
 # A hot key is cut into pieces this many times smaller than a task's fair share of the rows.
 SLICES_PER_TASK = 8
@@ -23,6 +20,7 @@ SLICES_PER_TASK = 8
 _BUCKETS_PER_TASK = 32
 _MIN_TASKS = 8
 _MAX_TASKS = 8192
+_MIN_TASK_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -43,48 +41,18 @@ class KeyLoad:
 
 def is_small_input(rows: DataFrame) -> bool:
     """Tell whether everything behind `rows` fits one task easily."""
-    return input_bytes(rows) < _setting(rows, MIN_INPUT_BYTES_SETTING, DEFAULT_MIN_INPUT_BYTES)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether Spark's size estimate of `rows` is within the broadcast bound."""
-    bound = _setting(rows, MAX_BROADCAST_BYTES_SETTING, DEFAULT_MAX_BROADCAST_BYTES)
-    return estimated_bytes(rows) <= bound
+    bound = int_setting(rows.sparkSession, MIN_INPUT_BYTES_SETTING, DEFAULT_MIN_INPUT_BYTES)
+    return input_bytes(rows) < bound
 
 
 def measure_key_load(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
     """Count the rows in a fixed number of hash buckets of the key, in one pre-aggregated pass."""
-    partitions = _setting(rows, "spark.sql.shuffle.partitions", 200)
+    partitions = int_setting(rows.sparkSession, "spark.sql.shuffle.partitions", 200)
     tasks = min(max(partitions, _MIN_TASKS), _MAX_TASKS)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)) if keys else F.lit(0)
     sizes = dict(rows.groupBy(bucket.alias("_bucket")).count().collect())
-    fair_share = sum(sizes.values()) / tasks
+    total = sum(sizes.values())
+    # Few rows are not worth all the tasks of a large cluster.
+    fair_share = total / min(tasks, max(_MIN_TASKS, total // _MIN_TASK_ROWS))
     heavy = {number: size for number, size in sizes.items() if size > fair_share}
     return KeyLoad(bucket, heavy, fair_share)
-
-
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows, whose keys may be hot, with a table that has few rows per key.
-
-    A small lookup table is broadcast. Otherwise the rows of hot keys are salted, and only
-    the lookup rows in their hash buckets are repeated. `how` is "inner" or "left".
-    """
-    keys = list(keys)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    load = None if is_small_input(rows) else measure_key_load(rows, keys)
-    if not (load and load.heavy):
-        return rows.join(lookup, keys, how)
-
-    pairs = (f"{bucket}L, {math.ceil(n / load.slice_rows())}" for bucket, n in load.heavy.items())
-    salts = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(pairs)})"), load.bucket), F.lit(1))
-    # The salt is a hash of the row, so a recomputed task sends each row to the same place.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _setting(rows: DataFrame, name: str, default: int) -> int:
-    return int(rows.sparkSession.conf.get(name, str(default)))

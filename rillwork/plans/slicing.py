@@ -76,7 +76,8 @@ def _sample_cuts(
         .select(*keys, F.expr(f"{_position(order)} AS _position"))
         .sample(stride / slice_rows, seed=0)
     )
-    cuts = F.expr(f"filter(sort_array(collect_list(_position)), (_, i) -> mod(i + 1, {stride}) = 0)")
+    positions = "sort_array(collect_list(_position))"
+    cuts = F.expr(f"filter({positions}, (_, i) -> mod(i + 1, {stride}) = 0)")
     as_json = F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_JSON_TIMES))
     per_key = sample.groupBy(*keys).agg(as_json.alias("_cuts"))
     # A heavy bucket also holds ordinary keys. Those with under half a task's share stay whole.
@@ -101,11 +102,13 @@ def _with_cuts_below(rows: DataFrame, order: Sequence[str], cuts: Sequence[str])
     fields = ", ".join(f"c{i}: {types[name]}" for i, name in enumerate(order))
     place_type = f"struct<key: int, at: struct<{fields}>>"
     place = f"CAST(struct({HOT_KEY}, {_position(order)}) AS {place_type})"
-    rows = rows.selectExpr("*", f"if({HOT_KEY} IS NULL, NULL, {place}) AS _place", "0 AS _cuts_below")
+    rows = rows.selectExpr(
+        "*", f"if({HOT_KEY} IS NULL, NULL, {place}) AS _place", "0 AS _cuts_below"
+    )
     for bit in reversed(range(len(cuts).bit_length())):
         middles = F.lit("[" + ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)]) + "]")
-        middle = F.get(F.from_json(middles, f"array<{place_type}>", _EXACT_JSON_TIMES), "_cuts_below")
-        next_bit = F.when(middle < F.col("_place"), 1).otherwise(0)
+        middles = F.from_json(middles, f"array<{place_type}>", _EXACT_JSON_TIMES)
+        next_bit = F.when(F.get(middles, "_cuts_below") < F.col("_place"), 1).otherwise(0)
         rows = rows.withColumn("_cuts_below", F.expr("2 * _cuts_below") + next_bit)
     return rows
 

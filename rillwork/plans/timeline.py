@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.expressions import Expression, as_column, quoted, quoted_list
-from rillwork.plans.scratch import materialize
+from rillwork.plans.scratch import materialize_as_table
 from rillwork.plans.skew import SLICES_PER_TASK
 from rillwork.plans.slicing import HOT_KEY, IS_HOT, SLICE, slice_hot_keys
 
-# Each scan of a sliced timeline reads its hot rows twice, so long chains are checkpointed.
+# Each scan of a sliced timeline reads its hot rows twice, so long chains are cut.
 _MAX_CHAINED_SCANS = 3
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -139,9 +139,11 @@ class Timeline:
         """Drop copies after the sort, where they are neighbours, so it costs no extra shuffle."""
         if self.scans:
             return self.deliveries
-        repeats = [f"{name} <=> lag({name}) OVER ({self._window})" for name in map(quoted, self.order)]
-        is_copy = F.expr(" AND ".join([*repeats, f"row_number() OVER ({self._window}) > 1"]))
-        return self.deliveries.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+        over = f"OVER ({self._window})"
+        repeats = [f"{name} <=> lag({name}) {over}" for name in map(quoted, self.order)]
+        is_copy = " AND ".join([*repeats, f"row_number() {over} > 1"])
+        flagged = self.deliveries.selectExpr("*", f"{is_copy} AS _is_copy")
+        return flagged.where("NOT _is_copy").drop("_is_copy")
 
     def _scan(self, scan: _Scan, values: Mapping[str, Expression]) -> "Timeline":
         columns = {name: as_column(value) for name, value in values.items()}
@@ -149,7 +151,7 @@ class Timeline:
         rows = self._records.withColumns(columns)
         if self.hot_ranges:
             if self.scans and self.scans % _MAX_CHAINED_SCANS == 0:
-                rows = materialize(rows)
+                rows = materialize_as_table(rows)
             # The first scan's summaries need no sort, so they are made from the deliveries.
             hot = (rows if self.scans else self.deliveries.withColumns(columns)).where(IS_HOT)
             if scan.minds_copies and not self.scans:
@@ -173,5 +175,7 @@ class Timeline:
             F.expr(f"{scan.summary.format(value=quoted(name), order=order)} AS {alias}")
             for name, alias in far.items()
         ]
-        others = [f"{scan.others.format(value=name, window=window)} AS {name}" for name in far.values()]
+        others = [
+            f"{scan.others.format(value=alias, window=window)} AS {alias}" for alias in far.values()
+        ]
         return hot.groupBy(SLICE, HOT_KEY).agg(*summaries).selectExpr(SLICE, *others)

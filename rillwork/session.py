@@ -5,11 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+CLEAN_CHECKPOINTS_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Streams checkpoint intermediate results in every micro-batch; let Spark reclaim them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    CLEAN_CHECKPOINTS_SETTING: "true",
     "spark.checkpoint.compress": "true",
+    # Every micro-batch runs the same few plans; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM does not compile longer methods, and a large rule set would otherwise become one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression slows down each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -27,6 +33,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def int_setting(spark: SparkSession, name: str, default: int) -> int:
+    """Read an integer setting of the session."""
+    return int(spark.conf.get(name, str(default)))
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Tell whether all tasks of the session see the same local disk."""
     return spark.sparkContext.master.startswith("local")

@@ -3,9 +3,11 @@
     <root>/commit-0000000007/<table>/part-*      the rows that commit 7 wrote to the table
     <root>/commit-0000000007/_manifest.json      which commits count, and the batches held
 
-An upsert writes only the changed rows, and reading takes the latest row of each key. After a
-few such commits the table is written afresh, so reading never merges many of them. A store has
-one writer at a time and, like a Spark stream's checkpoint, needs atomic renames.
+An upsert writes only the changed rows, and reading takes the latest row of each key. Once the
+changes cost as much to read as the rest of the table, it is written afresh. Reading and writing
+thus stay within a small factor of the least possible work.
+
+A store has one writer at a time and, like a Spark stream's checkpoint, needs atomic renames.
 """
 
 import json
@@ -20,10 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rillwork.plans.files import OwnedFolder, SharedPath
+from rillwork.plans.joins import anti_join, semi_join
 from rillwork.sinks.store import DEFAULT_RETRIES, BatchId, Mode, Store, Table, Write, side_by_side
 from rillwork.sources.bounded import no_rows
 
-DEFAULT_MAX_PARTS = 16
+# A table is not written afresh before it has this many parts.
+DEFAULT_MIN_PARTS = 16
+
+# Opening a part costs about as much as reading this many bytes.
+_PART_OVERHEAD_BYTES = 4 * 2**20
 
 _COMMIT = "_commit"
 _MANIFEST = "_manifest.json"
@@ -37,6 +44,19 @@ class _Extent:
     until: int = 0
     parts: int = 0
     has_revisions: bool = False
+    first_bytes: int = 0
+    later_bytes: int = 0
+
+    def extended(self, number: int, size: int, revises: bool) -> "_Extent":
+        if not self.parts:
+            return _Extent(self.since, number, parts=1, first_bytes=size)
+        return replace(
+            self,
+            until=number,
+            parts=self.parts + 1,
+            has_revisions=self.has_revisions or revises,
+            later_bytes=self.later_bytes + size + _PART_OVERHEAD_BYTES,
+        )
 
 
 @dataclass(frozen=True)
@@ -75,11 +95,11 @@ class FolderStore(Store):
         spark: SparkSession,
         path: str,
         retries: int = DEFAULT_RETRIES,
-        max_parts: int = DEFAULT_MAX_PARTS,
+        min_parts: int = DEFAULT_MIN_PARTS,
     ):
         super().__init__(spark, retries)
         self._root = SharedPath(spark, path)
-        self._max_parts = max_parts
+        self._min_parts = min_parts
         self._known: _Manifest | None = None
         self._own_commits: dict[int, OwnedFolder] = {}
 
@@ -97,7 +117,7 @@ class FolderStore(Store):
         stored_schema = StructType([*table.schema, StructField(_COMMIT, LongType())])
         rows = self.spark.read.schema(stored_schema).parquet(path)
         if matching is not None:
-            rows = table.with_keys_of(rows, matching.select(*table.key).distinct())
+            rows = semi_join(rows, matching, table.key)
         if extent.has_revisions:
             latest = F.max_by(F.struct(*table.schema.names), _COMMIT).alias("_latest")
             return rows.groupBy(*table.key).agg(latest).select("_latest.*")
@@ -136,6 +156,10 @@ class FolderStore(Store):
     def release(self, staged: StagedCommit) -> None:
         staged.folder.remove()
 
+    def refresh(self) -> None:
+        """Forget the cached manifest, in case another writer has dropped the commits after it."""
+        self._known = None
+
     def drop_superseded(self) -> None:
         """Remove the commits made through this object that no table needs any more.
 
@@ -159,37 +183,33 @@ class FolderStore(Store):
         return known
 
     def _stage_table(self, write: Write, head: _Manifest, folder: SharedPath) -> _Extent:
-        table, number = write.table, head.number + 1
-        rows, extent = self._next_part(write, head.tables.get(table.name, _Extent()), number)
-        if table.text:
-            rows.write.text(str(folder / table.name))
-        elif table.key:
-            numbered = rows.withColumn(_COMMIT, F.expr(f"{number}L"))
-            numbered.write.parquet(str(folder / table.name))
-        else:
-            rows.write.parquet(str(folder / table.name))
-        return extent
-
-    def _next_part(self, write: Write, extent: _Extent, number: int) -> tuple[DataFrame, _Extent]:
-        """Return the rows to save for a write, and the table's extent once they are published."""
-        table, rows = write.table, write.rows
-        fresh_start = _Extent(since=number, until=number, parts=1)
-        if write.mode is Mode.REPLACE:
-            return rows, fresh_start
+        """Save the rows of one write, and return the table's extent once they are published."""
+        table, rows, number = write.table, write.rows, head.number + 1
+        extent = head.tables.get(table.name, _Extent())
         if write.mode is Mode.INSERT_NEW:
-            rows = table.with_keys_of(rows, self.read(table), "anti")
-
-        revises = write.mode is Mode.UPSERT and extent.parts > 0
-        can_shrink = revises or write.retain is not None
-        if not can_shrink or extent.parts < self._max_parts:
-            has_revisions = extent.has_revisions or revises
-            return rows, _Extent(extent.since, number, extent.parts + 1, has_revisions)
-
-        stored = self.read(table)
-        if revises:
-            stored = table.with_keys_of(stored, rows, "anti")
-        rows = stored.unionByName(rows, allowMissingColumns=True)
-        return rows if write.retain is None else rows.where(write.retain), fresh_start
+            rows = anti_join(rows, self.read(table), table.key)
+        elif write.mode is Mode.REPLACE:
+            extent = _Extent(since=number)
+        elif self._is_worth_rewriting(write, extent):
+            rows, extent = self._whole_table_after(write), _Extent(since=number)
+
+        if table.key:
+            rows = rows.withColumn(_COMMIT, F.expr(f"{number}L"))
+        part = folder / table.name
+        rows.write.save(str(part), "text" if table.text else "parquet")
+        return extent.extended(number, part.size(), revises=write.mode is Mode.UPSERT)
+
+    def _is_worth_rewriting(self, write: Write, extent: _Extent) -> bool:
+        can_shrink = write.mode is Mode.UPSERT or write.retain is not None
+        has_grown = extent.parts >= self._min_parts and extent.later_bytes >= extent.first_bytes
+        return can_shrink and has_grown
+
+    def _whole_table_after(self, write: Write) -> DataFrame:
+        stored = self.read(write.table)
+        if write.mode is Mode.UPSERT:
+            stored = anti_join(stored, write.rows, write.table.key)
+        rows = stored.unionByName(write.rows, allowMissingColumns=True)
+        return rows if write.retain is None else rows.where(write.retain)
 
 
 def _commit_name(number: int) -> str:

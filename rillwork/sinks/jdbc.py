@@ -19,7 +19,7 @@ from rillwork.sources.bounded import no_rows
 
 LEDGER = Table("rillwork_batches", "writer string, batch_no bigint", key=["writer"])
 
-# Options of Spark's JDBC source: rows per network round trip, and connections per table.
+# Options of Spark's JDBC source: rows per request, and connections per table.
 DEFAULT_OPTIONS = {"batchsize": "1000", "fetchsize": "1000", "numPartitions": "8"}
 
 _JDBC_PACKAGE = "org.apache.spark.sql.execution.datasources.jdbc"

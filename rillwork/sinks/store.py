@@ -13,7 +13,6 @@ from typing import Any, NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rillwork.functions.expressions import quoted
@@ -62,12 +61,6 @@ class Table:
         """The declared columns."""
         return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
 
-    def with_keys_of(self, stored: DataFrame, others: DataFrame, how: str = "semi") -> DataFrame:
-        """Keep the rows whose key occurs in `others`, or with `how="anti"` the rest."""
-        keys = others.selectExpr(*[f"{quoted(name)} AS _key{i}" for i, name in enumerate(self.key)])
-        same_key = " AND ".join(f"{quoted(name)} <=> _key{i}" for i, name in enumerate(self.key))
-        return stored.join(keys, F.expr(same_key), how)
-
     def append(self, rows: DataFrame, retain: Column | None = None) -> "Write":
         """Add every row."""
         return self._write(Mode.APPEND, rows, retain)

@@ -34,7 +34,8 @@ def continue_trailing_counts(
 
     entries = counter.ledger(rows, periods).where(f"_at <= {now}")
     if (balances := state.read("balances")) is not None:
-        due = state.read("expiries").where(f"_at > {state.values['expired_until']} AND _at <= {now}")
+        since = state.values["expired_until"]
+        due = state.read("expiries").where(f"_at > {since} AND _at <= {now}")
         for carried in (balances.withColumn("_lane", F.lit(0)), due):
             entries = entries.unionByName(carried, allowMissingColumns=True)
     ledger = counter.balances(entries, periods).rows

@@ -1,5 +1,6 @@
 """A Structured Streaming query whose output and state survive stops, crashes and replays."""
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
@@ -12,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillwork.operators.windows import interval_text
 from rillwork.plans.files import SharedPath
-from rillwork.plans.scratch import materialize
-from rillwork.session import runs_on_one_machine, using_settings
+from rillwork.plans.scratch import materialize, scratch_scope
+from rillwork.session import CLEAN_CHECKPOINTS_SETTING, runs_on_one_machine, using_settings
 from rillwork.sinks.folder import FolderStore, StagedCommit
 from rillwork.sinks.store import BatchId, Store, Write, side_by_side
 from rillwork.sources.bounded import no_rows
@@ -33,6 +34,8 @@ STATE_STORE_DEFAULTS = {
 # Turns a micro-batch into writes, reading and changing the job's state on the way.
 Step = Callable[[DataFrame, State], Sequence[Write]]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class StreamJob:
@@ -61,6 +64,8 @@ class StreamJob:
 
     def start(self, interval: timedelta = PROGRESS_INTERVAL) -> StreamingQuery:
         """Run until stopped, processing new input and saving progress at every interval."""
+        if self._spark.conf.get(CLEAN_CHECKPOINTS_SETTING, "false") != "true":
+            _log.warning("set %s=true, or old checkpoints pile up", CLEAN_CHECKPOINTS_SETTING)
         return self._start(processingTime=interval_text(interval))
 
     def catch_up(self) -> None:
@@ -72,7 +77,7 @@ class StreamJob:
 
         Call it while the job is stopped. Calling it again changes nothing.
         """
-        if self._state_store.holds(self._last_batch):
+        if self._has_ended():
             return
         state = State(self._state_store, input_ended=True)
         if self.held_back and (self._checkpoint / "state").exists():
@@ -116,8 +121,12 @@ class StreamJob:
     def _last_batch(self) -> BatchId:
         return BatchId(f"{self._name}-end", 0)
 
+    def _has_ended(self) -> bool:
+        self._state_store.refresh()
+        return self._state_store.holds(self._last_batch)
+
     def _start(self, **trigger) -> StreamingQuery:
-        if self._state_store.holds(self._last_batch):
+        if self._has_ended():
             raise RuntimeError(f"the input of the job in {self.progress} was declared ended")
         writer = self.source.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         with using_settings(self._spark, _missing_defaults(self._spark)):
@@ -129,7 +138,8 @@ class StreamJob:
         batch = BatchId(self._name, number)
         if not self._state_store.holds(batch):
             state = State(self._state_store)
-            self._commit(self.step(rows, state), state, batch)
+            with scratch_scope():
+                self._commit(self.step(rows, state), state, batch)
 
     def _commit(self, writes: Sequence[Write], state: State, batch: BatchId) -> None:
         """Publish the output first and the state after it, computing both at the same time."""

@@ -14,6 +14,7 @@ from rillwork.functions.times import Clock
 from rillwork.plans.files import SharedPath
 from rillwork.plans.inspection import input_bytes
 from rillwork.plans.scratch import scratch_folder
+from rillwork.session import int_setting
 from rillwork.sinks.store import BatchId, Store, Table, Write
 from rillwork.streaming.job import StreamJob
 
@@ -92,7 +93,7 @@ class CrashingStore(Store):
         self._crashes = list(crashes)
 
     def survives(self, job: StreamJob) -> bool:
-        """Let a job catch up. Return False if a planned crash stopped it, and raise other errors."""
+        """Let a job catch up, and return False if a planned crash stopped it."""
         planned = len(self._crashes)
         try:
             job.catch_up()
@@ -125,8 +126,8 @@ class CrashingStore(Store):
 def _count_deliveries(rows: DataFrame) -> int:
     spark = rows.sparkSession
     usual_size = DEFAULT_DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    size = int(spark.conf.get(DELIVERY_BYTES_SETTING, str(usual_size)))
-    least = int(spark.conf.get(MIN_DELIVERIES_SETTING, str(DEFAULT_MIN_DELIVERIES)))
+    size = int_setting(spark, DELIVERY_BYTES_SETTING, usual_size)
+    least = int_setting(spark, MIN_DELIVERIES_SETTING, DEFAULT_MIN_DELIVERIES)
     stored = input_bytes(rows) if rows.inputFiles() else 0
     return max(least, min(math.ceil(stored / size), _MAX_DELIVERIES))
 

@@ -107,10 +107,8 @@ def _messages(rng):
 
 def _readings(rng):
     unusual = [None, 0, 1000, 2**53 + 1, -(2**40)]
-    return [
-        (7 * i - 500, _mostly(rng, 1, [None, 2, 3, 4]), _rarely(rng, rng.randrange(-300, 700), unusual))
-        for i in range(500)
-    ]
+    values = [_rarely(rng, rng.randrange(-300, 700), unusual) for _ in range(500)]
+    return [(7 * i - 500, _mostly(rng, 1, [None, 2, 3, 4]), v) for i, v in enumerate(values)]
 
 
 def _trades(rng):

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from rillwork.plans.skew import MAX_BROADCAST_BYTES_SETTING, MIN_INPUT_BYTES_SETTING
+from rillwork.plans.joins import MAX_BROADCAST_BYTES_SETTING
+from rillwork.plans.skew import MIN_INPUT_BYTES_SETTING
 from rillwork.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_tables
 

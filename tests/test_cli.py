@@ -28,7 +28,8 @@ def test_a_stream_runs_to_the_end_of_its_input(spark, tmp_path):
     feed.add((1, at(0), "a"), (2, at(59), "a"))
     locations = [f"--source={feed.inbox}", f"--output={feed.output}", f"--progress={feed.progress}"]
     main(["count-words-per-window", *locations, "--window=60", "--until=end"])
-    assert_rows(open_store(spark, feed.output).read(WINDOW_COUNTS), [(at(0), at(60), "a", 2, "(a,2)")])
+    counts = open_store(spark, feed.output).read(WINDOW_COUNTS)
+    assert_rows(counts, [(at(0), at(60), "a", 2, "(a,2)")])
 
 
 def test_patterns_come_from_a_file(spark, tmp_path, awkward_dir):
@@ -39,6 +40,7 @@ def test_patterns_come_from_a_file(spark, tmp_path, awkward_dir):
     patterns, result = tmp_path / "patterns.json", tmp_path / "result"
     patterns.write_text(json.dumps({"cheaper": {"stages": stages, "within_ms": 5000}}))
     source = table_path(awkward_dir, "trade_events")
-    main(["match-stored-trades", f"--source={source}", f"--patterns={patterns}", f"--result={result}"])
+    options = [f"--source={source}", f"--patterns={patterns}", f"--result={result}"]
+    main(["match-stored-trades", *options])
     expected = run_sql(awkward_dir, SELL_THEN_CHEAPER_BUY)
     assert_rows(spark.read.parquet(str(result)).select(*expected.column_names), tuples(expected))

@@ -38,12 +38,14 @@ def test_coarse_alerts_lie_between_the_counts_of_60_and_61_minutes(setup):
 
 
 def test_frequent_words(setup):
-    counts = {(day, word): n for day, word, n in tuples(run_sql(setup[1], word_sql.DAILY_WORD_COUNTS))}
+    exact = tuples(run_sql(setup[1], word_sql.DAILY_WORD_COUNTS))
+    counts = {(day, word): n for day, word, n in exact}
     totals = Counter()
     for (day, _), n in counts.items():
         totals[day] += n
     reported = tuples(approx_frequent_words(*setup))
-    assert {row[:2] for row in reported} >= {key for key, n in counts.items() if n >= totals[key[0]] / 500}
+    heavy = {(day, word) for day, word, n in exact if n >= totals[day] / 500}
+    assert {row[:2] for row in reported} >= heavy
     for day, word, estimate, total in reported:
         assert total == totals[day]
         assert abs(estimate - counts[day, word]) <= total / 1000 <= counts[day, word]
@@ -58,7 +60,8 @@ def test_active_keys(setup):
 def test_delay_percentiles(setup):
     daily = dict(tuples(run_sql(setup[1], trade_sql.DAILY_DELAYS)))
     rows = tuples(approx_match_delay_quantiles(*setup))
-    assert sorted(row[:2] for row in rows) == [(day, pct) for day in sorted(daily) for pct in (50, 90, 99)]
+    cells = [(day, pct) for day in sorted(daily) for pct in (50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == cells
     for day, pct, matches, delay in rows:
         assert matches == len(daily[day]) and delay in daily[day]
         assert 100 * bisect_right(daily[day], delay) / matches >= pct - 0.5

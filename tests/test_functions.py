@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import MAX_LONG, exact_add, floor_to, truncating_divide
 from rillwork.functions.text import composite_key, split_fields, strict_int, tuple_text
-from rillwork.functions.times import HOUR, MAX_EPOCH_MS, Clock, from_epoch_ms, period_start, utc_date
+from rillwork.functions.times import (
+    HOUR,
+    MAX_EPOCH_MS,
+    Clock,
+    from_epoch_ms,
+    period_start,
+    utc_date,
+)
 from rillwork.jobs.messages.parsing import parse_messages
 from rillwork.operators.transforms import flat_map, map_records, route
 from rillwork.session import using_settings
@@ -87,7 +94,11 @@ def test_addition_is_exact_or_fails(spark, ansi):
 
 def test_calendar_periods_ignore_the_session_time_zone(wary_spark):
     before_epoch = datetime(1969, 12, 31, 23, 59, 59, 999999, UTC)
-    dates = {at(7199): date(2024, 2, 28), at(7200): date(2024, 2, 29), before_epoch: date(1969, 12, 31)}
+    dates = {
+        at(7199): date(2024, 2, 28),
+        at(7200): date(2024, 2, 29),
+        before_epoch: date(1969, 12, 31),
+    }
     assert evaluate(wary_spark, "timestamp", dates, utc_date("x")) == dates
     hours = {at(3599.999): at(0), at(3600): at(3600)}
     assert evaluate(wary_spark, "timestamp", hours, period_start("x", HOUR)) == hours
@@ -127,7 +138,9 @@ def test_a_topic_is_read_from_its_earliest_offset():
 
 
 def test_kafka_records_take_the_shape_of_stored_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     messages = from_kafka_records(from_records(spark, [(None, b"a,1", "t", 2, 9, at(0))], schema))
     assert messages.dtypes == no_rows(spark, SCHEMAS["topic_messages"]).dtypes
     assert_rows(messages, [(9, 2, at(0), None, b"a,1")])
@@ -148,6 +161,8 @@ def test_python_logic_serves_as_predicate_mapper_and_expander(spark):
 
     backwards = F.pandas_udf(reverse, "string")("word")
     rows = from_records(spark, ["ab", "aa"], "word string")
-    mapped = map_records(rows, backwards != F.col("word"), {"size": "length(word)"}, {"m": backwards})
+    mapped = map_records(
+        rows, backwards != F.col("word"), {"size": "length(word)"}, {"m": backwards}
+    )
     expanded = flat_map(mapped, F.pandas_udf(letters, "array<string>")("m"), "letter", "n")
     assert_rows(expanded, [("ab", 2, "ba", 1, "b"), ("ab", 2, "ba", 2, "a")])

@@ -24,14 +24,16 @@ COUNTER = Counter(["key"], "time", "id")
 def test_trailing_and_fixed_hours_count_ties_in_order(spark):
     times = [(1, at(seconds)) for seconds in (0, 1800, 1800, 3600, 7200)]
     events = from_records(spark, times, "key int, time timestamp", "id")
-    assert_rows(COUNTER.trailing_counts(events, n=HOUR).select("id", "n"), enumerate([1, 2, 3, 3, 1], 1))
+    trailing = COUNTER.trailing_counts(events, n=HOUR).select("id", "n")
+    assert_rows(trailing, enumerate([1, 2, 3, 3, 1], 1))
     fixed = COUNTER.fixed_counts(events, HOUR).select("id", "period_count")
     assert_rows(fixed, enumerate([1, 2, 3, 1, 1], 1))
 
 
 def test_trailing_counts_of_hot_and_ordinary_keys_equal_counting_by_hand(wary_spark):
     rng = random.Random(6)
-    events = [(rng.choice([0] * 20 + [None, *range(20)]), at(rng.randrange(90)), i) for i in range(700)]
+    keys = [0] * 20 + [None, *range(20)]
+    events = [(rng.choice(keys), at(rng.randrange(90)), i) for i in range(700)]
     rows = from_records(wary_spark, with_copies(rng, events), "key int, time timestamp, id int")
 
     def count(event, period):
@@ -102,14 +104,17 @@ def test_countdown_steps_before_it_tests(spark):
 def test_rows_still_looping_are_written_apart(wary_spark, tmp_path):
     endings = run_loop(from_records(wary_spark, [3, 3, 1001], "seed long"), str(tmp_path / "out"))
     assert_rows(endings, [(3, 3, 0, True), (3, 3, 0, True), (1001, 1000, 1, False)])
-    assert {path.name for path in (tmp_path / "out").glob("f*")} == {"finished=true", "finished=false"}
+    folders = {path.name for path in (tmp_path / "out").glob("f*")}
+    assert folders == {"finished=true", "finished=false"}
     with pytest.raises(Exception, match="overflow"):
         COUNTDOWN.run(from_records(wary_spark, [-MAX_LONG - 1], "seed long"), "seed").collect()
 
 
 @pytest.mark.parametrize("limit, ending", [(1, (82, 1, False)), (200, (1, 111, True))])
 def test_a_loop_takes_any_step_and_lets_nulls_leave(spark, limit, ending):
-    collatz = Loop(lambda n: F.when(n % 2 == 0, n / 2).otherwise(3 * n + 1), lambda n: n != 1, limit)
+    collatz = Loop(
+        lambda n: F.when(n % 2 == 0, n / 2).otherwise(3 * n + 1), lambda n: n != 1, limit
+    )
     looped = collatz.run(from_records(spark, [27, None], "seed long"), "seed")
     assert_rows(looped, [(27, *ending), (None, None, 1, True)])
 

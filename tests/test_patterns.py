@@ -42,9 +42,10 @@ CONTEXTUAL = {
 
 def make_events(seed, count=500):
     rng = random.Random(seed)
+    keys, kinds, values = [1] * 8 + [2, None], [*"xxyy", None], [None, *range(40)]
     return [
-        (rng.choice([1] * 8 + [2, None]), i // 3 * 2, i, rng.choice(["x", "x", "y", "y", None]), value)
-        for i, value in enumerate(rng.choices([None, *range(40)], k=count))
+        (rng.choice(keys), i // 3 * 2, i, rng.choice(kinds), rng.choice(values))
+        for i in range(count)
     ]
 
 
@@ -54,7 +55,8 @@ def fits(stage, event, taken):
         return False
     if stage.given is None:
         return True
-    compare = COMPARISONS[stage.given.comparison] if isinstance(stage.given, Compare) else operator.eq
+    is_comparison = isinstance(stage.given, Compare)
+    compare = COMPARISONS[stage.given.comparison] if is_comparison else operator.eq
     values = event[VALUE], taken["a"][VALUE]
     return None not in values and compare(*values)
 
@@ -83,18 +85,23 @@ def walked_attempts(matcher, events):
             if fits(pattern.stages[0], start, {}):
                 later = [e for e in events[n + 1 :] if not matcher.keys or e[KEY] == start[KEY]]
                 outcome, taken = walk(pattern, start, later)
-                yield name, outcome, *(taken[s][ID] if s in taken else None for s in matcher.stage_names)
+                ids = {stage: event[ID] for stage, event in taken.items()}
+                yield name, outcome, *map(ids.get, matcher.stage_names)
 
 
 def described(matcher, attempts):
-    return attempts.select("pattern", "outcome", *[F.col(f"{s}.id").alias(s) for s in matcher.stage_names])
+    ids = [F.col(f"{stage}.id").alias(stage) for stage in matcher.stage_names]
+    return attempts.select("pattern", "outcome", *ids)
 
 
 @pytest.mark.parametrize("patterns", [PLAIN, CONTEXTUAL], ids=["plain", "contextual"])
-@pytest.mark.parametrize("session, keys", [("spark", ["key"]), ("wary_spark", ["key"]), ("spark", [])])
+@pytest.mark.parametrize(
+    "session, keys", [("spark", ["key"]), ("wary_spark", ["key"]), ("spark", [])]
+)
 def test_attempts_equal_a_walk(request, session, keys, patterns):
     events, matcher = make_events(3), Matcher(patterns, keys, ["time", "id"])
-    rows = from_records(request.getfixturevalue(session), with_copies(random.Random(3), events), SCHEMA)
+    delivered = with_copies(random.Random(3), events)
+    rows = from_records(request.getfixturevalue(session), delivered, SCHEMA)
     assert_rows(described(matcher, matcher.attempts(rows)), walked_attempts(matcher, events))
 
 
@@ -105,14 +112,16 @@ def test_batch_boundaries_change_no_outcome(spark):
         now = END_OF_TIME if batch[-1] == events[-1] else batch[-1][TIME]
         attempts = materialize(matcher.advance(from_records(spark, batch, SCHEMA), waiting, now))
         waiting = matcher.still_waiting(attempts)
-        decided = [row for row in decided if row[1] != "waiting"] + tuples(described(matcher, attempts))
+        decided = [row for row in decided if row[1] != "waiting"]
+        decided += tuples(described(matcher, attempts))
     assert sorted(decided, key=str) == sorted(walked_attempts(matcher, events), key=str)
 
 
 @pytest.mark.parametrize("comparison", COMPARISONS)
 def test_a_comparison_finds_answers_many_slices_away(wary_spark, comparison):
     rng = random.Random(5)
-    events = [(1, i, i, rng.choice("xy"), abs(i % 300 - 150) // 9 + rng.randrange(3)) for i in range(700)]
+    zigzag = [abs(i % 300 - 150) // 9 + rng.randrange(3) for i in range(700)]
+    events = [(1, i, i, rng.choice("xy"), value) for i, value in enumerate(zigzag)]
     pattern = Pattern.begin("a", X).followed_by("b", Y, Compare("value", comparison, "a.value"))
     matcher = Matcher(pattern, ["key"], ["time", "id"])
     attempts = matcher.attempts(from_records(wary_spark, events, SCHEMA))
@@ -125,7 +134,8 @@ def test_a_long_rise_before_one_fall_takes_no_quadratic_work(request, session):
     rows = request.getfixturevalue(session).range(last + 1)
     rows = rows.selectExpr("id < 0 AS key", "id", f"if(id = {last}, -1, id) AS value")
     pattern = Pattern.begin("a").followed_by("b", given=Compare("value", "<", "a.value"))
-    assert_rows(Matcher(pattern, ["key"], ["id"]).matches(rows).groupBy("b.id").count(), [(last, last)])
+    matches = Matcher(pattern, ["key"], ["id"]).matches(rows)
+    assert_rows(matches.groupBy("b.id").count(), [(last, last)])
 
 
 @settings(database=None, deadline=None)
@@ -142,10 +152,12 @@ def test_the_key_decides_which_events_are_neighbours(spark):
     patterns = {"strict": sell.next("b", "kind = 'buy'"), "any": sell.followed_by("b")}
 
     def pairs(keys):
-        return Matcher(patterns, keys, ["id"]).matches(trades).selectExpr("pattern", "a.id a", "b.id b")
+        matches = Matcher(patterns, keys, ["id"]).matches(trades)
+        return matches.selectExpr("pattern", "a.id AS a", "b.id AS b")
 
     assert_rows(pairs(["kind"]), [("any", 2, 3), ("any", 3, 5)])
-    assert_rows(pairs([]), [("strict", 3, 4), ("strict", 5, 6), *(("any", n, n + 1) for n in (2, 3, 5))])
+    neighbours = [("any", n, n + 1) for n in (2, 3, 5)]
+    assert_rows(pairs([]), [("strict", 3, 4), ("strict", 5, 6), *neighbours])
 
 
 @pytest.mark.parametrize(

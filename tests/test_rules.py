@@ -86,7 +86,9 @@ def test_rules_can_call_a_function_of_the_caller(spark):
 
 def verdicts_from_duckdb(data_dir):
     """Map each stored payment rule to its (payment_id, verdict) rows, or None if it is invalid."""
-    rules = run_sql(data_dir, "SELECT rule_id, rule_text FROM rule_texts WHERE applies_to = 'payments'")
+    rules = run_sql(
+        data_dir, "SELECT rule_id, rule_text FROM rule_texts WHERE applies_to = 'payments'"
+    )
     macro = "CREATE MACRO is_discount(a, b, c) AS a * b < c"
     payments = "SELECT DISTINCT * REPLACE (price::decimal(20,2) AS price) FROM payments"
     verdicts = {}

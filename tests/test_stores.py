@@ -1,4 +1,4 @@
-"""Both kinds of store give the same guarantees. The database is Derby, inside the test's own JVM."""
+"""Both kinds of store give the same guarantees. The database is Derby, in the test's own JVM."""
 
 import contextlib
 import uuid
@@ -85,7 +85,7 @@ def test_retries_are_limited(spark, tmp_path, pairs, monkeypatch, failures, stor
 
 def test_compaction_keeps_the_content_and_frees_only_own_commits(spark, tmp_path, pairs):
     FolderStore(spark, str(tmp_path)).commit([PAIRS.upsert(pairs((1, "kept"), (2, "gone")))])
-    store = FolderStore(spark, str(tmp_path), max_parts=2)
+    store = FolderStore(spark, str(tmp_path), min_parts=2)
     for change in [(2, None), (3, "old"), (3, "new")]:
         store.commit([PAIRS.upsert(pairs(change), retain=F.col("label").isNotNull())])
         store.drop_superseded()
@@ -95,17 +95,23 @@ def test_compaction_keeps_the_content_and_frees_only_own_commits(spark, tmp_path
 
 def test_the_database_fills_defaults_and_enforces_lengths(spark, database_url, pairs):
     store = open_store(spark, database_url, retries=0)
-    store.execute('CREATE TABLE pairs ("id" BIGINT PRIMARY KEY, "label" VARCHAR(3), "n" INT DEFAULT 7)')
+    store.execute(
+        'CREATE TABLE pairs ("id" BIGINT PRIMARY KEY, "label" VARCHAR(3), "n" INT DEFAULT 7)'
+    )
     table = Table("pairs", "id bigint, label string, n int", key=["id"])
     store.commit([table.insert_new(pairs((1, "abc"), (2, None)))])
     with pytest.raises(Exception, match="truncation"):
-        store.commit([LOG.append(pairs((3, "c"))), table.upsert(pairs((1, "long")))], BatchId("w", 0))
+        store.commit(
+            [LOG.append(pairs((3, "c"))), table.upsert(pairs((1, "long")))], BatchId("w", 0)
+        )
     assert_rows(store.read(table), [(1, "abc", 7), (2, None, 7)])
     assert_rows(store.read(LOG), [])
     assert not store.holds(BatchId("w", 0))
 
 
-def test_rows_that_a_repeated_task_staged_twice_are_not_published(spark, database_url, pairs, monkeypatch):
+def test_rows_that_a_repeated_task_staged_twice_are_not_published(
+    spark, database_url, pairs, monkeypatch
+):
     store = open_store(spark, database_url)
     save, repeats = store._save, [2]
 
@@ -121,13 +127,17 @@ def test_rows_that_a_repeated_task_staged_twice_are_not_published(spark, databas
 
 def test_rules_load_from_a_database(spark, database_url):
     rule = (1, "a", 2, None, at(0))
-    open_store(spark, database_url).commit([RULES.append(from_records(spark, [rule], RULES.columns))])
+    rules = from_records(spark, [rule], RULES.columns)
+    open_store(spark, database_url).commit([RULES.append(rules)])
     assert_rows(load_rules(spark, database_url), [rule])
 
 
 @pytest.mark.parametrize(
     "build_job, table, copies",
-    [(ingest.ingest_messages, ingest.VALUES, 2), (ingest.ingest_messages_exactly_once, ingest.MESSAGES, 1)],
+    [
+        (ingest.ingest_messages, ingest.VALUES, 2),
+        (ingest.ingest_messages_exactly_once, ingest.MESSAGES, 1),
+    ],
     ids=["at least once", "exactly once"],
 )
 def test_delivery_guarantees_across_crashes(spark, store, tmp_path, build_job, table, copies):
@@ -136,7 +146,8 @@ def test_delivery_guarantees_across_crashes(spark, store, tmp_path, build_job, t
     crashing = CrashingStore(store, [Crash.BEFORE_COMMIT, Crash.AFTER_COMMIT])
 
     for survives, visible in [(False, 0), (False, 1), (True, copies)]:
-        assert crashing.survives(build_job(spark, str(feed.inbox), crashing, feed.progress)) is survives
+        job = build_job(spark, str(feed.inbox), crashing, feed.progress)
+        assert crashing.survives(job) is survives
         assert_rows(store.read(table).select("name", "value"), [("a", 1)] * visible)
         assert_rows(store.read(QUARANTINE), [(0, 1, b"a, 2", "not_integer")] * visible)
 
@@ -153,7 +164,8 @@ def test_book_loads_stamp_only_what_they_write(spark, store, load, titles, rewri
     catalog = [(1, "same", None, None, long_ago), (2, "stored", None, None, long_ago)]
     store.commit([loads.CATALOG.append(from_records(spark, catalog, SCHEMAS["book_catalog"]))])
     books = [(1, "same"), (2, None), (3, "x" * 101), (3, "first"), (3, "second"), (None, "no key")]
-    feed = from_records(spark, [(i, *book, None, None) for i, book in enumerate(books)], SCHEMAS["book_feed"])
+    records = [(feed_id, *book, None, None) for feed_id, book in enumerate(books)]
+    feed = from_records(spark, records, SCHEMAS["book_feed"])
 
     load(spark, feed, store)
     loaded = sorted(tuples(store.read(loads.CATALOG)))

@@ -32,7 +32,8 @@ def printed_lines(output, table):
 
 def test_half_full_pairs_survive_restarts_and_redeliveries(spark, tmp_path):
     feed = Feed(tmp_path, "keyed_readings")
-    batches = [(1, 1, 3)], [(1, 1, 3), (2, 1, 5)], [], [(3, 1, 7)], [(2, 1, 5), (4, 1, 4), (5, 1, 2)]
+    first, second, third, *rest = [(n, 1, value) for n, value in enumerate([3, 5, 7, 4, 2])]
+    batches = [first], [first, second], [], [third], [second, *rest]
     feed.run(partial(readings.average_count_windows, spark), *batches)
     assert printed_lines(feed.output, readings.PRINTED_MEANS) == ["(1,4)", "(1,5)"]
 
@@ -44,7 +45,8 @@ def test_a_crash_does_not_apply_a_batch_to_the_state_twice(spark, tmp_path, cras
     feed.add((2, 1, 20))
     assert not crashing.survives(build_job(str(feed.inbox), crashing, feed.progress))
     job = feed.run(build_job, [(3, 1, 30)])
-    assert_rows(job.output.read(readings.RUNNING_SUMS), [(1, 1, 1, 10), (2, 1, 2, 30), (3, 1, 3, 60)])
+    sums = job.output.read(readings.RUNNING_SUMS)
+    assert_rows(sums, [(1, 1, 1, 10), (2, 1, 2, 30), (3, 1, 3, 60)])
     assert not list(tmp_path.glob("**/_staging*"))
 
 
@@ -86,19 +88,23 @@ def test_text_files_are_read_once(spark, tmp_path):
         job.catch_up()
     job.finish()
     assert_rows(job.output.read(words.WORD_COUNTS), [("a", 2), ("b", 1), ("", 1), ("c\rd", 1)])
-    assert_rows(job.output.read(words.PRINTED_COUNTS), [("(a,2)",), ("(b,1)",), ("(,1)",), ("(c\rd,1)",)])
+    printed = job.output.read(words.PRINTED_COUNTS)
+    assert_rows(printed, [("(a,2)",), ("(b,1)",), ("(,1)",), ("(c\rd,1)",)])
 
 
 def taps(*seconds, first_id=0):
-    return [(first_id + n, at(second), None, "u", "ip", None, "tap") for n, second in enumerate(seconds)]
+    numbered = enumerate(seconds, first_id)
+    return [(action_id, at(second), None, "u", "ip", None, "tap") for action_id, second in numbered]
 
 
 def test_counters_expire_exactly_across_batches(spark, tmp_path):
     feed = Feed(tmp_path, "user_actions")
     batches = taps(0, 1800), taps(1800, first_id=2), taps(3600, first_id=3), taps(7200, first_id=4)
-    job = feed.run(partial(actions.alert_on_frequency, spark, threshold=1, severe_threshold=3), *batches)
+    build_job = partial(actions.alert_on_frequency, spark, threshold=1, severe_threshold=3)
+    job = feed.run(build_job, *batches)
     expected = [(n, count, count == 3) for n, count in enumerate([1, 2, 3, 3, 1])]
-    assert_rows(job.output.read(actions.ALERTS).select("action_id", "period_count", "severe"), expected)
+    alerts = job.output.read(actions.ALERTS)
+    assert_rows(alerts.select("action_id", "period_count", "severe"), expected)
     assert_rows(saved_state(spark, feed, "balances"), [("u:ip:tap:", 1)])
 
 
@@ -137,7 +143,8 @@ def signals(first_id, names, value):
 
 def test_partial_matches_are_kept_until_their_time_is_up(spark, tmp_path):
     feed = Feed(tmp_path, "signal_events")
-    build_job = partial(rule_streams.match_rules, spark, rules=rules_table(spark, (1, "a", 1), (2, "b", 2)))
+    rules = rules_table(spark, (1, "a", 1), (2, "b", 2))
+    build_job = partial(rule_streams.match_rules, spark, rules=rules)
     feed.run(build_job, signals(1, "ab", 1), signals(3, "ac", 3) + signals(5002, "d", 5))
     assert printed_lines(feed.output, rule_streams.PRINTED_MATCHES) == ["(a->a,2)"]
     assert_rows(saved_state(spark, feed, PARTIAL_MATCHES).select("rule_id"), [(1,)])

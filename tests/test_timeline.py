@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rillwork.plans.joins import lookup_join
 from rillwork.plans.scratch import shared_folder
-from rillwork.plans.skew import lookup_join
 from rillwork.plans.slicing import SLICE
 from rillwork.plans.timeline import Timeline
 from rillwork.session import using_settings
@@ -41,14 +41,18 @@ def test_chained_scans_equal_a_pass_over_sorted_lists(request, session, keys):
 
 
 def test_a_group_too_large_for_the_window_buffer(spark):
-    rows = spark.range(10_000).selectExpr("id < 0 AS key", "id", "if(id IN (10, 9000), id, NULL) AS x")
+    rows = spark.range(10_000).selectExpr(
+        "id < 0 AS key", "id", "if(id IN (10, 9000), id, NULL) AS x"
+    )
     line = Timeline.of(rows, ["key"], ["id"]).preceding(last="x").following(next="x")
     expected = [(None, 10, 10), (None, 9000, 1), (10, 9000, 8989), (10, None, 1), (9000, None, 999)]
     assert_rows(line.rows.groupBy("last", "next").count(), expected)
 
 
 def test_a_hot_key_is_cut_evenly_even_if_all_its_times_tie(wary_spark):
-    rows = wary_spark.range(60_000).selectExpr("if(id < 20000, -1, id div 7) AS key", "0 AS time", "id")
+    rows = wary_spark.range(60_000).selectExpr(
+        "if(id < 20000, -1, id div 7) AS key", "0 AS time", "id"
+    )
     line = Timeline.of(rows, ["key"], ["time", "id"])
     [largest] = line.deliveries.groupBy("key", SLICE).count().agg(F.max("count")).first()
     assert len(line.hot_ranges) == 1
@@ -68,8 +72,8 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(wary_spark, ho
     with using_settings(wary_spark, settings):
         joined = lookup_join(rows, lookup, ["key"], how)
         assert_rows(joined, tuples(rows.join(lookup, "key", how)))
-        tasks = {task for key, task in tuples(joined.select("key", F.spark_partition_id())) if key == 150}
-    assert len(tasks) > 4
+        placed = tuples(joined.select("key", F.spark_partition_id()))
+    assert len({task for key, task in placed if key == 150}) > 4
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
