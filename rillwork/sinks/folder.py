@@ -38,22 +38,26 @@ _MANIFEST = "_manifest.json"
 
 @dataclass(frozen=True)
 class _Extent:
-    """The commits that make up a table: `parts` of them, numbered from `since` to `until`."""
+    """The parts of a table: `runs` lists their commit numbers as `[start, stop)` ranges."""
 
-    since: int = 0
-    until: int = 0
-    parts: int = 0
+    runs: Sequence[Sequence[int]] = ()
     has_revisions: bool = False
     first_bytes: int = 0
     later_bytes: int = 0
 
+    @property
+    def commits(self) -> list[int]:
+        return [number for run in self.runs for number in range(*run)]
+
     def extended(self, number: int, size: int, revises: bool) -> "_Extent":
-        if not self.parts:
-            return _Extent(self.since, number, parts=1, first_bytes=size)
+        if not self.runs:
+            return _Extent([(number, number + 1)], first_bytes=size)
+        *earlier, (start, stop) = self.runs
+        if stop != number:
+            earlier, start = self.runs, number
         return replace(
             self,
-            until=number,
-            parts=self.parts + 1,
+            runs=[*earlier, (start, number + 1)],
             has_revisions=self.has_revisions or revises,
             later_bytes=self.later_bytes + size + _PART_OVERHEAD_BYTES,
         )
@@ -108,14 +112,12 @@ class FolderStore(Store):
         extent = self._head().tables.get(table.name)
         if extent is None:
             return no_rows(self.spark, table.schema)
-        counted = map(_commit_name, range(extent.since, extent.until + 1))
-        commits = "{" + ",".join(counted) + "}" if extent.since else "commit-*"
-        path = f"{self._root}/{commits}/{table.name}"
+        paths = [f"{self._root}/{_commit_name(number)}/{table.name}" for number in extent.commits]
         if table.text:
-            return self.spark.read.text(path, lineSep="\n").toDF(*table.schema.names)
+            return self.spark.read.text(paths, lineSep="\n").toDF(*table.schema.names)
 
         stored_schema = StructType([*table.schema, StructField(_COMMIT, LongType())])
-        rows = self.spark.read.schema(stored_schema).parquet(path)
+        rows = self.spark.read.schema(stored_schema).parquet(*paths)
         if matching is not None:
             rows = semi_join(rows, matching, table.key)
         if extent.has_revisions:
@@ -167,7 +169,7 @@ class FolderStore(Store):
         no other readers.
         """
         head = self._head()
-        needed = min([head.number, *(extent.since for extent in head.tables.values())])
+        needed = min([head.number, *(extent.runs[0][0] for extent in head.tables.values())])
         for number in [number for number in self._own_commits if number < needed]:
             self._own_commits.pop(number).remove()
 
@@ -189,9 +191,9 @@ class FolderStore(Store):
         if write.mode is Mode.INSERT_NEW:
             rows = anti_join(rows, self.read(table), table.key)
         elif write.mode is Mode.REPLACE:
-            extent = _Extent(since=number)
+            extent = _Extent()
         elif self._is_worth_rewriting(write, extent):
-            rows, extent = self._whole_table_after(write), _Extent(since=number)
+            rows, extent = self._whole_table_after(write), _Extent()
 
         if table.key:
             rows = rows.withColumn(_COMMIT, F.expr(f"{number}L"))
@@ -201,8 +203,8 @@ class FolderStore(Store):
 
     def _is_worth_rewriting(self, write: Write, extent: _Extent) -> bool:
         can_shrink = write.mode is Mode.UPSERT or write.retain is not None
-        has_grown = extent.parts >= self._min_parts and extent.later_bytes >= extent.first_bytes
-        return can_shrink and has_grown
+        has_doubled = extent.later_bytes >= extent.first_bytes
+        return can_shrink and has_doubled and len(extent.commits) >= self._min_parts
 
     def _whole_table_after(self, write: Write) -> DataFrame:
         stored = self.read(write.table)

@@ -5,6 +5,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,7 +33,9 @@ def sequence(spark: SparkSession, first: int, last: int, name: str = "value") ->
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Make an empty table that the optimizer removes from unions and joins."""
-    return spark.read.schema(schema).parquet().limit(0)
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nothing = spark.range(0).where("false")
+    return nothing.select(F.lit(None).cast(row_type).alias("row")).select("row.*")
 
 
 def as_table(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
