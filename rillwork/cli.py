@@ -68,6 +68,7 @@ ENTRY_POINTS = (
     action_keys.summarize_active_keys,
     action_keys.estimate_active_keys,
     action_history.apply_frequency_rules,
+    action_history.apply_compound_rule,
     action_streams.alert_on_frequency,
     action_streams.alert_once_per_period,
     action_streams.alert_by_rules,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampType
 
 from rillwork.functions.expressions import Expression, as_column, quoted
-from rillwork.functions.numbers import floor_to, truncating_divide
+from rillwork.functions.numbers import MAX_LONG, floor_to, truncating_divide
 
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -21,6 +21,9 @@ UNITS = {"second": SECOND, "minute": MINUTE, "hour": HOUR, "day": DAY}
 # The last millisecond of the year 9999.
 MAX_EPOCH_MS = 253_402_300_799_999
 
+# The tick that stands for the end of the input.
+END_OF_TIME = MAX_LONG
+
 # A fixed length of time, or an expression that gives each row its own in milliseconds.
 Duration = timedelta | Expression
 

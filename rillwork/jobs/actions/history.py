@@ -1,5 +1,7 @@
 """Frequency counts and alerts over stored actions."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.functions.times import HOUR, SECOND
@@ -13,38 +15,68 @@ from rillwork.jobs.actions.keys import (
 from rillwork.jobs.rule_reports import report_invalid_rules
 from rillwork.operators.backtests import count_hits
 from rillwork.operators.counters import Counter
-from rillwork.operators.frequency_rules import FrequencyRule, SharedCounters
+from rillwork.operators.frequency_rules import (
+    CompoundRule,
+    EventCount,
+    FrequencyRule,
+    SharedCounters,
+    rule_alerts,
+)
 from rillwork.operators.rules import RuleSet
 from rillwork.plans.scratch import scratch_folder
 from rillwork.sinks import Target, open_store
+from rillwork.sources.bounded import no_rows
 from rillwork.sources.tables import Source, open_table, read_table, table_path
 
 ALERT_THRESHOLD = 100
 CANDIDATE_PERIODS_SECONDS = [60, 3600, 86_400]
 CANDIDATE_THRESHOLDS = [10, 100, 1000, 10_000]
 
+BUSY_USER_OR_ADDRESS = """
+    action_name <> 'browse' AND (
+        event_count('1','hour',fields('userid')) >= 100
+        OR event_count('10','minute',fields('ip'))
+            - event_count('10','minute',fields('ip,userid')) >= 5)"""
+
 # Counts the result of `SharedCounters.fan_out`.
 RULE_COUNTER = Counter(SharedCounters.KEYS, *RECEIVING_ORDER)
 
 
-def load_frequency_rules(spark: SparkSession, rules: Source, report: Target) -> SharedCounters:
+def load_frequency_rules(
+    spark: SparkSession, rules: Source, report: Target
+) -> Mapping[int, FrequencyRule]:
     """Load the frequency rules of a table of rule texts, and report the invalid ones."""
     rule_texts = open_table(spark, rules, "rule_texts")
     rule_set = RuleSet.load(rule_texts, "user_actions", FrequencyRule.from_text)
     report_invalid_rules(rule_set, open_store(spark, report))
-    return SharedCounters(rule_set.valid, READABLE_FIELDS)
+    return rule_set.valid
 
 
 def apply_frequency_rules(
     spark: SparkSession, source: Source, rules: Source, report: Target
 ) -> DataFrame:
     """Return an alert for each stored action and valid rule whose threshold it reaches."""
-    counters = load_frequency_rules(spark, rules, report)
-    events = counters.fan_out(open_table(spark, source, "user_actions"), *RECEIVING_ORDER)
-    alerts = counters.alerts(RULE_COUNTER.trailing_counts(events, period_count=counters.period))
+    loaded = load_frequency_rules(spark, rules, report)
+    actions = open_table(spark, source, "user_actions")
+    alerts = rule_alerts(_counted(actions, [rule.count for rule in loaded.values()]), loaded)
     return alerts.select("rule_id", "action_id", "counter_key", "period_count")
 
 
+def apply_compound_rule(spark: SparkSession, source: Source, rule: str) -> DataFrame:
+    """Return the stored actions that meet a condition on their fields and on any counts.
+
+    The counts are returned too, numbered in the order in which the rule first names them.
+    """
+    actions = open_table(spark, source, "user_actions")
+    compiled = CompoundRule.from_text(rule, no_rows(spark, actions.schema).select(*READABLE_FIELDS))
+    return compiled.alerts(_counted(actions, compiled.count_columns), "action_id")
+
+
+def compound_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actions, other than browsing, of busy users or from addresses that others keep busy."""
+    return apply_compound_rule(spark, table_path(data_dir, "user_actions"), BUSY_USER_OR_ADDRESS)
+
+
 def frequency_rule_set_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of all stored frequency rules."""
     actions, rules = table_path(data_dir, "user_actions"), table_path(data_dir, "rule_texts")
@@ -78,3 +110,10 @@ def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.selectExpr(
         "period_seconds", "threshold", "hits AS alerts", "keys_hit AS alerted_keys"
     )
+
+
+def _counted(actions: DataFrame, counts: Iterable[EventCount]) -> DataFrame:
+    """Return a row per action and count, with its `period_count`."""
+    counters = SharedCounters(counts, READABLE_FIELDS)
+    events = counters.fan_out(actions, *actions.columns)
+    return RULE_COUNTER.trailing_counts(events, period_count=counters.period)

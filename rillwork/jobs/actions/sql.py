@@ -105,6 +105,13 @@ SELECT rule_id, action_id, counter_key,
     {_trailing_count("rule_id, counter_key", "seconds")} AS period_count
 FROM keyed QUALIFY period_count >= threshold"""
 
+BUSY_USER_OR_ADDRESS_ALERTS = f"""
+WITH {_ACTIONS}
+SELECT action_id, {_trailing_count("concat(userid, ':')", 3600)} AS count_1,
+    {_trailing_count("concat(ip, ':')", 600)} AS count_2,
+    {_trailing_count("concat(ip, ':', userid, ':')", 600)} AS count_3
+FROM actions QUALIFY action_name <> 'browse' AND (count_1 >= 100 OR count_2 - count_3 >= 5)"""
+
 ACTIVE_KEYS = """
 SELECT grain, date_trunc(grain, received_at) AS period_start, count(*) AS deliveries,
     count(DISTINCT concat(userid, ':', ip, ':', action_name, ':')) AS active_keys

@@ -7,8 +7,19 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import MINUTE
 from rillwork.jobs.actions.history import ALERT_THRESHOLD, RULE_COUNTER, load_frequency_rules
-from rillwork.jobs.actions.keys import KEY_COUNTER, KEY_FIELDS, RECEIVING_ORDER, keyed_actions
-from rillwork.operators.frequency_rules import FrequencyRule
+from rillwork.jobs.actions.keys import (
+    KEY_COUNTER,
+    KEY_FIELDS,
+    READABLE_FIELDS,
+    RECEIVING_ORDER,
+    keyed_actions,
+)
+from rillwork.operators.frequency_rules import (
+    EventCount,
+    FrequencyRule,
+    SharedCounters,
+    rule_alerts,
+)
 from rillwork.sinks import Target, open_store
 from rillwork.sinks.store import Table, Write
 from rillwork.sources.streams import open_stream
@@ -54,16 +65,16 @@ def alert_on_frequency(
     Counts are exact unless a `granularity` is given. A key's state is then one row per bucket of
     that length, however busy the key, and an action may be counted for that much too long.
     """
-    rule = FrequencyRule.of(fields, period, unit, threshold)
+    length = _checked_period(fields, period, unit, threshold)
 
     def step(actions: DataFrame, state: State) -> list[Write]:
         arrivals = new_arrivals(actions, state, RECEIVING_ORDER)
-        counted = continue_trailing_counts(arrivals, state, KEY_COUNTER, rule.period, granularity)
-        alerts = counted.where(F.col("period_count") >= rule.threshold)
+        counted = continue_trailing_counts(arrivals, state, KEY_COUNTER, length, granularity)
+        alerts = counted.where(F.col("period_count") >= threshold)
         severe = F.col("period_count") >= severe_threshold
         return [ALERTS.append(alerts.withColumn("severe", severe))]
 
-    keyed = keyed_actions(open_stream(spark, source, "user_actions"), rule.fields)
+    keyed = keyed_actions(open_stream(spark, source, "user_actions"), fields)
     return StreamJob(keyed, step, open_store(spark, output), progress)
 
 
@@ -81,15 +92,15 @@ def alert_once_per_period(
 
     The alert's `events` go on rising until the period is over.
     """
-    rule = FrequencyRule.of(fields, period, unit, threshold)
+    length = _checked_period(fields, period, unit, threshold)
 
     def step(actions: DataFrame, state: State) -> list[Write]:
         arrivals = new_arrivals(actions, state, RECEIVING_ORDER)
-        periods = continue_fixed_periods(arrivals, state, KEY_COUNTER, rule.period, rule.threshold)
+        periods = continue_fixed_periods(arrivals, state, KEY_COUNTER, length, threshold)
         alerts = periods.where("trigger_id IS NOT NULL").withColumnRenamed("period_count", "events")
         return [PERIOD_ALERTS.upsert(alerts)]
 
-    keyed = keyed_actions(open_stream(spark, source, "user_actions"), rule.fields)
+    keyed = keyed_actions(open_stream(spark, source, "user_actions"), fields)
     return StreamJob(keyed, step, open_store(spark, output), progress)
 
 
@@ -98,13 +109,14 @@ def alert_by_rules(
 ) -> StreamJob:
     """Run all valid frequency rules of a table in one job, and report the invalid ones."""
     store = open_store(spark, output)
-    counters = load_frequency_rules(spark, rules, store)
+    loaded = load_frequency_rules(spark, rules, store)
+    counters = SharedCounters([rule.count for rule in loaded.values()], READABLE_FIELDS)
 
     def step(actions: DataFrame, state: State) -> list[Write]:
         arrivals = new_arrivals(actions, state, RECEIVING_ORDER)
         events = Arrivals(counters.fan_out(arrivals.rows, *RECEIVING_ORDER), arrivals.watermark)
         counted = continue_trailing_counts(events, state, RULE_COUNTER, counters.period)
-        return [RULE_ALERTS.append(counters.alerts(counted))]
+        return [RULE_ALERTS.append(rule_alerts(counted, loaded))]
 
     return StreamJob(open_stream(spark, source, "user_actions"), step, store, progress)
 
@@ -138,5 +150,9 @@ def frequency_rule_set_alerts_stream(spark: SparkSession, data_dir: str) -> Data
     return replay.run(job).read(RULE_ALERTS)
 
 
+def _checked_period(fields: str, period: int, unit: str, threshold: int) -> timedelta:
+    return FrequencyRule(EventCount.of(fields, period, unit), threshold).count.period
+
+
 def _in_receiving_order(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(read_table(spark, data_dir, "user_actions"), order_by="received_at")

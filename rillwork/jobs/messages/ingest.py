@@ -25,14 +25,17 @@ APPEND_RETRIES = 3
 
 
 def ingest_messages(
-    spark: SparkSession, source: Source, output: Target, progress: str
+    spark: SparkSession, source: Source, output: Target, progress: str, strict: bool = False
 ) -> StreamJob:
     """Append each good delivery to `message_values`, at least once, and quarantine the others.
 
     This is the cheapest ingest: it keeps no state, and a crash may repeat rows but loses none.
+    With `strict`, a bad message fails the job before anything of its batch is written.
     """
 
     def step(messages: DataFrame, _: State) -> list[Write]:
+        if strict and (bad := parse_messages(messages).where(IS_BAD).first()):
+            raise ValueError(f"{bad.verdict} in partition {bad.partition_no} at {bad.msg_offset}")
         return _good_and_bad(messages, VALUES)
 
     store = open_store(spark, output, APPEND_RETRIES)

@@ -56,10 +56,19 @@ def count_words_per_window(
 
 
 def count_words_by_wall_clock(
-    spark: SparkSession, source: Source, output: Target, progress: str, window: timedelta = WINDOW
+    spark: SparkSession,
+    source: Source,
+    output: Target,
+    progress: str,
+    window: timedelta = WINDOW,
+    plain_text: bool = False,
 ) -> StreamJob:
-    """Count words in windows of the time at which they are processed, for lines without a time."""
-    lines = open_stream(spark, source, "text_lines").select("line_text", F.now().alias("clock"))
+    """Count words in windows of the time at which they are processed, for lines without a time.
+
+    With `plain_text`, the source is a folder of text files or a socket instead of a table.
+    """
+    lines = open_lines(spark, source) if plain_text else open_stream(spark, source, "text_lines")
+    lines = lines.select("line_text", F.now().alias("clock"))
     return StreamJob(
         window_word_counts(lines.withWatermark("clock", "0 seconds"), "clock", window),
         lambda closed, _: _final_counts(closed, F.col("window.start"), window),

@@ -1,8 +1,8 @@
-"""Frequency rules such as `event_count('1','hour',fields('userid,ip')) >= 100`."""
+"""Rules that count events, such as `event_count('1','hour',fields('userid,ip')) >= 100`."""
 
 import hashlib
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,67 +13,61 @@ from rillwork.functions.numbers import MAX_LONG
 from rillwork.functions.text import composite_key
 from rillwork.functions.times import DAY, MILLISECOND, UNITS
 from rillwork.operators.counters import Period
-from rillwork.operators.rules import InvalidRule
+from rillwork.operators.rules import ConditionLanguage, InvalidRule, with_verdicts
 
-RULE_FORM = re.compile(
+COUNT_CALL = re.compile(
     r"event_count\('(?P<period>[0-9]+)','(?P<unit>[^']*)',fields\('(?P<fields>[^']*)'\)\)"
-    r" >= (?P<threshold>[0-9]+)"
 )
+THRESHOLD_RULE = re.compile(COUNT_CALL.pattern + r" >= (?P<threshold>[0-9]+)")
 
 # Longer than any two timestamps lie apart, yet short enough to add to one in microseconds.
 _ENDLESS = 100_000 * 365 * DAY
 
 
 @dataclass(frozen=True)
-class FrequencyRule:
-    """Alerts when events that agree in `fields` number at least `threshold` within `period`."""
+class EventCount:
+    """The number of events within `period` that agree in the comma-separated `fields`."""
 
     fields: str
     period: timedelta
-    threshold: int
 
     @classmethod
-    def of(cls, fields: str, period: int, unit: str, threshold: int) -> "FrequencyRule":
-        """Check the parts of a rule. `fields` is a comma-separated list of names."""
+    def of(cls, fields: str, period: int, unit: str) -> "EventCount":
+        """Check the parts of a count, and raise `InvalidRule` if one makes no sense."""
         if unit not in UNITS:
             raise InvalidRule(f"unknown unit: {unit}")
-        if period < 1 or threshold < 1:
-            raise InvalidRule("the period and the threshold must be positive")
+        if period < 1:
+            raise InvalidRule("the period must be positive")
         if not all(fields.split(",")):
             raise InvalidRule("a field name is empty")
-        length = min(period, _ENDLESS // UNITS[unit]) * UNITS[unit]
-        return cls(fields, length, min(threshold, MAX_LONG))
+        return cls(fields, min(period, _ENDLESS // UNITS[unit]) * UNITS[unit])
 
     @classmethod
-    def from_text(cls, text: str) -> "FrequencyRule":
-        """Read a rule that has exactly the documented form."""
-        parts = RULE_FORM.fullmatch(text)
-        if not parts:
-            raise InvalidRule("not of the form event_count('P','U',fields('F')) >= T")
-        return cls.of(parts["fields"], int(parts["period"]), parts["unit"], int(parts["threshold"]))
+    def from_call(cls, call: re.Match) -> "EventCount":
+        """Read a match of `COUNT_CALL`."""
+        return cls.of(call["fields"], int(call["period"]), call["unit"])
 
     @property
     def counter_id(self) -> int:
         """Identifies what is counted, so that saved counts stay valid when the rule set changes."""
         counted = f"{self.period // MILLISECOND}:{self.fields}".encode()
-        return int.from_bytes(hashlib.sha256(counted).digest()[:8], signed=True)
+        return int.from_bytes(hashlib.sha256(counted).digest()[:7])
 
 
 class SharedCounters:
-    """Runs many rules in one pass. Rules that differ only in threshold share a counter."""
+    """Lets one pass of a `Counter` with the keys `KEYS` compute many different counts."""
 
     KEYS = ("counter_key", "counter_id")
 
-    def __init__(self, rules: Mapping[int, FrequencyRule], readable: Collection[str]):
-        self._rules = rules
+    def __init__(self, counts: Iterable[EventCount], readable: Collection[str]):
+        self._counts = {count.counter_id: count for count in counts}
         self._readable = readable
-        self._counters = {rule.counter_id: rule for rule in rules.values()}
 
     def fan_out(self, events: DataFrame, *columns: str) -> DataFrame:
-        """Repeat the given columns of each event per counter, with the counter's id and key."""
+        """Repeat the given columns of each event per distinct count, with its id and key."""
         keyed = [
-            F.struct(F.expr(f"{counter_id}L"), composite_key(rule.fields, self._readable))
-            for counter_id, rule in self._counters.items()
+            F.struct(F.expr(f"{counter_id}L"), composite_key(count.fields, self._readable))
+            for counter_id, count in self._counts.items()
         ]
         listed = F.array(*keyed).cast("array<struct<counter_id: bigint, counter_key: string>>")
         return events.select(*columns, F.inline(listed))
@@ -81,14 +75,71 @@ class SharedCounters:
     @property
     def period(self) -> Period:
         """The period of a fanned-out row."""
-        return {f"counter_id = {key}L": rule.period for key, rule in self._counters.items()}
-
-    def alerts(self, counted: DataFrame) -> DataFrame:
-        """Repeat each row for every `rule_id` whose threshold its `period_count` reaches."""
-        fired = ", ".join(
-            f"if(counter_id = {rule.counter_id}L AND period_count >= {rule.threshold}, "
-            f"{rule_id}L, NULL)"
-            for rule_id, rule in self._rules.items()
-        )
-        rule_ids = F.expr(f"explode(CAST(array({fired}) AS array<bigint>))")
-        return counted.withColumn("rule_id", rule_ids).where("rule_id IS NOT NULL")
+        return {f"counter_id = {key}": count.period for key, count in self._counts.items()}
+
+
+@dataclass(frozen=True)
+class FrequencyRule:
+    """Alerts on an event whose count is at least `threshold`."""
+
+    count: EventCount
+    threshold: int
+
+    def __post_init__(self):
+        if self.threshold < 1:
+            raise InvalidRule("the threshold must be positive")
+
+    @classmethod
+    def from_text(cls, text: str) -> "FrequencyRule":
+        """Read a rule that has exactly the form `event_count('P','U',fields('F')) >= T`."""
+        parts = THRESHOLD_RULE.fullmatch(text)
+        if not parts:
+            raise InvalidRule("not of the form event_count('P','U',fields('F')) >= T")
+        return cls(EventCount.from_call(parts), min(int(parts["threshold"]), MAX_LONG))
+
+
+def rule_alerts(counted: DataFrame, rules: Mapping[int, FrequencyRule]) -> DataFrame:
+    """Repeat each fanned-out row for every `rule_id` whose threshold its `period_count` reaches."""
+    fired = ", ".join(
+        f"if(counter_id = {rule.count.counter_id} AND period_count >= {rule.threshold}, "
+        f"{rule_id}L, NULL)"
+        for rule_id, rule in rules.items()
+    )
+    rule_ids = F.expr(f"explode(CAST(array({fired}) AS array<bigint>))")
+    return counted.withColumn("rule_id", rule_ids).where("rule_id IS NOT NULL")
+
+
+@dataclass(frozen=True)
+class CompoundRule:
+    """Any condition on an event's `fields` and on counts, which it reads as named columns."""
+
+    condition: str
+    fields: Sequence[str]
+    count_columns: Mapping[EventCount, str]
+
+    @classmethod
+    def from_text(cls, text: str, readable: DataFrame) -> "CompoundRule":
+        """Compile a condition that may call `event_count` wherever a number can stand."""
+        columns: dict[EventCount, str] = {}
+
+        def column_for(call: re.Match) -> str:
+            return columns.setdefault(EventCount.from_call(call), f"count_{len(columns) + 1}")
+
+        plain = COUNT_CALL.sub(column_for, text)
+        with_counts = readable.withColumns(dict.fromkeys(columns.values(), F.expr("0L")))
+        return cls(ConditionLanguage(with_counts).compile(plain), readable.columns, columns)
+
+    def __post_init__(self):
+        if not self.count_columns:
+            raise InvalidRule("the rule counts nothing")
+
+    def alerts(self, counted: DataFrame, event_id: str) -> DataFrame:
+        """Gather each event's fanned-out rows, and return its counts if it meets the condition."""
+        counts = [
+            F.expr(f"max(if(counter_id = {count.counter_id}, period_count, NULL)) AS {column}")
+            for count, column in self.count_columns.items()
+        ]
+        fields = [F.max(name).alias(name) for name in self.fields]
+        events = counted.groupBy(event_id).agg(*fields, *counts)
+        alerting = with_verdicts(events, {"_alerts": self.condition}).where("_alerts")
+        return alerting.select(event_id, *self.count_columns.values())

@@ -66,10 +66,11 @@ def fold_by_key(
     line = Timeline.of(entries, keys, order, _SLICES_PER_TASK)
 
     results = materialize(_fold(line, logic, _settle_slice_states(line, logic)))
-    ends_key = F.col(SLICE).isNull() | F.col(SLICE).isin([r[-1] for r in line.hot_ranges])
+    ends = results.where("_output IS NULL")
+    sliced = ends.where(f"{SLICE} IS NOT NULL").groupBy(*keys).agg(F.max_by("state", SLICE))
     return Folded(
         outputs=results.where("_output IS NOT NULL").select(*keys, "_output.*"),
-        states=results.where("_output IS NULL").where(ends_key).select(*keys, "state"),
+        states=ends.where(f"{SLICE} IS NULL").select(*keys, "state").union(sliced),
     )
 
 
@@ -88,6 +89,8 @@ def _settle_slice_states(line: Timeline, logic: StateLogic) -> dict[int, tuple |
             return starts
         chosen = hot.where(f"{SLICE} IN ({', '.join(map(str, changed - last_slices))})")
         ended = _fold(replace(line, deliveries=chosen), trial_logic, starts).toArrow()
+        # A slice without records reports nothing, and ends as it began.
+        ends.update({number: starts[number] for number in changed})
         ends.update(zip(ended[SLICE].to_pylist(), _tuples(ended["state"].combine_chunks())))
 
         changed = set()

@@ -1,6 +1,7 @@
 """Matching sequences of events."""
 
 from rillwork.operators.patterns.definition import Compare, Pattern
-from rillwork.operators.patterns.matcher import Matcher, Outcome
+from rillwork.operators.patterns.matcher import Matcher
+from rillwork.operators.patterns.paths import Outcome
 
 __all__ = ["Compare", "Matcher", "Outcome", "Pattern"]

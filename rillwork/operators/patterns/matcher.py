@@ -1,41 +1,15 @@
-"""Matching patterns over each key's ordered events.
+"""Matching patterns over each key's ordered events."""
 
-An attempt is a row whose `_path` lists the event that each stage has taken so far. Where no
-stage's choice depends on earlier values, the paths of all patterns are traced in one sorted
-pass, from the last stage backwards. Other patterns advance with one forward search per stage.
-Strict conditions and the time bound are then checked along the finished path.
-"""
-
-import operator
-from collections.abc import Callable, Mapping, Sequence
-from enum import StrEnum
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.expressions import as_column, quoted
-from rillwork.functions.numbers import MAX_LONG
-from rillwork.functions.times import Clock
-from rillwork.operators.patterns.definition import Compare, Pattern, Stage
-from rillwork.operators.search import ForwardSearch
-from rillwork.plans.scratch import materialize_as_table
-from rillwork.plans.timeline import Timeline
-
-END_OF_TIME = MAX_LONG
-
-
-class Outcome(StrEnum):
-    """What became of an attempt."""
-
-    MATCHED = "matched"
-    TIMEOUT = "timeout"
-    BROKEN = "broken"
-    WAITING = "waiting"
-
-    def of(self, attempts: DataFrame) -> DataFrame:
-        """Keep the attempts that have this outcome."""
-        return attempts.where(f"outcome = '{self}'")
+from rillwork.functions.times import END_OF_TIME, Clock
+from rillwork.operators.patterns.definition import Pattern
+from rillwork.operators.patterns.paths import Outcome, event_at, verdict
+from rillwork.operators.patterns.tracing import Tracer
 
 
 class Matcher:
@@ -55,8 +29,9 @@ class Matcher:
         self.keys, self.order = list(keys), list(order)
         names = (name for pattern in self.patterns.values() for name in pattern.names)
         self.stage_names = list(dict.fromkeys(names))
-        taken = set(self.stage_names) & {*keys, "pattern", "outcome"}
-        if taken:
+        if not (self.patterns and self.order):
+            raise ValueError("a matcher needs at least one pattern and one order column")
+        if taken := set(self.stage_names) & {*keys, "pattern", "outcome"}:
             raise ValueError(f"these stage names are taken by other result columns: {taken}")
 
     def matches(self, events: DataFrame) -> DataFrame:
@@ -76,20 +51,16 @@ class Matcher:
 
         No event before the tick `now` is still to come, so attempts due by then time out.
         """
-        stepwise = [
-            name
-            for name, pattern in self.patterns.items()
-            if any(stage.searches_by_context for stage in pattern.stages)
-        ]
-        together = [name for name in self.patterns if name not in stepwise]
-
-        def carried(names: list[str]) -> DataFrame | None:
-            return None if waiting is None else waiting.where(F.col("pattern").isin(names))
+        is_timed = any(pattern.bound is not None for pattern in self.patterns.values())
+        clock = Clock.of(events, self.order[0]) if is_timed else None
+        traced = self._trace(Tracer(events, self.keys, self.order, clock), waiting)
 
-        paths = [self._trace_stepwise(events, name, carried([name])) for name in stepwise]
-        if together:
-            paths.append(self._trace_together(events, together, carried(together)))
-        return self._judge(reduce(DataFrame.unionByName, paths), now)
+        stages = {name: self._stage_column(name) for name in self.stage_names}
+        # As a generator's output, the verdict is not copied into every expression that reads it.
+        ending = F.inline(F.array(self._by_pattern(lambda pattern: verdict(pattern, clock, now))))
+        judged = traced.withColumns(stages).select(*traced.columns, ending)
+        valid_steps = F.expr("if(size(_path) = valid, _path, slice(_path, 1, valid)) AS _path")
+        return judged.select(*self.keys, "pattern", "outcome", valid_steps).withColumns(stages)
 
     def still_waiting(self, attempts: DataFrame) -> DataFrame:
         """Reduce a result of `advance` to what its next call needs."""
@@ -103,136 +74,27 @@ class Matcher:
         )
         return listed.where("event IS NOT NULL")
 
-    def _trace_together(
-        self, events: DataFrame, names: Sequence[str], waiting: DataFrame | None
-    ) -> DataFrame:
-        """Trace patterns in one pass: `_ahead{p}_{s}` is the path from stage s on, after a row."""
-        patterns = [self.patterns[name] for name in names]
-        relevant = reduce(operator.or_, (s.considers() for p in patterns for s in p.stages))
-        rows, order, is_event = events.where(relevant), self.order, F.lit(True)
-        if waiting is not None:
-            # A waiting attempt stands where it began, before all of the new events.
-            began = [F.expr("_path[0].event")[name].alias(name) for name in self.order]
-            carried = waiting.select(*self.keys, *began, F.expr("pattern AS _pattern"), "_path")
-            rows = rows.unionByName(carried, allowMissingColumns=True)
-            order, is_event = [*order, "_pattern"], F.expr("_pattern IS NULL")
-
-        def path_from(number: int, depth: int) -> Column:
-            stages = patterns[number].stages
-            fits = stages[depth].fits() if stages[depth].strict else F.lit(True)
-            path = _path_of(F.struct(*events.columns), fits)
-            if depth + 1 < len(stages):
-                path = _joined(path, F.col(f"_ahead{number}_{depth + 1}"))
-            return F.when(is_event & stages[depth].considers(), path)
-
-        def attempt(number: int) -> Column:
-            path, length = path_from(number, 0), len(patterns[number].stages)
-            if waiting is not None and length > 1:
-                cases = " ".join(f"WHEN {n} THEN _ahead{number}_{n}" for n in range(1, length))
-                continued = _joined(F.col("_path"), F.expr(f"CASE size(_path) {cases} END"))
-                path = path.when(F.col("_pattern") == names[number], continued)
-            return F.struct(F.lit(names[number]).alias("pattern"), path.alias("_path"))
-
-        line = Timeline.of(rows, self.keys, order)
-        for depth in reversed(range(1, max(len(pattern.stages) for pattern in patterns))):
-            deep_enough = [n for n, pattern in enumerate(patterns) if depth < len(pattern.stages)]
-            ahead = {f"_ahead{n}_{depth}": path_from(n, depth) for n in deep_enough}
-            line = line.following(**ahead)
-        attempts = F.inline(F.array(*map(attempt, range(len(patterns)))))
-        return line.rows.select(*self.keys, attempts).where("_path IS NOT NULL")
-
-    def _trace_stepwise(self, events: DataFrame, name: str, waiting: DataFrame | None) -> DataFrame:
-        """Trace a pattern with one search per stage, from the attempts that have got that far."""
-        pattern = self.patterns[name]
-        start = _path_of(F.struct("*"), F.lit(True))
-        current = events.where(pattern.stages[0].fits()).select(*self.keys, start.alias("_path"))
-        finished = []
-        for depth in range(1, len(pattern.stages)):
-            if depth > 1:
-                current = materialize_as_table(current)
-                finished.append(current.where(f"size(_path) < {depth}"))
-                current = current.where(f"size(_path) = {depth}")
-            if waiting is not None:
-                resumed = waiting.where(f"size(_path) = {depth}").drop("pattern")
-                current = current.unionByName(resumed)
-            current = self._take_stage(current, events, pattern, depth)
-        paths = reduce(DataFrame.unionByName, [*finished, current])
-        return paths.withColumn("pattern", F.lit(name))
-
-    def _take_stage(
-        self, attempts: DataFrame, events: DataFrame, pattern: Pattern, depth: int
-    ) -> DataFrame:
-        """Extend each path by the event that the stage at `depth` takes, if there is one."""
-        stage, earlier = pattern.stages[depth], pattern.names[:depth]
-        context = attempts.withColumns({name: _event_at(n) for n, name in enumerate(earlier)})
-        candidates = events.where(stage.considers())
+    def _trace(self, tracer: Tracer, waiting: DataFrame | None) -> DataFrame:
+        """Trace the patterns that can share one pass together, and each of the others alone."""
 
-        def search(probes: DataFrame, among: DataFrame) -> ForwardSearch:
-            after, origin = f"_path[{depth - 1}].event", "_path[0].event"
-            return ForwardSearch(probes, among, self.keys, self.order, after, origin, stage.name)
+        def waiting_for(names: Collection[str]) -> DataFrame | None:
+            return None if waiting is None else waiting.where(F.col("pattern").isin(*names))
 
-        taken, fits = F.col(stage.name), F.lit(True)
-        if not stage.searches_by_context:
-            found = search(attempts, candidates.withColumn("_fits", stage.fits())).first()
-            taken, fits = taken.dropFields("_fits"), taken["_fits"]
-        elif isinstance(stage.given, Compare):
-            limited = context.withColumn("_limit", as_column(stage.given.limit)).drop(*earlier)
-            found = search(limited, candidates).first_beyond(
-                F.col(stage.given.column), stage.given.comparison, F.col("_limit")
-            )
-        else:
-            in_time = ~self._is_overdue(context, pattern, quoted(stage.name))
-            found = search(context, candidates).first_satisfying(stage.fits_context(), in_time)
-        step = F.when(F.col(stage.name).isNotNull(), _path_of(taken, fits))
-        return found.select(*self.keys, _joined(F.col("_path"), step).alias("_path"))
+        traced, sharing = [], {}
+        for name, pattern in self.patterns.items():
+            if any(stage.searches_by_context for stage in pattern.stages):
+                traced.append(tracer.stage_by_stage(name, pattern, waiting_for([name])))
+            else:
+                sharing[name] = pattern
+        if sharing:
+            traced.append(tracer.in_one_pass(sharing, waiting_for(sharing)))
+        return reduce(DataFrame.unionByName, traced)
 
-    def _judge(self, paths: DataFrame, now: int | None) -> DataFrame:
-        """Cut each path at the first stage that is missing, too late or not accepted."""
+    def _stage_column(self, name: str) -> Column:
+        def event_of(pattern: Pattern) -> Column:
+            return F.expr(event_at(pattern.names.index(name)) if name in pattern.names else "NULL")
 
-        def verdict(pattern: Pattern) -> Column:
-            cases = []
-            for depth, stage in enumerate(pattern.stages[1:], start=1):
-                missing = F.expr(f"size(_path) = {depth}")
-                if pattern.bound is not None:
-                    if now is not None:
-                        ran_out = missing & self._is_overdue(paths, pattern, now)
-                        cases.append((ran_out, Outcome.TIMEOUT, depth))
-                    too_late = self._is_overdue(paths, pattern, f"get(_path, {depth}).event")
-                    cases.append((~missing & too_late, Outcome.TIMEOUT, depth))
-                cases.append((missing, Outcome.WAITING, depth))
-                if stage.strict:
-                    cases.append((~_is_accepted(stage, depth), Outcome.BROKEN, depth))
-            cases.append((F.lit(True), Outcome.MATCHED, len(pattern.stages)))
-            return F.coalesce(
-                *[
-                    F.when(applies, F.expr(f"struct('{outcome}' AS outcome, {depth} AS reached)"))
-                    for applies, outcome, depth in cases
-                ]
-            )
-
-        def taken(name: str) -> Column:
-            return self._by_pattern(
-                lambda p: _event_at(p.names.index(name)) if name in p.names else F.lit(None)
-            )
-
-        stages = {name: taken(name) for name in self.stage_names}
-        # As a generator's output, the verdict is not copied into every expression that reads it.
-        judged = paths.withColumns(stages).select(
-            *paths.columns, F.inline(F.array(self._by_pattern(verdict)))
-        )
-        accepted = F.expr("if(size(_path) = reached, _path, slice(_path, 1, reached)) AS _path")
-        return judged.select(*self.keys, "pattern", "outcome", accepted).withColumns(stages)
-
-    def _is_overdue(self, paths: DataFrame, pattern: Pattern, moment: str | int) -> Column:
-        """Test whether a tick, or the event that SQL text refers to, lies beyond the time bound."""
-        if pattern.bound is None:
-            return F.lit(False)
-        clock = Clock.of(paths.selectExpr("inline(array(_path[0].event))"), self.order[0])
-        ticks = clock.ticks(moment) if isinstance(moment, str) else F.lit(moment)
-        elapsed = F.try_subtract(ticks, clock.ticks("_path[0].event"))
-        endless = F.lit(END_OF_TIME)
-        elapsed = endless if moment == END_OF_TIME else F.coalesce(elapsed, endless)
-        return F.coalesce(elapsed >= clock.span(pattern.bound), F.lit(False))
+        return self._by_pattern(event_of)
 
     def _by_pattern(self, build: Callable[[Pattern], Column]) -> Column:
         """Choose, for each row, the expression built for its pattern."""
@@ -240,19 +102,3 @@ class Matcher:
         if len(built) == 1:
             return next(iter(built.values()))
         return F.coalesce(*[F.when(F.col("pattern") == name, built[name]) for name in built])
-
-
-def _path_of(event: Column, fits: Column) -> Column:
-    return F.array(F.struct(event.alias("event"), fits.alias("fits")))
-
-
-def _joined(path: Column, rest: Column) -> Column:
-    return F.concat(path, F.coalesce(rest, F.array()))
-
-
-def _event_at(depth: int) -> Column:
-    return F.expr(f"get(_path, {depth}).event")
-
-
-def _is_accepted(stage: Stage, depth: int) -> Column:
-    return F.coalesce(F.expr(f"get(_path, {depth}).fits") & stage.fits_context(), F.lit(False))

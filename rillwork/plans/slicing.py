@@ -32,7 +32,7 @@ class SlicedRows:
 
     Slice numbers are unique across keys, and `ranges` holds those of each hot key. Their count
     is a small multiple of the number of shuffle partitions, whatever the size of the data,
-    so a table with one row per slice is safe to broadcast.
+    so a table with one row per slice is safe to broadcast. A slice may be empty.
     """
 
     rows: DataFrame

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from rillwork.plans.concurrency import side_by_side
 from rillwork.plans.files import OwnedFolder, SharedPath
 from rillwork.plans.joins import anti_join, semi_join
-from rillwork.sinks.store import DEFAULT_RETRIES, BatchId, Mode, Store, Table, Write, side_by_side
+from rillwork.sinks.store import DEFAULT_RETRIES, BatchId, Mode, Store, Table, Write
 from rillwork.sources.bounded import no_rows
 
 # A table is not written afresh before it has this many parts.

@@ -21,6 +21,7 @@ LEDGER = Table("rillwork_batches", "writer string, batch_no bigint", key=["write
 
 # Options of Spark's JDBC source: rows per request, and connections per table.
 DEFAULT_OPTIONS = {"batchsize": "1000", "fetchsize": "1000", "numPartitions": "8"}
+OPTIONS_PREFIX = "spark.rillwork.jdbc."
 
 _JDBC_PACKAGE = "org.apache.spark.sql.execution.datasources.jdbc"
 
@@ -29,10 +30,13 @@ StagedTables = dict[str, Write]
 
 
 class JdbcStore(Store):
-    """A store behind a JDBC URL. `options` go to Spark's JDBC source and carry any credentials.
+    """A store behind a JDBC URL.
+
+    Options of Spark's JDBC source, credentials among them, come from `options` or from session
+    settings such as `spark.rillwork.jdbc.user`.
 
     A missing table is created with Spark's default column types. Create it beforehand to give
-    it a primary key, column lengths or defaults.
+    it a primary key, column lengths or defaults. Keys compare by the database's own rules.
     """
 
     def __init__(
@@ -43,7 +47,12 @@ class JdbcStore(Store):
         options: Mapping[str, str] | None = None,
     ):
         super().__init__(spark, retries)
-        self._options = {**DEFAULT_OPTIONS, **(options or {}), "url": url}
+        configured = {
+            name.removeprefix(OPTIONS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(OPTIONS_PREFIX)
+        }
+        self._options = {**DEFAULT_OPTIONS, **configured, **(options or {}), "url": url}
         self._existing: set[str] = set()
 
     def execute(self, *statements: str) -> None:

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rillwork.operators.windows import interval_text
+from rillwork.plans.concurrency import side_by_side
 from rillwork.plans.files import SharedPath
 from rillwork.plans.scratch import materialize, scratch_scope
 from rillwork.session import CLEAN_CHECKPOINTS_SETTING, runs_on_one_machine, using_settings
 from rillwork.sinks.folder import FolderStore, StagedCommit
-from rillwork.sinks.store import BatchId, Store, Write, side_by_side
+from rillwork.sinks.store import BatchId, Store, Write
 from rillwork.sources.bounded import no_rows
 from rillwork.streaming.state import State
 
@@ -140,6 +141,7 @@ class StreamJob:
             state = State(self._state_store)
             with scratch_scope():
                 self._commit(self.step(rows, state), state, batch)
+            _log.info("committed batch %d of the job in %s", number, self.progress)
 
     def _commit(self, writes: Sequence[Write], state: State, batch: BatchId) -> None:
         """Publish the output first and the state after it, computing both at the same time."""

@@ -8,8 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import MAX_LONG
-from rillwork.functions.times import Clock
+from rillwork.functions.times import END_OF_TIME, Clock
 from rillwork.operators.lateness import with_lateness
 from rillwork.plans.scratch import materialize
 from rillwork.streaming.state import State
@@ -28,7 +27,7 @@ class Arrivals:
 def all_arrivals(rows: DataFrame, state: State, time: str, lag: timedelta) -> Arrivals:
     """Keep every row, under a watermark that follows the highest time at a distance of `lag`."""
     if state.input_ended:
-        return Arrivals(rows, MAX_LONG)
+        return Arrivals(rows, END_OF_TIME)
     clock = Clock.of(rows, time)
     highest = _raise_highest_time(state, rows.agg(F.max(clock.ticks())).first()[0])
     return Arrivals(rows, None if highest is None else highest - lag // clock.tick)
@@ -41,7 +40,7 @@ def new_arrivals(rows: DataFrame, state: State, order: Sequence[str]) -> Arrival
     The watermark is the first order column of that position.
     """
     fresh, highest = _advance(rows, state, order, order[0])
-    return Arrivals(fresh, MAX_LONG if state.input_ended else highest)
+    return Arrivals(fresh, END_OF_TIME if state.input_ended else highest)
 
 
 def split_late(
@@ -56,7 +55,7 @@ def split_late(
     previous = state.values.get("highest_time")
     fresh, highest = _advance(rows, state, [arrival], time)
     if state.input_ended:
-        return Arrivals(fresh, MAX_LONG), fresh
+        return Arrivals(fresh, END_OF_TIME), fresh
     judged = materialize(with_lateness(fresh, arrival, time, opening_mark=previous))
     on_time = judged.where(f"late_by <= {allowed}").select(*rows.columns)
     late = judged.where(f"late_by > {allowed}").select(*rows.columns)

@@ -14,11 +14,14 @@ from tests.awkward_tables import write_awkward_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    # On tiny tables the JVM's optimizing compiler costs more time than it saves.
+    jvm_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
+    jvm_options.append(f"-Dderby.stream.error.file={folder}/derby.log")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+        "spark.driver.extraJavaOptions": " ".join(jvm_options),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

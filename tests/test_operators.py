@@ -89,6 +89,13 @@ def test_logic_that_never_forgets_is_exact_on_a_sliced_key(wary_spark):
     assert_rows(folded.states.select("key", "state.*"), states)
 
 
+def test_a_key_keeps_its_state_when_its_last_record_is_a_cut_point(wary_spark):
+    count = StateLogic(lambda state, _: ((state[0] + 1,), []), ["id"], (0,), "n int", "n int")
+    rows = wary_spark.range(64).selectExpr("id div 16 AS key", "id")
+    states = fold_by_key(rows, ["key"], ["id"], count).states
+    assert_rows(states.select("key", "state.n"), [(key, 16) for key in range(4)])
+
+
 def test_a_real_failure_of_the_logic_fails_the_job(wary_spark):
     logic = StateLogic(lambda _, n: ((1 // (n - 5),), []), ["id"], (0,), "n long", "n long")
     with pytest.raises(Exception, match="ZeroDivisionError"):

@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rillwork.functions.times import END_OF_TIME
 from rillwork.operators.patterns import Compare, Matcher, Pattern
-from rillwork.operators.patterns.matcher import END_OF_TIME
 from rillwork.operators.search import COMPARISONS
 from rillwork.operators.threshold_scan import first_below
 from rillwork.plans.scratch import materialize

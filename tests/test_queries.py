@@ -82,6 +82,7 @@ EXPECTED = {
     "alert_episodes": action_sql.ALERT_EPISODES,
     "alert_threshold_backtest": action_sql.THRESHOLD_BACKTEST,
     "frequency_rule_set_alerts": action_sql.RULE_SET_ALERTS,
+    "compound_rule_alerts": action_sql.BUSY_USER_OR_ADDRESS_ALERTS,
     "frequency_alert_stream": action_sql.FREQUENCY_ALERTS,
     "fixed_hour_alerts_stream": action_sql.FIXED_HOUR_ALERTS,
     "frequency_rule_set_alerts_stream": action_sql.RULE_SET_ALERTS,

@@ -6,9 +6,10 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from rillwork.jobs.actions.history import apply_compound_rule
 from rillwork.jobs.payments import text_rules
 from rillwork.jobs.rule_reports import INVALID_RULES
-from rillwork.operators.frequency_rules import FrequencyRule
+from rillwork.operators.frequency_rules import EventCount, FrequencyRule
 from rillwork.operators.rules import ConditionLanguage, InvalidRule, RuleFunction, verdict_rows
 from rillwork.sources.bounded import from_records
 from rillwork.sources.tables import SCHEMAS
@@ -124,8 +125,8 @@ def test_a_job_without_valid_rules_reports_them_and_runs(spark, tmp_path):
 
 def test_a_frequency_rule_is_read_into_its_parts():
     rule = FrequencyRule.from_text("event_count('10','minute',fields('ip,userid')) >= 60")
-    assert rule == FrequencyRule("ip,userid", timedelta(minutes=10), 60)
-    assert FrequencyRule.of("ip", 10**30, "day", 10**30).period > timedelta(days=365 * 10_000)
+    assert rule == FrequencyRule(EventCount("ip,userid", timedelta(minutes=10)), 60)
+    assert EventCount.of("ip", 10**30, "day").period > timedelta(days=365 * 10_000)
 
 
 @pytest.mark.parametrize(
@@ -142,3 +143,15 @@ def test_a_frequency_rule_is_read_into_its_parts():
 def test_frequency_rules_must_have_the_exact_form(text):
     with pytest.raises(InvalidRule):
         FrequencyRule.from_text(text)
+
+
+def test_counts_can_stand_anywhere_in_a_compound_rule(spark):
+    taps = [(n, at(40 * n), None, "u", "here", None, "tap") for n in range(4)]
+    actions = from_records(spark, taps, SCHEMAS["user_actions"])
+    minute = "event_count('1','minute',fields('ip'))"
+    ever = f"event_count('{10**30}','day',fields('userid'))"
+    rule = f"ip LIKE 'h%' AND {minute} > 1 AND {minute} * 1.5 <= {ever}"
+    assert_rows(apply_compound_rule(spark, actions, rule), [(2, 2, 3), (3, 2, 4)])
+    for text in ("ip = 'here'", f"{minute} + 1", f"{minute} = ip"):
+        with pytest.raises(InvalidRule):
+            apply_compound_rule(spark, actions, text)

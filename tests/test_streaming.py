@@ -8,6 +8,7 @@ import pytest
 
 from rillwork.functions.times import MINUTE
 from rillwork.jobs.actions import streams as actions
+from rillwork.jobs.messages import ingest
 from rillwork.jobs.readings import streams as readings
 from rillwork.jobs.signals import rule_streams
 from rillwork.jobs.signals.rules import RULES
@@ -15,6 +16,7 @@ from rillwork.jobs.trades import streams as trades
 from rillwork.jobs.words import streams as words
 from rillwork.sinks.folder import FolderStore
 from rillwork.sources.bounded import from_records
+from rillwork.sources.tables import SCHEMAS
 from rillwork.streaming.patterns import PARTIAL_MATCHES
 from rillwork.streaming.replay import Crash, CrashingStore
 from rillwork.streaming.state import State
@@ -92,6 +94,26 @@ def test_text_files_are_read_once(spark, tmp_path):
     assert_rows(printed, [("(a,2)",), ("(b,1)",), ("(,1)",), ("(c\rd,1)",)])
 
 
+def test_wall_clock_windows_take_every_line_once(spark, tmp_path):
+    feed, window = Feed(tmp_path, "text_lines"), timedelta(milliseconds=1)
+    for name in ("first.txt", "second.txt"):
+        (feed.inbox / name).write_text("a a\n")
+        job = words.count_words_by_wall_clock(spark, *feed.locations, window, plain_text=True)
+        job.catch_up()
+    assert printed_lines(feed.output, words.PRINTED_COUNTS) == ["(a,2)"]
+    job.finish()
+    assert printed_lines(feed.output, words.PRINTED_COUNTS) == ["(a,2)"] * 2
+
+
+def test_a_strict_ingest_fails_at_a_bad_message(spark, tmp_path):
+    feed = Feed(tmp_path, "topic_messages")
+    build_job = partial(ingest.ingest_messages, spark, strict=True)
+    job = feed.run(build_job, [(0, 3, at(0), None, b"a,1")])
+    with pytest.raises(Exception, match="missing_value in partition 3 at 2"):
+        feed.run(build_job, [(1, 3, at(0), None, b"b,2"), (2, 3, at(0), None, b"c")])
+    assert_rows(job.output.read(ingest.VALUES), [("a", 1)])
+
+
 def taps(*seconds, first_id=0):
     numbered = enumerate(seconds, first_id)
     return [(action_id, at(second), None, "u", "ip", None, "tap") for action_id, second in numbered]
@@ -108,6 +130,17 @@ def test_counters_expire_exactly_across_batches(spark, tmp_path):
     assert_rows(saved_state(spark, feed, "balances"), [("u:ip:tap:", 1)])
 
 
+def test_counts_survive_a_restart_with_other_rules(spark, tmp_path):
+    by_user = (2, "user_actions", "event_count('1','hour',fields('userid')) >= 2")
+    by_address = (1, "user_actions", "event_count('1','day',fields('ip')) >= 1")
+    feed = Feed(tmp_path, "user_actions")
+    for number, texts in enumerate([[by_user], [by_address, by_user]]):
+        rules = from_records(spark, texts, SCHEMAS["rule_texts"])
+        build_job = partial(actions.alert_by_rules, spark, rules=rules)
+        job = feed.run(build_job, taps(number, first_id=number))
+    assert_rows(job.output.read(actions.RULE_ALERTS), [(1, 1, "ip:", 1), (2, 1, "u:", 2)])
+
+
 def test_coarse_counters_keep_a_fixed_number_of_rows_per_key(spark, tmp_path):
     feed = Feed(tmp_path, "user_actions")
     batches = taps(*range(3000)), taps(*range(3000, 5000), first_id=3000)
