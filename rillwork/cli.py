@@ -162,7 +162,7 @@ def _add_options(command: argparse.ArgumentParser, signature: inspect.Signature)
 def _run_stream(job: StreamJob, until: str) -> None:
     if until == "stopped":
         job.start().awaitTermination()
-        return
-    job.catch_up()
-    if until == "end":
+    elif until == "caught-up":
+        job.catch_up()
+    else:
         job.finish()

@@ -155,4 +155,5 @@ def _checked_period(fields: str, period: int, unit: str, threshold: int) -> time
 
 
 def _in_receiving_order(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(read_table(spark, data_dir, "user_actions"), order_by="received_at")
+    actions = read_table(spark, data_dir, "user_actions").select(*RECEIVING_ORDER, *READABLE_FIELDS)
+    return Replay(actions, order_by="received_at")

@@ -31,6 +31,8 @@ def lookup_join(
     the lookup rows in their hash buckets are repeated. `how` is "inner" or "left".
     """
     keys = list(keys)
+    if any(dict(rows.dtypes)[key] != dict(lookup.dtypes)[key] for key in keys):
+        raise TypeError("both sides need the same key types, or equal keys would hash apart")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     load = None if is_small_input(rows) else measure_key_load(rows, keys)

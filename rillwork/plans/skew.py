@@ -14,13 +14,16 @@ from rillwork.session import int_setting
 MIN_INPUT_BYTES_SETTING = "spark.rillwork.skew.minInputBytes"
 DEFAULT_MIN_INPUT_BYTES = 512 * 2**10
 
+# A key with no more than this many rows is not worth splitting, whatever its share.
+MIN_HOT_ROWS_SETTING = "spark.rillwork.skew.minHotRows"
+DEFAULT_MIN_HOT_ROWS = 10_000
+
 # A hot key is cut into pieces this many times smaller than a task's fair share of the rows.
 SLICES_PER_TASK = 8
 
 _BUCKETS_PER_TASK = 32
 _MIN_TASKS = 8
 _MAX_TASKS = 8192
-_MIN_TASK_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,8 @@ def measure_key_load(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)) if keys else F.lit(0)
     sizes = dict(rows.groupBy(bucket.alias("_bucket")).count().collect())
     total = sum(sizes.values())
+    least = max(1, int_setting(rows.sparkSession, MIN_HOT_ROWS_SETTING, DEFAULT_MIN_HOT_ROWS))
     # Few rows are not worth all the tasks of a large cluster.
-    fair_share = total / min(tasks, max(_MIN_TASKS, total // _MIN_TASK_ROWS))
-    heavy = {number: size for number, size in sizes.items() if size > fair_share}
+    fair_share = total / min(tasks, max(_MIN_TASKS, total // least))
+    heavy = {number: size for number, size in sizes.items() if size > max(fair_share, least)}
     return KeyLoad(bucket, heavy, fair_share)

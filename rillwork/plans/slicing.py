@@ -43,10 +43,12 @@ def slice_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices_per_task: int
 ) -> SlicedRows:
     """Assign slices to the rows of keys that exceed a task's share. No keys means one hot key."""
-    load = None if keys and is_small_input(rows) else measure_key_load(rows, keys)
+    load = None if is_small_input(rows) else measure_key_load(rows, keys)
     hot = _sample_cuts(rows, keys, order, load, slices_per_task) if load and load.heavy else None
     if not hot:
-        whole = rows.selectExpr("*", f"int(NULL) AS {HOT_KEY}", f"int(NULL) AS {SLICE}")
+        # Rows without keys get here only if they are few, yet a literal would make Spark warn.
+        no_slice = "int(NULL)" if keys else "explode(array(int(NULL)))"
+        whole = rows.selectExpr("*", f"int(NULL) AS {HOT_KEY}", f"{no_slice} AS {SLICE}")
         return SlicedRows(whole, ())
 
     sampled = hot["_cuts"].to_pylist()
@@ -81,7 +83,7 @@ def _sample_cuts(
     as_json = F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_JSON_TIMES))
     per_key = sample.groupBy(*keys).agg(as_json.alias("_cuts"))
     # A heavy bucket also holds ordinary keys. Those with under half a task's share stay whole.
-    return per_key.where(f"2 * size(_cuts) >= {slices_per_task if keys else 1}").toArrow()
+    return per_key.where(f"2 * size(_cuts) >= {slices_per_task}").toArrow()
 
 
 def _with_key_numbers(rows: DataFrame, hot_keys: pa.Table) -> DataFrame:

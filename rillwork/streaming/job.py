@@ -74,12 +74,13 @@ class StreamJob:
         self._start(availableNow=True).awaitTermination()
 
     def finish(self) -> None:
-        """Declare that the input has ended, and deliver what was waiting for more of it.
+        """Process the input that has arrived as the last, and deliver what was waiting for more.
 
-        Call it while the job is stopped. Calling it again changes nothing.
+        The job cannot be started after that, and finishing it again changes nothing.
         """
         if self._has_ended():
             return
+        self.catch_up()
         state = State(self._state_store, input_ended=True)
         if self.held_back and (self._checkpoint / "state").exists():
             writes = self.step(self.held_back(self._spark, str(self._checkpoint)), state)

@@ -1,7 +1,7 @@
 """Replaying a stored table through a streaming job, to backfill it or to rehearse its recovery."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from enum import Enum
 from typing import Any
@@ -74,13 +74,14 @@ class Replay:
 
         Each of the `crashes` strikes one commit in turn, and the job is restarted after it.
         """
-        output = CrashingStore(job.output, crashes)
-        rehearsed = replace(job, output=output) if crashes else job
-        for part in self.parts():
+        crashing, parts = CrashingStore(job.output, crashes), self.parts()
+        for part in parts:
             self.deliver(part)
-            while not output.survives(rehearsed):
-                rehearsed = replace(rehearsed)
-        job.finish()
+            is_done = False
+            while not is_done:
+                # Each run gets a new job object, so it knows only what earlier runs have saved.
+                fresh = replace(job, output=crashing if crashes else job.output)
+                is_done = crashing.survives(fresh.finish if part == parts[-1] else fresh.catch_up)
         return job.output
 
 
@@ -92,11 +93,11 @@ class CrashingStore(Store):
         self._store = store
         self._crashes = list(crashes)
 
-    def survives(self, job: StreamJob) -> bool:
-        """Let a job catch up, and return False if a planned crash stopped it."""
+    def survives(self, run: Callable[[], None]) -> bool:
+        """Run a job, and return False if a planned crash stopped it."""
         planned = len(self._crashes)
         try:
-            job.catch_up()
+            run()
         except StreamingQueryException:
             if len(self._crashes) == planned:
                 raise

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from rillwork.plans.joins import MAX_BROADCAST_BYTES_SETTING
-from rillwork.plans.skew import MIN_INPUT_BYTES_SETTING
+from rillwork.plans.skew import MIN_HOT_ROWS_SETTING, MIN_INPUT_BYTES_SETTING
 from rillwork.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_tables
 
@@ -33,6 +33,7 @@ def wary_spark(spark):
     """A session that treats tiny inputs as it would huge ones, in an unusual time zone."""
     session = spark.newSession()
     session.conf.set(MIN_INPUT_BYTES_SETTING, "0")
+    session.conf.set(MIN_HOT_ROWS_SETTING, "1")
     session.conf.set(MAX_BROADCAST_BYTES_SETTING, "-1")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session

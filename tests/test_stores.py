@@ -147,7 +147,7 @@ def test_delivery_guarantees_across_crashes(spark, store, tmp_path, build_job, t
 
     for survives, visible in [(False, 0), (False, 1), (True, copies)]:
         job = build_job(spark, str(feed.inbox), crashing, feed.progress)
-        assert crashing.survives(job) is survives
+        assert crashing.survives(job.catch_up) is survives
         assert_rows(store.read(table).select("name", "value"), [("a", 1)] * visible)
         assert_rows(store.read(QUARANTINE), [(0, 1, b"a, 2", "not_integer")] * visible)
 

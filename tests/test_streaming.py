@@ -45,7 +45,7 @@ def test_a_crash_does_not_apply_a_batch_to_the_state_twice(spark, tmp_path, cras
     feed, build_job = Feed(tmp_path, "keyed_readings"), partial(readings.sum_readings, spark)
     crashing = CrashingStore(feed.run(build_job, [(1, 1, 10)]).output, [crash])
     feed.add((2, 1, 20))
-    assert not crashing.survives(build_job(str(feed.inbox), crashing, feed.progress))
+    assert not crashing.survives(build_job(str(feed.inbox), crashing, feed.progress).catch_up)
     job = feed.run(build_job, [(3, 1, 30)])
     sums = job.output.read(readings.RUNNING_SUMS)
     assert_rows(sums, [(1, 1, 1, 10), (2, 1, 2, 30), (3, 1, 3, 60)])

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rillwork.plans.joins import lookup_join
-from rillwork.plans.scratch import shared_folder
+from rillwork.plans.files import OwnedFolder, SharedPath
+from rillwork.plans.joins import anti_join, lookup_join
+from rillwork.plans.scratch import scratch_folder, scratch_scope, shared_folder
 from rillwork.plans.slicing import SLICE
 from rillwork.plans.timeline import Timeline
 from rillwork.session import using_settings
@@ -76,6 +77,32 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(wary_spark, ho
     assert len({task for key, task in placed if key == 150}) > 4
 
 
+def test_keys_of_different_types_are_not_salted(spark):
+    with pytest.raises(TypeError, match="same key types"):
+        lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
+def test_a_small_batch_is_checked_against_a_large_table_without_shuffling_it(spark, capsys):
+    batch = from_records(spark, [-1, 7, None], "id long")
+    unknown = anti_join(batch, spark.range(3_000_000), ["id"])
+    unknown.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+    assert_rows(unknown, [(-1,), (None,)])
+
+
+def test_scratch_folders_lie_in_the_shared_folder_and_end_with_their_scope(spark):
+    outer = SharedPath(spark, scratch_folder(spark, "outer"))
+    with scratch_scope():
+        inner = SharedPath(spark, scratch_folder(spark, "inner"))
+        assert inner.exists() and str(inner).startswith(shared_folder(spark))
+    assert outer.exists() and not inner.exists()
+
+
+def test_only_a_folder_made_in_this_run_can_be_owned(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        OwnedFolder.create(SharedPath(spark, str(tmp_path)))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
