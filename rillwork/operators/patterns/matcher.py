@@ -29,6 +29,7 @@ class Matcher:
         self.keys, self.order = list(keys), list(order)
         names = (name for pattern in self.patterns.values() for name in pattern.names)
         self.stage_names = list(dict.fromkeys(names))
+        self.is_timed = any(pattern.bound is not None for pattern in self.patterns.values())
         if not (self.patterns and self.order):
             raise ValueError("a matcher needs at least one pattern and one order column")
         if taken := set(self.stage_names) & {*keys, "pattern", "outcome"}:
@@ -51,8 +52,7 @@ class Matcher:
 
         No event before the tick `now` is still to come, so attempts due by then time out.
         """
-        is_timed = any(pattern.bound is not None for pattern in self.patterns.values())
-        clock = Clock.of(events, self.order[0]) if is_timed else None
+        clock = Clock.of(events, self.order[0]) if self.is_timed else None
         traced = self._trace(Tracer(events, self.keys, self.order, clock), waiting)
 
         stages = {name: self._stage_column(name) for name in self.stage_names}

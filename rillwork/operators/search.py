@@ -31,7 +31,7 @@ _STEADY_REACH = 2**20
 class ForwardSearch:
     """Each method returns every probe once, with the candidate it found as the struct `result`.
 
-    `after` and `origin` are SQL references to two structs of the probe that have the `order`
+    `after` and `origin` are SQL texts for two structs of the probe that have the `order`
     fields. The search begins after the first; the second identifies the probe within its key.
     """
 

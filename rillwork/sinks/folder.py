@@ -109,7 +109,7 @@ class FolderStore(Store):
         self._own_commits: dict[int, OwnedFolder] = {}
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """Return the published rows, or only those whose key occurs in `matching`."""
+        """Return the published rows, or those whose key, or part of it, occurs in `matching`."""
         extent = self._head().tables.get(table.name)
         if extent is None:
             return no_rows(self.spark, table.schema)
@@ -120,7 +120,7 @@ class FolderStore(Store):
         stored_schema = StructType([*table.schema, StructField(_COMMIT, LongType())])
         rows = self.spark.read.schema(stored_schema).parquet(*paths)
         if matching is not None:
-            rows = semi_join(rows, matching, table.key)
+            rows = semi_join(rows, matching, [key for key in table.key if key in matching.columns])
         if extent.has_revisions:
             latest = F.max_by(F.struct(*table.schema.names), _COMMIT).alias("_latest")
             return rows.groupBy(*table.key).agg(latest).select("_latest.*")

@@ -23,7 +23,8 @@ def continue_trailing_counts(
     """Add each event's trailing `period_count`, counting the events of earlier batches too.
 
     The state is each active key's balance and a log of the expiries to come. A batch takes only
-    the expiries that have fallen due from the log, so it never sorts the whole period again.
+    the expiries that have fallen due and rewrites only the balances that it changes, so it never
+    sorts the whole period again.
 
     A `granularity` puts saved expiries off to the next multiple of it. A key then needs one row
     per multiple, however busy it is, and an event may be counted for up to that much too long.
@@ -33,24 +34,20 @@ def continue_trailing_counts(
         return counter.trailing_counts(rows, **periods)
 
     entries = counter.ledger(rows, periods).where(f"_at <= {now}")
-    if (balances := state.read("balances")) is not None:
-        since = state.values["expired_until"]
-        due = state.read("expiries").where(f"_at > {since} AND _at <= {now}")
-        for carried in (balances.withColumn("_lane", F.lit(0)), due):
-            entries = entries.unionByName(carried, allowMissingColumns=True)
+    for carried in _carried_entries(rows, state, counter, now):
+        entries = entries.unionByName(carried, allowMissingColumns=True)
     ledger = counter.balances(entries, periods).rows
     ledger = materialize(ledger.where(f"{IS_ARRIVAL} OR _paired IS NULL"))
     counted = ledger.where("_paired")
 
-    coming = counted.withColumns({"_at": F.expr(counter.expiry(period)), "_lane": F.lit(-1)})
-    coming = coming.where(f"_at > {now}")
-    carried = ledger.where("_paired IS NULL")
-    live = coming.select(*counter.keys, "_weight").union(
-        carried.select(*counter.keys, F.expr(f"if({IS_EXPIRY}, -_weight, _weight)"))
-    )
-    balances = live.groupBy(*counter.keys).agg(F.sum("_weight").alias("_weight"))
-    state.replace("balances", balances.where("_weight > 0"))
-    _log_expiries(coming, state, counter, now, granularity)
+    expiries = counted.withColumns({"_at": F.expr(counter.expiry(period)), "_lane": F.lit(-1)})
+    _log_expiries(expiries.where(f"_at > {now}"), state, counter, now, granularity)
+    remaining = f"""CASE
+        WHEN _paired THEN int({counter.expiry(period)} > {now})
+        WHEN {IS_EXPIRY} THEN -_weight
+        ELSE _weight END"""
+    balances = ledger.groupBy(*counter.keys).agg(F.expr(f"sum({remaining}) AS _weight"))
+    state.upsert("balances", balances, counter.keys, retain=F.col("_weight") > 0)
     return counted.select(*rows.columns, "period_count")
 
 
@@ -66,6 +63,15 @@ def continue_fixed_periods(
     return periods
 
 
+def _carried_entries(rows: DataFrame, state: State, counter: Counter, now: int) -> list[DataFrame]:
+    """Return the expiries that have fallen due, and the balances of all keys that will change."""
+    if (logged := state.read("expiries")) is None:
+        return []
+    due = logged.where(f"_at > {state.values['expired_until']} AND _at <= {now}")
+    changing = rows.select(*counter.keys).union(due.select(*counter.keys))
+    return [due, state.read("balances", matching=changing).withColumn("_lane", F.lit(0))]
+
+
 def _log_expiries(
     coming: DataFrame, state: State, counter: Counter, now: int, granularity: timedelta | None
 ) -> None:

@@ -3,14 +3,19 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rillwork.operators.patterns import Matcher
+from rillwork.operators.patterns.paths import FIRST_EVENT
+from rillwork.plans.joins import anti_join
 from rillwork.plans.scratch import materialize
 from rillwork.streaming.ordering import Arrivals
 from rillwork.streaming.state import State
 
 PARTIAL_MATCHES = "partial_matches"
 
+_IS_WAITING = "_path IS NOT NULL"
+
 
 def continue_matching(
     arrivals: Arrivals,
@@ -20,13 +25,33 @@ def continue_matching(
 ) -> DataFrame:
     """Advance the attempts over events that follow all earlier batches in the matcher's order.
 
-    An attempt is returned as waiting until the batch that decides it. Only waiting attempts are
-    kept, never the events in between, and a time bound makes them go as the watermark passes.
-    `revise` can withdraw waiting attempts by their keys before they continue.
+    Returns the attempts that the batch has worked on; each is decided in exactly one batch. Only
+    waiting attempts are kept, never the events in between, and a time bound makes them go as the
+    watermark passes. `revise` can withdraw waiting attempts by their keys before they continue.
     """
-    waiting = state.read(PARTIAL_MATCHES)
-    if revise and waiting is not None:
-        waiting = revise(waiting)
+    # Untimed attempts pile up, but they stay as they are until their key has another event.
+    by_key = bool(matcher.keys) and not matcher.is_timed and not revise
+    waiting = state.read(PARTIAL_MATCHES, arrivals.rows.select(*matcher.keys) if by_key else None)
+    if waiting is not None:
+        waiting = waiting.where(_IS_WAITING).drop("_start")
+        waiting = revise(waiting) if revise else waiting
+
     attempts = materialize(matcher.advance(arrivals.rows, waiting, arrivals.watermark))
-    state.replace(PARTIAL_MATCHES, matcher.still_waiting(attempts))
-    return attempts.select(*matcher.keys, "pattern", "outcome", *matcher.stage_names)
+    if by_key:
+        _save_changes(state, matcher, waiting, matcher.still_waiting(attempts))
+    else:
+        state.replace(PARTIAL_MATCHES, matcher.still_waiting(attempts))
+    return attempts.drop("_path")
+
+
+def _save_changes(
+    state: State, matcher: Matcher, before: DataFrame | None, after: DataFrame
+) -> None:
+    """Save the attempts that wait now, and clear the paths of those that no longer do."""
+    identity = [*matcher.keys, "pattern", "_start"]
+    start = F.struct(*[F.expr(FIRST_EVENT)[name].alias(name) for name in matcher.order])
+    changes = after.withColumn("_start", start)
+    if before is not None:
+        decided = anti_join(before.withColumn("_start", start).drop("_path"), changes, identity)
+        changes = changes.unionByName(decided, allowMissingColumns=True)
+    state.upsert(PARTIAL_MATCHES, changes, identity, retain=F.expr(_IS_WAITING))

@@ -70,5 +70,7 @@ class State:
     def _declare(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> Table:
         if any(write.table.name == name for write in self.writes):
             raise ValueError(f"two operators of one job both keep their state in {name}")
+        if name in self._tables and self._tables[name]["key"] != list(key):
+            raise ValueError(f"the job has changed too much to continue from its saved {name}")
         self._tables[name] = {"schema": rows.schema.jsonValue(), "key": list(key)}
         return Table(name, rows.schema, key)
