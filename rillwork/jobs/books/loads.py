@@ -24,44 +24,49 @@ REFUSED = Table("refused_books", SCHEMAS["book_feed"] + ", outcome string")
 LOAD_RETRIES = 5
 
 
-def load_new_books(spark: SparkSession, feed: Source, target: Target) -> None:
+def load_new_books(
+    spark: SparkSession, feed: Source, target: Target, table: str = CATALOG.name
+) -> None:
     """Insert the first valid record of each book that the catalog lacks, and quarantine bad ones.
 
     Stored rows never change, so the load can safely be repeated.
     """
     records = open_table(spark, feed, "book_feed")
     first = first_per_key(records.where(IS_VALID), ["book_id"], ["feed_id"])
-    writes = [CATALOG.insert_new(_stamped(first)), _quarantine(records)]
+    writes = [CATALOG.named(table).insert_new(_stamped(first)), _quarantine(records)]
     open_store(spark, target, LOAD_RETRIES).commit(writes)
 
 
-def merge_books(spark: SparkSession, feed: Source, target: Target) -> None:
+def merge_books(
+    spark: SparkSession, feed: Source, target: Target, table: str = CATALOG.name
+) -> None:
     """Make each book's latest valid record its catalog row, and quarantine bad ones.
 
     Only rows that differ are written, so the others keep their `create_at`.
     """
-    store, records = open_store(spark, target, LOAD_RETRIES), open_table(spark, feed, "book_feed")
+    store, catalog = open_store(spark, target, LOAD_RETRIES), CATALOG.named(table)
+    records = open_table(spark, feed, "book_feed")
     latest = last_per_key(records.where(IS_VALID), ["book_id"], ["feed_id"])
-    changes = _compared_with(latest, store.read(CATALOG)).where("outcome <> 'unchanged'")
-    store.commit([CATALOG.upsert(_stamped(changes)), _quarantine(records)])
+    changes = _compared_with(latest, store.read(catalog)).where("outcome <> 'unchanged'")
+    store.commit([catalog.upsert(_stamped(changes)), _quarantine(records)])
 
 
 def insert_books_exactly_once(
-    spark: SparkSession, feed: Source, target: Target, progress: str
+    spark: SparkSession, feed: Source, target: Target, progress: str, table: str = INSERTED.name
 ) -> StreamJob:
-    """Put each record of a feed that arrives by `feed_id` in `books` or in `refused_books`.
+    """Put each record of a feed that arrives by `feed_id` in `table` or in `refused_books`.
 
     Both tables take a batch in the same commit, so no crash loses a record or stores it twice.
     """
-    store = open_store(spark, target)
+    store, books = open_store(spark, target), INSERTED.named(table)
 
     def step(batch: DataFrame, state: State) -> list[Write]:
         records = new_arrivals(batch, state, ["feed_id"]).rows
         first = first_per_key(records.where(IS_VALID), ["book_id"], ["feed_id"])
-        inserted = materialize(anti_join(first, store.read(INSERTED), INSERTED.key))
+        inserted = materialize(anti_join(first, store.read(books), books.key))
         refused = records.dropDuplicates(["feed_id"]).join(inserted, "feed_id", "anti")
         outcome = F.expr(f"if({IS_VALID}, 'duplicate_key', 'invalid')")
-        return [INSERTED.append(inserted), REFUSED.append(refused.withColumn("outcome", outcome))]
+        return [books.append(inserted), REFUSED.append(refused.withColumn("outcome", outcome))]
 
     return StreamJob(open_stream(spark, feed, "book_feed"), step, store, progress)
 

@@ -25,9 +25,14 @@ APPEND_RETRIES = 3
 
 
 def ingest_messages(
-    spark: SparkSession, source: Source, output: Target, progress: str, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: Target,
+    progress: str,
+    table: str = VALUES.name,
+    strict: bool = False,
 ) -> StreamJob:
-    """Append each good delivery to `message_values`, at least once, and quarantine the others.
+    """Append each good delivery to `table`, at least once, and quarantine the others.
 
     This is the cheapest ingest: it keeps no state, and a crash may repeat rows but loses none.
     With `strict`, a bad message fails the job before anything of its batch is written.
@@ -36,22 +41,22 @@ def ingest_messages(
     def step(messages: DataFrame, _: State) -> list[Write]:
         if strict and (bad := parse_messages(messages).where(IS_BAD).first()):
             raise ValueError(f"{bad.verdict} in partition {bad.partition_no} at {bad.msg_offset}")
-        return _good_and_bad(messages, VALUES)
+        return _good_and_bad(messages, VALUES.named(table))
 
     store = open_store(spark, output, APPEND_RETRIES)
     return StreamJob(open_topic(spark, source), step, store, progress, exactly_once=False)
 
 
 def ingest_messages_exactly_once(
-    spark: SparkSession, source: Source, output: Target, progress: str
+    spark: SparkSession, source: Source, output: Target, progress: str, table: str = MESSAGES.name
 ) -> StreamJob:
-    """Store each good message once in `messages`, and quarantine each bad one once.
+    """Store each good message once in `table`, and quarantine each bad one once.
 
     A redelivery may come at any time, so Spark's state store remembers every position seen.
     """
 
     def step(messages: DataFrame, _: State) -> list[Write]:
-        return _good_and_bad(messages, MESSAGES)
+        return _good_and_bad(messages, MESSAGES.named(table))
 
     unseen = open_topic(spark, source).select(*POSITION, "payload").dropDuplicates(POSITION)
     return StreamJob(unseen, step, open_store(spark, output), progress, stateful_source=True)

@@ -16,6 +16,10 @@ QUARANTINE = Table(
     "bad_messages", "partition_no bigint, msg_offset bigint, payload binary, verdict string"
 )
 
+# Unlike split_part, this works on the bytes and builds no array of fields.
+_SECOND_FIELD = """CASE WHEN contains(message, ',')
+    THEN substring_index(substring_index(message, ',', 2), ',', -1) END"""
+
 # At most one field, not counting empty ones at the end.
 _NO_SECOND_FIELD = r"\A[^,]*+,*+\z"
 
@@ -34,7 +38,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     name = F.expr("if(value IS NULL, NULL, substring_index(message, ',', 1))")
     return (
         messages.withColumn("message", utf8_text("payload"))
-        .withColumn("_second", F.expr("split_part(message, ',', 2)"))
+        .withColumn("_second", F.expr(_SECOND_FIELD))
         .withColumn("value", strict_int(second))
         .withColumns({"verdict": verdict, "name": name})
         .drop("_second")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rillwork.jobs.messages.parsing import IS_BAD, IS_GOOD, POSITION, QUARANTINE, parse_messages
 from rillwork.jobs.signals.rules import load_rules, rule_pattern, watched_by
 from rillwork.operators.patterns import Matcher, Outcome
+from rillwork.plans.scratch import materialize
 from rillwork.sinks import Target, open_store
 from rillwork.sinks.store import Table, Write
 from rillwork.sources.streams import open_topic
@@ -37,7 +38,7 @@ def match_message_rules(
         signals = parsed.where(IS_GOOD).selectExpr(
             *SENDING_ORDER, "name AS signal_name", "value AS signal_value"
         )
-        watched = Arrivals(watched_by(signals, loaded), arrivals.watermark)
+        watched = Arrivals(materialize(watched_by(signals, loaded)), arrivals.watermark)
         matches = Outcome.MATCHED.of(continue_matching(watched, state, matcher)).selectExpr(
             "rule_id",
             "start.partition_no",

@@ -16,9 +16,9 @@ from rillwork.operators.counters import Period
 from rillwork.operators.rules import ConditionLanguage, InvalidRule, with_verdicts
 
 COUNT_CALL = re.compile(
-    r"event_count\('(?P<period>[0-9]+)','(?P<unit>[^']*)',fields\('(?P<fields>[^']*)'\)\)"
+    r"event_count\('(?P<period>[0-9]{1,999})','(?P<unit>[^']*)',fields\('(?P<fields>[^']*)'\)\)"
 )
-THRESHOLD_RULE = re.compile(COUNT_CALL.pattern + r" >= (?P<threshold>[0-9]+)")
+THRESHOLD_RULE = re.compile(COUNT_CALL.pattern + r" >= (?P<threshold>[0-9]{1,999})")
 
 # Longer than any two timestamps lie apart, yet short enough to add to one in microseconds.
 _ENDLESS = 100_000 * 365 * DAY

@@ -62,8 +62,10 @@ class Tracer:
         for depth in reversed(range(1, max(len(pattern.stages) for pattern in patterns.values()))):
             deep = [name for name in names if depth < len(patterns[name].stages)]
             line = line.following(**{ahead(n, depth): from_this_event(n, depth) for n in deep})
+        starts = reduce(operator.or_, (pattern.stages[0].fits() for pattern in patterns.values()))
+        origins = line.rows.where(starts | ~is_event)
         attempts = F.inline(F.array(*map(attempt, names)))
-        return line.rows.select(*self.keys, attempts).where("_path IS NOT NULL")
+        return origins.select(*self.keys, attempts).where("_path IS NOT NULL")
 
     def stage_by_stage(self, name: str, pattern: Pattern, waiting: DataFrame | None) -> DataFrame:
         """Trace any pattern, with one search per stage from the attempts that have got that far."""

@@ -124,9 +124,8 @@ class ConditionLanguage:
             kind, piece = token.lastgroup, token.group()
             if kind == "stray" or (kind == "name" and piece.lower() not in self._names):
                 raise InvalidRule(f"unknown name or symbol: {piece}")
-            # A backslash is an ordinary character in a rule, but an escape in Spark's literals
-            # and again in its LIKE patterns.
-            piece = piece.replace("\\", "\\" * (4 if in_like_pattern else 2))
+            if kind == "text":
+                piece = _literally(piece, in_like_pattern)
             pieces.append(f"{piece}BD" if kind == "number" else piece)
             in_like_pattern = piece.lower() == "like" or (in_like_pattern and piece == "(")
         sql = " ".join(pieces)
@@ -146,6 +145,12 @@ class ConditionLanguage:
                 raise InvalidRule(f"{source} is used as {target}")
 
 
+def _literally(literal: str, is_like_pattern: bool) -> str:
+    """Keep Spark from reading backslashes as escapes, or `${name}` as a setting to insert."""
+    escaped = literal.replace("\\", "\\" * (4 if is_like_pattern else 2))
+    return escaped.replace("$", r"\u0024")
+
+
 def with_verdicts(rows: DataFrame, verdicts: Mapping[str, str]) -> DataFrame:
     """Add a column for each named SQL text, computed in exact decimals, to a table or stream."""
     with using_settings(rows.sparkSession, _EXACT_DECIMALS):

@@ -23,7 +23,9 @@ SLICES_PER_TASK = 8
 
 _BUCKETS_PER_TASK = 32
 _MIN_TASKS = 8
-_MAX_TASKS = 8192
+
+# Rows are divided into at most this many shares. That bounds the samples and slice tables.
+_MAX_SHARES = 8192
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,7 @@ class KeyLoad:
 
     bucket: Column
     heavy: dict[int, int]
+    tasks: int
     fair_share: float
 
     def slice_rows(self, slices_per_task: int = SLICES_PER_TASK) -> int:
@@ -50,13 +53,16 @@ def is_small_input(rows: DataFrame) -> bool:
 
 def measure_key_load(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
     """Count the rows in a fixed number of hash buckets of the key, in one pre-aggregated pass."""
-    partitions = int_setting(rows.sparkSession, "spark.sql.shuffle.partitions", 200)
-    tasks = min(max(partitions, _MIN_TASKS), _MAX_TASKS)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)) if keys else F.lit(0)
+    spark = rows.sparkSession
+    partitions = max(int_setting(spark, "spark.sql.shuffle.partitions", 200), _MIN_TASKS)
+    least = max(int_setting(spark, MIN_HOT_ROWS_SETTING, DEFAULT_MIN_HOT_ROWS), 1)
+    buckets = min(partitions, _MAX_SHARES) * _BUCKETS_PER_TASK
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)) if keys else F.lit(0)
     sizes = dict(rows.groupBy(bucket.alias("_bucket")).count().collect())
-    total = sum(sizes.values())
-    least = max(1, int_setting(rows.sparkSession, MIN_HOT_ROWS_SETTING, DEFAULT_MIN_HOT_ROWS))
+
     # Few rows are not worth all the tasks of a large cluster.
-    fair_share = total / min(tasks, max(_MIN_TASKS, total // least))
+    total = sum(sizes.values())
+    tasks = min(partitions, max(_MIN_TASKS, total // least))
+    fair_share = total / min(tasks, _MAX_SHARES)
     heavy = {number: size for number, size in sizes.items() if size > max(fair_share, least)}
-    return KeyLoad(bucket, heavy, fair_share)
+    return KeyLoad(bucket, heavy, tasks, fair_share)

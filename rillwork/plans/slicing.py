@@ -33,10 +33,12 @@ class SlicedRows:
     Slice numbers are unique across keys, and `ranges` holds those of each hot key. Their count
     is a small multiple of the number of shuffle partitions, whatever the size of the data,
     so a table with one row per slice is safe to broadcast. A slice may be empty.
+    `tasks` is the number of tasks that the slices were sized for.
     """
 
     rows: DataFrame
-    ranges: tuple[range, ...]
+    ranges: tuple[range, ...] = ()
+    tasks: int | None = None
 
 
 def slice_hot_keys(
@@ -49,7 +51,7 @@ def slice_hot_keys(
         # Rows without keys get here only if they are few, yet a literal would make Spark warn.
         no_slice = "int(NULL)" if keys else "explode(array(int(NULL)))"
         whole = rows.selectExpr("*", f"int(NULL) AS {HOT_KEY}", f"{no_slice} AS {SLICE}")
-        return SlicedRows(whole, ())
+        return SlicedRows(whole)
 
     sampled = hot["_cuts"].to_pylist()
     if any(len(set(positions)) < len(positions) for positions in sampled):
@@ -64,7 +66,8 @@ def slice_hot_keys(
     placed = _with_cuts_below(_with_key_numbers(rows, hot.select(list(keys))), order, cuts)
     # As a generator's output, the search is not copied into the filters that read the slice.
     number = f"explode(array(_cuts_below + {HOT_KEY})) AS {SLICE}"
-    return SlicedRows(placed.selectExpr(*map(quoted, rows.columns), HOT_KEY, number), tuple(ranges))
+    sliced = placed.selectExpr(*map(quoted, rows.columns), HOT_KEY, number)
+    return SlicedRows(sliced, tuple(ranges), load.tasks)
 
 
 def _sample_cuts(

@@ -67,6 +67,7 @@ class Timeline:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     hot_ranges: tuple[range, ...]
+    tasks: int | None
     scans: int = 0
 
     @classmethod
@@ -83,7 +84,7 @@ class Timeline:
         count once. Null is a key like any other, and it comes first in the order.
         """
         sliced = slice_hot_keys(rows, keys, order, slices_per_task)
-        return cls(sliced.rows, tuple(keys), tuple(order), sliced.ranges)
+        return cls(sliced.rows, tuple(keys), tuple(order), sliced.ranges, sliced.tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -142,7 +143,10 @@ class Timeline:
         over = f"OVER ({self._window})"
         repeats = [f"{name} <=> lag({name}) {over}" for name in map(quoted, self.order)]
         is_copy = " AND ".join([*repeats, f"row_number() {over} > 1"])
-        flagged = self.deliveries.selectExpr("*", f"{is_copy} AS _is_copy")
+        # With a fixed number of tasks, adaptive execution does not merge the slices again.
+        rows = self.deliveries
+        rows = rows.repartition(self.tasks, *self._groups) if self.tasks else rows
+        flagged = rows.selectExpr("*", f"{is_copy} AS _is_copy")
         return flagged.where("NOT _is_copy").drop("_is_copy")
 
     def _scan(self, scan: _Scan, values: Mapping[str, Expression]) -> "Timeline":

@@ -59,6 +59,10 @@ class Table:
         """The declared columns."""
         return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
 
+    def named(self, name: str) -> "Table":
+        """Return the same declaration under another name."""
+        return Table(name, self.columns, self.key, self.text)
+
     def append(self, rows: DataFrame, retain: Column | None = None) -> "Write":
         """Add every row."""
         return self._write(Mode.APPEND, rows, retain)

@@ -34,6 +34,7 @@ VERDICTS = {
     "userid = 'o''k\\' AND userid LIKE '%\\'": True,
     "userid IS NOT NULL AND (price > NULL OR false)": None,
     "channel LIKE NULL": None,
+    "'${env:PATH}' LIKE '_{env:PATH}'": True,
 }
 INVALID_TEXTS = [
     "price * > 10",

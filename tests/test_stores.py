@@ -3,6 +3,7 @@
 import contextlib
 import uuid
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,6 +126,23 @@ def test_rows_that_a_repeated_task_staged_twice_are_not_published(
     assert_rows(store.read(LOG), [(1, "a")])
 
 
+def test_books_go_into_an_existing_table_with_its_own_name_and_key(spark, database_url, tmp_path):
+    store = open_store(spark, database_url)
+    store.execute(
+        """CREATE TABLE shelf ("feed_id" BIGINT, "book_id" BIGINT PRIMARY KEY,
+            "title" VARCHAR(100), "authors" VARCHAR(100), "pub_year" INT)"""
+    )
+    first, revised, keyless = (1, 7, "a", None, 2019), (2, 7, "b", None, 2020), (3, None, "", "", 0)
+    build_job = partial(loads.insert_books_exactly_once, spark, table="shelf")
+    Feed(tmp_path, "book_feed").run(
+        lambda feed, _, progress: build_job(feed, database_url, progress),
+        [first],
+        [first, revised, keyless],
+    )
+    assert_rows(store.read(loads.INSERTED.named("shelf")), [first])
+    assert_rows(store.read(loads.REFUSED), [(*revised, "duplicate_key"), (*keyless, "invalid")])
+
+
 def test_rules_load_from_a_database(spark, database_url):
     rule = (1, "a", 2, None, at(0))
     rules = from_records(spark, [rule], RULES.columns)
