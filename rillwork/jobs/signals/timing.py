@@ -34,8 +34,8 @@ def store_signals_by_day(spark: SparkSession, source: Source, output: str, quara
     timed = signals.withColumn("event_time", from_epoch_ms("epoch_ms"))
     timed.where("event_time IS NULL").drop("event_time").write.parquet(quarantine)
     dated = timed.where("event_time IS NOT NULL").withColumn("event_date", utc_date("event_time"))
-    # Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
-    by_day = dated.select(*TIMED_SIGNALS.schema.names).hint("rebalance", "event_date")
+    # Ranges give a quiet day one file, and spread a busy day over as many tasks as it needs.
+    by_day = dated.select(*TIMED_SIGNALS.schema.names).repartitionByRange("event_date", "signal_id")
     by_day.write.parquet(output, partitionBy="event_date")
 
 
