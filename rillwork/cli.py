@@ -119,7 +119,7 @@ def seconds(text: str) -> timedelta:
 
 def boolean(text: str) -> bool:
     """Read `true` or `false`."""
-    return bool(["false", "true"].index(text))
+    return bool(["false", "true"].index(text.lower()))
 
 
 def json_file(path: str) -> Mapping[str, Pattern]:
@@ -141,12 +141,14 @@ def _add_options(command: argparse.ArgumentParser, signature: inspect.Signature)
     for parameter in list(signature.parameters.values())[1:]:
         kind = parameter.annotation
         reader = _READERS[get_args(kind)[0] if isinstance(kind, UnionType) else kind]
+        has_plain_default = isinstance(parameter.default, str | int | timedelta)
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
             type=reader,
             metavar=reader.__name__.upper(),
             required=parameter.default is parameter.empty,
             default=argparse.SUPPRESS,
+            help=f"default: {parameter.default}" if has_plain_default else None,
         )
     if signature.return_annotation is StreamJob:
         command.add_argument(
