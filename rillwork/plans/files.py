@@ -26,6 +26,10 @@ class SharedPath:
     def _file_system(self):
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """Return the absolute form of this path, with its scheme."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Tell whether a file or folder has this path."""
         return self._file_system.exists(self._path)
