@@ -68,9 +68,10 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, n
     if not len(data):
         return np.empty(0, np.int32), text_offsets
 
-    # The last white space before a word always begins a pre-token, whatever surrounds them.
+    # The last white space before a word of the same text always begins a pre-token.
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = _IS_ASCII_SPACE[data[:-1]] & ~_MAY_BEGIN_SPACE[data[1:]]
+    is_cut[text_offsets - 1] = False
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = split_bytes(data, cuts).dictionary_encode()
