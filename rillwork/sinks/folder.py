@@ -4,8 +4,8 @@
     <root>/commit-0000000007/_manifest.json      which commits count, and the batches held
 
 An upsert writes only the changed rows, and reading takes the latest row of each key. Once the
-changes cost as much to read as the rest of the table, it is written afresh. Reading and writing
-thus stay within a small factor of the least possible work.
+later parts of a keyed table cost as much to read as its first, it is written afresh in key order.
+Reading and writing thus stay within a small factor of the least possible work.
 
 A store has one writer at a time and, like a Spark stream's checkpoint, needs atomic renames.
 """
@@ -33,6 +33,11 @@ DEFAULT_MIN_PARTS = 16
 # Opening a part costs about as much as reading this many bytes.
 _PART_OVERHEAD_BYTES = 4 * 2**20
 
+# Up to this many keys are passed to the scan of a table, so that Parquet skips the pages that
+# cannot hold them. That takes a job of its own, which small tables are not worth.
+_MAX_SOUGHT_KEYS = 10_000
+DEFAULT_MIN_SEEK_BYTES = 256 * 2**20
+
 _COMMIT = "_commit"
 _MANIFEST = "_manifest.json"
 
@@ -101,10 +106,11 @@ class FolderStore(Store):
         path: str,
         retries: int = DEFAULT_RETRIES,
         min_parts: int = DEFAULT_MIN_PARTS,
+        min_seek_bytes: int = DEFAULT_MIN_SEEK_BYTES,
     ):
         super().__init__(spark, retries)
         self._root = SharedPath(spark, path)
-        self._min_parts = min_parts
+        self._min_parts, self._min_seek_bytes = min_parts, min_seek_bytes
         self._known: _Manifest | None = None
         self._own_commits: dict[int, OwnedFolder] = {}
 
@@ -120,12 +126,16 @@ class FolderStore(Store):
         stored_schema = StructType([*table.schema, StructField(_COMMIT, LongType())])
         rows = self.spark.read.schema(stored_schema).parquet(*paths)
         if matching is not None:
-            rows = semi_join(rows, matching, [key for key in table.key if key in matching.columns])
+            keys = [key for key in table.key if key in matching.columns]
+            rows = semi_join(self._seek(rows, table, matching), matching, keys)
         if extent.has_revisions:
             latest = F.max_by(F.struct(*table.schema.names), _COMMIT).alias("_latest")
             return rows.groupBy(*table.key).agg(latest).select("_latest.*")
         return rows.select(*table.schema.names)
 
+    def read_near(self, table: Table, wanted: DataFrame) -> DataFrame:
+        return self._seek(self.read(table), table, wanted)
+
     def holds(self, batch: BatchId) -> bool:
         return batch.number <= self._head().last_batches.get(batch.writer, -1)
 
@@ -174,6 +184,17 @@ class FolderStore(Store):
         for number in [number for number in self._own_commits if number < needed]:
             self._own_commits.pop(number).remove()
 
+    def _seek(self, rows: DataFrame, table: Table, wanted: DataFrame) -> DataFrame:
+        """Narrow a large table to the first key column's values in `wanted`, if those are few."""
+        extent, key = self._head().tables.get(table.name, _Extent()), table.key[0]
+        is_plain = dict(wanted.dtypes).get(key) in ("bigint", "int", "string")
+        if not is_plain or extent.first_bytes < self._min_seek_bytes:
+            return rows
+        sought = wanted.select(key).dropna().distinct().take(_MAX_SOUGHT_KEYS + 1)
+        if len(sought) > _MAX_SOUGHT_KEYS:
+            return rows
+        return rows.where(F.col(key).isNull() | F.col(key).isin([value for [value] in sought]))
+
     def _head(self) -> _Manifest:
         """Return the latest manifest, listing the folder only if another object has committed."""
         known = self._known
@@ -190,11 +211,11 @@ class FolderStore(Store):
         table, rows, number = write.table, write.rows, head.number + 1
         extent = head.tables.get(table.name, _Extent())
         if write.mode is Mode.INSERT_NEW:
-            rows = anti_join(rows, self.read(table), table.key)
-        elif write.mode is Mode.REPLACE:
+            rows = anti_join(rows, self.read_near(table, rows), table.key)
+        if write.mode is Mode.REPLACE:
             extent = _Extent()
         elif self._is_worth_rewriting(write, extent):
-            rows, extent = self._whole_table_after(write), _Extent()
+            rows, extent = self._whole_table_after(replace(write, rows=rows)), _Extent()
 
         if table.key:
             rows = rows.withColumn(_COMMIT, F.expr(f"{number}L"))
@@ -203,16 +224,17 @@ class FolderStore(Store):
         return extent.extended(number, part.size(), revises=write.mode is Mode.UPSERT)
 
     def _is_worth_rewriting(self, write: Write, extent: _Extent) -> bool:
-        can_shrink = write.mode is Mode.UPSERT or write.retain is not None
+        is_reread = bool(write.table.key) or write.retain is not None
         has_doubled = extent.later_bytes >= extent.first_bytes
-        return can_shrink and has_doubled and len(extent.commits) >= self._min_parts
+        return is_reread and has_doubled and len(extent.commits) >= self._min_parts
 
     def _whole_table_after(self, write: Write) -> DataFrame:
         stored = self.read(write.table)
         if write.mode is Mode.UPSERT:
             stored = anti_join(stored, write.rows, write.table.key)
         rows = stored.unionByName(write.rows, allowMissingColumns=True)
-        return rows if write.retain is None else rows.where(write.retain)
+        rows = rows if write.retain is None else rows.where(write.retain)
+        return rows.orderBy(*write.table.key) if write.table.key else rows
 
 
 def _commit_name(number: int) -> str:

@@ -25,6 +25,9 @@ OPTIONS_PREFIX = "spark.rillwork.jdbc."
 
 _JDBC_PACKAGE = "org.apache.spark.sql.execution.datasources.jdbc"
 
+# SQL can neither compare a CLOB nor put it in a VARCHAR without a cast to at most this length.
+_LONGEST_VARCHAR = 32_672
+
 # Staging table names with the write that each one holds.
 StagedTables = dict[str, Write]
 
@@ -177,16 +180,13 @@ class _Database:
         result.next()
         return [result.getLong(i + 1) for i in range(result.getMetaData().getColumnCount())]
 
-    def comparable_columns(self, table: str) -> dict[str, str]:
-        """Map column names to expressions, casting CLOBs, which SQL can't compare, to text."""
+    def clob_columns(self, table: str) -> set[str]:
         columns = self._prepared(f"SELECT * FROM {table} WHERE 1 = 0").executeQuery().getMetaData()
-        expressions = {}
-        for i in range(1, columns.getColumnCount() + 1):
-            name = columns.getColumnName(i)
-            column = f"{table}.{self.quoted(name)}"
-            is_clob = columns.getColumnTypeName(i) == "CLOB"
-            expressions[name] = f"CAST({column} AS VARCHAR(32672))" if is_clob else column
-        return expressions
+        numbers = range(1, columns.getColumnCount() + 1)
+        return {columns.getColumnName(i) for i in numbers if columns.getColumnTypeName(i) == "CLOB"}
+
+    def longest(self, table: str, name: str) -> int:
+        return self.integers(f"SELECT MAX(LENGTH({self.quoted(name)})) FROM {table}")[0]
 
     def _prepared(self, sql: str, parameters: Sequence[Any] = ()) -> Any:
         statement = self._connection.prepareStatement(sql)
@@ -198,11 +198,26 @@ class _Database:
 def _publishing_statements(database: _Database, staging: str, write: Write) -> list[str]:
     """Return the standard SQL that moves the rows of a staging table to their target."""
     target, names = write.table.name, write.rows.columns
-    new, stored = database.comparable_columns(staging), database.comparable_columns(target)
-    same_key = " AND ".join(f"{stored[name]} = {new[name]}" for name in write.table.key)
+    staged_clobs, stored_clobs = database.clob_columns(staging), database.clob_columns(target)
+
+    def value(name: str) -> str:
+        column = f"{staging}.{database.quoted(name)}"
+        if name not in staged_clobs - stored_clobs:
+            return column
+        if database.longest(staging, name) > _LONGEST_VARCHAR:
+            raise ValueError(f"a text is too long for the column {name} of {target}")
+        return f"CAST({column} AS VARCHAR({_LONGEST_VARCHAR}))"
+
+    def is_same(name: str) -> str:
+        new, stored = (f"{table}.{database.quoted(name)}" for table in (staging, target))
+        if name in stored_clobs:
+            return _equal_clobs(stored, new, database.longest(staging, name))
+        return f"{stored} = {value(name)}"
+
+    same_key = " AND ".join(map(is_same, write.table.key))
     insert = (
         f"INSERT INTO {target} ({', '.join(map(database.quoted, names))}) "
-        f"SELECT {', '.join(new[name] for name in names)} FROM {staging}"
+        f"SELECT {', '.join(map(value, names))} FROM {staging}"
     )
     return {
         Mode.APPEND: [insert],
@@ -213,3 +228,15 @@ def _publishing_statements(database: _Database, staging: str, write: Write) -> l
         ],
         Mode.REPLACE: [f"DELETE FROM {target}", insert],
     }[write.mode]
+
+
+def _equal_clobs(left: str, right: str, longest: int) -> str:
+    """Compare two texts of any length, piece by piece."""
+
+    def piece(column: str, start: int) -> str:
+        text = f"CAST(SUBSTR({column}, {start}) AS VARCHAR({_LONGEST_VARCHAR}))"
+        return f"CASE WHEN LENGTH({column}) >= {start} THEN {text} ELSE '' END"
+
+    starts = range(1, longest + 1, _LONGEST_VARCHAR)
+    pieces = [f"{piece(left, start)} = {piece(right, start)}" for start in starts]
+    return " AND ".join([f"LENGTH({left}) = LENGTH({right})", *pieces])

@@ -140,6 +140,10 @@ class Store(ABC):
     def read(self, table: Table) -> DataFrame:
         """Return the published rows of a table."""
 
+    def read_near(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """Return at least the published rows whose key occurs in `wanted`, and possibly others."""
+        return self.read(table)
+
     @abstractmethod
     def holds(self, batch: BatchId) -> bool:
         """Tell whether a batch has been published."""

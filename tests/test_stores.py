@@ -52,6 +52,23 @@ def test_write_modes(store, pairs):
     assert_rows(store.read(LOG), [(9, "z")])
 
 
+def test_long_texts_are_stored_and_compared_whole(store, pairs):
+    first, second = (1, "x" * 39_999 + "a"), (2, "x" * 39_999 + "b")
+    store.commit([BY_LABEL.insert_new(pairs(first, (3, "x"))), PAIRS.upsert(pairs(first))])
+    store.commit([BY_LABEL.insert_new(pairs((9, first[1]), second, (4, "x ")))])
+    assert_rows(store.read(BY_LABEL), [first, second, (3, "x"), (4, "x ")])
+    assert_rows(store.read(PAIRS), [first])
+
+
+def test_a_keyed_table_keeps_few_parts_and_is_read_only_near_its_keys(spark, tmp_path, pairs):
+    for number in range(6):
+        store = FolderStore(spark, str(tmp_path), min_parts=2, min_seek_bytes=0)
+        store.commit([PAIRS.insert_new(pairs((number, "new"), (number - 1, "again")))])
+    assert_rows(store.read(PAIRS), [(-1, "again"), *((number, "new") for number in range(6))])
+    assert len({file.split("/")[-3] for file in store.read(PAIRS).inputFiles()}) <= 2
+    assert_rows(store.read_near(PAIRS, pairs((3, None), (None, None))), [(3, "new")])
+
+
 def test_a_batch_takes_effect_once_per_writer(store, pairs):
     for batch in [("one", 0), ("one", 0), ("one", 1), ("one", 0), ("other", 0)]:
         store.commit([LOG.append(pairs(batch[::-1]))], BatchId(*batch))
