@@ -1,11 +1,15 @@
 """Keyed state over readings that arrive in the order of `reading_id`."""
 
+from bisect import bisect_left
+from collections.abc import Iterable
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import MAX_LONG, exact_add
+from rillwork.functions.numbers import MAX_LONG, WIDE_INTEGER, exact_add
 from rillwork.functions.text import tuple_text
-from rillwork.operators.keyed_state import StateLogic
+from rillwork.operators.keyed_state import Shortcut, StateLogic
 from rillwork.operators.windows import count_windows, open_windows
 from rillwork.sinks import Target, open_store
 from rillwork.sinks.store import Table, Write
@@ -27,6 +31,8 @@ IS_USABLE = "meter_id IS NOT NULL AND reading IS NOT NULL"
 PAIR = 2
 RESET_LEVEL = 1000
 
+_INPUTS = ["reading_id", "reading"]
+
 MEANS = Table(
     "means",
     "meter_id bigint, first_reading_id bigint, last_reading_id bigint, mean bigint, printed string",
@@ -42,7 +48,7 @@ def increment_readings(
     spark: SparkSession, source: Source, output: Target, progress: str
 ) -> StreamJob:
     """Write every delivered reading plus one. An overflow fails the job."""
-    readings = open_stream(spark, source, "keyed_readings")
+    readings = open_stream(spark, source, "keyed_readings", in_any_order=True)
     incremented = readings.withColumn("incremented", exact_add("reading", F.lit(1)))
     store = open_store(spark, output)
     return StreamJob(incremented, lambda rows, _: [INCREMENTED.append(rows)], store, progress)
@@ -95,20 +101,36 @@ def sum_readings(spark: SparkSession, source: Source, output: Target, progress:
 def sum_and_reset(level: int = RESET_LEVEL) -> StateLogic:
     """State logic that adds up readings, then emits and clears when their sum reaches `level`."""
 
-    def update(state: tuple, reading_id: int, reading: int) -> tuple[tuple | None, list[tuple]]:
-        readings, total = state[0] + 1, state[1] + reading
-        if not -MAX_LONG - 1 <= total <= MAX_LONG:
-            raise OverflowError("integer overflow: a meter's sum does not fit in 64 bits")
-        if total >= level:
-            return None, [(reading_id, readings, total)]
-        return (readings, total), []
-
+    def update(state: tuple, reading_ids: list, readings: list) -> tuple[tuple | None, list[tuple]]:
+        # A reset happens at a new peak of the sums, so the next one is found by bisection.
+        sums = list(accumulate(readings, initial=state[1]))[1:]
+        peaks, lowest = list(accumulate(sums, max)), min(sums)
+        emitted, last, base = [], -1 - state[0], 0
+        while True:
+            begin = max(last + 1, 0)
+            at = bisect_left(peaks, base + level, begin)
+            if lowest - base < -MAX_LONG - 1 or peaks[-1] - base > MAX_LONG:
+                _check_range(total - base for total in sums[begin : at + 1])
+            if at == len(sums):
+                return (at - 1 - last, sums[-1] - base) if begin < at else None, emitted
+            emitted.append((reading_ids[at], at - last, sums[at] - base))
+            last, base = at, sums[at]
+
+    def leap(state: tuple, summary: tuple) -> tuple | None:
+        count, total, lowest, highest = map(int, summary)
+        stays_below = -MAX_LONG <= state[1] + lowest and state[1] + highest < level
+        return (state[0] + count, state[1] + total) if stays_below else None
+
+    if level < 1:
+        raise ValueError("the level must be positive")
     return StateLogic(
         update,
-        inputs=["reading_id", "reading"],
+        inputs=_INPUTS,
         default=(0, 0),
         state_schema="readings bigint, total bigint",
         output_schema="last_reading_id bigint, readings bigint, total bigint",
+        in_bulk=True,
+        shortcut=Shortcut(_range_of_sums(), leap),
     )
 
 
@@ -169,6 +191,23 @@ def keyed_sum_and_reset_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.run(run_meter_logic(spark, *replay.locations, logic)).read(emitted_table(logic))
 
 
+def _range_of_sums() -> StateLogic:
+    """State logic that finds the count and total of readings, and their lowest and highest sum."""
+
+    def update(state: tuple, _: list, readings: list) -> tuple[tuple, list]:
+        count, total, lowest, highest = state
+        sums = list(accumulate(readings, initial=total))
+        return (count + len(readings), sums[-1], min(lowest, *sums), max(highest, *sums)), []
+
+    fields = ", ".join(f"{name} {WIDE_INTEGER}" for name in ("n", "total", "lowest", "highest"))
+    return StateLogic(update, _INPUTS, (0, 0, 0, 0), fields, "unused int", in_bulk=True)
+
+
+def _check_range(sums: Iterable[int]) -> None:
+    if not all(-MAX_LONG - 1 <= total <= MAX_LONG for total in sums):
+        raise OverflowError("integer overflow: a meter's sum does not fit in 64 bits")
+
+
 def _per_meter(
     spark: SparkSession, source: Source, output: Target, progress: str, step: Step
 ) -> StreamJob:

@@ -3,7 +3,8 @@
 Spark sorts the records and a task passes through them, holding one state at a time. Arbitrary
 logic is sequential, yet the slices of a hot key still run side by side: each starts from a
 guess, and is run again if the slice before it turns out to end in another state. Logic that
-clears its state now and then soon forgets a wrong start, so two trials usually settle it.
+clears its state now and then soon forgets a wrong start, so two trials usually settle it. For
+stretches in which it does not, the logic can offer a `Shortcut` across whole slices.
 """
 
 import itertools
@@ -11,9 +12,10 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -23,7 +25,10 @@ from rillwork.plans.slicing import IS_HOT, SLICE
 from rillwork.plans.timeline import Timeline
 
 # After this many trials the guessing stops, and a key's remaining slices run one at a time.
-_PARALLEL_TRIALS = 3
+_PARALLEL_TRIALS = 5
+
+# Slices are summarized only if this many trials have not settled them.
+_PLAIN_TRIALS = 2
 
 # Few, large slices keep the number of trials low when guessing does not help.
 _SLICES_PER_TASK = 2
@@ -34,7 +39,8 @@ class StateLogic:
     """A deterministic function `update(state, *inputs)` that returns `(state, output rows)`.
 
     States and rows are tuples that follow the two schemas. A key starts from `default`, and
-    returning None as the state clears it back to that.
+    returning None as the state clears it back to that. With `in_bulk`, each call gets many
+    consecutive records of a key, as one list per input.
     """
 
     update: Callable[..., tuple[tuple | None, Iterable[tuple]]]
@@ -42,6 +48,28 @@ class StateLogic:
     default: tuple
     state_schema: str
     output_schema: str
+    in_bulk: bool = False
+    shortcut: "Shortcut | None" = None
+
+    def advance(self, state: tuple | None, *inputs: list) -> tuple[tuple | None, Iterable[tuple]]:
+        """Feed the logic consecutive records, given as one list per input."""
+        if self.in_bulk:
+            return self.update(state or self.default, *inputs)
+        outputs: list[tuple] = []
+        for record in zip(*inputs):
+            state, emitted = self.update(state or self.default, *record)
+            outputs += emitted
+        return state, outputs
+
+
+class Shortcut(NamedTuple):
+    """A way across many records. `summary` folds the same inputs, whatever came before them.
+
+    `leap(state, summary)` returns the state after those records, or None if it cannot tell.
+    """
+
+    summary: StateLogic
+    leap: Callable[[tuple, tuple], tuple | None]
 
 
 class Folded(NamedTuple):
@@ -59,8 +87,7 @@ def fold_by_key(
     opening: DataFrame | None = None,
 ) -> Folded:
     """Feed each key's records to the logic. `opening` holds the `states` of an earlier call."""
-    no_state = F.lit(None).cast(StructType.fromDDL(logic.state_schema)).alias("state")
-    entries = rows.select(*keys, *order, F.struct(*logic.inputs).alias("_record"), no_state)
+    entries = rows.select(*keys, *order, F.struct(*logic.inputs).alias("_record"), _no_state(logic))
     if opening is not None:
         entries = entries.unionByName(opening, allowMissingColumns=True)
     line = Timeline.of(entries, keys, order, _SLICES_PER_TASK)
@@ -83,22 +110,43 @@ def _settle_slice_states(line: Timeline, logic: StateLogic) -> dict[int, tuple |
     trial_logic = replace(logic, update=_silent(logic.update))
     last_slices = {slices[-1] for slices in line.hot_ranges}
 
-    ends, changed = {}, set(starts)
+    def fold_slices(slices: DataFrame, own_logic: StateLogic, begins: Mapping) -> dict:
+        ended = _fold(replace(line, deliveries=slices), own_logic, begins).toArrow()
+        return dict(zip(ended[SLICE].to_pylist(), _tuples(ended["state"].combine_chunks())))
+
+    def pass_states_on(slices: range) -> Iterator[int]:
+        """Start each slice where the one before ends, and yield those whose end is in doubt."""
+        for number in slices[:-1]:
+            state, end = starts[number], ends[number]
+            if repr(state) != tried[number]:
+                summary = summaries.get(number)
+                if leapt := summary and logic.shortcut.leap(state or logic.default, summary):
+                    end = leapt
+                else:
+                    yield number
+            starts[number + 1] = end
+
+    def doubtful(trial: int) -> set[int]:
+        most = None if trial < _PARALLEL_TRIALS else 1
+        return {n for slices in line.hot_ranges for n in list(pass_states_on(slices))[:most]}
+
+    tried, ends, summaries, due = {}, {}, {}, set(starts) - last_slices
     for trial in itertools.count(1):
-        if changed <= last_slices:
+        if not due:
             return starts
-        chosen = hot.where(f"{SLICE} IN ({', '.join(map(str, changed - last_slices))})")
-        ended = _fold(replace(line, deliveries=chosen), trial_logic, starts).toArrow()
-        # A slice without records reports nothing, and ends as it began.
-        ends.update({number: starts[number] for number in changed})
-        ends.update(zip(ended[SLICE].to_pylist(), _tuples(ended["state"].combine_chunks())))
+        chosen = hot.where(f"{SLICE} IN ({', '.join(map(str, due))})")
+        # Comparing the texts makes NaN equal to itself. A slice without records ends as it began.
+        tried |= {number: repr(starts[number]) for number in due}
+        ends |= {n: starts[n] for n in due} | fold_slices(chosen, trial_logic, starts)
+        due = doubtful(trial)
+        if due and logic.shortcut and trial == _PLAIN_TRIALS:
+            summary = logic.shortcut.summary
+            summaries = fold_slices(hot.withColumn("state", _no_state(summary)), summary, {})
+            due = doubtful(trial)
+
 
-        changed = set()
-        for slices in line.hot_ranges:
-            # Comparing the texts makes NaN equal to itself.
-            wrong = [n for n in slices[1:] if repr(starts[n]) != repr(ends[n - 1])]
-            changed.update(wrong if trial < _PARALLEL_TRIALS else wrong[:1])
-        starts = {**starts, **{number: ends[number - 1] for number in changed}}
+def _no_state(logic: StateLogic) -> Column:
+    return F.lit(None).cast(StructType.fromDDL(logic.state_schema)).alias("state")
 
 
 def _silent(update: Callable) -> Callable:
@@ -129,18 +177,19 @@ def _fold(line: Timeline, logic: StateLogic, starts: Mapping[int, tuple | None])
         for batch in batches:
             heads = batch.filter(batch["_opens"])
             names = _tuples(heads.select(group_columns).to_struct_array())
-            groups = zip(names, _tuples(heads["state"]))
-            results = []
-            for opens, record in zip(_values(batch["_opens"]), _tuples(batch["_record"])):
-                if opens:
+            # Rows that only carry a saved state have no record.
+            inputs = [_values(column) for column in pc.drop_null(batch["_record"]).flatten()]
+            before = np.append(0, np.cumsum(batch["_record"].is_valid()))
+            edges = [0, *before[np.flatnonzero(batch["_opens"])].tolist(), int(before[-1])]
+            groups, results = [None, *zip(names, _tuples(heads["state"]))], []
+            for head, first, end in zip(groups, edges, edges[1:]):
+                if head:
                     if group:
                         results.append((*group, state, None))
-                    group, saved = next(groups)
-                    state = saved or starts.get(group[-1])
-                if record:
-                    state, emitted = logic.update(state or logic.default, *record)
-                    for row in emitted:
-                        results.append((*group, None, row))
+                    group, state = head[0], head[1] or starts.get(head[0][-1])
+                if first < end:
+                    state, emitted = logic.advance(state, *[own[first:end] for own in inputs])
+                    results += [(*group, None, row) for row in emitted]
             yield to_batch(results)
         if group:
             yield to_batch([(*group, state, None)])

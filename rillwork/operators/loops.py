@@ -62,10 +62,13 @@ class Loop:
         return looped.withColumn("finished", ~F.coalesce(still_looping, F.lit(False)))
 
     def run_per_distinct_seed(self, rows: DataFrame, seed: str) -> DataFrame:
-        """Like `run` on a table's non-null seeds, but equal seeds share one trip through the loop.
+        """Like `run` on a table, but equal seeds share one trip through the loop.
 
         The step and the condition may read only the value.
         """
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        seeds = rows.select(seed).dropna().distinct().repartition(tasks, seed)
-        return lookup_join(rows, materialize_as_table(self.run(seeds, seed)), [seed])
+        seeds = rows.select(seed).distinct().repartition(tasks, seed)
+        # Inside a struct, a null seed joins like any other.
+        endings = self.run(seeds, seed).withColumn("_seed", F.struct(seed)).drop(seed)
+        keyed = rows.withColumn("_seed", F.struct(seed))
+        return lookup_join(keyed, materialize_as_table(endings), ["_seed"]).drop("_seed")

@@ -4,18 +4,29 @@ from collections.abc import Mapping
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from rillwork.session import int_setting
 from rillwork.sources.tables import SCHEMAS, Source
 
+# The most that one micro-batch takes from a backlog. The rest waits for the next one.
+BATCH_BYTES_SETTING = "spark.rillwork.stream.batchBytes"
+DEFAULT_BATCH_BYTES_PER_CORE = 64 * 2**20
+DEFAULT_BATCH_MESSAGES_PER_CORE = 1_000_000
 
-def open_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
+
+def open_stream(
+    spark: SparkSession, source: Source, name: str, in_any_order: bool = False
+) -> DataFrame:
     """Follow a folder of Parquet files that have the declared schema of the table `name`.
 
     Producers that need several files to be seen together rename a finished subfolder into it.
+    Only a job that takes its rows `in_any_order` has a backlog cut into batches of bounded size.
     """
     if isinstance(source, DataFrame):
         return source
-    return spark.readStream.schema(SCHEMAS[name]).parquet(source, recursiveFileLookup=True)
+    reader = _bounded_reader(spark) if in_any_order else spark.readStream
+    return reader.schema(SCHEMAS[name]).parquet(source, recursiveFileLookup=True)
 
 
 def open_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,15 +41,16 @@ def open_lines(spark: SparkSession, source: Source) -> DataFrame:
     if address.scheme == "socket":
         lines = spark.readStream.load(format="socket", host=address.hostname, port=address.port)
     else:
-        lines = spark.readStream.text(source, lineSep="\n", recursiveFileLookup=True)
+        lines = _bounded_reader(spark).text(source, lineSep="\n", recursiveFileLookup=True)
     return lines.toDF("line_text")
 
 
-def open_topic(spark: SparkSession, source: Source) -> DataFrame:
+def open_topic(spark: SparkSession, source: Source, in_any_order: bool = False) -> DataFrame:
     """Follow `kafka://servers/topic?option=value`, or a folder of stored messages."""
     if isinstance(source, str) and urlsplit(source).scheme == "kafka":
-        return from_kafka_records(spark.readStream.load(format="kafka", **kafka_options(source)))
-    return open_stream(spark, source, "topic_messages")
+        reader = _bounded_reader(spark) if in_any_order else spark.readStream
+        return from_kafka_records(reader.load(format="kafka", **kafka_options(source)))
+    return open_stream(spark, source, "topic_messages", in_any_order)
 
 
 def kafka_options(address: str) -> Mapping[str, str]:
@@ -64,3 +76,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         "`key` AS msg_key",
         "`value` AS payload",
     )
+
+
+def _bounded_reader(spark: SparkSession) -> DataStreamReader:
+    cores = spark.sparkContext.defaultParallelism
+    batch_bytes = int_setting(spark, BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES_PER_CORE * cores)
+    return spark.readStream.options(
+        maxBytesPerTrigger=batch_bytes, maxOffsetsPerTrigger=DEFAULT_BATCH_MESSAGES_PER_CORE * cores
+    )

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from rillwork.functions.numbers import MAX_LONG
 from rillwork.functions.times import HOUR, SECOND
 from rillwork.jobs.readings.countdown import COUNTDOWN, run_loop
+from rillwork.jobs.readings.streams import sum_and_reset
+from rillwork.operators import keyed_state
 from rillwork.operators.chains import follow_links
 from rillwork.operators.counters import Counter
 from rillwork.operators.keyed_state import StateLogic, fold_by_key
 from rillwork.operators.lateness import with_lateness
 from rillwork.operators.loops import Loop
 from rillwork.operators.windows import count_windows, running_totals, window_means
+from rillwork.session import using_settings
 from rillwork.sources.bounded import from_records, sequence
 from tests.awkward_tables import with_copies
 from tests.support import assert_rows, at
@@ -89,6 +92,33 @@ def test_logic_that_never_forgets_is_exact_on_a_sliced_key(wary_spark):
     assert_rows(folded.states.select("key", "state.*"), states)
 
 
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_a_hot_meter_deep_below_zero_takes_few_passes(wary_spark, monkeypatch, partitions):
+    rng = random.Random(8)
+    values = [rng.randrange(-300, 1000) for _ in range(20_000)]
+    values[0], values[15_000] = -(9 * 10**9), 9 * 10**9
+    expected, count, total = [], 0, 0
+    for reading_id, value in enumerate(values, 1):
+        count, total = count + 1, total + value
+        if total >= 1000:
+            expected.append((7, reading_id, count, total))
+            count = total = 0
+
+    passes, fold = [], keyed_state._fold
+    monkeypatch.setattr(keyed_state, "_fold", lambda *inputs: passes.append(1) or fold(*inputs))
+    rows = from_records(wary_spark, [(7, v) for v in values], "key int, reading long", "reading_id")
+    with using_settings(wary_spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert_rows(fold_by_key(rows, ["key"], ["reading_id"], sum_and_reset()).outputs, expected)
+    assert len(passes) <= 7
+
+
+@pytest.mark.parametrize("values", [[5, MAX_LONG], [1000, -MAX_LONG, -2]])
+def test_a_meter_that_overflows_fails(values):
+    with pytest.raises(OverflowError):
+        sum_and_reset().advance(None, list(range(len(values))), values)
+    assert sum_and_reset().advance(None, [1, 2], [MAX_LONG] * 2)[1][1] == (2, 1, MAX_LONG)
+
+
 def test_a_key_keeps_its_state_when_its_last_record_is_a_cut_point(wary_spark):
     count = StateLogic(lambda state, _: ((state[0] + 1,), []), ["id"], (0,), "n int", "n int")
     rows = wary_spark.range(64).selectExpr("id div 16 AS key", "id")
@@ -109,8 +139,9 @@ def test_countdown_steps_before_it_tests(spark):
 
 
 def test_rows_still_looping_are_written_apart(wary_spark, tmp_path):
-    endings = run_loop(from_records(wary_spark, [3, 3, 1001], "seed long"), str(tmp_path / "out"))
-    assert_rows(endings, [(3, 3, 0, True), (3, 3, 0, True), (1001, 1000, 1, False)])
+    seeds = [3, 3, 1001, None]
+    endings = run_loop(from_records(wary_spark, seeds, "seed long"), str(tmp_path / "out"))
+    assert_rows(endings, [*[(3, 3, 0, True)] * 2, (1001, 1000, 1, False), (None, 1, None, True)])
     folders = {path.name for path in (tmp_path / "out").glob("f*")}
     assert folders == {"finished=true", "finished=false"}
     with pytest.raises(Exception, match="overflow"):
