@@ -12,7 +12,7 @@ from rillwork.sinks.store import Store, Table, Write
 from rillwork.sources.streams import open_stream
 from rillwork.sources.tables import SCHEMAS, Source, open_table, read_table, table_path
 from rillwork.streaming.job import StreamJob
-from rillwork.streaming.ordering import new_arrivals
+from rillwork.streaming.ordering import split_at_position
 from rillwork.streaming.replay import Crash, Replay
 from rillwork.streaming.state import State
 
@@ -57,13 +57,18 @@ def insert_books_exactly_once(
     """Put each record of a feed that arrives by `feed_id` in `table` or in `refused_books`.
 
     Both tables take a batch in the same commit, so no crash loses a record or stores it twice.
+    A record that comes out of turn is looked up in both, and is loaded if it is in neither.
     """
     store, books = open_store(spark, target), INSERTED.named(table)
 
     def step(batch: DataFrame, state: State) -> list[Write]:
-        records = new_arrivals(batch, state, ["feed_id"]).rows
+        arrivals, behind = split_at_position(batch, state, ["feed_id"])
+        records = arrivals.rows
+        if behind is not None:
+            loaded = store.read(books).select("feed_id").union(store.read(REFUSED).select("feed_id"))
+            records = records.union(materialize(anti_join(behind.distinct(), loaded, ["feed_id"])))
         first = first_per_key(records.where(IS_VALID), ["book_id"], ["feed_id"])
-        inserted = materialize(anti_join(first, store.read(books), books.key))
+        inserted = materialize(anti_join(first, store.read_near(books, records), books.key))
         refused = records.dropDuplicates(["feed_id"]).join(inserted, "feed_id", "anti")
         outcome = F.expr(f"if({IS_VALID}, 'duplicate_key', 'invalid')")
         return [books.append(inserted), REFUSED.append(refused.withColumn("outcome", outcome))]

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from rillwork.jobs.messages.parsing import IS_BAD, IS_GOOD, POSITION, QUARANTINE, parse_messages
 from rillwork.plans.joins import lookup_join
-from rillwork.plans.scratch import materialize_as_table, scratch_folder
+from rillwork.plans.scratch import materialize, materialize_as_table, scratch_folder
 from rillwork.sinks import Target, open_store
 from rillwork.sinks.store import Table, Write
 from rillwork.sources.streams import open_topic
 from rillwork.sources.tables import Source, open_table, read_table, table_path
 from rillwork.streaming.job import StreamJob
+from rillwork.streaming.offsets import unseen_records
 from rillwork.streaming.replay import Crash, Replay
 from rillwork.streaming.state import State
 
@@ -39,12 +40,14 @@ def ingest_messages(
     """
 
     def step(messages: DataFrame, _: State) -> list[Write]:
-        if strict and (bad := parse_messages(messages).where(IS_BAD).first()):
+        parsed = materialize(_parsed(messages))
+        if strict and (bad := parsed.where(IS_BAD).first()):
             raise ValueError(f"{bad.verdict} in partition {bad.partition_no} at {bad.msg_offset}")
-        return _good_and_bad(messages, VALUES.named(table))
+        return _good_and_bad(parsed, VALUES.named(table))
 
+    topic = open_topic(spark, source, in_any_order=True)
     store = open_store(spark, output, APPEND_RETRIES)
-    return StreamJob(open_topic(spark, source), step, store, progress, exactly_once=False)
+    return StreamJob(topic, step, store, progress, exactly_once=False)
 
 
 def ingest_messages_exactly_once(
@@ -52,14 +55,15 @@ def ingest_messages_exactly_once(
 ) -> StreamJob:
     """Store each good message once in `table`, and quarantine each bad one once.
 
-    A redelivery may come at any time, so Spark's state store remembers every position seen.
+    A redelivery may come at any time, so the job keeps one bit for every position seen.
     """
 
-    def step(messages: DataFrame, _: State) -> list[Write]:
-        return _good_and_bad(messages, MESSAGES.named(table))
+    def step(messages: DataFrame, state: State) -> list[Write]:
+        unseen = unseen_records(_parsed(messages), state, POSITION)
+        return _good_and_bad(unseen, MESSAGES.named(table))
 
-    unseen = open_topic(spark, source).select(*POSITION, "payload").dropDuplicates(POSITION)
-    return StreamJob(unseen, step, open_store(spark, output), progress, stateful_source=True)
+    topic = open_topic(spark, source, in_any_order=True)
+    return StreamJob(topic, step, open_store(spark, output), progress)
 
 
 def ingest_until_bad_message(spark: SparkSession, source: Source, output: Target) -> DataFrame:
@@ -109,6 +113,11 @@ def message_ingest_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_until_bad_message(spark, source, scratch_folder(spark, "strict-ingest"))
 
 
-def _good_and_bad(messages: DataFrame, target: Table) -> list[Write]:
-    parsed = parse_messages(messages)
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Parse messages, and keep the payload only of those that will be quarantined."""
+    payload = f"if({IS_BAD}, payload, NULL) AS payload"
+    return parse_messages(messages).selectExpr(*POSITION, "name", "value", "verdict", payload)
+
+
+def _good_and_bad(parsed: DataFrame, target: Table) -> list[Write]:
     return [target.append(parsed.where(IS_GOOD)), QUARANTINE.append(parsed.where(IS_BAD))]

@@ -1,23 +1,24 @@
 """Keyed tables that are kept up to date from a topic.
 
-Each is a streaming aggregate in update mode: Spark pre-aggregates hot names, holds the running
-results and emits the keys that a batch changed. Only those are upserted.
+Hot names are pre-aggregated, and only the keys that a batch changes are upserted.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from rillwork.functions.times import period_start
 from rillwork.jobs.messages.parsing import POSITION, good_messages
 from rillwork.operators.transforms import last_per_key
-from rillwork.operators.windows import tumbling
 from rillwork.sinks import Target, open_store
-from rillwork.sinks.store import Store, Table
+from rillwork.sinks.store import Store, Table, Write
 from rillwork.sources.streams import open_topic
 from rillwork.sources.tables import Source, read_table
 from rillwork.streaming.job import StreamJob
+from rillwork.streaming.offsets import unseen_records
 from rillwork.streaming.replay import Crash, Replay
+from rillwork.streaming.state import State
+from rillwork.streaming.windows import continue_sums
 
 WINDOW = timedelta(seconds=5)
 
@@ -38,28 +39,32 @@ def maintain_totals(
     spark: SparkSession, source: Source, output: Target, progress: str
 ) -> StreamJob:
     """Keep the number of messages and the sum of their values per name, counting each once."""
-    messages = good_messages(open_topic(spark, source)).dropDuplicates(POSITION)
-    totals = messages.groupBy("name").agg(*_count_and_sum())
-    return _upserting(totals, TOTALS, open_store(spark, output), progress)
+    messages = good_messages(open_topic(spark, source, in_any_order=True))
+    return _summing(messages, TOTALS, open_store(spark, output), progress)
 
 
 def maintain_latest(
     spark: SparkSession, source: Source, output: Target, progress: str
 ) -> StreamJob:
     """Keep each name's most recently sent message. Late and repeated ones change nothing."""
-    messages = good_messages(open_topic(spark, source))
-    latest = last_per_key(messages, ["name"], ["sent_at", *POSITION])
-    return _upserting(latest, LATEST, open_store(spark, output), progress)
+    messages = good_messages(open_topic(spark, source, in_any_order=True))
+    return StreamJob(
+        last_per_key(messages, ["name"], ["sent_at", *POSITION]),
+        lambda changed, _: [LATEST.upsert(changed)],
+        open_store(spark, output),
+        progress,
+        output_mode="update",
+        stateful_source=True,
+    )
 
 
 def maintain_window_sums(
     spark: SparkSession, source: Source, output: Target, progress: str, window: timedelta = WINDOW
 ) -> StreamJob:
     """Keep counts and sums per name and window of `sent_at`. A late message revises its window."""
-    messages = good_messages(open_topic(spark, source)).dropDuplicates(POSITION)
-    sums = tumbling(messages, "sent_at", window, ["name"], *_count_and_sum())
-    sums = sums.withColumn("window_start", F.col("window.start"))
-    return _upserting(sums, WINDOW_SUMS, open_store(spark, output), progress)
+    messages = good_messages(open_topic(spark, source, in_any_order=True))
+    windowed = messages.withColumn("window_start", period_start("sent_at", window))
+    return _summing(windowed, WINDOW_SUMS, open_store(spark, output), progress)
 
 
 def message_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,16 +85,10 @@ def message_window_sums_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.run(maintain_window_sums(spark, *replay.locations)).read(WINDOW_SUMS)
 
 
-def _count_and_sum() -> list[Column]:
-    return [F.count("*").alias("messages"), F.sum("value").alias("value_total")]
-
+def _summing(messages: DataFrame, table: Table, store: Store, progress: str) -> StreamJob:
+    def step(batch: DataFrame, state: State) -> list[Write]:
+        unseen = unseen_records(batch, state, POSITION)
+        changed = continue_sums(unseen, state, table.key, messages="1", value_total="value")
+        return [table.upsert(changed)]
 
-def _upserting(aggregate: DataFrame, table: Table, store: Store, progress: str) -> StreamJob:
-    return StreamJob(
-        aggregate,
-        lambda changed, _: [table.upsert(changed)],
-        store,
-        progress,
-        output_mode="update",
-        stateful_source=True,
-    )
+    return StreamJob(messages.select(*POSITION, *table.key, "value"), step, store, progress)

@@ -1,23 +1,31 @@
 """From raw messages to stored rule matches in one job."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rillwork.jobs.messages.parsing import IS_BAD, IS_GOOD, POSITION, QUARANTINE, parse_messages
+from rillwork.jobs.messages.parsing import (
+    ALLOWED_DELAY,
+    IS_BAD,
+    IS_GOOD,
+    POSITION,
+    QUARANTINE,
+    SENDING_ORDER,
+    parse_messages,
+)
 from rillwork.jobs.signals.rules import load_rules, rule_pattern, watched_by
 from rillwork.operators.patterns import Matcher, Outcome
-from rillwork.plans.scratch import materialize
 from rillwork.sinks import Target, open_store
 from rillwork.sinks.store import Table, Write
 from rillwork.sources.streams import open_topic
 from rillwork.sources.tables import Source, read_table, table_path
 from rillwork.streaming.job import StreamJob
-from rillwork.streaming.ordering import Arrivals, new_arrivals
+from rillwork.streaming.offsets import unseen_records
+from rillwork.streaming.ordering import Arrivals, arrivals_within, in_time_order
 from rillwork.streaming.patterns import continue_matching
 from rillwork.streaming.replay import Replay
 from rillwork.streaming.state import State
 
-SENDING_ORDER = ["sent_at", *POSITION]
-
 MATCHES = Table(
     "message_matches",
     "rule_id bigint, partition_no bigint, msg_offset bigint, matched_at timestamp, "
@@ -26,19 +34,26 @@ MATCHES = Table(
 
 
 def match_message_rules(
-    spark: SparkSession, source: Source, output: Target, progress: str, rules: Source
+    spark: SparkSession,
+    source: Source,
+    output: Target,
+    progress: str,
+    rules: Source,
+    allowed_delay: timedelta = ALLOWED_DELAY,
 ) -> StreamJob:
-    """Parse messages that arrive in sending order and match the stored pattern rules on them."""
+    """Parse messages, put them in sending order and match the stored pattern rules on them.
+
+    A partition may lag by `allowed_delay`. Good messages that come later still are set aside.
+    """
     loaded = load_rules(spark, rules).select("rule_id", "signal_name", "expected_value")
     matcher = Matcher(rule_pattern(), ["rule_id"], SENDING_ORDER)
 
     def step(messages: DataFrame, state: State) -> list[Write]:
-        arrivals = new_arrivals(messages.select(*SENDING_ORDER, "payload"), state, SENDING_ORDER)
-        parsed = parse_messages(arrivals.rows)
-        signals = parsed.where(IS_GOOD).selectExpr(
-            *SENDING_ORDER, "name AS signal_name", "value AS signal_value"
-        )
-        watched = Arrivals(materialize(watched_by(signals, loaded)), arrivals.watermark)
+        parsed = unseen_records(parse_messages(messages).drop("message"), state, POSITION)
+        arrivals = arrivals_within(parsed.where(IS_GOOD), state, "sent_at", allowed_delay)
+        due = in_time_order(arrivals, state, "sent_at").rows
+        signals = due.selectExpr(*SENDING_ORDER, "name AS signal_name", "value AS signal_value")
+        watched = Arrivals(watched_by(signals, loaded), arrivals.watermark)
         matches = Outcome.MATCHED.of(continue_matching(watched, state, matcher)).selectExpr(
             "rule_id",
             "start.partition_no",
@@ -46,9 +61,10 @@ def match_message_rules(
             "end.sent_at AS matched_at",
             "bigint(end.signal_value) - start.signal_value AS difference",
         )
-        return [MATCHES.append(matches), QUARANTINE.append(parsed.where(IS_BAD).distinct())]
+        return [MATCHES.append(matches), QUARANTINE.append(parsed.where(IS_BAD))]
 
-    return StreamJob(open_topic(spark, source), step, open_store(spark, output), progress)
+    topic = open_topic(spark, source).select(*SENDING_ORDER, "payload")
+    return StreamJob(topic, step, open_store(spark, output), progress)
 
 
 def message_rule_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,3 +86,16 @@ JOIN good e ON e.name = s.name AND e.value::bigint - r.expected_value <= 2
 QUALIFY 1 = row_number() OVER (
     PARTITION BY r.rule_id, s.partition_no, s.msg_offset
     ORDER BY e.sent_at, e.partition_no, e.msg_offset)"""
+
+MERGED_PARTITIONS = f"""
+WITH {_PARSED},
+sorted AS (
+    SELECT *, CASE
+        WHEN verdict <> 'ok' THEN 'bad'
+        WHEN max(sent_at) OVER (PARTITION BY partition_no ORDER BY msg_offset)
+            > sent_at + INTERVAL 5 SECOND THEN 'late'
+        ELSE 'ordered' END AS outcome
+    FROM messages)
+SELECT partition_no, msg_offset, outcome, name, value, if(outcome = 'ordered', row_number() OVER (
+    PARTITION BY outcome, name ORDER BY sent_at, partition_no, msg_offset), NULL) AS seq_no
+FROM sorted"""

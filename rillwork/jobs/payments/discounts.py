@@ -73,7 +73,7 @@ def discount_until_below_limit(
         return [REPEATED_DISCOUNTS.append(looped)]
 
     entering = (
-        open_stream(spark, source, "payments")
+        open_stream(spark, source, "payments", in_any_order=True)
         .select("payment_id", "price", "discount", "price_limit")
         .dropna()
         .where("discount BETWEEN 0 AND 1")

@@ -3,28 +3,27 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.text import tuple_text
-from rillwork.functions.times import MICROSECOND
 from rillwork.operators.transforms import tokenize
-from rillwork.operators.windows import window_word_counts
+from rillwork.operators.windows import interval_text, window_word_counts
 from rillwork.sinks import Target, open_store
-from rillwork.sinks.store import Table, Write
+from rillwork.sinks.store import Store, Table, Write
 from rillwork.sources.streams import open_lines, open_stream
 from rillwork.sources.tables import Source, read_table
 from rillwork.streaming.job import StreamJob
-from rillwork.streaming.ordering import Arrivals, all_arrivals
 from rillwork.streaming.replay import Replay
 from rillwork.streaming.state import State
-from rillwork.streaming.windows import closed_window_sums, unclosed_counts
+from rillwork.streaming.windows import unclosed_counts
 
 WINDOW = timedelta(seconds=5)
 
 WINDOW_COUNTS = Table(
     "window_counts",
     "window_start timestamp, window_end timestamp, word string, occurrences bigint, printed string",
+    key=["window_start", "word"],
 )
 WORD_COUNTS = Table("word_counts", "word string, occurrences bigint", key=["word"])
 PRINTED_COUNTS = Table("printed_counts", "printed string", text=True)
@@ -36,23 +35,21 @@ def count_words_per_window(
     output: Target,
     progress: str,
     window: timedelta = WINDOW,
-    storage_lag: timedelta = timedelta(0),
+    close_after: timedelta | None = None,
 ) -> StreamJob:
-    """Write each window's final word counts once, as a table and as `(word,3)` lines.
+    """Keep the word counts of each window of `received_at`, and print each once as `(word,3)`.
 
-    `received_at` is the receiver's clock, so lines come in its order. If they reach the folder
-    out of order, `storage_lag` keeps windows open for them. No line is ever dropped: one that
-    comes later still adds a further count for its window.
+    Lines may come in any order. The table is always up to date, and the lines are printed when
+    the input ends. With `close_after`, a window is instead written and printed once the stream is
+    that far beyond it, and lines that come for it after that are left out.
     """
-
-    def step(lines: DataFrame, state: State) -> list[Write]:
-        arrivals = all_arrivals(lines, state, "received_at", storage_lag)
-        words = Arrivals(tokenize(lines), arrivals.watermark)
-        closed = closed_window_sums(words, state, "received_at", window, ["word"], occurrences="1")
-        return _final_counts(closed, F.timestamp_micros("window_start"), window)
-
-    lines = open_stream(spark, source, "text_lines").select("received_at", "line_text")
-    return StreamJob(lines, step, open_store(spark, output), progress)
+    store = open_store(spark, output)
+    lines = open_stream(spark, source, "text_lines", in_any_order=close_after is None)
+    if close_after is None:
+        counts = _flattened(window_word_counts(lines, "received_at", window))
+        return _revising(counts, WINDOW_COUNTS, store, progress)
+    lines = lines.withWatermark("received_at", interval_text(close_after))
+    return _closing(window_word_counts(lines, "received_at", window), store, progress)
 
 
 def count_words_by_wall_clock(
@@ -67,38 +64,26 @@ def count_words_by_wall_clock(
 
     With `plain_text`, the source is a folder of text files or a socket instead of a table.
     """
-    lines = open_lines(spark, source) if plain_text else open_stream(spark, source, "text_lines")
-    lines = lines.select("line_text", F.now().alias("clock"))
-    return StreamJob(
-        window_word_counts(lines.withWatermark("clock", "0 seconds"), "clock", window),
-        lambda closed, _: _final_counts(closed, F.col("window.start"), window),
-        open_store(spark, output),
-        progress,
-        stateful_source=True,
-        held_back=partial(unclosed_counts, name="occurrences"),
-    )
+    if plain_text:
+        lines = open_lines(spark, source)
+    else:
+        lines = open_stream(spark, source, "text_lines", in_any_order=True)
+    lines = lines.select("line_text", F.now().alias("clock")).withWatermark("clock", "0 seconds")
+    return _closing(window_word_counts(lines, "clock", window), open_store(spark, output), progress)
 
 
 def count_words_in_text_files(
     spark: SparkSession, source: Source, output: Target, progress: str
 ) -> StreamJob:
     """Keep a count per word of all text files in a folder, and print them when the input ends."""
-    store = open_store(spark, output)
     words = tokenize(open_lines(spark, source))
     counts = words.groupBy("word").agg(F.count("*").alias("occurrences"))
-
-    def step(changed: DataFrame, state: State) -> list[Write]:
-        if state.input_ended:
-            return [PRINTED_COUNTS.append(_printed(store.read(WORD_COUNTS)))]
-        state.hold_output()
-        return [WORD_COUNTS.upsert(changed)]
-
-    return StreamJob(counts, step, store, progress, output_mode="update", stateful_source=True)
+    return _revising(counts, WORD_COUNTS, open_store(spark, output), progress)
 
 
 def window_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word counts of every 5-second window, from a job that is restarted in an open window."""
-    replay = Replay(read_table(spark, data_dir, "text_lines"), order_by="received_at")
+    """The word counts of every 5-second window, from lines in no order and across a restart."""
+    replay = Replay(read_table(spark, data_dir, "text_lines"))
     return replay.run(count_words_per_window(spark, *replay.locations)).read(WINDOW_COUNTS)
 
 
@@ -113,7 +98,28 @@ def _printed(counts: DataFrame) -> DataFrame:
     return counts.withColumn("printed", tuple_text("word", "occurrences"))
 
 
-def _final_counts(counts: DataFrame, start: Column, window: timedelta) -> list[Write]:
-    end = F.timestamp_micros(F.unix_micros(start) + window // MICROSECOND)
-    counts = _printed(counts).withColumns({"window_start": start, "window_end": end})
-    return [WINDOW_COUNTS.append(counts), PRINTED_COUNTS.append(counts)]
+def _flattened(counts: DataFrame) -> DataFrame:
+    bounds = ["window.start AS window_start", "window.end AS window_end"]
+    return _printed(counts.selectExpr(*bounds, "word", "occurrences"))
+
+
+def _revising(counts: DataFrame, table: Table, store: Store, progress: str) -> StreamJob:
+    """Upsert the counts that each batch changes, and print all of them when the input ends."""
+
+    def step(changed: DataFrame, state: State) -> list[Write]:
+        if state.input_ended:
+            return [PRINTED_COUNTS.append(_printed(store.read(table)))]
+        state.hold_output()
+        return [table.upsert(changed)]
+
+    return StreamJob(counts, step, store, progress, output_mode="update", stateful_source=True)
+
+
+def _closing(counts: DataFrame, store: Store, progress: str) -> StreamJob:
+    """Write and print each window as Spark's watermark closes it, or when the input ends."""
+
+    def step(closed: DataFrame, _: State) -> list[Write]:
+        return [WINDOW_COUNTS.append(_flattened(closed)), PRINTED_COUNTS.append(_printed(closed))]
+
+    still_open = partial(unclosed_counts, name="occurrences")
+    return StreamJob(counts, step, store, progress, stateful_source=True, held_back=still_open)

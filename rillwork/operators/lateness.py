@@ -6,7 +6,7 @@ where the batches fall. A high mark that moves with every record gives one repea
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import MAX_LONG
@@ -19,7 +19,7 @@ def with_lateness(
     arrival: str,
     time: str,
     keys: Sequence[str] = (),
-    opening_mark: int | None = None,
+    opening_mark: int | Column | None = None,
 ) -> DataFrame:
     """Add `high_mark`, the highest time among earlier arrivals, and `late_by`, the gap below it.
 

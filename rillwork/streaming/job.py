@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +17,7 @@ from rillwork.plans.files import SharedPath
 from rillwork.plans.scratch import materialize, scratch_scope
 from rillwork.session import CLEAN_CHECKPOINTS_SETTING, runs_on_one_machine, using_settings
 from rillwork.sinks.folder import FolderStore, StagedCommit
-from rillwork.sinks.store import BatchId, Store, Write
+from rillwork.sinks.store import BatchId, Store, Table, Write
 from rillwork.sources.bounded import no_rows
 from rillwork.streaming.state import State
 
@@ -99,6 +99,15 @@ class StreamJob:
             prepare(state)
             self._commit([], state, BatchId(f"{self._name}-seed", 0))
 
+    @property
+    def set_aside(self) -> Table:
+        """The output table of source rows that came too far out of order to be processed.
+
+        A job that remembers only its position cannot tell those from redeliveries, so it keeps
+        both here.
+        """
+        return Table("set_aside", self.source.schema)
+
     @property
     def _spark(self) -> SparkSession:
         return self.source.sparkSession
@@ -141,7 +150,11 @@ class StreamJob:
         if not self._state_store.holds(batch):
             state = State(self._state_store)
             with scratch_scope():
-                self._commit(self.step(rows, state), state, batch)
+                writes = list(self.step(rows, state))
+                if state.out_of_turn:
+                    _log.warning("batch %d has rows out of order; see the table set_aside", number)
+                    writes.append(self.set_aside.append(reduce(DataFrame.union, state.out_of_turn)))
+                self._commit(writes, state, batch)
             _log.info("committed batch %d of the job in %s", number, self.progress)
 
     def _commit(self, writes: Sequence[Write], state: State, batch: BatchId) -> None:

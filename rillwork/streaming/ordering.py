@@ -1,6 +1,5 @@
 """Order and event time across micro-batches: redeliveries, late records and re-sorting."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -8,13 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.functions.expressions import quoted
 from rillwork.functions.times import END_OF_TIME, Clock
 from rillwork.operators.lateness import with_lateness
+from rillwork.plans.joins import lookup_join
 from rillwork.plans.scratch import materialize
+from rillwork.sources.bounded import from_records
 from rillwork.streaming.state import State
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -24,23 +24,50 @@ class Arrivals:
     watermark: int | None
 
 
-def all_arrivals(rows: DataFrame, state: State, time: str, lag: timedelta) -> Arrivals:
-    """Keep every row, under a watermark that follows the highest time at a distance of `lag`."""
-    if state.input_ended:
-        return Arrivals(rows, END_OF_TIME)
-    clock = Clock.of(rows, time)
-    highest = _raise_highest_time(state, rows.agg(F.max(clock.ticks())).first()[0])
-    return Arrivals(rows, None if highest is None else highest - lag // clock.tick)
+def new_arrivals(rows: DataFrame, state: State, order: Sequence[str]) -> Arrivals:
+    """Admit the rows that continue a stream which arrives in `order`, and set the others aside.
 
+    A row at or before the position reached is a redelivery or has come out of turn. The watermark
+    is the first order column of that position.
+    """
+    arrivals, behind = split_at_position(rows, state, order)
+    state.set_aside(behind)
+    return arrivals
 
-def new_arrivals(rows: DataFrame, state: State, order: Sequence[str]) -> Arrivals:
-    """Drop what earlier batches have covered from a stream that arrives in `order`.
 
-    The position reached is all that needs remembering: a row at or before it is a redelivery.
-    The watermark is the first order column of that position.
+def split_at_position(
+    rows: DataFrame, state: State, order: Sequence[str], time: str | None = None
+) -> tuple[Arrivals, DataFrame | None]:
+    """Return the rows beyond the saved position, and the others if there are any.
+
+    The watermark is the highest `time` admitted so far, by default the first order column.
     """
-    fresh, highest = _advance(rows, state, order, order[0])
-    return Arrivals(fresh, END_OF_TIME if state.input_ended else highest)
+    if state.input_ended:
+        return Arrivals(rows, END_OF_TIME), None
+    position = F.array(*[Clock.of(rows, name).ticks() for name in order])
+    reached = state.values.get("position")
+    is_new = F.lit(True) if reached is None else position > F.lit(reached).cast("array<bigint>")
+    ticks = Clock.of(rows, time or order[0]).ticks()
+    last, latest, n_behind = rows.agg(
+        F.max(F.when(is_new, position)), F.max(F.when(is_new, ticks)), F.count_if(~is_new)
+    ).first()
+    if last is not None:
+        state.values["position"] = last
+    arrivals = Arrivals(rows.where(is_new), _raise_mark(state, "highest_time", latest))
+    return arrivals, rows.where(~is_new) if n_behind else None
+
+
+def arrivals_within(rows: DataFrame, state: State, time: str, delay: timedelta) -> Arrivals:
+    """Admit rows that trail earlier batches by `delay` at most, and set the others aside."""
+    if state.input_ended:
+        return Arrivals(rows, END_OF_TIME)
+    clock, passed = Clock.of(rows, time), state.values.get("watermark")
+    is_in_time = F.lit(True) if passed is None else clock.ticks() >= passed
+    watermark, n_behind = rows.agg(
+        F.max(clock.ticks()) - clock.span(delay), F.count_if(~is_in_time)
+    ).first()
+    state.set_aside(rows.where(~is_in_time) if n_behind else None)
+    return Arrivals(rows.where(is_in_time), _raise_mark(state, "watermark", watermark))
 
 
 def split_late(
@@ -51,50 +78,72 @@ def split_late(
     A record is late if its time is more than `delay` below that of any earlier arrival, so the
     split does not depend on batch boundaries. Records need a time, and copies count once.
     """
-    allowed = delay // Clock.of(rows, time).tick
+    if state.input_ended:
+        return Arrivals(rows, END_OF_TIME), rows
     previous = state.values.get("highest_time")
-    fresh, highest = _advance(rows, state, [arrival], time)
+    fresh, behind = split_at_position(rows, state, [arrival], time)
+    state.set_aside(behind)
+    judged = with_lateness(fresh.rows, arrival, time, opening_mark=previous)
+    return _split_by_lateness(judged.select(*rows.columns, "late_by"), time, fresh.watermark, delay)
+
+
+def split_late_by_partition(
+    rows: DataFrame,
+    state: State,
+    position: Sequence[str],
+    partitions: Sequence[int],
+    time: str,
+    delay: timedelta,
+) -> tuple[Arrivals, DataFrame]:
+    """Do the same within each of the `partitions`, which may lag behind one another.
+
+    `position` names the partition and offset columns. The watermark follows the slowest
+    partition. Rows of other partitions, and those behind their own, are set aside.
+    """
     if state.input_ended:
-        return Arrivals(fresh, END_OF_TIME), fresh
-    judged = materialize(with_lateness(fresh, arrival, time, opening_mark=previous))
-    on_time = judged.where(f"late_by <= {allowed}").select(*rows.columns)
-    late = judged.where(f"late_by > {allowed}").select(*rows.columns)
-    return Arrivals(on_time, None if highest is None else highest - allowed), late
+        return Arrivals(rows, END_OF_TIME), rows
+    partition, offset = position
+    saved = {number: rest for number, *rest in state.values.get("partitions", [])}
+    marks = {number: saved.get(number, (None, None)) for number in partitions}
+    columns = f"{quoted(partition)} bigint, _reached bigint, _highest bigint, _known boolean"
+    known = from_records(rows.sparkSession, [(n, *mark, True) for n, mark in marks.items()], columns)
+    marked = lookup_join(rows, known, [partition], "left")
+    is_new = F.coalesce(F.col(offset) > F.col("_reached"), "_known", F.lit(False))
+
+    latest = F.greatest(Clock.of(rows, time).ticks(), "_highest")
+    moved = marked.groupBy(F.when(is_new, F.col(partition))).agg(F.max(offset), F.max(latest))
+    marks |= {number: mark for number, *mark in moved.collect()}
+    state.set_aside(marked.where(~is_new) if marks.pop(None, None) else None)
+    state.values["partitions"] = [(number, *mark) for number, mark in marks.items()]
+
+    times = [highest for _, highest in marks.values()]
+    slowest = None if None in times else min(times, default=None)
+    judged = with_lateness(marked.where(is_new), offset, time, [partition], F.col("_highest"))
+    return _split_by_lateness(judged.select(*rows.columns, "late_by"), time, slowest, delay)
 
 
 def in_time_order(arrivals: Arrivals, state: State, time: str) -> Arrivals:
     """Hold records back until the watermark has passed them, so that batches follow time order."""
     held = state.read("held_back")
     rows = arrivals.rows if held is None else arrivals.rows.unionByName(held)
-    if state.input_ended or arrivals.watermark is None:
+    if state.input_ended:
         return Arrivals(rows, arrivals.watermark)
-    passed = Clock.of(rows, time).ticks() < arrivals.watermark
+    passed = F.coalesce(Clock.of(rows, time).ticks() < F.lit(arrivals.watermark), F.lit(False))
     state.replace("held_back", rows.where(~passed))
     state.hold_output()
     return Arrivals(rows.where(passed), arrivals.watermark)
 
 
-def _advance(
-    rows: DataFrame, state: State, order: Sequence[str], time: str
-) -> tuple[DataFrame, int | None]:
-    """Return the rows beyond the saved position and the highest time so far, saving both marks."""
-    if state.input_ended:
-        return rows, state.values.get("highest_time")
-    position = F.array(*[Clock.of(rows, name).ticks() for name in order])
-    reached = state.values.get("position")
-    is_new = F.lit(True) if reached is None else position > F.lit(reached).cast("array<bigint>")
-    ticks = Clock.of(rows, time).ticks()
-    last, latest, skipped = rows.agg(
-        F.max(F.when(is_new, position)), F.max(F.when(is_new, ticks)), F.count_if(~is_new)
-    ).first()
-    if skipped:
-        _log.warning("skipped %d rows that were at or before the position reached", skipped)
-    if last is not None:
-        state.values["position"] = last
-    return rows.where(is_new), _raise_highest_time(state, latest)
+def _split_by_lateness(
+    judged: DataFrame, time: str, highest: int | None, delay: timedelta
+) -> tuple[Arrivals, DataFrame]:
+    judged, allowed = materialize(judged), delay // Clock.of(judged, time).tick
+    on_time = judged.where(f"late_by <= {allowed}").drop("late_by")
+    late = judged.where(f"late_by > {allowed}").drop("late_by")
+    return Arrivals(on_time, None if highest is None else highest - allowed), late
 
 
-def _raise_highest_time(state: State, latest: int | None) -> int | None:
+def _raise_mark(state: State, name: str, latest: int | None) -> int | None:
     if latest is not None:
-        state.values["highest_time"] = max(latest, state.values.get("highest_time", latest))
-    return state.values.get("highest_time")
+        state.values[name] = max(latest, state.values.get(name, latest))
+    return state.values.get(name)

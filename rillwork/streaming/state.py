@@ -30,6 +30,7 @@ class State:
         self.values: dict[str, Any] = dict(notes.get("values", {}))
         self.input_ended = input_ended
         self.writes: list[Write] = []
+        self.out_of_turn: list[DataFrame] = []
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -45,6 +46,11 @@ class State:
         """Note that results are waiting in the state for later input, or for its end."""
         self.values["holds_output"] = True
 
+    def set_aside(self, rows: DataFrame | None) -> None:
+        """Have source rows that the step cannot use written with the batch's output."""
+        if rows is not None:
+            self.out_of_turn.append(rows)
+
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame | None:
         """Return a table, or its rows for the keys in `matching`. None if it was never written."""
         if name not in self._tables:

@@ -11,6 +11,7 @@ from rillwork.functions.numbers import floor_to
 from rillwork.functions.times import Clock
 from rillwork.operators.windows import count_windows, running_totals, window_means
 from rillwork.plans.scratch import materialize
+from rillwork.plans.timeline import Timeline
 from rillwork.streaming.ordering import Arrivals
 from rillwork.streaming.state import State
 
@@ -27,8 +28,7 @@ def closed_window_sums(
 ) -> DataFrame:
     """Sum the named terms per key and tumbling window, returning each window once, as it closes.
 
-    `window_start` is in the ticks of the time column. Rows that come for a closed window are not
-    lost: they give a further row, to be added to the first.
+    `window_start` is in the ticks of the time column. Late rows must have been split off.
     """
     clock = Clock.of(arrivals.rows, time)
     width = length // clock.tick
@@ -54,6 +54,30 @@ def unclosed_counts(spark: SparkSession, checkpoint: str, name: str) -> DataFram
     return held.select("key.*", F.col("value.count").alias(name))
 
 
+def continue_sums(
+    rows: DataFrame, state: State, keys: Sequence[str], **terms: Expression
+) -> DataFrame:
+    """Add the named terms to their keys' sums, and return the sums that have changed."""
+    entries = rows.select(*keys, *[as_column(term).alias(name) for name, term in terms.items()])
+    if (opening := state.read("sums", matching=entries)) is not None:
+        entries = entries.unionByName(opening)
+    sums = materialize(entries.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in terms]))
+    state.upsert("sums", sums, keys)
+    return sums
+
+
+def continue_numbering(
+    rows: DataFrame, state: State, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add `seq_no`, which numbers each key's rows from 1 since the stream began."""
+    entries = rows.withColumn("seq_no", F.lit(1))
+    if (opening := state.read("numbers", matching=rows)) is not None:
+        entries = entries.unionByName(opening, allowMissingColumns=True)
+    numbered = materialize(Timeline.of(entries, keys, order).running_sum(seq_no="seq_no").rows)
+    state.upsert("numbers", numbered.groupBy(*keys).agg(F.max("seq_no").alias("seq_no")), keys)
+    return numbered.where(F.col(order[0]).isNotNull())
+
+
 def continue_running_totals(
     rows: DataFrame, state: State, keys: Sequence[str], arrival: str, value: str
 ) -> DataFrame:

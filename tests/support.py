@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rillwork.sinks.folder import FolderStore
 from rillwork.sources.tables import SCHEMAS, table_path
+from rillwork.streaming.state import State
 
 START = datetime(2024, 2, 28, 22, tzinfo=UTC)
 
@@ -49,6 +51,11 @@ def write_parquet(path, table_name, rows):
     pq.write_table(pa.Table.from_struct_array(pa.array(rows, row_type)), path)
 
 
+def saved_state(spark, feed, name):
+    """Read a state table of the job that a feed belongs to."""
+    return State(FolderStore(spark, f"{feed.progress}/state")).read(name)
+
+
 class Feed:
     """The input, output and progress folders of one streaming job."""
 
