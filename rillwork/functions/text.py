@@ -46,11 +46,16 @@ def composite_key(fields: str, known: Collection[str]) -> Column:
     A null value, or a name that is not among the `known` columns, gives an empty segment.
     Colons inside values are not escaped, so different values can give the same key.
     """
+    return F.expr(composite_key_sql(fields, known))
+
+
+def composite_key_sql(fields: str, known: Collection[str]) -> str:
+    """Return `composite_key` as SQL text."""
     values = [
         f"coalesce(CAST({quoted(name)} AS string), '')" if name in known else "''"
         for name in fields.split(",")
     ]
-    return F.expr("concat(" + ", ".join(f"{value}, ':'" for value in values) + ")")
+    return "concat(" + ", ".join(f"{value}, ':'" for value in values) + ")"
 
 
 def tuple_text(*fields: Expression) -> Column:

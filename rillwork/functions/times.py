@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampType
+from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 
 from rillwork.functions.expressions import Expression, as_column, quoted
 from rillwork.functions.numbers import MAX_LONG, floor_to, truncating_divide
@@ -32,26 +32,36 @@ Duration = timedelta | Expression
 class Clock:
     """Reads a time column as integer ticks, so that time arithmetic is exact.
 
-    A timestamp column ticks in microseconds. An integer column holds epoch milliseconds.
+    A timestamp column ticks in microseconds; one without a time zone is read as a plain clock,
+    with no daylight saving. An integer column holds epoch milliseconds.
     """
 
     column: str
     tick: timedelta
+    conversion: str
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Clock":
         """Return the clock that fits the type of `column`."""
         data_type = rows.schema[column].dataType
         if isinstance(data_type, TimestampType):
-            return cls(column, MICROSECOND)
+            return cls(column, MICROSECOND, "unix_micros({})")
+        if isinstance(data_type, TimestampNTZType):
+            seconds = "CAST({} - TIMESTAMP_NTZ '1970-01-01' AS decimal(19,6))"
+            return cls(column, MICROSECOND, f"bigint({seconds} * 1000000)")
         if isinstance(data_type, IntegralType):
-            return cls(column, MILLISECOND)
+            return cls(column, MILLISECOND, "bigint({})")
         raise TypeError(f"{column} must be a timestamp or an integer, not {data_type.typeName()}")
 
+    @property
+    def microseconds(self) -> str:
+        """SQL for the time of the row in microseconds."""
+        return f"({self.conversion.format(quoted(self.column))} * {self.tick // MICROSECOND})"
+
     def ticks(self, record: str | None = None) -> Column:
         """Return the time of the row, or of the struct that the SQL text `record` refers to."""
         time = f"{record}.{quoted(self.column)}" if record else quoted(self.column)
-        return F.expr(f"unix_micros({time})" if self.tick == MICROSECOND else f"bigint({time})")
+        return F.expr(self.conversion.format(time))
 
     def span(self, duration: Duration) -> Column:
         """Return a duration in ticks."""

@@ -1,6 +1,6 @@
 """Frequency counts and alerts over stored actions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +22,11 @@ from rillwork.operators.frequency_rules import (
     SharedCounters,
     rule_alerts,
 )
-from rillwork.operators.rules import RuleSet
+from rillwork.operators.rules import RuleFunction, RuleSet
 from rillwork.plans.scratch import scratch_folder
 from rillwork.sinks import Target, open_store
 from rillwork.sources.bounded import no_rows
-from rillwork.sources.tables import Source, open_table, read_table, table_path
+from rillwork.sources.tables import SCHEMAS, Source, open_table, read_table, table_path
 
 ALERT_THRESHOLD = 100
 CANDIDATE_PERIODS_SECONDS = [60, 3600, 86_400]
@@ -62,14 +62,25 @@ def apply_frequency_rules(
     return alerts.select("rule_id", "action_id", "counter_key", "period_count")
 
 
-def apply_compound_rule(spark: SparkSession, source: Source, rule: str) -> DataFrame:
+def compile_compound_rule(
+    spark: SparkSession, rule: str, functions: Sequence[RuleFunction]
+) -> CompoundRule:
+    """Validate a condition on the fields and counts of actions, or raise `InvalidRule`."""
+    readable = no_rows(spark, SCHEMAS["user_actions"]).select(*READABLE_FIELDS)
+    return CompoundRule.from_text(rule, readable, *functions)
+
+
+def apply_compound_rule(
+    spark: SparkSession, source: Source, rule: str, functions: Sequence[RuleFunction] = ()
+) -> DataFrame:
     """Return the stored actions that meet a condition on their fields and on any counts.
 
     The counts are returned too, numbered in the order in which the rule first names them.
     """
-    actions = open_table(spark, source, "user_actions")
-    compiled = CompoundRule.from_text(rule, no_rows(spark, actions.schema).select(*READABLE_FIELDS))
-    return compiled.alerts(_counted(actions, compiled.count_columns), "action_id")
+    compiled = compile_compound_rule(spark, rule, functions)
+    counted = _counted(open_table(spark, source, "user_actions"), compiled.count_columns)
+    alerts = compiled.alerts(counted, "action_id")
+    return alerts.select("action_id", *compiled.count_columns.values())
 
 
 def compound_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +127,4 @@ def _counted(actions: DataFrame, counts: Iterable[EventCount]) -> DataFrame:
     """Return a row per action and count, with its `period_count`."""
     counters = SharedCounters(counts, READABLE_FIELDS)
     events = counters.fan_out(actions, *actions.columns)
-    return RULE_COUNTER.trailing_counts(events, period_count=counters.period)
+    return RULE_COUNTER.trailing_counts(events, period_count=counters.PERIOD)

@@ -112,6 +112,14 @@ SELECT action_id, {_trailing_count("concat(userid, ':')", 3600)} AS count_1,
     {_trailing_count("concat(ip, ':', userid, ':')", 600)} AS count_3
 FROM actions QUALIFY action_name <> 'browse' AND (count_1 >= 100 OR count_2 - count_3 >= 5)"""
 
+BUSY_KEY_OR_NETWORK_LOGIN_ALERTS = f"""
+WITH {_ACTIONS},
+placed AS (
+    SELECT *, coalesce(regexp_replace(ip, '(?s)^(.*)[.:].*$', '\\1'), '') AS network FROM actions)
+SELECT action_id, {_HOUR_COUNT} AS hour_count, network,
+    {_trailing_count("network", 600)} AS network_count
+FROM placed QUALIFY hour_count >= 100 OR (action_name = 'login' AND network_count >= 30)"""
+
 ACTIVE_KEYS = """
 SELECT grain, date_trunc(grain, received_at) AS period_start, count(*) AS deliveries,
     count(DISTINCT concat(userid, ':', ip, ':', action_name, ':')) AS active_keys

@@ -1,12 +1,18 @@
 """Frequency alerts on a stream of actions that arrives in receiving order."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import MINUTE
-from rillwork.jobs.actions.history import ALERT_THRESHOLD, RULE_COUNTER, load_frequency_rules
+from rillwork.jobs.actions.history import (
+    ALERT_THRESHOLD,
+    RULE_COUNTER,
+    compile_compound_rule,
+    load_frequency_rules,
+)
 from rillwork.jobs.actions.keys import (
     KEY_COUNTER,
     KEY_FIELDS,
@@ -15,11 +21,13 @@ from rillwork.jobs.actions.keys import (
     keyed_actions,
 )
 from rillwork.operators.frequency_rules import (
+    CompoundRule,
     EventCount,
     FrequencyRule,
     SharedCounters,
     rule_alerts,
 )
+from rillwork.operators.rules import RuleFunction
 from rillwork.sinks import Target, open_store
 from rillwork.sinks.store import Table, Write
 from rillwork.sources.streams import open_stream
@@ -32,6 +40,13 @@ from rillwork.streaming.state import State
 
 SEVERE_THRESHOLD = 10_000
 
+NETWORK = RuleFunction(
+    "network", "address", r"regexp_replace(coalesce(address, ''), r'[.:][^.:]*\z', '')"
+)
+BUSY_KEY_OR_NETWORK_LOGIN = """
+    event_count('1','hour',fields('userid,ip,action_name')) >= 100
+    OR (action_name = 'login' AND event_count('10','minute',network(ip)) >= 30)"""
+
 ALERTS = Table(
     "alerts",
     "action_id bigint, received_at timestamp, counter_key string, period_count bigint, "
@@ -113,14 +128,49 @@ def alert_by_rules(
     counters = SharedCounters([rule.count for rule in loaded.values()], READABLE_FIELDS)
 
     def step(actions: DataFrame, state: State) -> list[Write]:
-        arrivals = new_arrivals(actions, state, RECEIVING_ORDER)
-        events = Arrivals(counters.fan_out(arrivals.rows, *RECEIVING_ORDER), arrivals.watermark)
-        counted = continue_trailing_counts(events, state, RULE_COUNTER, counters.period)
-        return [RULE_ALERTS.append(rule_alerts(counted, loaded))]
+        return [RULE_ALERTS.append(rule_alerts(_counted(actions, state, counters), loaded))]
 
     return StreamJob(open_stream(spark, source, "user_actions"), step, store, progress)
 
 
+def alert_by_compound_rule(
+    spark: SparkSession,
+    source: Source,
+    output: Target,
+    progress: str,
+    rule: str,
+    functions: Sequence[RuleFunction] = (),
+) -> StreamJob:
+    """Alert on each action that meets a condition on its fields, counts and the caller's functions.
+
+    The rule is compiled here, so an invalid one raises `InvalidRule` before anything runs.
+    """
+    compiled = compile_compound_rule(spark, rule, functions)
+    counters = SharedCounters(compiled.count_columns, READABLE_FIELDS)
+
+    def step(actions: DataFrame, state: State) -> list[Write]:
+        counted = _counted(actions, state, counters, *READABLE_FIELDS)
+        return [compound_alerts_table(compiled).append(compiled.alerts(counted, "action_id"))]
+
+    actions = open_stream(spark, source, "user_actions")
+    return StreamJob(actions, step, open_store(spark, output), progress)
+
+
+def compound_alerts_table(rule: CompoundRule) -> Table:
+    """Declare the table of a rule's alerts, with each count and what it counted by."""
+    counts = [f"{name} bigint, {name}_key string" for name in rule.count_columns.values()]
+    return Table("compound_alerts", ", ".join(["action_id bigint", *counts]))
+
+
+def compound_rule_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actions of busy keys and the logins from busy networks, across a restart."""
+    replay, rule = _in_receiving_order(spark, data_dir), (BUSY_KEY_OR_NETWORK_LOGIN, [NETWORK])
+    store = replay.run(alert_by_compound_rule(spark, *replay.locations, *rule))
+    return store.read(compound_alerts_table(compile_compound_rule(spark, *rule))).selectExpr(
+        "action_id", "count_1 AS hour_count", "count_2_key AS network", "count_2 AS network_count"
+    )
+
+
 def frequency_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actions that are at least their key's hundredth within an hour, across a restart."""
     replay = _in_receiving_order(spark, data_dir)
@@ -150,6 +200,16 @@ def frequency_rule_set_alerts_stream(spark: SparkSession, data_dir: str) -> Data
     return replay.run(job).read(RULE_ALERTS)
 
 
+def _counted(
+    actions: DataFrame, state: State, counters: SharedCounters, *carried: str
+) -> DataFrame:
+    """Return a row per new action and count, with its `period_count`."""
+    arrivals = new_arrivals(actions, state, RECEIVING_ORDER)
+    copies = counters.fan_out(arrivals.rows, *RECEIVING_ORDER, *carried)
+    events = Arrivals(copies, arrivals.watermark)
+    return continue_trailing_counts(events, state, RULE_COUNTER, counters.PERIOD)
+
+
 def _checked_period(fields: str, period: int, unit: str, threshold: int) -> timedelta:
     return FrequencyRule(EventCount.of(fields, period, unit), threshold).count.period
 

@@ -1,5 +1,7 @@
 """Rules on payments that are given as text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,12 @@ from rillwork.jobs.rule_reports import report_invalid_rules
 from rillwork.operators.rules import (
     IS_DISCOUNT,
     ConditionLanguage,
+    RuleFunction,
     RuleSet,
     verdict_rows,
     with_verdicts,
 )
+from rillwork.plans.scratch import scratch_folder
 from rillwork.sinks import Target, open_store
 from rillwork.sinks.store import Table, Write
 from rillwork.sources.bounded import from_records, no_rows
@@ -24,43 +28,100 @@ from rillwork.streaming.state import State
 READABLE_COLUMNS = ["price", "discount", "price_limit", "channel", "userid"]
 DISCOUNT_RULE = "is_discount(discount, price, price_limit)"
 
+CURRENT_FUNCTIONS = (IS_DISCOUNT,)
+PROPOSED_FUNCTIONS = (
+    RuleFunction("is_discount", IS_DISCOUNT.parameters, "round(discount * price, 2) < price_limit"),
+    RuleFunction("is_premium", "price", "price >= 500"),
+)
+
 HITS = Table("rule_hits", "rule_id bigint, payment_id bigint")
 
 
-def payment_language(spark: SparkSession) -> ConditionLanguage:
-    """Register `is_discount` and return the language of payment rules."""
+def payment_language(
+    spark: SparkSession, functions: Sequence[RuleFunction] = CURRENT_FUNCTIONS
+) -> ConditionLanguage:
+    """Return the language of payment rules, with each function registered under its name."""
     readable = no_rows(spark, SCHEMAS["payments"]).select(*READABLE_COLUMNS)
-    return ConditionLanguage(readable, IS_DISCOUNT)
+    return ConditionLanguage(readable, *functions)
 
 
-def load_payment_rules(spark: SparkSession, rules: Source) -> RuleSet[str]:
+def load_payment_rules(
+    spark: SparkSession, rules: Source, functions: Sequence[RuleFunction] = CURRENT_FUNCTIONS
+) -> RuleSet[str]:
     """Load and validate the payment rules of a table of rule texts."""
     rule_texts = open_table(spark, rules, "rule_texts")
-    return RuleSet.load(rule_texts, "payments", payment_language(spark).compile)
+    return RuleSet.load(rule_texts, "payments", payment_language(spark, functions).compile)
 
 
-def flag_payments(spark: SparkSession, source: Source, rule: str = DISCOUNT_RULE) -> DataFrame:
+def flag_payments(
+    spark: SparkSession,
+    source: Source,
+    rule: str = DISCOUNT_RULE,
+    functions: Sequence[RuleFunction] = CURRENT_FUNCTIONS,
+) -> DataFrame:
     """Return each payment's exact amount and, as `eligible`, the verdict of one rule."""
-    payments = open_table(spark, source, "payments")
-    flagged = with_verdicts(payments, {"eligible": payment_language(spark).compile(rule)})
+    condition = payment_language(spark, functions).compile(rule)
+    flagged = with_verdicts(open_table(spark, source, "payments"), {"eligible": condition})
     return flagged.selectExpr("payment_id", f"{AMOUNT} AS amount", "eligible").distinct()
 
 
 def apply_payment_rules(
-    spark: SparkSession, source: Source, output: Target, progress: str, rules: Source
+    spark: SparkSession,
+    source: Source,
+    output: Target,
+    progress: str,
+    rules: Source,
+    functions: Sequence[RuleFunction] = CURRENT_FUNCTIONS,
 ) -> StreamJob:
     """Compile a table of rules once, then write a hit for each payment and rule that is true."""
-    store, rule_set = open_store(spark, output), load_payment_rules(spark, rules)
+    store, rule_set = open_store(spark, output), load_payment_rules(spark, rules, functions)
     report_invalid_rules(rule_set, store)
 
     def step(payments: DataFrame, _: State) -> list[Write]:
         return [HITS.append(verdict_rows(payments, rule_set.valid).where("verdict"))]
 
-    arriving = open_stream(spark, source, "payments").select("payment_id", *READABLE_COLUMNS)
-    unseen = arriving.dropDuplicates(["payment_id"])
+    arriving = open_stream(spark, source, "payments", in_any_order=True)
+    unseen = arriving.select("payment_id", *READABLE_COLUMNS).dropDuplicates(["payment_id"])
     return StreamJob(unseen, step, store, progress, stateful_source=True)
 
 
+def try_rule_functions(
+    spark: SparkSession,
+    source: Source,
+    rules: Source,
+    report: Target,
+    proposed: Sequence[RuleFunction],
+    current: Sequence[RuleFunction] = CURRENT_FUNCTIONS,
+) -> DataFrame:
+    """List the hits that each stored rule would gain or lose under the `proposed` functions.
+
+    The rules that are invalid under either set are reported, in a table for each.
+    """
+    store, valid = open_store(spark, report), []
+    for name, functions in ("current", current), ("proposed", proposed):
+        rule_set = load_payment_rules(spark, rules, functions)
+        report_invalid_rules(rule_set, store, f"invalid_{name}_rules")
+        valid.append(rule_set.valid)
+
+    # A rule that reads the same under both sets is not evaluated at all.
+    changes = {}
+    for rule_id in sorted({*valid[0], *valid[1]}):
+        before, after = (f"{conditions.get(rule_id, 'false')} IS TRUE" for conditions in valid)
+        if before != after:
+            changes[rule_id] = f"if(({before}) = ({after}), NULL, {after})"
+    payments = open_table(spark, source, "payments").select("payment_id", *READABLE_COLUMNS)
+    changed = verdict_rows(payments, changes).where("verdict IS NOT NULL")
+    effect = "if(verdict, 'gained', 'lost') AS effect"
+    return changed.selectExpr("rule_id", "payment_id", effect).distinct()
+
+
+def payment_rule_function_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits that change if `is_discount` rounds to cents and `is_premium` becomes known."""
+    payments, rules = table_path(data_dir, "payments"), table_path(data_dir, "rule_texts")
+    report = scratch_folder(spark, "rule-report")
+    return try_rule_functions(spark, payments, rules, report, PROPOSED_FUNCTIONS)
+
+
 def discount_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's amount and the verdict of the discount rule, evaluated from its text."""
     return flag_payments(spark, table_path(data_dir, "payments"))

@@ -11,9 +11,9 @@ INVALID_RULES = Table("invalid_rules", "rule_id bigint, rule_text string, proble
 _log = logging.getLogger(__name__)
 
 
-def report_invalid_rules(rule_set: RuleSet, store: Store) -> None:
-    """Keep the skipped rules, each with its problem, in the store's `invalid_rules` table."""
+def report_invalid_rules(rule_set: RuleSet, store: Store, table: str = INVALID_RULES.name) -> None:
+    """Keep the skipped rules, each with its problem, in a table of the store."""
     if rule_set.invalid:
         _log.warning("skipping invalid rules %s", [rule.rule_id for rule in rule_set.invalid])
     problems = from_records(store.spark, rule_set.invalid, INVALID_RULES.columns)
-    store.commit([INVALID_RULES.replace(problems)])
+    store.commit([INVALID_RULES.named(table).replace(problems)])

@@ -7,9 +7,10 @@ in a busy period.
 A task that holds a whole key finds the expired events by looking back. The slices of a hot key,
 and the batches of a stream, cannot look into each other. For them an event is also entered as
 an expiry, at the time when it leaves the period, and the count is the balance of that ledger.
+So it is where keys differ in their period, since looking back would take a frame for each length.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -17,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.expressions import quoted
-from rillwork.functions.times import MICROSECOND, period_start
+from rillwork.functions.numbers import floor_to
+from rillwork.functions.times import MICROSECOND, Clock
 from rillwork.plans.slicing import IS_HOT
 from rillwork.plans.timeline import Timeline
 
-# A length, or lengths by SQL condition where the period differs from key to key.
-Period = timedelta | Mapping[str, timedelta]
+# A length, or SQL for a number of microseconds that differs from key to key.
+Period = timedelta | str
 
 # Ledger entries are ordered by their microsecond `_at`, then by `_lane`: expiries (-1 for the
 # first period, -2 for the second and so on), arrivals (0), and enquiries that only read (1).
@@ -35,7 +37,7 @@ IS_EXPIRY = "_lane < 0"
 class Counter:
     """Says which events share a counter, and that they are ordered by `time`, then `event_id`.
 
-    Every event needs a timestamp. Copies of an event count once.
+    Every event needs a time of a type that `Clock` reads. Copies of an event count once.
     """
 
     keys: Sequence[str]
@@ -58,7 +60,7 @@ class Counter:
         """Add to the rows of another table their key's trailing counts at their own `time`."""
         readings = enquiries.select(
             *self.keys,
-            F.unix_micros(time).alias("_at"),
+            F.expr(Clock.of(enquiries, time).microseconds).alias("_at"),
             F.lit(1).alias("_lane"),
             F.col(row_id).alias(self.event_id),
             F.struct("*").alias("_enquiry"),
@@ -93,8 +95,7 @@ class Counter:
 
         `opening` has a row, with the count so far, for each period that these events continue.
         """
-        start = period_start(F.col(self.time), length)
-        entries = events.withColumns({"period_start": start, "period_count": F.lit(1)})
+        entries = self.with_period_start(events, length).withColumn("period_count", F.lit(1))
         if opening is not None:
             entries = entries.unionByName(opening, allowMissingColumns=True)
         line = Timeline.of(entries, [*self.keys, "period_start"], [self.time, self.event_id])
@@ -123,39 +124,41 @@ class Counter:
             )
         )
 
-    def expiry(self, period: Period) -> str:
+    def with_period_start(self, events: DataFrame, length: timedelta) -> DataFrame:
+        """Add the timestamp `period_start` of the epoch-aligned period that holds each event."""
+        start = floor_to(Clock.of(events, self.time).microseconds, length // MICROSECOND)
+        return events.withColumn("period_start", F.timestamp_micros(start))
+
+    def expiry(self, events: DataFrame, period: Period) -> str:
         """Return SQL for the microsecond at which an event leaves a period."""
-        return f"unix_micros({quoted(self.time)}) + {_by_length(period, '{}L'.format)}"
+        length = period if isinstance(period, str) else f"{period // MICROSECOND}L"
+        return f"{Clock.of(events, self.time).microseconds} + {length}"
 
     def ledger(self, events: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
         """Enter each event as an arrival and as one expiry per period."""
         expiries = " ".join(
-            f"WHEN -{number} THEN {self.expiry(period)}"
+            f"WHEN -{number} THEN {self.expiry(events, period)}"
             for number, period in enumerate(periods.values(), start=1)
         )
-        at = f"CASE _lane {expiries} ELSE unix_micros({quoted(self.time)}) END"
+        at = f"CASE _lane {expiries} ELSE {Clock.of(events, self.time).microseconds} END"
         entries = events.selectExpr("*", f"explode(sequence(0, -{len(periods)})) AS _lane")
         return entries.selectExpr("*", f"{at} AS _at", "1 AS _weight", "true AS _paired")
 
     def balances(self, entries: DataFrame, periods: Mapping[str, Period]) -> Timeline:
         """Run through a ledger, adding each period's balance under the period's name."""
         line = Timeline.of(entries, self.keys, ["_at", "_lane", self.event_id])
+        changes = {
+            name: f"CASE _lane WHEN 0 THEN _weight WHEN -{number} THEN -_weight END"
+            for number, name in enumerate(periods, start=1)
+        }
+        if any(isinstance(period, str) for period in periods.values()):
+            return line.running_sum(**changes)
+
+        def expired_in_sight(period: timedelta) -> str:
+            frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {period // MICROSECOND} PRECEDING"
+            window = f"{line.partitioning} ORDER BY _at {frame}"
+            return f"if({IS_HOT}, 0, count_if({IS_ARRIVAL} AND _paired) OVER ({window}))"
+
+        counts = {name: f"{quoted(name)} - {expired_in_sight(periods[name])}" for name in periods}
         line = line.where(f"{IS_HOT} OR NOT ({IS_EXPIRY} AND _paired IS TRUE)")
-
-        def arrivals_before(microseconds: int) -> str:
-            frame = f"ORDER BY _at RANGE BETWEEN UNBOUNDED PRECEDING AND {microseconds} PRECEDING"
-            return f"count_if({IS_ARRIVAL} AND _paired) OVER ({line.partitioning} {frame})"
-
-        changes, counts = {}, {}
-        for number, (name, period) in enumerate(periods.items(), start=1):
-            changes[name] = f"CASE _lane WHEN 0 THEN _weight WHEN -{number} THEN -_weight END"
-            expired_in_sight = f"if({IS_HOT}, 0, {_by_length(period, arrivals_before)})"
-            counts[name] = f"{quoted(name)} - {expired_in_sight}"
         return line.running_sum(**changes).with_columns(**counts)
-
-
-def _by_length(period: Period, sql_for: Callable[[int], str]) -> str:
-    """Return SQL that applies `sql_for` to the row's period in microseconds."""
-    lengths = {"true": period} if isinstance(period, timedelta) else period
-    cases = [f"WHEN {key} THEN {sql_for(length // MICROSECOND)}" for key, length in lengths.items()]
-    return f"CASE {' '.join(cases)} END" if cases else "NULL"

@@ -3,22 +3,27 @@
 import hashlib
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import MAX_LONG
-from rillwork.functions.text import composite_key
-from rillwork.functions.times import DAY, MILLISECOND, UNITS
-from rillwork.operators.counters import Period
-from rillwork.operators.rules import ConditionLanguage, InvalidRule, with_verdicts
+from rillwork.functions.text import composite_key_sql
+from rillwork.functions.times import DAY, MICROSECOND, MILLISECOND, UNITS
+from rillwork.operators.rules import (
+    ConditionLanguage,
+    InvalidRule,
+    RuleFunction,
+    check_condition,
+    with_verdicts,
+)
 
-COUNT_CALL = re.compile(
+THRESHOLD_RULE = re.compile(
     r"event_count\('(?P<period>[0-9]{1,999})','(?P<unit>[^']*)',fields\('(?P<fields>[^']*)'\)\)"
+    r" >= (?P<threshold>[0-9]{1,999})"
 )
-THRESHOLD_RULE = re.compile(COUNT_CALL.pattern + r" >= (?P<threshold>[0-9]{1,999})")
 
 # Longer than any two timestamps lie apart, yet short enough to add to one in microseconds.
 _ENDLESS = 100_000 * 365 * DAY
@@ -26,10 +31,14 @@ _ENDLESS = 100_000 * 365 * DAY
 
 @dataclass(frozen=True)
 class EventCount:
-    """The number of events within `period` that agree in the comma-separated `fields`."""
+    """The number of events within `period` that agree in `fields`.
+
+    Those are comma-separated names, or with `is_sql` one expression.
+    """
 
     fields: str
     period: timedelta
+    is_sql: bool = False
 
     @classmethod
     def of(cls, fields: str, period: int, unit: str) -> "EventCount":
@@ -42,10 +51,9 @@ class EventCount:
             raise InvalidRule("a field name is empty")
         return cls(fields, min(period, _ENDLESS // UNITS[unit]) * UNITS[unit])
 
-    @classmethod
-    def from_call(cls, call: re.Match) -> "EventCount":
-        """Read a match of `COUNT_CALL`."""
-        return cls.of(call["fields"], int(call["period"]), call["unit"])
+    def key(self, readable: Collection[str]) -> str:
+        """Return SQL for the text that the counted events have in common."""
+        return f"string({self.fields})" if self.is_sql else composite_key_sql(self.fields, readable)
 
     @property
     def counter_id(self) -> int:
@@ -55,28 +63,25 @@ class EventCount:
 
 
 class SharedCounters:
-    """Lets one pass of a `Counter` with the keys `KEYS` compute many different counts."""
+    """Lets one pass of a `Counter` with these `KEYS` and this `PERIOD` compute many counts."""
 
     KEYS = ("counter_key", "counter_id")
+    PERIOD = "counter_period"
 
     def __init__(self, counts: Iterable[EventCount], readable: Collection[str]):
         self._counts = {count.counter_id: count for count in counts}
         self._readable = readable
 
     def fan_out(self, events: DataFrame, *columns: str) -> DataFrame:
-        """Repeat the given columns of each event per distinct count, with its id and key."""
-        keyed = [
-            F.struct(F.expr(f"{counter_id}L"), composite_key(count.fields, self._readable))
+        """Repeat the given columns of each event per distinct count, with its own period only."""
+        copies = ", ".join(
+            f"struct({counter_id}L, {count.key(self._readable)}, {count.period // MICROSECOND}L)"
             for counter_id, count in self._counts.items()
-        ]
-        listed = F.array(*keyed).cast("array<struct<counter_id: bigint, counter_key: string>>")
+        )
+        copy_type = f"struct<counter_id: bigint, counter_key: string, {self.PERIOD}: bigint>"
+        listed = F.expr(f"CAST(array({copies}) AS array<{copy_type}>)")
         return events.select(*columns, F.inline(listed))
 
-    @property
-    def period(self) -> Period:
-        """The period of a fanned-out row."""
-        return {f"counter_id = {key}": count.period for key, count in self._counts.items()}
-
 
 @dataclass(frozen=True)
 class FrequencyRule:
@@ -95,7 +100,8 @@ class FrequencyRule:
         parts = THRESHOLD_RULE.fullmatch(text)
         if not parts:
             raise InvalidRule("not of the form event_count('P','U',fields('F')) >= T")
-        return cls(EventCount.from_call(parts), min(int(parts["threshold"]), MAX_LONG))
+        count = EventCount.of(parts["fields"], int(parts["period"]), parts["unit"])
+        return cls(count, min(int(parts["threshold"]), MAX_LONG))
 
 
 def rule_alerts(counted: DataFrame, rules: Mapping[int, FrequencyRule]) -> DataFrame:
@@ -118,28 +124,54 @@ class CompoundRule:
     count_columns: Mapping[EventCount, str]
 
     @classmethod
-    def from_text(cls, text: str, readable: DataFrame) -> "CompoundRule":
-        """Compile a condition that may call `event_count` wherever a number can stand."""
-        columns: dict[EventCount, str] = {}
+    def from_text(cls, text: str, readable: DataFrame, *functions: RuleFunction) -> "CompoundRule":
+        """Compile a condition that may call `event_count` wherever a number can stand.
 
-        def column_for(call: re.Match) -> str:
-            return columns.setdefault(EventCount.from_call(call), f"count_{len(columns) + 1}")
+        What it counts by may be `fields('a,b')` or any other expression, also of `functions`.
+        """
+        columns: dict[EventCount, str] = {}
 
-        plain = COUNT_CALL.sub(column_for, text)
-        with_counts = readable.withColumns(dict.fromkeys(columns.values(), F.expr("0L")))
-        return cls(ConditionLanguage(with_counts).compile(plain), readable.columns, columns)
+        def column_for(period: str, unit: str, key: str) -> str:
+            if not re.fullmatch("'[0-9]{1,999}'", period):
+                raise InvalidRule(f"not a period: {period}")
+            check_condition(f"({key}) IS NULL", readable)
+            count = EventCount.of("key", int(_unquoted(period)), _unquoted(unit))
+            count = replace(count, fields=key, is_sql=True)
+            return columns.setdefault(count, f"count_{len(columns) + 1}")
+
+        def key_of(names: str) -> str:
+            if not all(_unquoted(names).split(",")):
+                raise InvalidRule("a field name is empty")
+            return composite_key_sql(_unquoted(names), readable.columns)
+
+        counting = RuleFunction("event_count", "period, unit, key", column_for)
+        language = ConditionLanguage(
+            readable, *functions, counting, RuleFunction("fields", "names", key_of)
+        )
+        return cls(language.compile(text, columns.values()), readable.columns, columns)
 
     def __post_init__(self):
         if not self.count_columns:
             raise InvalidRule("the rule counts nothing")
 
     def alerts(self, counted: DataFrame, event_id: str) -> DataFrame:
-        """Gather each event's fanned-out rows, and return its counts if it meets the condition."""
-        counts = [
-            F.expr(f"max(if(counter_id = {count.counter_id}, period_count, NULL)) AS {column}")
+        """Gather each event's fanned-out rows, and return those events that meet the condition.
+
+        Each count comes as `count_<n>`, and what it counted by as `count_<n>_key`.
+        """
+        gathered = {
+            f"{column}{suffix}": f"max(if(counter_id = {count.counter_id}, {source}, NULL))"
             for count, column in self.count_columns.items()
-        ]
+            for suffix, source in (("", "period_count"), ("_key", "counter_key"))
+        }
+        counts = [F.expr(sql).alias(name) for name, sql in gathered.items()]
         fields = [F.max(name).alias(name) for name in self.fields]
         events = counted.groupBy(event_id).agg(*fields, *counts)
         alerting = with_verdicts(events, {"_alerts": self.condition}).where("_alerts")
-        return alerting.select(event_id, *self.count_columns.values())
+        return alerting.select(event_id, *gathered)
+
+
+def _unquoted(literal: str) -> str:
+    if not re.fullmatch("'[^']*'", literal):
+        raise InvalidRule(f"not a plain text: {literal}")
+    return literal[1:-1]

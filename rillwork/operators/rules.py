@@ -1,23 +1,25 @@
 """Business rules that people write as SQL conditions.
 
-Spark parses and runs them. This module registers the functions they may call, keeps their
+Spark parses and runs them. This module expands the functions they may call, keeps their
 decimals exact, and turns away texts that could fail a job or reach beyond their row.
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.operators.exact_arithmetic import ExactArithmetic
 from rillwork.plans.inspection import inserted_casts
 from rillwork.session import using_settings
 
-# Rules become part of the query plan, so their number has to stay small.
-MAX_RULES = 10_000
+# Rules become part of the query plan. This many share one pass over the rows.
+RULES_PER_PASS = 500
 
 # With this setting, arithmetic keeps every decimal place or fails; it never rounds.
 _EXACT_DECIMALS = {"spark.sql.decimalOperations.allowPrecisionLoss": "false"}
@@ -25,12 +27,23 @@ _EXACT_DECIMALS = {"spark.sql.decimalOperations.allowPrecisionLoss": "false"}
 _KEYWORDS = {"and", "or", "not", "like", "null", "true", "false"}
 _TOKEN = re.compile(
     r"""(?P<text>'(?:[^']|'')*')
-      | (?P<number>(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?)
+      | (?P<number>(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d{1,4})?)
       | (?P<symbol>is\s+(?:not\s+)?null\b|<>|[<>!]=|[-+*=<>(),])
       | (?P<name>[a-z_]\w*)
       | (?P<stray>\S)""",
     re.VERBOSE | re.IGNORECASE | re.ASCII,
 )
+_BODY_TOKEN = re.compile(
+    r"""r'[^']*' | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | is\s+(?:not\s+)?null\b
+      | (?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?\w* | \w+ | -> | [<>=!|]+ | \S""",
+    re.VERBOSE | re.IGNORECASE,
+)
+_COMPARISON = re.compile(r"<>|[<>!]?=|[<>]")
+_NULL_TEST = re.compile(r"is\s.*", re.IGNORECASE | re.DOTALL)
+_SEPARATORS = {",", "and", "or", "not", "like", "case", "when", "then", "else", "end"}
+
+# SQL as a list of its tokens, with an inner list for each pair of parentheses.
+_Tokens = list["str | _Tokens"]
 
 Compiled = TypeVar("Compiled")
 
@@ -41,30 +54,29 @@ class InvalidRule(ValueError):
 
 @dataclass(frozen=True)
 class RuleFunction:
-    """A function that rules call by name. Spark inlines its SQL body into their plans."""
+    """A function that rules call by name, with comma-separated `parameters`.
+
+    The `body` is any SQL expression of the parameters, or makes one from the arguments' SQL. It
+    replaces each call, so arguments keep their own types and nothing is rounded on the way in.
+    """
 
     name: str
     parameters: str
-    returns: str
-    body: str
+    body: str | Callable[..., str]
 
-    def register(self, spark: SparkSession) -> None:
-        """Make the function known to the session."""
-        with using_settings(spark, _EXACT_DECIMALS):
-            spark.sql(
-                f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name}({self.parameters}) "
-                f"RETURNS {self.returns} RETURN {self.body}"
-            )
+    def applied_to(self, arguments: list[_Tokens]) -> _Tokens:
+        """Return the body with the arguments in place of the parameters."""
+        names = self.parameters.lower().replace(",", " ").split()
+        if len(arguments) != len(names):
+            raise InvalidRule(f"{self.name} takes {len(names)} arguments")
+        if callable(self.body):
+            return [self.body(*map(_sql_of, arguments))]
+        values = dict(zip(names, arguments))
+        return _nested(values.get(token.lower(), token) for token in _BODY_TOKEN.findall(self.body))
 
 
-# Exact for factors of up to 10 decimal places. A product too large to hold is beyond every
-# limit, so its sign decides.
 IS_DISCOUNT = RuleFunction(
-    name="is_discount",
-    parameters="discount decimal(38,10), price decimal(38,10), price_limit decimal(38,20)",
-    returns="boolean",
-    body="""CASE WHEN price_limit IS NOT NULL THEN coalesce(
-        try_multiply(discount, price) < price_limit, (discount < 0) <> (price < 0)) END""",
+    "is_discount", "discount, price, price_limit", "discount * price < price_limit"
 )
 
 
@@ -89,9 +101,7 @@ class RuleSet(Generic[Compiled]):
     ) -> "RuleSet[Compiled]":
         """Compile the rules meant for one table. A bad rule is set aside, never fatal."""
         wanted = rule_texts.where(F.col("applies_to") == applies_to)
-        rows = wanted.select("rule_id", "rule_text").take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} rules apply to {applies_to}")
+        rows = wanted.select("rule_id", "rule_text").collect()
         valid, invalid = {}, []
         for rule_id, text in sorted(rows, key=lambda row: row.rule_id):
             try:
@@ -112,13 +122,14 @@ class ConditionLanguage:
 
     def __init__(self, readable: DataFrame, *functions: RuleFunction):
         self._readable = readable
-        self._names = {name.lower() for name in readable.columns} | _KEYWORDS
-        for function in functions:
-            function.register(readable.sparkSession)
-            self._names.add(function.name.lower())
+        self._functions = {function.name.lower(): function for function in functions}
+        self._names = {*(name.lower() for name in readable.columns), *self._functions, *_KEYWORDS}
+
+    def compile(self, text: str, counts: Collection[str] = ()) -> str:
+        """Return the condition as Spark SQL, with decimal literals, or raise `InvalidRule`.
 
-    def compile(self, text: str) -> str:
-        """Return the condition as Spark SQL, with decimal literals, or raise `InvalidRule`."""
+        `counts` names further integer columns that function calls may expand to.
+        """
         pieces, in_like_pattern = [], False
         for token in _TOKEN.finditer(text):
             kind, piece = token.lastgroup, token.group()
@@ -128,21 +139,86 @@ class ConditionLanguage:
                 piece = _literally(piece, in_like_pattern)
             pieces.append(f"{piece}BD" if kind == "number" else piece)
             in_like_pattern = piece.lower() == "like" or (in_like_pattern and piece == "(")
-        sql = " ".join(pieces)
-        self._check_types(sql)
+        try:
+            expanded = self._expanded(_nested(pieces))
+            readable = self._readable.selectExpr("*", *(f"0L AS {name}" for name in counts))
+            sql = _sql_of(_made_exact(expanded, ExactArithmetic(readable)))
+            check_condition(sql, readable)
+        except RecursionError as error:
+            raise InvalidRule("nested too deeply") from error
         return f"({sql})"
 
-    def _check_types(self, sql: str) -> None:
-        try:
-            applied = self._readable.selectExpr(f"{sql} AS verdict")
-        except PySparkException as error:
-            raise InvalidRule(f"not well formed: {error.getCondition()}") from error
-        if applied.dtypes != [("verdict", "boolean")]:
-            raise InvalidRule("not a condition")
-        # Spark converts between text, numbers and truth values silently, and fails on the data.
-        for source, target in inserted_casts(applied):
-            if source not in ("void", target) and {source, target} & {"string", "boolean"}:
-                raise InvalidRule(f"{source} is used as {target}")
+    def _expanded(self, tokens: _Tokens) -> _Tokens:
+        expanded, rest = [], (self._expanded(t) if isinstance(t, list) else t for t in tokens)
+        for token in rest:
+            if isinstance(token, str) and (function := self._functions.get(token.lower())):
+                if not isinstance(listed := next(rest, None), list):
+                    raise InvalidRule(f"{token} lacks its arguments")
+                token = function.applied_to(_split(listed, ",".__eq__)[::2] if listed else [])
+            expanded.append(token)
+        return expanded
+
+
+def _made_exact(tokens: _Tokens, arithmetic: ExactArithmetic) -> _Tokens:
+    def ends_operand(token: str) -> bool:
+        is_test = _COMPARISON.fullmatch(token) or _NULL_TEST.fullmatch(token)
+        return bool(is_test) or token.lower() in _SEPARATORS
+
+    inner_first = [_made_exact(t, arithmetic) if isinstance(t, list) else t for t in tokens]
+    parts = [_sql_of(part) for part in _split(inner_first, ends_operand)]
+    for at in range(1, len(parts), 2):
+        left, test, right = parts[at - 1 : at + 2]
+        if _NULL_TEST.fullmatch(test):
+            parts[at - 1] = arithmetic.sign_of(left) or left
+        elif _COMPARISON.fullmatch(test):
+            if sign := arithmetic.sign_of(f"({left}) - ({right})"):
+                parts[at - 1], parts[at + 1] = sign, "0"
+    return [part for part in parts if part]
+
+
+def check_condition(sql: str, readable: DataFrame) -> None:
+    """Raise `InvalidRule` unless the SQL is a well-typed condition on these columns."""
+    try:
+        applied = readable.selectExpr(f"{sql} AS verdict")
+    except PySparkException as error:
+        raise InvalidRule(f"not well formed: {error.getCondition()}") from error
+    if applied.dtypes != [("verdict", "boolean")]:
+        raise InvalidRule("not a condition")
+    # Spark converts between text, numbers and truth values silently, and fails on the data.
+    for source, target in inserted_casts(applied):
+        if source not in ("void", target) and {source, target} & {"string", "boolean"}:
+            raise InvalidRule(f"{source} is used as {target}")
+
+
+def _nested(tokens: Iterable[str | _Tokens]) -> _Tokens:
+    levels: list[_Tokens] = [[]]
+    for token in tokens:
+        if token == "(":
+            levels.append([])
+        elif token != ")":
+            levels[-1].append(token)
+        elif len(levels) > 1:
+            levels[-2].append(levels.pop())
+        else:
+            raise InvalidRule("a parenthesis closes nothing")
+    if len(levels) > 1:
+        raise InvalidRule("a parenthesis is not closed")
+    return levels[0]
+
+
+def _split(tokens: _Tokens, is_separator: Callable[[str], bool]) -> list[_Tokens]:
+    """Return the parts between separators, and at the odd places the separators themselves."""
+    parts: list[_Tokens] = [[]]
+    for token in tokens:
+        if isinstance(token, str) and is_separator(token):
+            parts += [[token], []]
+        else:
+            parts[-1].append(token)
+    return parts
+
+
+def _sql_of(tokens: _Tokens) -> str:
+    return " ".join(f"({_sql_of(t)})" if isinstance(t, list) else t for t in tokens)
 
 
 def _literally(literal: str, is_like_pattern: bool) -> str:
@@ -159,6 +235,13 @@ def with_verdicts(rows: DataFrame, verdicts: Mapping[str, str]) -> DataFrame:
 
 def verdict_rows(rows: DataFrame, conditions: Mapping[int, str]) -> DataFrame:
     """Repeat each row for every rule, with its `rule_id` and three-valued `verdict`."""
+    rules = list(conditions.items())
+    firsts = range(0, max(len(rules), 1), RULES_PER_PASS)
+    groups = (dict(rules[first : first + RULES_PER_PASS]) for first in firsts)
+    return reduce(DataFrame.union, (_verdict_rows(rows, group) for group in groups))
+
+
+def _verdict_rows(rows: DataFrame, conditions: Mapping[int, str]) -> DataFrame:
     rule_ids = F.lit(list(conditions)).cast("array<bigint>")
     listed = f"CAST(array({', '.join(conditions.values())}) AS array<boolean>)"
     verdicts = with_verdicts(rows, {"_verdicts": listed}).select(

@@ -21,11 +21,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def inserted_casts(rows: DataFrame) -> Iterator[tuple[str, str]]:
-    """Yield the source and target type of each cast in the plan, implicit ones included."""
+    """Yield the source and target type of each cast that Spark has added to the plan by itself."""
+    cast = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.expressions.Cast")
+    written = cast.USER_SPECIFIED_CAST()
     for operator in _descend(rows._jdf.queryExecution().analyzed()):
         for expression in _items(operator.expressions()):
             for node in _descend(expression):
-                if node.nodeName() == "Cast":
+                if node.nodeName() == "Cast" and node.getTagValue(written).isEmpty():
                     yield node.child().dataType().typeName(), node.dataType().typeName()
 
 

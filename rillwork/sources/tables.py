@@ -7,7 +7,12 @@ SCHEMAS = {
         "book_id bigint, title string, authors string, pub_year int, create_at timestamp_ntz"
     ),
     "book_feed": "feed_id bigint, book_id bigint, title string, authors string, pub_year int",
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string",
     "keyed_readings": "reading_id bigint, meter_id bigint, reading bigint",
+    "pattern_rule_changes": (
+        "change_id bigint, rule_id bigint, changed_at timestamp, deleted boolean, "
+        "signal_name string, expected_value int, within_ms bigint"
+    ),
     "pattern_rules": (
         "rule_id bigint, signal_name string, expected_value int, within_ms bigint, "
         "created_at timestamp"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import floor_to
-from rillwork.functions.times import MICROSECOND
+from rillwork.functions.times import MICROSECOND, Clock
 from rillwork.operators.counters import IS_ARRIVAL, IS_EXPIRY, Counter, Period
 from rillwork.plans.scratch import materialize
 from rillwork.streaming.ordering import Arrivals
@@ -26,10 +26,10 @@ def continue_trailing_counts(
     the expiries that have fallen due and rewrites only the balances that it changes, so it never
     sorts the whole period again.
 
-    A `granularity` puts saved expiries off to the next multiple of it. A key then needs one row
-    per multiple, however busy it is, and an event may be counted for up to that much too long.
+    A `granularity` puts saved expiries off to the next multiple of it. A key then needs about one
+    row per multiple, however busy it is, and an event may be counted for that much too long.
     """
-    rows, now, periods = arrivals.rows, arrivals.watermark, {"period_count": period}
+    rows, now, periods = arrivals.rows, _now(arrivals, counter), {"period_count": period}
     if now is None:
         return counter.trailing_counts(rows, **periods)
 
@@ -40,10 +40,11 @@ def continue_trailing_counts(
     ledger = materialize(ledger.where(f"{IS_ARRIVAL} OR _paired IS NULL"))
     counted = ledger.where("_paired")
 
-    expiries = counted.withColumns({"_at": F.expr(counter.expiry(period)), "_lane": F.lit(-1)})
+    expiry = counter.expiry(rows, period)
+    expiries = counted.withColumns({"_at": F.expr(expiry), "_lane": F.lit(-1)})
     _log_expiries(expiries.where(f"_at > {now}"), state, counter, now, granularity)
     remaining = f"""CASE
-        WHEN _paired THEN int({counter.expiry(period)} > {now})
+        WHEN _paired THEN int({expiry} > {now})
         WHEN {IS_EXPIRY} THEN -_weight
         ELSE _weight END"""
     balances = ledger.groupBy(*counter.keys).agg(F.expr(f"sum({remaining}) AS _weight"))
@@ -54,15 +55,22 @@ def continue_trailing_counts(
 def continue_fixed_periods(
     arrivals: Arrivals, state: State, counter: Counter, length: timedelta, threshold: int
 ) -> DataFrame:
-    """Return the counts of the periods that were open during this batch, and keep the last one."""
-    opening = state.read("periods")
-    periods = materialize(counter.fixed_periods(arrivals.rows, length, threshold, opening))
-    if arrivals.watermark is not None:
-        is_open = F.unix_micros("period_start") > arrivals.watermark - length // MICROSECOND
-        state.replace("periods", periods.where(is_open))
+    """Return the counts of the keys and periods that this batch changes, and save only those."""
+    rows, key = arrivals.rows, [*counter.keys, "period_start"]
+    opening = state.read("periods", matching=counter.with_period_start(rows, length))
+    periods = materialize(counter.fixed_periods(rows, length, threshold, opening))
+    if (now := _now(arrivals, counter)) is not None:
+        is_open = F.unix_micros("period_start") > now - length // MICROSECOND
+        state.upsert("periods", periods.where(is_open), key, retain=is_open)
     return periods
 
 
+def _now(arrivals: Arrivals, counter: Counter) -> int | None:
+    """Return the watermark in microseconds."""
+    tick = Clock.of(arrivals.rows, counter.time).tick // MICROSECOND
+    return None if arrivals.watermark is None else arrivals.watermark * tick
+
+
 def _carried_entries(rows: DataFrame, state: State, counter: Counter, now: int) -> list[DataFrame]:
     """Return the expiries that have fallen due, and the balances of all keys that will change."""
     if (logged := state.read("expiries")) is None:
@@ -77,13 +85,17 @@ def _log_expiries(
 ) -> None:
     moment, event_id = [*counter.keys, "_at", "_lane"], counter.event_id
     coming, to_come = coming.select(*moment, event_id, "_weight"), F.col("_at") > now
-    state.values["expired_until"] = now
+    before, state.values["expired_until"] = state.values.get("expired_until", now), now
     if granularity is None:
         state.append("expiries", coming, retain=to_come)
         return
+
+    # Batches append their expiries, and only the first one after each multiple merges the log.
     step = granularity // MICROSECOND
     coming = coming.withColumn("_at", floor_to(f"_at + {step - 1}", step))
-    if (logged := state.read("expiries")) is not None:
-        coming = coming.unionByName(logged.where(to_come))
     merged = [F.max(event_id).alias(event_id), F.sum("_weight").alias("_weight")]
-    state.replace("expiries", coming.groupBy(*moment).agg(*merged))
+    if before // step == now // step:
+        state.append("expiries", coming.groupBy(*moment).agg(*merged), retain=to_come)
+    else:
+        coming = coming.unionByName(state.read("expiries").where(to_come))
+        state.replace("expiries", coming.groupBy(*moment).agg(*merged))

@@ -4,7 +4,7 @@ All names, addresses, phone numbers and corrupted payloads here are made up for
 """
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from rillwork.sources.tables import SCHEMAS, table_path
@@ -29,6 +29,16 @@ FREQUENCY_RULES = [
     "event_count('1','week',fields('ip')) >= 5",
     None,
 ]
+# Each of these needs more than 38 digits, or 10 decimal places, for some payment.
+PAYMENT_RULES = [
+    "is_discount(discount * discount, price, price * discount * discount)",
+    "is_discount(0.99999999999, price, price)",
+    "is_discount(discount, price, price * price)",
+    "price * price * price > 0",
+    "price * price * price < price * price * price + price_limit * 1e-45",
+    "is_discount(-price * price, price * discount, 1e47 - 0.005)",
+    "is_discount(discount, price, 22.05)",
+]
 
 
 def write_tables(folder, tables):
@@ -48,6 +58,7 @@ def write_awkward_tables(folder, seed=1):
         "trade_events": _trades(rng),
         "signal_events": _signals(rng),
         "payments": _payments(rng),
+        "events": _shop_events(random.Random(seed)),
         "book_feed": [(i, _mostly(rng, 1, [None, *range(2, 30)]), *_book(rng)) for i in range(150)],
     }
     tables = {name: with_copies(rng, rows) for name, rows in redelivered.items()}
@@ -63,7 +74,19 @@ def write_awkward_tables(folder, seed=1):
         (6, None, 1, None, at(0)),
         (7, "unheard", 1, None, at(10**6)),
     ]
+    tables["pattern_rule_changes"] = [
+        (1, 1, at(50), False, "a", 0, None),
+        (2, 1, at(100), True, None, None, None),
+        (2, 1, at(100), True, None, None, None),
+        (3, 1, at(100), False, "b", 4, None),
+        (4, 4, at(30.0005), True, "a", 1, None),
+        (5, 4, at(120), False, "a", 3, 2000),
+        (6, 8, at(20), True, None, None, None),
+        (7, 9, at(170), False, "a", 9, None),
+        (8, 2, at(10), False, "b", 5, None),
+    ]
     tables["rule_texts"] = [(i, "user_actions", text) for i, text in enumerate(FREQUENCY_RULES)]
+    tables["rule_texts"] += [(i, "payments", text) for i, text in enumerate(PAYMENT_RULES, 100)]
     return write_tables(folder, tables)
 
 
@@ -154,6 +177,17 @@ def _payments(rng):
     ]
 
 
+def _shop_events(rng):
+    """Ids repeat, and the times lie around a night in which many places change their clocks."""
+    kinds = ["view", "view", "click", "purchase", "View", None]
+    times = [datetime(2024, 3, 8, 2, 30) + timedelta(hours=6 * n) for n in range(120)]
+    times += [None, *(time - timedelta(microseconds=1) for time in times[:40])]
+    return [
+        (rng.randrange(9), rng.choice(times), _mostly(rng, 1, [None, 2, 3]), rng.choice(kinds))
+        for _ in range(400)
+    ]
+
+
 def _book(rng):
     texts = [None, "", "x" * 100, "x" * 100 + " ", "😀" * 100, " Ann ,, Bo,Ann, "]
     return _mostly(rng, "Title", texts), _mostly(rng, "Ann", texts), _mostly(rng, 2019, [None, -1])

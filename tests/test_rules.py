@@ -1,16 +1,20 @@
 """Rules given as text: what is accepted, and that verdicts are exact."""
 
+from collections import Counter
 from datetime import timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import duckdb
 import pytest
 
 from rillwork.jobs.actions.history import apply_compound_rule
+from rillwork.jobs.actions.streams import NETWORK
 from rillwork.jobs.payments import text_rules
 from rillwork.jobs.rule_reports import INVALID_RULES
+from rillwork.operators import rules as rule_language
 from rillwork.operators.frequency_rules import EventCount, FrequencyRule
 from rillwork.operators.rules import ConditionLanguage, InvalidRule, RuleFunction, verdict_rows
+from rillwork.sinks import open_store
 from rillwork.sources.bounded import from_records
 from rillwork.sources.tables import SCHEMAS
 from tests.support import Feed, assert_rows, at, run_sql, tuples
@@ -34,6 +38,8 @@ VERDICTS = {
     "userid = 'o''k\\' AND userid LIKE '%\\'": True,
     "userid IS NOT NULL AND (price > NULL OR false)": None,
     "channel LIKE NULL": None,
+    "price * 1e40 + 1e-40 > 18e41 AND NOT price * 1e40 IS NULL": True,
+    "price * price * price * NULL > 0": None,
     "'${env:PATH}' LIKE '_{env:PATH}'": True,
 }
 INVALID_TEXTS = [
@@ -81,7 +87,7 @@ def test_texts_outside_the_language_are_refused(spark, text):
 
 def test_rules_can_call_a_function_of_the_caller(spark):
     rows = from_records(spark, [3, 4], "n int")
-    language = ConditionLanguage(rows, RuleFunction("is_even", "n int", "boolean", "n % 2 = 0"))
+    language = ConditionLanguage(rows, RuleFunction("is_even", "n", "n % 2 = 0"))
     verdicts = verdict_rows(rows, {7: language.compile("is_even(n + 1)")})
     assert_rows(verdicts, [(3, 7, True), (4, 7, False)])
 
@@ -114,6 +120,63 @@ def test_stored_rules_agree_with_duckdb(spark, sample_dir):
     assert_rows(text_rules.payment_rule_hits_stream(spark, sample_dir), hits)
 
 
+def exact_verdicts(price, discount, limit, cents=False):
+    """Work out the awkward tables' payment rules in Python."""
+
+    def below(*values, formula):
+        return None if None in values else bool(formula())
+
+    def product(a, b):
+        return (a * b).quantize(Decimal("0.01"), ROUND_HALF_UP) if cents else a * b
+
+    p, d, huge = price, discount, Decimal("9" * 47 + ".995")
+    with localcontext(prec=200):
+        return [
+            below(p, d, formula=lambda: product(d * d, p) < p * d * d),
+            below(p, formula=lambda: product(Decimal("0.99999999999"), p) < p),
+            below(p, d, formula=lambda: product(d, p) < p * p),
+            below(p, formula=lambda: p**3 > 0),
+            below(p, limit, formula=lambda: limit > 0),
+            below(p, d, formula=lambda: product(-p * p, p * d) < huge),
+            below(p, d, formula=lambda: product(d, p) < Decimal("22.05")),
+        ]
+
+
+def test_rules_beyond_38_digits_equal_python_in_any_groups(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(rule_language, "RULES_PER_PASS", 3)
+    sql = "SELECT DISTINCT payment_id, price, discount, price_limit FROM payments"
+    payments = tuples(run_sql(awkward_dir, sql))
+
+    def verdicts(cents):
+        return {
+            (rule_id, payment_id): verdict
+            for payment_id, *values in payments
+            for rule_id, verdict in enumerate(exact_verdicts(*values, cents), 100)
+        }
+
+    current, proposed = verdicts(False), verdicts(True)
+    tally = Counter((rule_id, verdict) for (rule_id, _), verdict in current.items())
+    counts = [(n, True, tally[n, True], tally[n, False], tally[n, None]) for n in range(100, 107)]
+    assert_rows(text_rules.payment_rule_backtest(spark, awkward_dir), counts)
+    hits = [pair for pair, verdict in current.items() if verdict]
+    assert_rows(text_rules.payment_rule_hits_stream(spark, awkward_dir), hits)
+    changed = [(*k, "gained" if v else "lost") for k, v in proposed.items() if v != current[k]]
+    assert {effect for *_, effect in changed} == {"gained", "lost"}
+    assert_rows(text_rules.payment_rule_function_trial(spark, awkward_dir), changed)
+
+
+def test_a_trial_reports_the_rules_that_only_one_set_knows(spark, tmp_path):
+    texts = [(1, "payments", "is_premium(price * 3)"), (2, "payments", "is_discount(1, 1, 2)")]
+    rules = from_records(spark, texts, SCHEMAS["rule_texts"])
+    payments = from_records(spark, [PAYMENT] * 2, SCHEMAS["payments"])
+    proposed = text_rules.PROPOSED_FUNCTIONS[1:]
+    changes = text_rules.try_rule_functions(spark, payments, rules, str(tmp_path), proposed)
+    assert_rows(changes, [(1, 1, "gained"), (2, 1, "lost")])
+    for name, rule_id in ("current", 1), ("proposed", 2):
+        report = open_store(spark, str(tmp_path)).read(INVALID_RULES.named(f"invalid_{name}_rules"))
+        assert_rows(report.select("rule_id"), [(rule_id,)])
+
+
 def test_a_job_without_valid_rules_reports_them_and_runs(spark, tmp_path):
     texts = [(1, "payments", None), (2, "payments", "tier = 3"), (3, "refunds", "price > 0")]
     rules = from_records(spark, texts, SCHEMAS["rule_texts"])
@@ -156,3 +219,14 @@ def test_counts_can_stand_anywhere_in_a_compound_rule(spark):
     for text in ("ip = 'here'", f"{minute} + 1", f"{minute} = ip"):
         with pytest.raises(InvalidRule):
             apply_compound_rule(spark, actions, text)
+
+
+def test_a_count_can_go_by_a_function_of_the_caller(spark):
+    addresses = ["10.0.0.1", "10.0.0.2", "10.0.0:9", "10.0.1.1", None, ":1"]
+    taps = [(n, at(n), None, "u", address, None, "tap") for n, address in enumerate(addresses)]
+    actions = from_records(spark, taps, SCHEMAS["user_actions"])
+    rule = "event_count('1', 'hour', network(ip)) > 1"
+    assert_rows(apply_compound_rule(spark, actions, rule, [NETWORK]), [(1, 2), (2, 3), (5, 2)])
+    for text in rule, "event_count('1','hour',ip + 1) > 1", "event_count(1,'hour',ip) > 1":
+        with pytest.raises(InvalidRule):
+            apply_compound_rule(spark, actions, text)
