@@ -70,14 +70,14 @@ def placed_trades(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return trades.select(*ACCOUNT, *TIME_ORDER, "trade_type", *columns)
 
 
-def flatten_matches(matches: DataFrame, matcher: Matcher) -> DataFrame:
+def flatten_matches(matches: DataFrame, matcher: Matcher, *carried: str) -> DataFrame:
     """Reduce matches to their pattern and account, and the id and price of each stage's trade."""
     fields = [
         f"`{name}`.{field} AS `{name}_{suffix}`"
         for name in matcher.stage_names
         for field, suffix in (("event_id", "id"), ("price", "price"))
     ]
-    return matches.selectExpr("pattern", *ACCOUNT, *fields)
+    return matches.selectExpr("pattern", *ACCOUNT, *fields, *carried)
 
 
 def event_ids(pattern: Pattern) -> list[str]:

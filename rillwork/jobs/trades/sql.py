@@ -141,6 +141,25 @@ SELECT account_id, event_id AS sell_id, if(buy IS NULL, 'timeout', 'matched') AS
     buy.event_id AS buy_id, coalesce(buy.event_time, event_time + INTERVAL 5 SECOND) AS decided_at
 FROM paired"""
 
+SELL_SELL_BUY_DECISIONS = f"""
+WITH {_TRADES},
+kept AS (SELECT * FROM placed QUALIFY us >= max(us) OVER (ORDER BY event_id) - 60000000),
+followed AS (
+    SELECT *, lead(struct_pack(us, event_id, trade_type))
+        OVER (PARTITION BY account_id ORDER BY n) AS sequel
+    FROM kept QUALIFY trade_type = 'sell'),
+paths AS (
+    SELECT *, lead(struct_pack(us, event_id)) OVER account AS m, lead(sequel) OVER account AS e
+    FROM followed WINDOW account AS (PARTITION BY account_id ORDER BY n)),
+seen AS (
+    SELECT *, if(pattern = 'untimed' OR m.us - us < 5000000, m.event_id, NULL) AS middle_id,
+        if(pattern = 'untimed' OR e.us - us < 5000000, e.event_id, NULL) AS end_id
+    FROM (SELECT *, unnest(['timed', 'untimed']) AS pattern FROM paths))
+SELECT pattern, account_id, event_id AS start_id, middle_id, end_id,
+    if(end_id IS NULL, 'timeout', 'matched') AS outcome,
+    if(end_id IS NULL AND pattern = 'timed', event_time + INTERVAL 5 SECOND, NULL) AS expired_at
+FROM seen WHERE end_id IS NULL OR e.trade_type = 'buy'"""
+
 DELAY_LOSSES = f"""
 WITH {_TRADES},
 lateness AS (

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillwork.functions.times import MINUTE, Clock
 from rillwork.jobs.trades.patterns import (
     ACCOUNT,
     CHURN,
@@ -39,6 +40,8 @@ ACCOUNT_PATTERNS = {
     "strict": _SELL.next("second", IS_BUY),
     "followed": _SELL.followed_by("second"),
 }
+_SELL_SELL_BUY = Pattern.begin("start", IS_SELL).followed_by("middle", IS_SELL).next("end", IS_BUY)
+TIMED_AND_UNTIMED = {"timed": _SELL_SELL_BUY.within(QUICKLY), "untimed": _SELL_SELL_BUY}
 
 _DECISION = "account_id bigint, sell_id bigint, outcome string, buy_id bigint, decided_at timestamp"
 MATCHED_SELLS = Table("matched_sells", _DECISION)
@@ -52,6 +55,11 @@ def matches_table(matcher: Matcher) -> Table:
     return Table("trade_matches", ", ".join(["pattern string, account_id bigint", *stages]))
 
 
+def timeouts_table(matcher: Matcher) -> Table:
+    """Declare the table of unfinished attempts. `expired_at` is null for an untimed pattern."""
+    return Table("trade_timeouts", f"{matches_table(matcher).columns}, expired_at timestamp")
+
+
 def match_trades(
     spark: SparkSession,
     source: Source,
@@ -75,6 +83,36 @@ def match_trades(
     return StreamJob(trades, step, open_store(spark, output), progress)
 
 
+def decide_trade_patterns(
+    spark: SparkSession,
+    source: Source,
+    output: Target,
+    progress: str,
+    patterns: Mapping[str, Pattern],
+    allowed_delay: timedelta = ALLOWED_DELAY,
+) -> StreamJob:
+    """Write the matches and timeouts of any patterns, though times are out of order.
+
+    Trades arrive by `event_id` and are put back in time order; those that lag by more than
+    `allowed_delay` go to a table of their own. A timeout shows the stages that it reached.
+    Attempts that are still waiting when the input ends time out then.
+    """
+    matcher = per_account(patterns)
+
+    def step(batch: DataFrame, state: State) -> list[Write]:
+        attempts, late = _resorted_attempts(batch, state, matcher, allowed_delay)
+        deadline = F.timestamp_micros(matcher.deadline(Clock.of(batch, "event_time")))
+        timeouts = Outcome.TIMEOUT.of(attempts).withColumn("expired_at", deadline)
+        return [
+            matches_table(matcher).append(flatten_matches(Outcome.MATCHED.of(attempts), matcher)),
+            timeouts_table(matcher).append(flatten_matches(timeouts, matcher, "expired_at")),
+            LATE_TRADES.append(late),
+        ]
+
+    trades = open_stream(spark, source, "trade_events").where(IS_PLACED)
+    return StreamJob(trades, step, open_store(spark, output), progress)
+
+
 def decide_sells(
     spark: SparkSession,
     source: Source,
@@ -90,8 +128,7 @@ def decide_sells(
     matcher = per_account(SELL_THEN_QUICK_BUY)
 
     def step(batch: DataFrame, state: State) -> list[Write]:
-        on_time, late = split_late(batch, state, "event_id", "event_time", allowed_delay)
-        attempts = continue_matching(in_time_order(on_time, state, "event_time"), state, matcher)
+        attempts, late = _resorted_attempts(batch, state, matcher, allowed_delay)
         decided_at = F.coalesce("buy.event_time", F.col("sell.event_time") + QUICKLY)
         decisions = attempts.withColumn("decided_at", decided_at).selectExpr(
             *ACCOUNT, *event_ids(SELL_THEN_QUICK_BUY), "outcome", "decided_at"
@@ -132,6 +169,26 @@ def sell_matches_and_timeouts_stream(spark: SparkSession, data_dir: str) -> Data
     return store.read(MATCHED_SELLS).union(store.read(TIMED_OUT_SELLS))
 
 
+def custom_pattern_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match and timeout of two sells and a buy, timed and untimed, across a restart."""
+    replay = Replay(read_table(spark, data_dir, "trade_events"), order_by="event_id")
+    store = replay.run(decide_trade_patterns(spark, *replay.locations, TIMED_AND_UNTIMED, MINUTE))
+    matcher = per_account(TIMED_AND_UNTIMED)
+    matches = store.read(matches_table(matcher)).withColumn("outcome", F.lit("matched"))
+    timeouts = store.read(timeouts_table(matcher)).withColumn("outcome", F.lit("timeout"))
+    return matches.unionByName(timeouts, allowMissingColumns=True).select(
+        "pattern", *ACCOUNT, "start_id", "middle_id", "end_id", "outcome", "expired_at"
+    )
+
+
+def _resorted_attempts(
+    batch: DataFrame, state: State, matcher: Matcher, allowed_delay: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """Return the attempts that the trades on time advance, and the late trades."""
+    on_time, late = split_late(batch, state, "event_id", "event_time", allowed_delay)
+    return continue_matching(in_time_order(on_time, state, "event_time"), state, matcher), late
+
+
 def _account_matcher(patterns: Mapping[str, Pattern], in_event_time: bool) -> Matcher:
     return per_account(patterns) if in_event_time else in_arrival_order(patterns, ACCOUNT)
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.functions.expressions import quoted
 from rillwork.functions.times import END_OF_TIME, Clock
 from rillwork.operators.patterns.definition import Pattern
 from rillwork.operators.patterns.paths import Outcome, event_at, verdict
@@ -66,6 +67,16 @@ class Matcher:
         """Reduce a result of `advance` to what its next call needs."""
         return Outcome.WAITING.of(attempts).select(*self.keys, "pattern", "_path")
 
+    def deadline(self, clock: Clock) -> Column:
+        """Return the tick at which an attempt runs out of time, or null if it has no bound."""
+
+        def deadline_of(pattern: Pattern) -> Column:
+            if pattern.bound is None:
+                return F.lit(None).cast("bigint")
+            return clock.ticks(quoted(pattern.names[0])) + clock.span(pattern.bound)
+
+        return self._by_pattern(deadline_of)
+
     def list_events(self, matches: DataFrame) -> DataFrame:
         """Return one row per event of each match: `pattern`, `first_event`, `stage`, `event`."""
         first = self._by_pattern(lambda pattern: F.col(pattern.names[0]))

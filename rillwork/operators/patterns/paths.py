@@ -65,16 +65,14 @@ def verdict(pattern: Pattern, clock: Clock | None, now: int | None) -> Column:
     def ending(outcome: Outcome, valid: int) -> Column:
         return F.expr(f"struct('{outcome}' AS outcome, {valid} AS valid)")
 
-    endings = []
+    endings, unfinished = [], Outcome.TIMEOUT if now == END_OF_TIME else Outcome.WAITING
     for depth, stage in enumerate(pattern.stages[1:], start=1):
         if pattern.bound is not None:
             # A stage that has taken nothing yet can take nothing earlier than now.
             earliest = F.coalesce(clock.ticks(event_at(depth)), F.lit(now))
             too_late = is_overdue(pattern, clock, earliest)
-            if now == END_OF_TIME:
-                too_late = too_late | F.expr(f"size(_path) = {depth}")
             endings.append(F.when(too_late, ending(Outcome.TIMEOUT, depth)))
-        endings.append(F.when(F.expr(f"size(_path) = {depth}"), ending(Outcome.WAITING, depth)))
+        endings.append(F.when(F.expr(f"size(_path) = {depth}"), ending(unfinished, depth)))
         if stage.strict:
             accepted = F.expr(f"get(_path, {depth}).fits") & stage.fits_context()
             endings.append(F.when(~accepted.eqNullSafe(True), ending(Outcome.BROKEN, depth)))

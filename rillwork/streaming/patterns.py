@@ -30,7 +30,7 @@ def continue_matching(
     watermark passes. `revise` can withdraw waiting attempts by their keys before they continue.
     """
     # Untimed attempts pile up, but they stay as they are until their key has another event.
-    by_key = bool(matcher.keys) and not matcher.is_timed and not revise
+    by_key = bool(matcher.keys) and not (matcher.is_timed or revise or state.input_ended)
     waiting = state.read(PARTIAL_MATCHES, arrivals.rows.select(*matcher.keys) if by_key else None)
     if waiting is not None:
         waiting = waiting.where(_IS_WAITING).drop("_start")
@@ -39,7 +39,7 @@ def continue_matching(
     attempts = materialize(matcher.advance(arrivals.rows, waiting, arrivals.watermark))
     if by_key:
         _save_changes(state, matcher, waiting, matcher.still_waiting(attempts))
-    else:
+    elif not state.input_ended:
         state.replace(PARTIAL_MATCHES, matcher.still_waiting(attempts))
     return attempts.drop("_path")
 

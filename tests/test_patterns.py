@@ -76,7 +76,7 @@ def walk(pattern, start, later):
             return "broken", taken
     if len(taken) == len(pattern.stages):
         return "matched", taken
-    return "timeout" if pattern.bound else "waiting", taken
+    return "timeout", taken
 
 
 def walked_attempts(matcher, events):
