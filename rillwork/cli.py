@@ -19,7 +19,8 @@ from rillwork.jobs.actions import history as action_history
 from rillwork.jobs.actions import keys as action_keys
 from rillwork.jobs.actions import streams as action_streams
 from rillwork.jobs.books import loads
-from rillwork.jobs.messages import ingest, parsing, rollups, rule_matches
+from rillwork.jobs.events import funnels
+from rillwork.jobs.messages import ingest, merging, parsing, rollups, rule_matches
 from rillwork.jobs.payments import discounts, text_rules
 from rillwork.jobs.readings import history as reading_history
 from rillwork.jobs.readings import streams as reading_streams
@@ -28,6 +29,7 @@ from rillwork.jobs.trades import matches as trade_matches
 from rillwork.jobs.trades import streams as trade_streams
 from rillwork.jobs.words import streams as word_streams
 from rillwork.operators.patterns import Pattern
+from rillwork.operators.rules import RuleFunction
 from rillwork.session import build_session
 from rillwork.streaming.job import StreamJob
 
@@ -35,6 +37,7 @@ ENTRY_POINTS = (
     ingest.ingest_messages,
     ingest.ingest_messages_exactly_once,
     ingest.ingest_until_bad_message,
+    merging.merge_partitions,
     parsing.check_messages,
     rollups.maintain_totals,
     rollups.maintain_latest,
@@ -59,11 +62,14 @@ ENTRY_POINTS = (
     trade_matches.list_trade_matches,
     trade_matches.match_stored_trades,
     trade_streams.match_trades,
+    trade_streams.decide_trade_patterns,
     trade_streams.decide_sells,
+    funnels.follow_views,
     discounts.issue_coupons,
     discounts.discount_until_below_limit,
     text_rules.flag_payments,
     text_rules.apply_payment_rules,
+    text_rules.try_rule_functions,
     action_keys.profile_keys,
     action_keys.summarize_active_keys,
     action_keys.estimate_active_keys,
@@ -72,6 +78,7 @@ ENTRY_POINTS = (
     action_streams.alert_on_frequency,
     action_streams.alert_once_per_period,
     action_streams.alert_by_rules,
+    action_streams.alert_by_compound_rule,
 )
 
 
@@ -128,12 +135,24 @@ def json_file(path: str) -> Mapping[str, Pattern]:
     return {name: Pattern.from_spec(spec) for name, spec in specs.items()}
 
 
+def functions_file(path: str) -> list[RuleFunction]:
+    """Read a JSON file that lists functions, each with a `name`, `parameters` and `body`."""
+    return [RuleFunction(**spec) for spec in json.loads(Path(path).read_text(encoding="utf-8"))]
+
+
+def integers(text: str) -> list[int]:
+    """Read comma-separated integers."""
+    return [int(number) for number in text.split(",")]
+
+
 _READERS: Mapping[Any, Callable[[str], Any]] = {
     str: str,
     int: int,
     bool: boolean,
     timedelta: seconds,
     Mapping[str, Pattern]: json_file,
+    Sequence[RuleFunction]: functions_file,
+    Sequence[int]: integers,
 }
 
 

@@ -1,19 +1,23 @@
 """Stored pattern rules on a stream of signals: fixed, reloaded at restarts, or edited live."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.text import tuple_text
 from rillwork.jobs.signals.rules import (
     OWN_BOUND,
-    RULES,
     TIME_ORDER,
+    first_millisecond,
     load_rules,
     rule_pattern,
+    rule_versions,
     watched_by,
 )
 from rillwork.operators.patterns import Matcher, Outcome
 from rillwork.plans.joins import lookup_join
+from rillwork.plans.scratch import materialize_as_table, scratch_folder
 from rillwork.sinks import Target, open_store
 from rillwork.sinks.store import Table, Write
 from rillwork.sources.streams import open_stream
@@ -66,7 +70,7 @@ def match_rules_from_creation(
     Every run loads the rules anew, or those created by the epoch millisecond `created_by_ms`.
     Partial matches are kept per rule, so a restart with more rules loses none of them.
     """
-    active_from = F.expr("bigint(ceil(unix_micros(created_at) / 1000.0)) AS active_from_ms")
+    active_from = F.expr(first_millisecond("created_at")).alias("active_from_ms")
     loaded = load_rules(spark, rules).select(*_DEFINITION, active_from)
     if created_by_ms is not None:
         loaded = loaded.where(F.col("active_from_ms") <= created_by_ms)
@@ -80,31 +84,59 @@ def match_rules_from_creation(
 
 
 def match_live_rules(
-    spark: SparkSession, source: Source, output: Target, progress: str, rule_store: Target
+    spark: SparkSession,
+    source: Source,
+    output: Target,
+    progress: str,
+    rules: Source,
+    changes: Source,
 ) -> StreamJob:
-    """Match the rules in a store's `pattern_rules` table while people change that table.
+    """Match stored rules on signals in time order, while a growing log of `changes` edits them.
 
-    Signals arrive in time order, and each micro-batch sees the rules as they then are. A match
-    must begin and end under one version of its rule: editing or deleting a rule withdraws its
-    partial matches, and leaves those of all other rules alone.
+    Each micro-batch reads the log anew. A change takes effect at its `changed_at` in event time,
+    or as soon as it is seen if the signals have passed that. A match must begin and end under one
+    version of its rule, so an edit or a deletion withdraws the rule's partial matches.
     """
-    store = open_store(spark, rule_store)
-    matcher = Matcher(rule_pattern(OWN_BOUND), ["rule_id", "version"], TIME_ORDER)
+    created = load_rules(spark, rules)
+    matcher = Matcher(rule_pattern(OWN_BOUND), ["rule_id", "from_ms"], TIME_ORDER)
 
     def step(signals: DataFrame, state: State) -> list[Write]:
-        version = F.expr("xxhash64(to_json(struct(*))) AS version")
-        rules = load_rules(spark, store.read(RULES)).select(*_DEFINITION, "within_ms", version)
-
-        def of_current_versions(waiting: DataFrame) -> DataFrame:
-            return lookup_join(waiting, rules.select(*matcher.keys), matcher.keys)
-
-        watched = _watched(new_arrivals(signals, state, TIME_ORDER), rules)
-        attempts = continue_matching(watched, state, matcher, revise=of_current_versions)
+        versions = rule_versions(created, open_table(spark, changes, "pattern_rule_changes"))
+        if (reached := state.values.get("highest_time")) is not None:
+            versions = versions.where(f"until_ms IS NULL OR until_ms > {reached}")
+        versions = materialize_as_table(versions)
+
+        def of_these_versions(waiting: DataFrame) -> DataFrame:
+            return lookup_join(waiting, versions.select(*matcher.keys), matcher.keys)
+
+        watched = _watched(new_arrivals(signals, state, TIME_ORDER), versions)
+        in_force = watched.rows.where("epoch_ms >= from_ms AND (epoch_ms < until_ms) IS NOT FALSE")
+        arrivals = Arrivals(in_force.drop("until_ms"), watched.watermark)
+        attempts = continue_matching(arrivals, state, matcher, revise=of_these_versions)
         return [MATCHES.append(_matches(attempts))]
 
     return StreamJob(_timed_signals(spark, source), step, open_store(spark, output), progress)
 
 
+def rule_patterns_live_edits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches of one uninterrupted run, during which the log of rule changes grows."""
+    signals = read_table(spark, data_dir, "signal_events").dropna(subset=["epoch_ms"])
+    replay, log = Replay(signals, order_by="epoch_ms"), scratch_folder(spark, "rule-changes")
+    unlogged = read_table(spark, data_dir, "pattern_rule_changes")
+    job = match_live_rules(spark, *replay.locations, table_path(data_dir, "pattern_rules"), log)
+    running = job.start(interval=timedelta(milliseconds=100))
+    try:
+        for part in replay.parts():
+            is_due = F.unix_millis("changed_at") <= _last_time(spark, part)
+            unlogged.where(is_due).write.parquet(log, mode="append")
+            unlogged = unlogged.where(~is_due)
+            replay.deliver(part)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    return job.output.read(MATCHES)
+
+
 def rule_pattern_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of the stored rules among the signals that are not late, across a restart."""
     replay = Replay(read_table(spark, data_dir, "signal_events"), order_by="signal_id")
@@ -118,12 +150,16 @@ def rule_patterns_reload_stream(spark: SparkSession, data_dir: str) -> DataFrame
     rules = table_path(data_dir, "pattern_rules")
     replay = Replay(signals, order_by="epoch_ms")
     for part in replay.parts():
-        [last_time] = open_table(spark, part, "signal_events").agg(F.max("epoch_ms")).first()
+        last_time = _last_time(spark, part)
         replay.deliver(part)
         match_rules_from_creation(spark, *replay.locations, rules, last_time).catch_up()
     return open_store(spark, replay.output).read(MATCHES).select("rule_id", "start_id", "end_id")
 
 
+def _last_time(spark: SparkSession, part: str) -> int:
+    return open_table(spark, part, "signal_events").agg(F.max("epoch_ms")).first()[0]
+
+
 def _timed_signals(spark: SparkSession, source: Source) -> DataFrame:
     signals = open_stream(spark, source, "signal_events")
     return signals.where("epoch_ms IS NOT NULL").drop("source_id")

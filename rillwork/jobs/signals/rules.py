@@ -6,7 +6,7 @@ first later one whose value is at most 2 above the rule's expected value.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import Duration
@@ -44,6 +44,34 @@ def watched_by(signals: DataFrame, rules: DataFrame) -> DataFrame:
     return watched.withColumn("is_expected", is_expected).drop("expected_value")
 
 
+def first_millisecond(time: str) -> str:
+    """Return SQL for the first epoch millisecond that is not before a timestamp."""
+    return f"bigint(ceil(unix_micros({time}) / 1000.0))"
+
+
+def rule_versions(rules: DataFrame, changes: DataFrame) -> DataFrame:
+    """Return each definition that a rule has had, valid `from_ms` and before `until_ms`, if any.
+
+    Creation and changes take effect in the order of their times, and at one instant in the order
+    in which they were logged. A change that changes nothing begins no new version.
+    """
+    definition = "struct(signal_name, expected_value, within_ms)"
+    created = rules.selectExpr("rule_id", "created_at", "NULL", definition)
+    changed = changes.selectExpr(
+        "rule_id", "changed_at", "change_id", f"if(deleted, NULL, {definition})"
+    )
+    log = created.union(changed).toDF("rule_id", "at", "change_id", "rule")
+    in_order = Window.partitionBy("rule_id").orderBy("at", "change_id")
+    return (
+        log.withColumn("before", F.lag("rule").over(in_order))
+        .where("NOT rule <=> before")
+        .withColumn("from_ms", F.expr(first_millisecond("at")))
+        .withColumn("until_ms", F.lead("from_ms").over(in_order))
+        .where("rule IS NOT NULL AND NOT from_ms <=> until_ms")
+        .select("rule_id", "from_ms", "until_ms", "rule.*")
+    )
+
+
 def load_rules(spark: SparkSession, rules: Source) -> DataFrame:
     """Take a snapshot of the rules in Parquet files or behind a JDBC URL."""
     if isinstance(rules, str) and rules.startswith("jdbc:"):

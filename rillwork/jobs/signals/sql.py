@@ -9,13 +9,14 @@ marked AS (
 on_time AS (SELECT * FROM marked WHERE high_mark_ms IS NULL OR epoch_ms >= high_mark_ms)"""
 
 # Each start of each rule, with the first later event that could end it as `e`.
-_ATTEMPTS = """
+_FIRST_ENDS = """
 attempts AS (
     SELECT *, min(struct_pack(epoch_ms, signal_id, signal_value))
         FILTER (signal_value::bigint - expected_value <= 2) OVER (
             PARTITION BY {keys} ORDER BY epoch_ms, signal_id
             ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS e
-    FROM {signals} JOIN pattern_rules USING (signal_name))"""
+    FROM {watched})"""
+_ATTEMPTS = _FIRST_ENDS.replace("{watched}", "{signals} JOIN pattern_rules USING (signal_name)")
 
 EVENT_TIMES = """
 SELECT DISTINCT signal_id, signal_name, signal_value,
@@ -44,6 +45,32 @@ WITH {_SIGNALS}, {_ATTEMPTS.format(signals="timed", keys="rule_id")}
 SELECT rule_id, signal_id AS start_id, e.signal_id AS end_id FROM attempts
 WHERE e.epoch_ms - epoch_ms < 5000 AND epoch_ms::hugeint * 1000 >= epoch_us(created_at)"""
 
+RULE_MATCHES_UNDER_EDITS = f"""
+WITH {_SIGNALS},
+log AS (
+    SELECT rule_id, created_at AS changed_at, NULL AS change_id,
+        struct_pack(signal_name, expected_value, within_ms) AS rule
+    FROM pattern_rules
+    UNION
+    SELECT rule_id, changed_at, change_id,
+        if(deleted, NULL, struct_pack(signal_name, expected_value, within_ms))
+    FROM pattern_rule_changes),
+edits AS (
+    SELECT * FROM log QUALIFY rule IS DISTINCT FROM lag(rule) OVER (
+        PARTITION BY rule_id ORDER BY changed_at, change_id NULLS FIRST)),
+versions AS (
+    SELECT rule_id, rule.*, epoch_us(changed_at) AS from_us, lead(from_us) OVER (
+        PARTITION BY rule_id ORDER BY changed_at, change_id NULLS FIRST) AS until_us
+    FROM edits),
+watched AS (
+    SELECT * FROM timed JOIN versions USING (signal_name)
+    WHERE epoch_ms::hugeint * 1000 >= from_us
+        AND (until_us IS NULL OR epoch_ms::hugeint * 1000 < until_us)),
+{_FIRST_ENDS.format(watched="watched", keys="rule_id, from_us")}
+SELECT rule_id, signal_id AS start_id, e.signal_id AS end_id,
+    signal_name || '->' || signal_name AS label, e.signal_value::bigint - signal_value AS difference
+FROM attempts WHERE e.epoch_ms - epoch_ms < coalesce(within_ms, 5000)"""
+
 RULE_MATCHES_BY_SOURCE = f"""
 WITH {_SIGNALS}, {_ATTEMPTS.format(signals="timed", keys="rule_id, source_id")}
 SELECT rule_id, source_id, signal_id AS start_id, e.signal_id AS end_id,

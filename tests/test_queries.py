@@ -7,6 +7,7 @@ import pytest
 from rillwork.cli import queries
 from rillwork.jobs.actions import sql as action_sql
 from rillwork.jobs.books import sql as book_sql
+from rillwork.jobs.events import sql as event_sql
 from rillwork.jobs.messages import sql as message_sql
 from rillwork.jobs.payments import sql as payment_sql
 from rillwork.jobs.readings import sql as reading_sql
@@ -87,6 +88,11 @@ EXPECTED = {
     "fixed_hour_alerts_stream": action_sql.FIXED_HOUR_ALERTS,
     "frequency_rule_set_alerts_stream": action_sql.RULE_SET_ALERTS,
     "learned_alert_thresholds": action_sql.LEARNED_THRESHOLDS,
+    "compound_rule_alerts_stream": action_sql.BUSY_KEY_OR_NETWORK_LOGIN_ALERTS,
+    "custom_pattern_timeouts_stream": trade_sql.SELL_SELL_BUY_DECISIONS,
+    "message_partition_merge_stream": message_sql.MERGED_PARTITIONS,
+    "event_purchase_funnel": event_sql.PURCHASE_FUNNEL,
+    "rule_patterns_live_edits_stream": signal_sql.RULE_MATCHES_UNDER_EDITS,
 }
 QUERIES = {query.__name__: query for query in queries()}
 

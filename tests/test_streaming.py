@@ -1,6 +1,6 @@
 """Streaming jobs fed by hand and rebuilt before every batch, so only saved progress survives."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -12,19 +12,14 @@ from rillwork.jobs.messages import ingest
 from rillwork.jobs.readings import streams as readings
 from rillwork.jobs.signals import rule_streams
 from rillwork.jobs.signals.rules import RULES
+from rillwork.jobs.signals.sql import RULE_MATCHES_UNDER_EDITS
 from rillwork.jobs.trades import streams as trades
 from rillwork.jobs.words import streams as words
-from rillwork.sinks.folder import FolderStore
 from rillwork.sources.bounded import from_records
 from rillwork.sources.tables import SCHEMAS
 from rillwork.streaming.patterns import PARTIAL_MATCHES
-from rillwork.streaming.replay import Crash, CrashingStore
-from rillwork.streaming.state import State
-from tests.support import Feed, assert_rows, at
-
-
-def saved_state(spark, feed, name):
-    return State(FolderStore(spark, f"{feed.progress}/state")).read(name)
+from rillwork.streaming.replay import MIN_DELIVERIES_SETTING, Crash, CrashingStore
+from tests.support import Feed, assert_rows, at, run_sql, saved_state, tuples
 
 
 def printed_lines(output, table):
@@ -65,7 +60,7 @@ def test_a_fresh_progress_folder_is_no_replay(spark, tmp_path):
 def test_windows_are_written_once_as_they_close(spark, tmp_path):
     feed = Feed(tmp_path, "text_lines")
     batches = [(1, at(0), "a b a")], [(2, at(4.999), "a"), (3, at(5), "a")]
-    job = feed.run(partial(words.count_words_per_window, spark), *batches)
+    job = feed.run(partial(words.count_words_per_window, spark, close_after=timedelta(0)), *batches)
     assert printed_lines(feed.output, words.PRINTED_COUNTS) == ["(a,3)", "(b,1)"]
     for _ in range(2):
         job.finish()
@@ -74,12 +69,14 @@ def test_windows_are_written_once_as_they_close(spark, tmp_path):
         job.catch_up()
 
 
-@pytest.mark.parametrize("lag, lines", [(0, ["(a,1)", "(a,1)", "(b,1)"]), (9, ["(a,2)", "(b,1)"])])
-def test_a_line_that_is_stored_late_still_counts(spark, tmp_path, lag, lines):
+@pytest.mark.parametrize("close_after", [None, timedelta(seconds=9)])
+def test_a_line_that_is_stored_late_counts_in_its_window(spark, tmp_path, close_after):
     feed = Feed(tmp_path, "text_lines")
-    build_job = partial(words.count_words_per_window, spark, storage_lag=timedelta(seconds=lag))
-    feed.run(build_job, [(1, at(0), "a"), (2, at(10), "b")], [(3, at(1), "a")]).finish()
-    assert printed_lines(feed.output, words.PRINTED_COUNTS) == lines
+    build_job = partial(words.count_words_per_window, spark, close_after=close_after)
+    job = feed.run(build_job, [(1, at(0), "a"), (2, at(10), "b")], [(3, at(1), "a")])
+    job.finish()
+    assert printed_lines(feed.output, words.PRINTED_COUNTS) == ["(a,2)", "(b,1)"]
+    assert_rows(job.output.read(words.WINDOW_COUNTS).select("printed"), [("(a,2)",), ("(b,1)",)])
 
 
 def test_text_files_are_read_once(spark, tmp_path):
@@ -184,18 +181,28 @@ def test_partial_matches_are_kept_until_their_time_is_up(spark, tmp_path):
 
 
 def test_rules_change_under_a_running_job(spark, tmp_path):
-    feed, rule_store = Feed(tmp_path, "signal_events"), str(tmp_path / "rules")
-    kept, edited, deleted, added = (1, "a", 0), (2, "b", 0), (3, "c", 0), (4, "d", 0)
-    phases = [([kept, edited, deleted], 10), ([kept, (2, "b", 1), added], 20), (None, 30)]
-    job = rule_streams.match_live_rules(spark, *feed.locations, rule_store)
+    feed, log = Feed(tmp_path, "signal_events"), Feed(tmp_path / "log", "pattern_rule_changes")
+    began, changed = (datetime.fromtimestamp(ms / 1000, UTC) for ms in (0, 20))
+    rules = [(rule_id, name, 0, None, began) for rule_id, name in enumerate("abc", 1)]
+    changes = [(1, False, "a", 0), (2, False, "b", 1), (3, True, None, None), (4, False, "d", 0)]
+    created = from_records(spark, rules, RULES.columns)
+    job = rule_streams.match_live_rules(spark, *feed.locations, created, str(log.inbox))
     running = job.start(timedelta(milliseconds=50))
     try:
-        for rules, first_id in phases:
-            if rules:
-                FolderStore(spark, rule_store).commit([RULES.replace(rules_table(spark, *rules))])
+        for first_id in 10, 20, 30:
+            if first_id == 20:
+                log.add(*((n, n, changed, *fields, None) for n, *fields in changes))
             feed.add(*signals(first_id, "abcd", 0))
             running.processAllAvailable()
     finally:
         running.stop()
     matches = job.output.read(rule_streams.MATCHES).select("rule_id", "start_id", "end_id")
     assert_rows(matches, [(1, 10, 20), (1, 20, 30), (2, 21, 31), (4, 23, 33)])
+
+
+@pytest.mark.parametrize("deliveries", [4, 7])
+def test_live_edits_do_not_depend_on_the_deliveries(spark, awkward_dir, deliveries):
+    session = spark.newSession()
+    session.conf.set(MIN_DELIVERIES_SETTING, deliveries)
+    matches = rule_streams.rule_patterns_live_edits_stream(session, awkward_dir)
+    assert_rows(matches, tuples(run_sql(awkward_dir, RULE_MATCHES_UNDER_EDITS)))
