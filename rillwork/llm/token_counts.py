@@ -12,15 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.llm.blocks import map_blocks
 from rillwork.llm.bpe import REPLAY_BYTES, encode_texts
 from rillwork.llm.corpus import spread, text_or_empty
-from rillwork.llm.staging import stored
 from rillwork.llm.vocabulary import Vocabulary
-from rillwork.plans.joins import fits_broadcast
 
 LEAF_CHARS = 256
 
@@ -53,7 +51,7 @@ def build_token_trees(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_blocks(texts, build_block, _TREES, REPLAY_BYTES)
 
 
-def apply_edits(trees: DataFrame, edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def apply_edits(trees: DataFrame, edits: DataFrame | Column, vocabulary: Vocabulary) -> DataFrame:
     """Edit the texts of `trees` and bring their counts up to date. The result can be edited again.
 
     An edit puts `replacement` (null: nothing) in place of the characters from `start` up to `end`
@@ -62,6 +60,8 @@ def apply_edits(trees: DataFrame, edits: DataFrame, vocabulary: Vocabulary) -> D
     its range is null, reversed or outside the text, or if it overlaps an earlier one. Edits of
     unknown or null ids are ignored; rows that share an id each get its edits.
 
+    Edits that follow from the row itself can be given as an array column, which needs no join.
+
     The result adds `token_change`, `n_applied`, `n_refused` and `n_encoded_chars`.
     """
 
@@ -87,12 +87,16 @@ def apply_edits(trees: DataFrame, edits: DataFrame, vocabulary: Vocabulary) -> D
             [revision.n_encoded_chars for revision in revisions],
         ]
 
-    edit = F.struct("start", "end", F.coalesce("replacement", F.lit("")).alias("replacement"))
-    by_document = stored(edits.groupBy("doc_id").agg(F.collect_set(edit).alias("edits")))
-    if fits_broadcast(by_document):
-        by_document = F.broadcast(by_document)
-    own_columns = trees.select("doc_id", "text", "char_sums", "token_sums")
-    paired = own_columns.join(by_document, "doc_id", "left")
+    def completed(edit: Column) -> Column:
+        replacement = F.coalesce(edit["replacement"], F.lit("")).alias("replacement")
+        return F.struct(edit["start"].alias("start"), edit["end"].alias("end"), replacement)
+
+    own_columns = ["doc_id", "text", "char_sums", "token_sums"]
+    if isinstance(edits, DataFrame):
+        listed = edits.groupBy("doc_id").agg(F.collect_set(F.struct(*Edit._fields)).alias("edits"))
+        trees, edits = trees.select(own_columns).join(listed, "doc_id", "left"), F.col("edits")
+    distinct_edits = F.array_distinct(F.transform(edits, completed))
+    paired = trees.select(*own_columns, distinct_edits.alias("edits"))
     return map_blocks(paired, edit_block, f"{_TREES}, {_CHANGES}", REPLAY_BYTES)
 
 
