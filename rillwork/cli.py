@@ -82,10 +82,10 @@ ENTRY_POINTS = (
 )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, functions: Sequence[Callable] = ()) -> None:
     """Run the command that the arguments name."""
     logging.basicConfig(level=logging.WARNING)
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(functions).parse_args(arguments))
     function, until, result_path = (options.pop(name, None) for name in ("run", "until", "result"))
     outcome = function(SparkSession.getActiveSession() or build_session(), **options)
     if isinstance(outcome, StreamJob):
@@ -96,11 +96,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         outcome.show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Describe every entry point and query as a command."""
+def build_parser(functions: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """Describe each of the functions as a command, by default every entry point and query."""
     parser = argparse.ArgumentParser(prog="rillwork", description="Event analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (*ENTRY_POINTS, *queries()):
+    for function in functions or (*ENTRY_POINTS, *queries()):
         description = inspect.getdoc(function).replace("%", "%%")
         name, summary = function.__name__.replace("_", "-"), description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
