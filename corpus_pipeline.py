@@ -6,6 +6,7 @@ Each stage takes `(spark, docs, data_dir)` and works on all that the stage befor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillwork.cli import main
 from rillwork.functions.expressions import quoted
 from rillwork.llm.bpe import encode
 from rillwork.llm.corpus import WORD, read_corpus_table
@@ -30,9 +31,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_long_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out repeats of 400 bytes or more, and drop the documents that lose all their words."""
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("original")))
+    others = F.struct(*map(quoted, docs.drop("text").columns)).alias("others")
+    cut = remove_repeats(docs.select("doc_id", "text", others))
     is_whole = F.size("removed") == 0
-    columns = {name: F.col(f"original.{quoted(name)}") for name in docs.columns}
+    columns = {name: F.col(f"others.{quoted(name)}") for name in docs.columns}
     columns["text"] = F.col("text")
     if "n_chars" in columns:
         columns["n_chars"] = F.when(is_whole, columns["n_chars"]).otherwise(F.length("text"))
@@ -71,3 +73,7 @@ def _apply_stages(docs: DataFrame, data_dir: str) -> DataFrame:
     for stage in earlier:
         docs = stored(stage(docs.sparkSession, docs, data_dir))
     return last(docs.sparkSession, docs, data_dir)
+
+
+if __name__ == "__main__":
+    main(functions=[run])
