@@ -51,6 +51,11 @@ def byte_strings(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
+def is_ascii_space(data: np.ndarray) -> np.ndarray:
+    """Mark the bytes that are a space, or a control character from tab to carriage return."""
+    return (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Return where pieces of these lengths begin when put in a row, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

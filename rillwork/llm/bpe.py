@@ -14,16 +14,20 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.llm.blocks import flat_bytes, gather, map_blocks, offsets_of, split_bytes
+from rillwork.llm.blocks import (
+    flat_bytes,
+    gather,
+    is_ascii_space,
+    map_blocks,
+    offsets_of,
+    split_bytes,
+)
 from rillwork.llm.corpus import spread
 from rillwork.llm.vocabulary import NO_MERGE, PRE_TOKEN, Vocabulary
 
 REPLAY_BYTES = 8 * 2**20
 
 _NOWHERE = -1
-_IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-# These are the first UTF-8 bytes of all other white space.
-_MAY_BEGIN_SPACE = _IS_ASCII_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def encode(
@@ -68,9 +72,8 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, n
     if not len(data):
         return np.empty(0, np.int32), text_offsets
 
-    # The last white space before a word of the same text always begins a pre-token.
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = _IS_ASCII_SPACE[data[:-1]] & ~_MAY_BEGIN_SPACE[data[1:]]
+    is_cut[:-2] = _begins_pre_token(data[:-1], data[1:])
     is_cut[text_offsets - 1] = False
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
@@ -161,12 +164,19 @@ def _leftmost_disjoint(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
     return lefts[(numbers - chain_starts) % 2 == 0]
 
 
+def _begins_pre_token(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Mark the last white space before a word, which begins a pre-token in any context."""
+    # All white space beyond ASCII has one of these four first bytes in UTF-8.
+    may_be_space = is_ascii_space(second) | (second == 0xC2) | ((second >= 0xE1) & (second <= 0xE3))
+    return is_ascii_space(first) & ~may_be_space
+
+
 def _pre_token_offsets(words: pa.Array) -> np.ndarray:
     """Return the offsets between the pre-tokens of words that stand in a row."""
     data, offsets = flat_bytes(words)
     # Words that begin at a safe cut can be split together, which saves a call for each.
     heads = offsets[:-1][np.diff(offsets) > 1]
-    safe = heads[_IS_ASCII_SPACE[data[heads]] & ~_MAY_BEGIN_SPACE[data[heads + 1]] & (heads > 0)]
+    safe = heads[_begins_pre_token(data[heads], data[heads + 1]) & (heads > 0)]
     runs = split_bytes(data, np.setdiff1d(offsets, safe, assume_unique=True))
     split = regex.compile(PRE_TOKEN).findall
     pre_tokens = [found for run in runs.to_pylist() for found in split(run.decode())]
