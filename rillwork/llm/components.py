@@ -6,8 +6,7 @@ See Kiveris et al., "Connected components in MapReduce and beyond", SoCC 2014.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.llm.staging import stored
-from rillwork.plans.joins import lookup_join
+from rillwork.llm.staging import shuffle_join, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _downward(links)
     while not _is_star_forest(edges):
         # Larger neighbours move to a node's smallest neighbour, and then the smaller ones do.
-        lifted = lookup_join(edges, _least_neighbours(edges, "low"), ["low"], "left")
+        lifted = shuffle_join(edges, _least_neighbours(edges, "low"), ["low"], "left")
         edges = _downward(lifted.select("high", F.coalesce("least", "low")))
-        merged = lookup_join(edges, _least_neighbours(edges, "high"), ["high"])
+        merged = shuffle_join(edges, _least_neighbours(edges, "high"), ["high"])
         edges = _downward(merged.selectExpr("if(low = least, high, low)", "least"))
     return edges.toDF("node", "root")
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.plans.inspection import input_bytes
-from rillwork.plans.joins import fits_broadcast
 from rillwork.plans.skew import is_small_input
 from rillwork.sources.tables import table_path
 
@@ -61,11 +60,9 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def attach(docs: DataFrame, results: DataFrame, name: str, how: str = "left") -> DataFrame:
     """Give each document its row of `results`, keyed by `document`, as the struct column `name`.
 
-    Results that pass the broadcast size check spare the texts a shuffle.
+    Results grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
     """
-    packed = results.select(F.struct("*").alias(name))
-    if fits_broadcast(results):
-        packed = F.broadcast(packed)
+    packed = results.select(F.struct("*").alias(name)).hint("shuffle_hash")
     return docs.join(packed, document_key() == F.col(name)["document"], how)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from rillwork.llm.blocks import byte_strings
-from rillwork.llm.corpus import attach, spread, text_or_empty, unused_name
+from rillwork.llm.corpus import attach, text_or_empty, unused_name
 
 _RANGES = "array<struct<start int, end int>>"
 
@@ -51,7 +51,7 @@ def cut_ranges(docs: DataFrame, ranges: DataFrame, min_bytes: int = 1) -> DataFr
         "kept_bytes": F.coalesce(own["kept_bytes"], text_or_empty().cast("binary")),
         "text": F.coalesce(own["text"], "text"),
     }
-    marked = attach(spread(docs), ranges, name)
+    marked = attach(docs, ranges, name)
     return marked.withColumn(name, touched).withColumns(results).drop(name)
 
 

@@ -8,8 +8,12 @@ count of leading zeros, and the mantissa bits after its first one. See Yu and We
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from rillwork.llm.blocks import flat_bytes, is_ascii_space
+
 BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
@@ -19,25 +23,24 @@ BAND_REGISTERS = 4
 BANDS = BUCKETS // BAND_REGISTERS
 
 _EMPTY = 0
+_LONG_WORD_BYTES = 32
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    """Return the runs of `width` words, with A-Z lower-cased. Fewer words make a single run."""
-    words = text.lower().split()
-    return set(zip(*(words[shift:] for shift in range(min(width, len(words))))))
-
+def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Return, per text, the sorted distinct hashes of its runs of `width` words.
 
-def shingle_hashes(text: bytes, width: int) -> np.ndarray:
-    """Return the 64-bit hashes of a text's `shingles`, sorted."""
-    words = text.lower().split()
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    count = max(len(words) - width + 1, 1)
-    hashes = word_hashes[:count]
-    for shift in range(1, min(width, len(words))):
-        hashes = hashes * _ODD + word_hashes[shift : shift + count]
-    hashes = np.sort(_mix(hashes))
-    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+    A-Z are lower-cased. Fewer words make a single run, and a text without words has none.
+    """
+    words, firsts = _word_hashes(pc.ascii_lower(texts.fill_null("")))
+    runs = [words[:0], words]
+    for shift in range(1, width):
+        runs.append(_mix(runs[-1][:-1] * _ODD + words[shift:]))
+    sets = []
+    for first, count in zip(firsts.tolist(), np.diff(firsts).tolist()):
+        hashes = np.sort(runs[min(count, width)][first : first + max(count - width + 1, 1)])
+        sets.append(np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]]))
+    return sets
 
 
 def sketch(hash_sets: Sequence[np.ndarray]) -> np.ndarray:
@@ -65,6 +68,8 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     for donors in np.argsort(lots, axis=0):
         filled[rows, buckets] = borrowed = registers[rows, donors[buckets]]
         rows, buckets = rows[borrowed == _EMPTY], buckets[borrowed == _EMPTY]
+        if not len(rows):
+            break
     return (_mix(filled.view("<u8")) + lots[0, :BANDS]).view(np.int64)
 
 
@@ -79,6 +84,25 @@ def estimate_jaccard(
     return np.maximum(agreeing - by_chance, 0) / np.maximum(in_use - by_chance, 1)
 
 
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash all words, eight bytes at a time. Return them with the offsets between the texts."""
+    gap = pa.scalar(" " * 8, texts.type), pa.scalar("", texts.type)
+    data, offsets = flat_bytes(pc.binary_join_element_wise(texts, *gap))
+    edges = np.flatnonzero(np.diff(is_ascii_space(data), prepend=True))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    hashes, unfinished = lengths.astype(np.uint64), np.arange(len(starts))
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        beyond_word = 8 * np.maximum(done + 8 - lengths[unfinished], 0).astype(np.uint64)
+        chunks = eights[starts[unfinished] + done] << beyond_word
+        hashes[unfinished] = _mix(hashes[unfinished] * _ODD + chunks)
+        unfinished = unfinished[lengths[unfinished] > done + 8]
+    for word in unfinished:
+        hashes[word] = xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes, np.searchsorted(starts, offsets)
+
+
 def _leading_zero_law(sizes: np.ndarray) -> np.ndarray:
     """Return, by set size, the chance that a bucket's smallest hash has 0, 1, ... leading zeros."""
     none_below = np.exp(np.outer(sizes, np.log1p(-(0.5 ** np.arange(BUCKET_BITS, 64)))))

@@ -1,22 +1,27 @@
 """Groups of near-duplicate documents, found through HyperMinHash bands.
 
 Documents with equal shingle sets are linked at once, and one of them goes on. Those that share a
-band key form a bucket. A bucket's members are never all paired. Instead a few pivots face the
-others, a pair with a plausible estimate is verified on its full sets, and the pivots leave. A
-bucket is done when the rest of it is connected. Between rounds, members that cannot reach another
-component leave too, which empties the buckets that a common passage fills.
+band key form a bucket, and all buckets with the same smallest id, their *leader*, form a cell. A
+task connects a cell without pairing all its members: pairs that are connected already are skipped,
+and only those with a plausible estimate are verified on their full sets.
+
+A cell that is too large for a task is connected block by block first. If that leaves several
+components, only the members outside the largest have to meet the other blocks.
 """
 
 import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from rillwork.llm.blocks import byte_strings, flat_bytes, map_blocks, offsets_of
+from rillwork.llm.blocks import map_blocks
 from rillwork.llm.components import connected_components
 from rillwork.llm.corpus import DOCUMENT_KEY_TYPE, attach, document_key, spread, without
 from rillwork.llm.hyperminhash import (
@@ -26,17 +31,20 @@ from rillwork.llm.hyperminhash import (
     band_keys,
     estimate_jaccard,
     shingle_hashes,
-    shingles,
     sketch,
 )
-from rillwork.llm.staging import in_mixed_groups, stored, stores_result
+from rillwork.llm.staging import in_mixed_groups, shuffle_join, stored, stores_result
 from rillwork.plans.joins import lookup_join
 
 # The chance that a pair exactly on the threshold shares too few bands to be examined.
 MISS_PROBABILITY = 1e-6
 
-# Pivots per bucket grow from round to round. Up to 1,000, Spark picks them before the shuffle.
-_FIRST_PIVOTS, _PIVOT_GROWTH, _MAX_PIVOTS = 2, 16, 1000
+# A block holds about this many 8-byte hashes, counting each sketch as `_SKETCH_WEIGHT` of them.
+BLOCK_SHINGLES = 250_000
+_SKETCH_WEIGHT = 256
+
+# With more blocks than this outside a cell's largest component, it pays to thin them out first.
+_MAX_STRAY_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -50,7 +58,12 @@ class Similarity:
         if self.width < 1 or not 50 <= self.percent <= 100:
             raise ValueError("width must be positive, and percent between 50 and 100")
 
-    @property
+    def links(self, left: np.ndarray, right: np.ndarray) -> bool:
+        """Compare two full sets of shingle hashes."""
+        common = len(np.intersect1d(left, right, assume_unique=True))
+        return 100 * common >= self.percent * (len(left) + len(right) - common)
+
+    @cached_property
     def least_bands(self) -> int:
         """Return how many bands a linked pair is all but sure to share."""
         chance, missed = (self.percent / 100) ** BAND_REGISTERS, 0.0
@@ -68,7 +81,9 @@ class Similarity:
 
 
 @stores_result
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
     """Return `doc_id`, `document`, `n_shingles`, `component_id` and `kept` for every row.
 
     `component_id` is the smallest id that links lead to, and that document is `kept`. A text
@@ -78,7 +93,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(_sketches(docs, similarity.width))
-    roots = _find_roots(docs, sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), similarity)
+    usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    roots = _find_roots(docs, usable, similarity, block_shingles)
     own_columns = sketches.select("doc_id", "document", "n_shingles")
     return _with_components(own_columns, roots).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -90,160 +106,174 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without(docs, near_duplicate_groups(docs, similarity).where(~F.col("kept")))
 
 
-def _find_roots(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    ids = [F.min("doc_id").alias("original"), F.max("doc_id").alias("last")]
-    copied = stored(sketches.groupBy("fingerprint").agg(*ids).where("original < last"))
-    sketches = lookup_join(sketches, copied, ["fingerprint"], "left")
-    links = sketches.where("doc_id > original").select("doc_id", "original")
-    sketches = sketches.where("doc_id = coalesce(original, doc_id)")
-
-    banded = sketches.select("doc_id", "document", "n_shingles", F.explode("bands").alias("bucket"))
-    members = stored(in_mixed_groups(banded, ["bucket"], "doc_id"))
-    hopeful = stored(_in_enough_buckets(members, similarity))
-    texts = attach(docs, hopeful, "own", "inner").select("own.document", "text")
-    texts = stored(texts.dropDuplicates(["document"]))
-    registers = sketches.select("document", "n_shingles", "registers")
-    registers = stored(lookup_join(registers, hopeful.select("document"), ["document"]).distinct())
-
-    # At first each document is a component of its own, and may share all its shingles.
-    standing = hopeful.select(
-        "document",
-        F.col("document.id").alias("component_id"),
-        F.lit(1).alias("component_size"),
-        _reach(F.col("n_shingles"), similarity),
+def connect(
+    labels: np.ndarray,
+    sets: Sequence[np.ndarray],
+    registers: np.ndarray,
+    bands: np.ndarray,
+    similarity: Similarity,
+) -> np.ndarray:
+    """Give documents that are linked, or have equal `labels`, the smallest label among them."""
+    sizes, labels = np.array([len(hashes) for hashes in sets]), labels.copy()
+    waiting = np.arange(len(labels))
+    while (labels[waiting] != labels[waiting[0]]).any():
+        # Small components go first, because the work is done once only the largest is left.
+        _, firsts, counts = np.unique(labels[waiting], return_index=True, return_counts=True)
+        pivot = waiting[firsts[counts.argmin()]]
+        waiting = waiting[waiting != pivot]
+        others = waiting[labels[waiting] != labels[pivot]]
+        others = others[(bands[others] == bands[pivot]).sum(axis=1) >= similarity.least_bands]
+        if not len(others):
+            continue
+        sketches = registers[others], registers[pivot]
+        estimates = estimate_jaccard(*sketches, sizes[others], sizes[pivot])
+        for other in others[estimates >= similarity.least_estimate]:
+            low, high = sorted([labels[pivot], labels[other]])
+            if low != high and similarity.links(sets[pivot], sets[other]):
+                labels[labels == high] = low
+    return labels
+
+
+def _find_roots(
+    docs: DataFrame, sketches: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    first = F.min(F.struct("document", "bands")).alias("first")
+    sets = stored(sketches.groupBy("fingerprint").agg(first).select("fingerprint", "first.*"))
+    owners = sets.selectExpr("fingerprint", "document.id")
+    copies = shuffle_join(sketches, owners, ["fingerprint"]).select("doc_id", "id")
+    candidates = _candidates(docs, sets, similarity)
+    members = candidates.withColumns(
+        {"leader": F.explode("leaders"), "weight": F.col("n_shingles") + _SKETCH_WEIGHT}
     )
-    n_pivots = _FIRST_PIVOTS
-    while True:
-        members = members.select("bucket", "doc_id", "document", "n_shingles")
-        pairs, members = _face_pivots(lookup_join(members, standing, ["document"]), n_pivots)
-        plausible = _plausible(stored(pairs), registers, similarity)
-        links = connected_components(links.union(_verified(stored(plausible), texts, similarity)))
-
-        members = _with_components(members, links)
-        members = stored(in_mixed_groups(members, ["bucket"], "component_id"))
-        hopeful = stored(_in_enough_buckets(members, similarity, "component_id"))
-        if hopeful.isEmpty():
-            return links
-        standing = stored(_standing(hopeful, texts, similarity))
-        n_pivots = min(n_pivots * _PIVOT_GROWTH, _MAX_PIVOTS)
+
+    # The leader joins every block of its cell, and so connects most of them.
+    n_blocks = F.ceil(F.sum("weight") / block_shingles).alias("n_blocks")
+    large = stored(members.groupBy("leader").agg(n_blocks).where("n_blocks > 1"))
+    dealt = lookup_join(members, large, ["leader"], "left").fillna(1, "n_blocks")
+    blocks = F.when(F.expr("doc_id = leader"), F.expr("sequence(0L, n_blocks - 1)"))
+    block = F.explode(blocks.otherwise(F.array(_block_among("n_blocks"))))
+    tiles = dealt.withColumns({"tile": block, "component_id": F.col("doc_id")})
+    roots = connected_components(copies.union(_links_within(tiles, similarity)))
+    if large.isEmpty():
+        return roots
+
+    members = _with_components(lookup_join(members, large, ["leader"]), roots)
+    cells = _unsettled_cells(members, block_shingles)
+    if (most := cells.agg(F.max("stray_blocks")).first()[0]) is None:
+        return roots
+    if most > _MAX_STRAY_BLOCKS:
+        members = _able_to_link(members, similarity)
+        cells = _unsettled_cells(members, block_shingles)
+    tiles = _block_pairs(lookup_join(members, cells, ["leader"]))
+    return connected_components(roots.union(_links_within(tiles, similarity)))
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
     def sketch_block(doc_ids: pa.Array, keys: pa.Array, texts: pa.Array) -> list:
-        sets = [shingle_hashes(text, width) for text in byte_strings(texts)]
-        registers = sketch(sets)
-        return [
-            doc_ids,
-            keys,
-            [len(hashes) for hashes in sets],
-            [xxh3_128_digest(hashes) for hashes in sets],
-            [own.tobytes() for own in registers],
-            list(band_keys(registers)),
-        ]
+        sets = shingle_hashes(texts, width)
+        sizes, fingerprints = map(len, sets), map(xxh3_128_digest, sets)
+        return [doc_ids, keys, list(sizes), list(fingerprints), list(band_keys(sketch(sets)))]
 
     schema = (
         f"doc_id bigint, document {DOCUMENT_KEY_TYPE}, n_shingles bigint, fingerprint binary,"
-        " registers binary, bands array<bigint>"
+        " bands array<bigint>"
     )
     keyed = spread(docs).select("doc_id", document_key().alias("document"), "text")
-    return map_blocks(keyed, sketch_block, schema, block_bytes=2**20)
-
-
-def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = lookup_join(rows, roots.toDF("doc_id", "root"), ["doc_id"], "left")
-    return rooted.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
-
-
-def _in_enough_buckets(members: DataFrame, similarity: Similarity, *carried: str) -> DataFrame:
-    """List the documents that share enough bands with others to have a link."""
-    counted = members.groupBy("document", "n_shingles", *carried).count()
-    return counted.where(F.col("count") >= similarity.least_bands).drop("count")
-
+    return map_blocks(keyed, sketch_block, schema)
 
-def _reach(shared: Column, similarity: Similarity) -> Column:
-    """Return the size of the largest set that `shared` common shingles can link a set with."""
-    both_sizes = F.floor(shared * (100 + similarity.percent) / similarity.percent)
-    return (both_sizes - F.col("n_shingles")).alias("reach")
 
+def _candidates(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Fetch the `leaders`, sketches and full sets of the documents that share enough bands."""
 
-def _standing(hopeful: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Bound each document's reach by those of its shingles that other components have too."""
-
-    @F.arrow_udf("array<bigint>")
-    def hashes_of(texts: pa.Array) -> pa.Array:
-        sets = [shingle_hashes(text, similarity.width) for text in byte_strings(texts)]
-        offsets = offsets_of([len(hashes) for hashes in sets])
-        return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
-
-    held = lookup_join(texts, hopeful, ["document"])
-    held = held.select(*hopeful.columns, F.explode(hashes_of("text")).alias("shingle"))
-    foreign = in_mixed_groups(held, ["shingle"], "component_id")
-    bounded = foreign.groupBy(*hopeful.columns).agg(_reach(F.count("*"), similarity))
-    able = stored(bounded.where(100 * F.col("reach") >= similarity.percent * F.col("n_shingles")))
-    sizes = able.groupBy("component_id").agg(F.count("*").alias("component_size"))
-    return lookup_join(able, sizes, ["component_id"]).drop("n_shingles")
-
-
-def _face_pivots(members: DataFrame, n_pivots: int) -> tuple[DataFrame, DataFrame]:
-    """Return the pairs of `document` and `pivot` to examine, and the members that remain.
-
-    Small components go first, because a bucket is done once only its largest is left.
-    """
-    members = members.withColumn("turn", F.struct("component_size", "n_shingles", "document"))
-    place = F.dense_rank().over(Window.partitionBy("bucket").orderBy("turn"))
-    first = members.withColumn("place", place).where(F.col("place") <= n_pivots)
-    pivots = first.groupBy("bucket").agg(
-        F.collect_set(F.struct("turn", "component_id", "reach")).alias("pivots"),
-        F.max("turn").alias("last_turn"),
+    def describe(keys: pa.Array, leaders: pa.Array, texts: pa.Array) -> list:
+        sets = shingle_hashes(texts, similarity.width)
+        registers = sketch(sets)
+        packed = ([own.tobytes() for own in rows] for rows in (registers, band_keys(registers)))
+        hashes = [own.view(np.int64) for own in sets]
+        return [keys.field("id"), keys, leaders, list(map(len, sets)), *packed, hashes]
+
+    banded = sets.select("document", F.explode("bands").alias("bucket"))
+    ends = F.min("document.id").alias("leader"), F.max("document.id").alias("last")
+    buckets = stored(banded.groupBy("bucket").agg(*ends).where("leader < last").drop("last"))
+    shared = shuffle_join(banded, buckets, ["bucket"]).groupBy("document")
+    counted = shared.agg(F.collect_set("leader").alias("leaders"), F.count("*").alias("n_bands"))
+    hopeful = stored(counted.where(F.col("n_bands") >= similarity.least_bands))
+    texts = attach(docs, hopeful, "own", "inner").select("own.document", "own.leaders", "text")
+    schema = (
+        f"doc_id bigint, document {DOCUMENT_KEY_TYPE}, leaders array<bigint>, n_shingles bigint,"
+        " registers binary, bands binary, hashes array<bigint>"
     )
-    faced = lookup_join(members, stored(pivots), ["bucket"])
-
-    def may_link(pivot: Column) -> Column:
-        return (
-            (pivot["turn"] < F.col("turn"))
-            & (pivot["component_id"] != F.col("component_id"))
-            & (pivot["turn"]["n_shingles"] <= F.col("reach"))
-            & (pivot["reach"] >= F.col("n_shingles"))
-        )
-
-    partners = F.transform(F.filter("pivots", may_link), lambda pivot: pivot["turn"]["document"])
-    pairs = faced.groupBy("document").agg(
-        F.explode(F.array_distinct(F.flatten(F.collect_set(partners)))).alias("pivot")
+    return stored(map_blocks(texts.distinct(), describe, schema))
+
+
+def _links_within(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Connect the members of each leader's each `tile`, and return the components that merge."""
+
+    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            *plain, hashes = batch.columns
+            sets = hashes.to_numpy(zero_copy_only=False)
+            yield from zip(*(column.to_pylist() for column in plain), sets)
+
+    def merges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+        for _, tile in groupby(members(batches), key=lambda member: member[:2]):
+            _, _, before, registers, bands, sets = zip(*tile)
+            registers = np.frombuffer(b"".join(registers), "<u2").reshape(-1, BUCKETS)
+            bands = np.frombuffer(b"".join(bands), np.int64).reshape(-1, BANDS)
+            after = connect(np.array(before), sets, registers, bands, similarity).tolist()
+            yield from {pair for pair in zip(before, after) if pair[0] != pair[1]}
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = merges(batches)
+        while pairs := list(islice(found, 10_000)):
+            yield pa.record_batch(list(np.array(pairs).T), names=["component_id", "merged_id"])
+
+    rows = tiles.select("leader", "tile", "component_id", "registers", "bands", "hashes")
+    in_order = rows.repartition("leader", "tile").sortWithinPartitions("leader", "tile")
+    return in_order.mapInArrow(link, "component_id bigint, merged_id bigint")
+
+
+def _unsettled_cells(members: DataFrame, block_shingles: int) -> DataFrame:
+    """List the cells with several components: the `main` one, its blocks and those of the rest."""
+    parts = members.groupBy("leader", "component_id").agg(F.sum("weight").alias("weight"))
+    cells = parts.groupBy("leader").agg(
+        F.max_by("component_id", "weight").alias("main"),
+        F.ceil(F.max("weight") / block_shingles).alias("main_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("stray_blocks"),
     )
-    waiting = faced.where("turn > last_turn").select("bucket", "doc_id", "document", "n_shingles")
-    return pairs, waiting
+    return stored(cells.where("stray_blocks > 0"))
 
 
-def _both_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
-    """Add the structs `left` and `right`. Only a pivot can have any number of partners."""
-    packed = details.select("document", F.struct(*details.drop("document").columns))
-    with_pivot = lookup_join(pairs, packed.toDF("pivot", "left"), ["pivot"])
-    return with_pivot.join(packed.toDF("document", "right"), "document")
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Repeat members so that each stray block shares a `tile` with every block of its cell."""
+    is_stray = F.col("component_id") != F.col("main")
+    n_strays, n_blocks = F.col("stray_blocks"), F.col("stray_blocks") + F.col("main_blocks")
+    block = F.when(is_stray, _block_among("stray_blocks"))
+    block = block.otherwise(n_strays + _block_among("main_blocks"))
+    partners = F.sequence(F.lit(0), F.when(is_stray, n_blocks).otherwise(n_strays) - 1)
+    tile = F.least(block, "partner") * n_blocks + F.greatest(block, "partner")
+    return members.withColumn("partner", F.explode(partners)).withColumn("tile", tile)
 
 
-def _plausible(pairs: DataFrame, registers: DataFrame, similarity: Similarity) -> DataFrame:
-    @F.arrow_udf("double")
-    def estimate(left: pa.Array, right: pa.Array) -> pa.Array:
-        stored_bytes = [flat_bytes(side.field("registers"))[0] for side in (left, right)]
-        sketches = [data.view("<u2").reshape(-1, BUCKETS) for data in stored_bytes]
-        sizes = [side.field("n_shingles").to_numpy() for side in (left, right)]
-        return pa.array(estimate_jaccard(*sketches, *sizes))
+def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop members that have too few shingles in common with all other components together.
 
-    is_plausible = estimate("left", "right") >= similarity.least_estimate
-    return _both_sides(pairs, registers).where(is_plausible).select("document", "pivot")
+    This bound is exact and takes linear work. It empties the cells that a common passage fills.
+    """
+    documents = members.select("document", "component_id", "hashes").dropDuplicates(["document"])
+    shingles = documents.select("document", "component_id", F.explode("hashes").alias("shingle"))
+    foreign = in_mixed_groups(shingles, ["shingle"], "component_id").groupBy("document").count()
+    least = members.groupBy("leader").agg(F.min("n_shingles").alias("least"))
+    bounded = shuffle_join(members, stored(foreign), ["document"])
+    bounded = lookup_join(bounded, stored(least), ["leader"])
+    union = F.col("n_shingles") + F.greatest(F.col("least") - F.col("count"), F.lit(0))
+    return bounded.where(100 * F.col("count") >= similarity.percent * union)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def is_link(left: bytes, right: bytes) -> bool:
-        ours, theirs = shingles(left, similarity.width), shingles(right, similarity.width)
-        common = len(ours & theirs)
-        return 100 * common >= similarity.percent * (len(ours) + len(theirs) - common)
+def _block_among(count: str) -> Column:
+    return F.pmod(F.xxhash64("leader", "document"), count)
 
-    def verify_block(ids: pa.Array, pivots: pa.Array, lefts: pa.Array, rights: pa.Array) -> list:
-        verdicts = pa.array(map(is_link, byte_strings(lefts), byte_strings(rights)), pa.bool_())
-        return [ids.filter(verdicts), pivots.filter(verdicts)]
 
-    sides = _both_sides(pairs, texts).selectExpr(
-        "document.id", "pivot.id AS pivot_id", "left.text", "right.text AS other_text"
-    )
-    return map_blocks(sides, verify_block, "doc_id bigint, pivot_id bigint")
+def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = shuffle_join(rows, roots.toDF("doc_id", "root"), ["doc_id"], "left")
+    return rooted.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")

@@ -7,20 +7,24 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.plans.joins import lookup_join
 from rillwork.plans.scratch import materialize_as_table, scratch_folder, scratch_scope
 from rillwork.session import using_settings
 
 
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark drop the shuffle files of each action in a `with` block as soon as it ends."""
-    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    return using_settings(spark, {cleanup: "true"})
+def step_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions of a `with` block split hot join keys, and free their shuffles at once."""
+    names = [
+        "spark.sql.adaptive.enabled",
+        "spark.sql.adaptive.skewJoin.enabled",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    ]
+    return using_settings(spark, dict.fromkeys(names, "true"))
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage and measures their size."""
-    with freeing_shuffles(rows.sparkSession):
+    with step_settings(rows.sparkSession):
         return materialize_as_table(rows)
 
 
@@ -31,7 +35,7 @@ def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark = rows.sparkSession
         path = f"{scratch_folder(spark, 'result')}/rows"
-        with scratch_scope(), freeing_shuffles(spark):
+        with scratch_scope(), step_settings(spark):
             result = operator(rows, *arguments, **options)
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
@@ -39,7 +43,17 @@ def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return run
 
 
+def shuffle_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join with a table that has a row per key. It grows with the corpus, so it is never broadcast.
+
+    Under `step_settings`, the rows of a hot key are divided among many tasks.
+    """
+    return rows.join(lookup.hint("merge"), list(keys), how)
+
+
 def in_mixed_groups(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Keep the rows of the groups that hold several values of `column`. Groups may be hot."""
     mixed = rows.groupBy(*keys).agg((F.min(column) < F.max(column)).alias("mixed"))
-    return lookup_join(rows, stored(mixed.where("mixed").select(*keys)), keys)
+    return shuffle_join(rows, stored(mixed.where("mixed").select(*keys)), keys)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rillwork.llm.blocks import byte_strings, map_blocks
 from rillwork.llm.corpus import DOCUMENT_KEY_TYPE, document_key, spread
-from rillwork.llm.staging import freeing_shuffles, stored
+from rillwork.llm.staging import step_settings, stored
 from rillwork.llm.suffixes import HEAD_BYTES, SUFFIX_FIELDS, elect_suffixes
 from rillwork.plans.files import OwnedFolder, SharedPath
 from rillwork.plans.joins import lookup_join
@@ -77,7 +77,7 @@ class SuffixIndex:
         """Index a batch of `elected_suffixes`."""
         levels = list(self._manifest["levels"])
         spark = self._spark
-        with scratch_scope(), freeing_shuffles(spark), using_settings(spark, _TRUST_SORTED_BUCKETS):
+        with scratch_scope(), step_settings(spark), using_settings(spark, _TRUST_SORTED_BUCKETS):
             is_periodic = F.col("end") - F.col("start") > F.col("length")
             array = self._write_level(suffixes.withColumn("repeats", is_periodic))
             hits = stored(self.merge_scan(array))
