@@ -12,12 +12,19 @@ from xxhash import xxh3_128_digest
 from rillwork.llm.blocks import byte_strings, map_blocks
 from rillwork.llm.corpus import DOCUMENT_KEY_TYPE, document_key, spread
 from rillwork.llm.cutting import cut_ranges, ranges_by_document
-from rillwork.llm.staging import stored, stores_result
-from rillwork.plans.joins import lookup_join
+from rillwork.llm.staging import shuffle_join, stored, stores_result
 
 # A sentence ends at a line end, at a stop with any closing marks before white space, or at an
 # ideographic stop. The white space after it belongs to it.
-_SENTENCE_END = re.compile(r"""(?:\n|[.!?]["')\]]*\s|。|！|？)\s*""".encode())
+_SENTENCE_END = re.compile(
+    "|".join(
+        [
+            r"\n\s*",
+            *(rf"""\{stop}["')\]]*\s+""" for stop in ".!?"),
+            *(rf"{stop}\s*" for stop in "。！？"),
+        ]
+    ).encode()
+)
 
 
 def remove_repeated_sentences(
@@ -43,10 +50,10 @@ def _later_occurrences(docs: DataFrame, span_sentences: int, long_bytes: int) ->
     spans = stored(_hashed_spans(docs, span_sentences, long_bytes))
     # Counting half of each hash first keeps positions out of the one shuffle of all spans.
     recurring = stored(spans.groupBy("high").count().where("count > 1").select("high"))
-    repeats = stored(lookup_join(spans, recurring, ["high"]))
+    repeats = stored(shuffle_join(spans, recurring, ["high"]))
     place = F.struct("document", "start")
     firsts = stored(repeats.groupBy("high", "low").agg(F.min(place).alias("first")))
-    later = lookup_join(repeats, firsts, ["high", "low"]).where(place > F.col("first"))
+    later = shuffle_join(repeats, firsts, ["high", "low"]).where(place > F.col("first"))
     return ranges_by_document(later)
 
 
