@@ -65,7 +65,7 @@ def insert_books_exactly_once(
         arrivals, behind = split_at_position(batch, state, ["feed_id"])
         records = arrivals.rows
         if behind is not None:
-            loaded = store.read(books).select("feed_id").union(store.read(REFUSED).select("feed_id"))
+            loaded = store.read(books).union(store.read(REFUSED).drop("outcome"))
             records = records.union(materialize(anti_join(behind.distinct(), loaded, ["feed_id"])))
         first = first_per_key(records.where(IS_VALID), ["book_id"], ["feed_id"])
         inserted = materialize(anti_join(first, store.read_near(books, records), books.key))

@@ -106,8 +106,8 @@ def split_late_by_partition(
     saved = {number: rest for number, *rest in state.values.get("partitions", [])}
     marks = {number: saved.get(number, (None, None)) for number in partitions}
     columns = f"{quoted(partition)} bigint, _reached bigint, _highest bigint, _known boolean"
-    known = from_records(rows.sparkSession, [(n, *mark, True) for n, mark in marks.items()], columns)
-    marked = lookup_join(rows, known, [partition], "left")
+    known = [(number, *mark, True) for number, mark in marks.items()]
+    marked = lookup_join(rows, from_records(rows.sparkSession, known, columns), [partition], "left")
     is_new = F.coalesce(F.col(offset) > F.col("_reached"), "_known", F.lit(False))
 
     latest = F.greatest(Clock.of(rows, time).ticks(), "_highest")
