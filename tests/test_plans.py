@@ -2,7 +2,11 @@
 
 import pytest
 
-from rillwork.jobs.actions.history import action_trailing_counts, alert_episodes
+from rillwork.jobs.actions.history import (
+    action_trailing_counts,
+    alert_episodes,
+    frequency_rule_set_alerts,
+)
 from rillwork.jobs.payments.discounts import discount_with_frequency_guard
 from rillwork.jobs.readings.history import count_window_mean_backfill
 from rillwork.jobs.signals.rule_history import rule_patterns_by_source
@@ -53,3 +57,8 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):
 
 def test_top_words_are_cut_down_before_their_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 3, Partial" in plan_of(window_top_words(spark, sample_dir))
+
+
+def test_a_rule_set_needs_no_frame_per_period(spark, sample_dir, plan_of):
+    plan = plan_of(frequency_rule_set_alerts(spark, sample_dir))
+    assert "RangeFrame" not in plan and plan.count(") Exchange") == 1
