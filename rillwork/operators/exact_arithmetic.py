@@ -60,7 +60,7 @@ class ExactArithmetic:
         """Return SQL for a formula's exact sign, or None if it is none or always fits 38 digits."""
         if "'" in sql:
             return None
-        formula = _NUMBER.sub(r"'\1'", sql.lower())
+        formula = _NUMBER.sub(r"('\1')", sql.lower())
         try:
             term = _measure(ast.parse(formula, mode="eval").body, self._terms)
         except (SyntaxError, LookupError):

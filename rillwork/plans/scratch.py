@@ -25,6 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not runs_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rillwork-")
+        OwnedFolder(spark, folder).remove_on_exit()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

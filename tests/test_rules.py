@@ -65,6 +65,7 @@ INVALID_TEXTS = [
     "price = 'abc'",
     "price LIKE '1%'",
     "price NOT = 1",
+    "price * price * price > 1 2",
     "NOT price",
     "NOT channel",
     "is_discount(true, price, 1)",
