@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from rillwork.llm.blocks import byte_strings
 from rillwork.llm.corpus import DOCUMENT_KEY_TYPE, attach
 from rillwork.llm.cutting import cut_ranges, ranges_by_document
-from rillwork.llm.staging import in_mixed_groups, stored, stores_result
+from rillwork.llm.staging import in_mixed_groups, shuffle_join, stored, stores_result
 from rillwork.llm.suffix_index import STEM, SuffixIndex, elected_suffixes
 from rillwork.llm.suffixes import repeated_extents
-from rillwork.plans.joins import lookup_join
 from rillwork.plans.scratch import scratch_folder
 
 # A stem with more different contexts than this is not compared within one task.
@@ -63,9 +62,9 @@ def _repeated_ranges(docs: DataFrame, index: SuffixIndex, max_contexts: int) ->
 
     # A context that recurs is a repeat as a whole. So copies are settled without their texts, and
     # bytes are fetched only where a stem has different contexts, which is at the ends of repeats.
-    whole = lookup_join(matches, contexts.where("recurs").select(*context), context)
+    whole = shuffle_join(matches, contexts.where("recurs").select(*context), context)
     crowds = stored(contexts.groupBy(*STEM).agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    fetched = stored(_with_bytes(lookup_join(contexts, crowds, STEM), docs))
+    fetched = stored(_with_bytes(shuffle_join(contexts, crowds, STEM), docs))
     is_crowded = F.col("crowd") > max_contexts
     return ranges_by_document(
         whole.select("document", "start", "end")

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from rillwork.llm.blocks import byte_strings, map_blocks
 from rillwork.llm.corpus import DOCUMENT_KEY_TYPE, document_key, spread
-from rillwork.llm.staging import step_settings, stored
+from rillwork.llm.staging import shuffle_join, step_settings, stored
 from rillwork.llm.suffixes import HEAD_BYTES, SUFFIX_FIELDS, elect_suffixes
 from rillwork.plans.files import OwnedFolder, SharedPath
-from rillwork.plans.joins import lookup_join
 from rillwork.plans.scratch import scratch_scope
 from rillwork.session import int_setting, using_settings
 
@@ -81,7 +80,7 @@ class SuffixIndex:
             is_periodic = F.col("end") - F.col("start") > F.col("length")
             array = self._write_level(suffixes.withColumn("repeats", is_periodic))
             hits = stored(self.merge_scan(array))
-            matched = lookup_join(suffixes, hits.select(*STEM).distinct(), STEM)
+            matched = shuffle_join(suffixes, hits.select(*STEM).distinct(), STEM)
             log = self._new_folder("matches")
             hits.unionByName(matched).write.parquet(self._path(log))
 
