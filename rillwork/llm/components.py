@@ -31,7 +31,8 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(name, "least")
+    # A join that reused the aggregate's partitioning could not split a hot node.
+    return stored(edges.groupBy("high").agg(F.min("low")).toDF(name, "least"))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
