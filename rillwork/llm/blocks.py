@@ -28,6 +28,9 @@ def map_blocks(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _regroup(batches, block_bytes):
             yield pa.record_batch(list(function(*block.columns)), schema=arrow_schema)
+            # Workers are reused, and would otherwise keep their peak memory for later stages.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, spark_schema)
 

@@ -25,9 +25,10 @@ from rillwork.llm.blocks import (
 from rillwork.llm.corpus import spread
 from rillwork.llm.vocabulary import NO_MERGE, PRE_TOKEN, Vocabulary
 
-REPLAY_BYTES = 8 * 2**20
+REPLAY_BYTES = 6 * 2**20
 
 _NOWHERE = -1
+_INDEXING_STEP = 2**18
 
 
 def encode(
@@ -98,7 +99,9 @@ def replay_merges(
     def index_pairs(lefts: np.ndarray) -> None:
         index.post(lefts, vocabulary.merge_ranks(tokens[lefts], tokens[after[lefts]]))
 
-    index_pairs(np.flatnonzero(after != _NOWHERE).astype(np.int32))
+    for first in range(0, len(data), _INDEXING_STEP):
+        followers = after[first : first + _INDEXING_STEP]
+        index_pairs(followers[followers != _NOWHERE] - 1)
     while index:
         rank, lefts = index.pop_lowest()
         if not len(lefts):
