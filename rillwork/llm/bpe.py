@@ -38,7 +38,8 @@ def encode(
 
     The ids are an array, or if `packed` a binary value of little-endian 32-bit integers, as
     training loaders read them. A null or empty text has no tokens. Rows are independent, so null
-    and repeated ids pass through; other columns are ignored.
+    and repeated ids pass through; other columns are ignored. Texts of any length are taken whole,
+    and an empty table gives an empty result.
     """
 
     def encode_block(doc_ids: pa.Array, texts: pa.Array) -> list:

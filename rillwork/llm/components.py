@@ -1,4 +1,4 @@
-"""Connected components by alternating star steps, in a logarithmic number of rounds.
+"""Connected components by alternating star steps, in a logarithmic number of passes.
 
 See Kiveris et al., "Connected components in MapReduce and beyond", SoCC 2014.
 """

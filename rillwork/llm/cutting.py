@@ -24,8 +24,9 @@ def cut_ranges(docs: DataFrame, ranges: DataFrame, min_bytes: int = 1) -> DataFr
     """Remove from `text` the bytes that `ranges_by_document` lists, and keep the other columns.
 
     Ranges that touch are merged, and a merged one below `min_bytes` is left in. The result adds
-    `removed`, the merged ranges, and `kept_bytes`, exactly the bytes that remain. `text` also
-    loses what is left of a character that was cut through. A null text stays null.
+    `removed`, the merged ranges, and `kept_bytes`, exactly the bytes that remain. `text` also loses
+    what is left of a character that was cut through. A null text stays null. Input columns with the
+    two new names are replaced.
     """
     result_type = StructType.fromDDL(f"removed {_RANGES}, kept_bytes binary, text string")
     arrow_type = to_arrow_type(result_type)

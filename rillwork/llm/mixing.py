@@ -45,10 +45,10 @@ def mix_sources(
     """Plan a mix of `total` tokens, by default as many as there are, from `document_sizes`.
 
     `weights` has a `source` and a `weight` per row. Null is a source like any other, and one
-    without a positive weight gives nothing. No target exceeds `max_epochs` times its source's
-    size; the excess is shared among the others by weight. Each source gives its target to the
-    nearest token, so its last block may be short and its last document cut. The plan depends on
-    the seed and the rows, but not on how they are partitioned.
+    without a positive weight gives nothing. No target exceeds `max_epochs` times its source's size;
+    the excess is shared among the others by weight. Each source gives its target to the nearest
+    token, so its last block may be short and its last document cut. The plan depends on the seed
+    and the rows, but not on how they are partitioned. Without documents the mix is empty.
     """
     if min(max_epochs, block_tokens) < 1:
         raise ValueError("max_epochs and block_tokens must be positive")
@@ -65,8 +65,9 @@ def mix_sources(
 def document_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
     """Return `doc_id`, `document`, `source` and `size`, by default in words, per document.
 
-    Rows that agree in id, text and source count once, and null ids are allowed. A null or
-    negative size is 0, and such a document is never taken. Other columns are ignored.
+    Rows that agree in id, text and source count once, and null ids are allowed. A null or negative
+    size is 0, and such a document is never taken. Other columns are ignored. Texts of any length
+    are taken whole, and an empty table gives an empty result.
     """
     size = F.greatest(word_count() if size is None else size.cast("long"), F.lit(0))
     columns = ["doc_id", document_key().alias("document"), "source", size.alias("size")]

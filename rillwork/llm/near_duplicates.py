@@ -89,7 +89,8 @@ def near_duplicate_groups(
     `component_id` is the smallest id that links lead to, and that document is `kept`. A text
     without words, null included, is linked with nothing. So is a row with a null id, which has a
     null component and is kept. Rows that share an id are one document with the links of all its
-    texts. Other columns are ignored.
+    texts. Other columns are ignored. Texts of any length are taken whole, and an empty table gives
+    an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(_sketches(docs, similarity.width))

@@ -43,7 +43,7 @@ def nearest_neighbours(
 
     A row takes no part if its id or vector is null, or if the vector is empty, zero or has a null
     or non-finite component. Vectors meet only those of their own length. Of rows that share an id,
-    the one with the smallest vector counts.
+    the one with the smallest vector counts. If either table is empty, so is the result.
     """
     if min(k, lines, block_rows) < 1:
         raise ValueError("k, lines and block_rows must be positive")

@@ -27,7 +27,7 @@ def quality_features(docs: DataFrame) -> DataFrame:
     """Return `doc_id` and `features` for every row, so that training and scoring read texts once.
 
     All features of a null or empty text are 0. Null and repeated ids pass through; other columns
-    are ignored.
+    are ignored. Texts of any length are taken whole, and an empty table gives an empty result.
     """
     features = [*map(F.col, _COUNTS), *(share(part, whole) for part, whole in _RATIOS)]
     return text_statistics(docs, "doc_id").select("doc_id", F.array(*features).alias("features"))

@@ -34,8 +34,9 @@ def judge_quality(
     not in the last `tail_probability` of a normal population.
 
     A pair with fewer than `min_population` such rows is judged by its whole language, or failing
-    that by the corpus. If even the corpus has fewer, the distance is null and the base rules
-    decide alone. Repeated rows each count and get equal verdicts; other columns are ignored.
+    that by the corpus. If even the corpus has fewer, the distance is null and the base rules decide
+    alone. Repeated rows each count and get equal verdicts; other columns are ignored. Texts of any
+    length are taken whole, and an empty table gives an empty result.
     """
     carried = ["doc_id", "lang", "source", document_key().alias("document")]
     features, min_deviations = zip(*_features())

@@ -38,7 +38,8 @@ def remove_repeated_sentences(
     itself. Stock phrases recur by chance, so a removal of less than `min_bytes` is not made.
 
     Every row is returned as `cut_ranges` describes. Null and empty texts are unchanged. Rows that
-    agree in id and text are one document and get the same result.
+    agree in id and text are one document and get the same result. Texts of any length are taken
+    whole, and an empty table gives an empty result.
     """
     if span_sentences < 1:
         raise ValueError("a span needs at least one sentence")

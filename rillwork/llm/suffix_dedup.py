@@ -25,9 +25,10 @@ def remove_repeats(docs: DataFrame, window: int = 400, batches: int = 3) -> Data
     All occurrences go, also overlapping ones and those within one text; none spans two texts. The
     corpus passes through a temporary `SuffixIndex` in `batches` parts, which changes no result.
 
-    Every row is returned as `cut_ranges` describes. Null texts and those shorter than a window
-    are unchanged. Null ids are allowed. Rows that agree in id and text are one document, which
-    does not repeat itself by being delivered twice.
+    Every row is returned as `cut_ranges` describes. Null texts and those shorter than a window are
+    unchanged. Null ids are allowed. Rows that agree in id and text are one document, which does not
+    repeat itself by being delivered twice. Texts of any length are taken whole, and an empty table
+    gives an empty result.
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")

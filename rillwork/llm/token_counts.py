@@ -37,8 +37,9 @@ _CHANGES = "token_change bigint, n_applied int, n_refused int, n_encoded_chars b
 def build_token_trees(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Return `doc_id`, `text`, `n_tokens` and the tree's `char_sums` and `token_sums` per row.
 
-    Store the result and pass it to `apply_edits`. A null text becomes the empty text, which has
-    no tokens. Null and repeated ids pass through; other columns are ignored.
+    Store the result and pass it to `apply_edits`. A null text becomes the empty text, which has no
+    tokens. Null and repeated ids pass through; other columns are ignored. Texts of any length are
+    taken whole, and an empty table gives an empty result.
     """
 
     def build_block(doc_ids: pa.Array, texts: pa.Array) -> list:

@@ -23,11 +23,11 @@ def all_places(n_rows, shards):
 
 
 def test_draws_follow_the_hypergeometric_law():
-    generator, urn, rounds = np.random.default_rng(0), np.array([3, 5, 2]), 20_000
-    seen = Counter(tuple(draw_without_replacement(generator, urn, 4)) for _ in range(rounds))
+    generator, urn, draws = np.random.default_rng(0), np.array([3, 5, 2]), 20_000
+    seen = Counter(tuple(draw_without_replacement(generator, urn, 4)) for _ in range(draws))
     for counts, times in seen.items():
         chance = math.prod(map(math.comb, urn, counts)) / math.comb(10, 4)
-        assert abs(times - rounds * chance) < 4 * math.sqrt(rounds * chance)
+        assert abs(times - draws * chance) < 4 * math.sqrt(draws * chance)
 
 
 def test_rows_drawn_apart_form_one_matrix_even_for_a_trillion_rows():

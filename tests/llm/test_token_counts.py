@@ -25,7 +25,7 @@ def random_edits(chance, row):
     ]
 
 
-def test_counts_stay_exact_over_rounds_of_edits(spark, vocabulary, library_ids):
+def test_counts_stay_exact_over_repeated_edits(spark, vocabulary, library_ids):
     chance = random.Random(5)
     spaced = ["".join(chance.choices("  \n\ta's1.", k=2000)) for _ in range(40)]
     texts = [*ODD_TEXTS, *spaced, *(prose(n, 400) for n in range(40))]
