@@ -1,6 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
-Each stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept.
+Each stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. All
+but the last return exactly the columns they were given, whatever their names. Texts of any length
+are taken whole, and an empty table stays empty. Null ids, languages and sources are values like any
+other. Rows that agree in id and text are one document: they stay or go together, and the mix takes
+them as one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +29,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each group of near duplicates."""
+    """Keep the smallest id of each group of near duplicates, and all rows without id or words."""
     return drop_near_duplicates(docs)
 
 
 def cut_long_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out repeats of 400 bytes or more, and drop the documents that lose all their words."""
+    """Cut out repeats of 400 bytes or more, and drop the documents that lose all their words.
+
+    `n_chars` follows the new text. Null and empty texts pass unchanged.
+    """
     others = F.struct(*map(quoted, docs.drop("text").columns)).alias("others")
     cut = remove_repeats(docs.select("doc_id", "text", others))
     is_whole = F.size("removed") == 0
@@ -43,13 +50,16 @@ def cut_long_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources have their weights, and interleave them."""
+    """Repeat and leave out documents until the sources have their weights, and interleave them.
+
+    Texts without words, null ones included, are never taken.
+    """
     sizes = document_sizes(docs)
     return mixed_documents(docs, mix_sources(sizes, cycling_weights(sizes)))
 
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Return `doc_id`, `n_tokens` and `token_ids` for every row of the mix."""
+    """Return `doc_id`, `n_tokens` and `token_ids` per row. A null text has no tokens."""
     return encode(docs, Vocabulary.load())
 
 
