@@ -19,13 +19,17 @@ from rillwork.llm.staging import stored
 # `monotonically_increasing_id` keeps the row's number in this many bits, below its partition's.
 _ROW_BITS = 33
 
+# Targets are hashed to tasks, which comes out even only if each task gets several.
+_TARGETS_PER_PARTITION = 16
+
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add `shard` and `slot`, a row's gapless place in its shard, to rows of any schema.
 
     Shards differ by one row at most, the larger ones first. Values play no part, so null and
     repeated rows are placed like any other, and no key can be hot. The same seed and the same
-    input partitions give the same order.
+    input partitions give the same order. Columns with the two new names are replaced, and an empty
+    table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -39,9 +43,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     counts = sorted(permuted.groupBy(F.shiftright(position, _ROW_BITS)).count().collect())
     partitions, sizes = np.array(counts, np.int64).reshape(-1, 2).T
 
-    # A target is a stretch of one shard and about as large as a partition, so no task gets a
-    # whole shard.
-    stretches = max(1, math.ceil(len(sizes) / shards))
+    # A target is a stretch of one shard, so no task has to take a whole shard.
+    stretches = max(1, math.ceil(_TARGETS_PER_PARTITION * len(sizes) / shards))
     capacities = np.stack([_even_split(n, stretches) for n in _even_split(sizes.sum(), shards)])
     first_slots = (capacities.cumsum(axis=1) - capacities).ravel()
 
