@@ -10,6 +10,7 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ REPLAY_BYTES = 6 * 2**20
 _NOWHERE = -1
 _INDEXING_STEP = 2**18
 
+# For each length in UTF-8, a character that is no letter, number or space.
+_SYMBOLS = {2: "§", 3: "€", 4: "𝄞"}
+
 
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, block_bytes: int = REPLAY_BYTES
@@ -181,12 +185,25 @@ def _pre_token_offsets(words: pa.Array) -> np.ndarray:
     # Words that begin at a safe cut can be split together, which saves a call for each.
     heads = offsets[:-1][np.diff(offsets) > 1]
     safe = heads[_begins_pre_token(data[heads], data[heads + 1]) & (heads > 0)]
-    runs = split_bytes(data, np.setdiff1d(offsets, safe, assume_unique=True))
+    runs = split_bytes(_without_new_letters(data), np.setdiff1d(offsets, safe, assume_unique=True))
     split = regex.compile(PRE_TOKEN).findall
     pre_tokens = [found for run in runs.to_pylist() for found in split(run.decode())]
     return flat_bytes(pa.array(pre_tokens, pa.large_string()))[1]
 
 
+def _without_new_letters(data: np.ndarray) -> np.ndarray:
+    """Put symbols of equal length in place of the letters and numbers that only `regex` knows.
+
+    It follows a later Unicode version than Arrow and tiktoken, which split these like symbols.
+    """
+    text = data.tobytes().decode()
+    present = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(set(text))), pa.string())
+    if not (new := present.filter(pc.invert(pc.utf8_is_alnum(present))).to_pylist()):
+        return data
+    symbols = {ord(letter): _SYMBOLS[len(letter.encode())] for letter in new}
+    return np.frombuffer(text.translate(symbols).encode(), np.uint8)
+
+
 def _decode_ids(token_ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     if len(token_ids) > 1 and token_ids.nbytes > REPLAY_BYTES:
         halves = token_ids[: len(token_ids) // 2], token_ids[len(token_ids) // 2 :]

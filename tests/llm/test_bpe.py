@@ -27,6 +27,15 @@ def test_any_texts_get_the_ids_of_the_library(vocabulary, library_ids, texts):
     assert found == [library_ids(text) for text in texts]
 
 
+def test_every_character_is_split_as_by_the_library(vocabulary, library_ids):
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    # The apostrophe joins a symbol before it, but not a letter or a number.
+    texts = ["'s".join(characters[first::500]) for first in range(500)]
+    ids, offsets = encode_texts(pa.array(texts), vocabulary)
+    for text, start, end in zip(texts, offsets, offsets[1:]):
+        assert ids[start:end].tolist() == library_ids(text)
+
+
 @pytest.mark.parametrize("name", [DEFAULT_RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_replaying_the_merges_rebuilds_every_token(name):
     vocabulary = Vocabulary.load(str(Path(os.environ["TOKENIZER_DIR"], name)))
