@@ -26,6 +26,7 @@ from rillwork.jobs.readings import history as reading_history
 from rillwork.jobs.readings import streams as reading_streams
 from rillwork.jobs.signals import rule_streams, timing
 from rillwork.jobs.trades import matches as trade_matches
+from rillwork.jobs.trades import stored_patterns
 from rillwork.jobs.trades import streams as trade_streams
 from rillwork.jobs.words import streams as word_streams
 from rillwork.operators.patterns import Pattern
@@ -61,6 +62,7 @@ ENTRY_POINTS = (
     rule_streams.match_live_rules,
     trade_matches.list_trade_matches,
     trade_matches.match_stored_trades,
+    stored_patterns.match_pattern_table,
     trade_streams.match_trades,
     trade_streams.decide_trade_patterns,
     trade_streams.decide_sells,

@@ -34,7 +34,7 @@ _TOKEN = re.compile(
     re.VERBOSE | re.IGNORECASE | re.ASCII,
 )
 _BODY_TOKEN = re.compile(
-    r"""r'[^']*' | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | is\s+(?:not\s+)?null\b
+    r"""r'[^']*' | '(?:[^'\\]|\\.|'')*' | "(?:[^"\\]|\\.)*" | is\s+(?:not\s+)?null\b
       | (?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?\w* | \w+ | -> | [<>=!|]+ | \S""",
     re.VERBOSE | re.IGNORECASE,
 )
@@ -43,7 +43,7 @@ _NULL_TEST = re.compile(r"is\s.*", re.IGNORECASE | re.DOTALL)
 _SEPARATORS = {",", "and", "or", "not", "like", "case", "when", "then", "else", "end"}
 
 # SQL as a list of its tokens, with an inner list for each pair of parentheses.
-_Tokens = list["str | _Tokens"]
+Tokens = list["str | Tokens"]
 
 Compiled = TypeVar("Compiled")
 
@@ -64,15 +64,14 @@ class RuleFunction:
     parameters: str
     body: str | Callable[..., str]
 
-    def applied_to(self, arguments: list[_Tokens]) -> _Tokens:
+    def applied_to(self, arguments: list[Tokens]) -> Tokens:
         """Return the body with the arguments in place of the parameters."""
         names = self.parameters.lower().replace(",", " ").split()
         if len(arguments) != len(names):
             raise InvalidRule(f"{self.name} takes {len(names)} arguments")
         if callable(self.body):
-            return [self.body(*map(_sql_of, arguments))]
-        values = dict(zip(names, arguments))
-        return _nested(values.get(token.lower(), token) for token in _BODY_TOKEN.findall(self.body))
+            return [self.body(*map(sql_of, arguments))]
+        return tokens_of(self.body, dict(zip(names, arguments)))
 
 
 IS_DISCOUNT = RuleFunction(
@@ -99,11 +98,15 @@ class RuleSet(Generic[Compiled]):
     def load(
         cls, rule_texts: DataFrame, applies_to: str, compile_text: Callable[[str], Compiled]
     ) -> "RuleSet[Compiled]":
-        """Compile the rules meant for one table. A bad rule is set aside, never fatal."""
+        """Compile the rules meant for one table."""
         wanted = rule_texts.where(F.col("applies_to") == applies_to)
-        rows = wanted.select("rule_id", "rule_text").collect()
+        return cls.of(wanted.select("rule_id", "rule_text"), compile_text)
+
+    @classmethod
+    def of(cls, texts: DataFrame, compile_text: Callable[[str], Compiled]) -> "RuleSet[Compiled]":
+        """Compile rows of an id and a text. A bad rule is set aside, never fatal."""
         valid, invalid = {}, []
-        for rule_id, text in sorted(rows, key=lambda row: row.rule_id):
+        for rule_id, text in sorted(texts.collect(), key=lambda row: row[0]):
             try:
                 if not text:
                     raise InvalidRule("the text is empty")
@@ -142,30 +145,26 @@ class ConditionLanguage:
         try:
             expanded = self._expanded(_nested(pieces))
             readable = self._readable.selectExpr("*", *(f"0L AS {name}" for name in counts))
-            sql = _sql_of(_made_exact(expanded, ExactArithmetic(readable)))
+            sql = sql_of(_made_exact(expanded, ExactArithmetic(readable)))
             check_condition(sql, readable)
         except RecursionError as error:
             raise InvalidRule("nested too deeply") from error
         return f"({sql})"
 
-    def _expanded(self, tokens: _Tokens) -> _Tokens:
+    def _expanded(self, tokens: Tokens) -> Tokens:
         expanded, rest = [], (self._expanded(t) if isinstance(t, list) else t for t in tokens)
         for token in rest:
             if isinstance(token, str) and (function := self._functions.get(token.lower())):
                 if not isinstance(listed := next(rest, None), list):
                     raise InvalidRule(f"{token} lacks its arguments")
-                token = function.applied_to(_split(listed, ",".__eq__)[::2] if listed else [])
+                token = function.applied_to(split_at(listed, ",".__eq__)[::2] if listed else [])
             expanded.append(token)
         return expanded
 
 
-def _made_exact(tokens: _Tokens, arithmetic: ExactArithmetic) -> _Tokens:
-    def ends_operand(token: str) -> bool:
-        is_test = _COMPARISON.fullmatch(token) or _NULL_TEST.fullmatch(token)
-        return bool(is_test) or token.lower() in _SEPARATORS
-
+def _made_exact(tokens: Tokens, arithmetic: ExactArithmetic) -> Tokens:
     inner_first = [_made_exact(t, arithmetic) if isinstance(t, list) else t for t in tokens]
-    parts = [_sql_of(part) for part in _split(inner_first, ends_operand)]
+    parts = [sql_of(part) for part in split_at(inner_first, ends_operand)]
     for at in range(1, len(parts), 2):
         left, test, right = parts[at - 1 : at + 2]
         if _NULL_TEST.fullmatch(test):
@@ -190,8 +189,19 @@ def check_condition(sql: str, readable: DataFrame) -> None:
             raise InvalidRule(f"{source} is used as {target}")
 
 
-def _nested(tokens: Iterable[str | _Tokens]) -> _Tokens:
-    levels: list[_Tokens] = [[]]
+def tokens_of(sql: str, replacements: Mapping[str, str | Tokens]) -> Tokens:
+    """Take SQL apart, replacing the names that are listed in lower case."""
+    return _nested(replacements.get(token.lower(), token) for token in _BODY_TOKEN.findall(sql))
+
+
+def ends_operand(token: str) -> bool:
+    """Tell whether a token binds less tightly than arithmetic."""
+    is_test = _COMPARISON.fullmatch(token) or _NULL_TEST.fullmatch(token)
+    return bool(is_test) or token.lower() in _SEPARATORS
+
+
+def _nested(tokens: Iterable[str | Tokens]) -> Tokens:
+    levels: list[Tokens] = [[]]
     for token in tokens:
         if token == "(":
             levels.append([])
@@ -206,9 +216,9 @@ def _nested(tokens: Iterable[str | _Tokens]) -> _Tokens:
     return levels[0]
 
 
-def _split(tokens: _Tokens, is_separator: Callable[[str], bool]) -> list[_Tokens]:
+def split_at(tokens: Tokens, is_separator: Callable[[str], bool]) -> list[Tokens]:
     """Return the parts between separators, and at the odd places the separators themselves."""
-    parts: list[_Tokens] = [[]]
+    parts: list[Tokens] = [[]]
     for token in tokens:
         if isinstance(token, str) and is_separator(token):
             parts += [[token], []]
@@ -217,8 +227,9 @@ def _split(tokens: _Tokens, is_separator: Callable[[str], bool]) -> list[_Tokens
     return parts
 
 
-def _sql_of(tokens: _Tokens) -> str:
-    return " ".join(f"({_sql_of(t)})" if isinstance(t, list) else t for t in tokens)
+def sql_of(tokens: Tokens) -> str:
+    """Put tokens together again."""
+    return " ".join(f"({sql_of(t)})" if isinstance(t, list) else t for t in tokens)
 
 
 def _literally(literal: str, is_like_pattern: bool) -> str:

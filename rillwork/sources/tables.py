@@ -7,6 +7,10 @@ SCHEMAS = {
         "book_id bigint, title string, authors string, pub_year int, create_at timestamp_ntz"
     ),
     "book_feed": "feed_id bigint, book_id bigint, title string, authors string, pub_year int",
+    "custom_patterns": (
+        "pattern_id bigint, key_fields array<string>, within_ms bigint, "
+        "stages array<struct<name string, strict boolean, condition string>>"
+    ),
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string",
     "keyed_readings": "reading_id bigint, meter_id bigint, reading bigint",
     "pattern_rule_changes": (
