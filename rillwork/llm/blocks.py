@@ -4,12 +4,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 4 * 2**20
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_blocks(
     rows: DataFrame,
@@ -21,6 +23,7 @@ def map_blocks(
 
     A block holds at most `block_bytes`, or one larger row, whatever Spark's batch size is.
     """
+    limit_arrow_batches(rows.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes")
     arrow_schema = to_arrow_schema(spark_schema, prefers_large_types=large_types == "true")
@@ -35,6 +38,16 @@ def map_blocks(
     return rows.mapInArrow(run, spark_schema)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about a block at a time, unless the session has chosen a size.
+
+    Otherwise a batch of texts fills tens of megabytes, twice outside the JVM's heap and once more
+    in the worker. Results are lazy, so the setting has to outlast the operator's call.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, BLOCK_BYTES)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of all texts in a row, and the offsets between them. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from rillwork.llm.blocks import byte_strings
+from rillwork.llm.blocks import byte_strings, limit_arrow_batches
 from rillwork.llm.corpus import attach, text_or_empty, unused_name
 
 _RANGES = "array<struct<start int, end int>>"
@@ -28,6 +28,7 @@ def cut_ranges(docs: DataFrame, ranges: DataFrame, min_bytes: int = 1) -> DataFr
     what is left of a character that was cut through. A null text stays null. Input columns with the
     two new names are replaced.
     """
+    limit_arrow_batches(docs.sparkSession)
     result_type = StructType.fromDDL(f"removed {_RANGES}, kept_bytes binary, text string")
     arrow_type = to_arrow_type(result_type)
 
