@@ -130,7 +130,9 @@ class FolderStore(Store):
             rows = semi_join(self._seek(rows, table, matching), matching, keys)
         if extent.has_revisions:
             latest = F.max_by(F.struct(*table.schema.names), _COMMIT).alias("_latest")
-            return rows.groupBy(*table.key).agg(latest).select("_latest.*")
+            # A part holds each key once, so aggregating before the shuffle would only add a sort.
+            by_key = rows.repartition(*table.key).groupBy(*table.key)
+            return by_key.agg(latest).select("_latest.*")
         return rows.select(*table.schema.names)
 
     def read_near(self, table: Table, wanted: DataFrame) -> DataFrame:
