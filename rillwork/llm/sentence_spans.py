@@ -28,14 +28,14 @@ _SENTENCE_END = re.compile(
 
 
 def remove_repeated_sentences(
-    docs: DataFrame, span_sentences: int = 3, long_bytes: int = 200, min_bytes: int = 120
+    docs: DataFrame, span_sentences: int = 3, long_bytes: int = 200, min_bytes: int = 1
 ) -> DataFrame:
     """Remove the sentences of every span that is not the first of its kind in the corpus.
 
     A span is any `span_sentences` consecutive sentences, or fewer if they fill `long_bytes`. Spans
     are compared exactly, apart from the white space between sentences. The first is the one with
     the smallest `doc_id`, null last, and then the smallest offset, so a document can repeat
-    itself. Stock phrases recur by chance, so a removal of less than `min_bytes` is not made.
+    itself. Every later span goes, however short, unless the caller raises `min_bytes`.
 
     Every row is returned as `cut_ranges` describes. Null and empty texts are unchanged. Rows that
     agree in id and text are one document and get the same result. Texts of any length are taken

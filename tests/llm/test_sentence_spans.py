@@ -28,17 +28,26 @@ def test_later_spans_go_as_in_a_plain_walk(wary_spark):
     stock += ["A title\n", "好。", "3.14 x.  "]
     documents = [chance.choices(stock, k=chance.randint(0, 12)) for _ in range(200)]
     docs = corpus(wary_spark, ["".join(sentences) for sentences in documents])
-    cut = remove_repeated_sentences(docs, min_bytes=1)
+    cut = remove_repeated_sentences(docs)
     assert_rows(cut.select("doc_id", "text"), enumerate(walk_in_order(documents)))
 
 
-def test_passages_go_even_as_one_sentence_but_stock_phrases_stay(spark):
+def test_passages_long_sentences_and_stock_phrases_all_go(spark):
     passage, sentence = prose("passage", 120) + "\n", "and so on " * 25 + "for ever.\n"
     own = [prose(n, 80) + "\nThanks. Bye. See you.\n" for n in range(3)]
     texts = [own[0] + passage + sentence, passage + own[1], own[2] + sentence]
     cut = remove_repeated_sentences(corpus(spark, texts))
-    without_phrase = own[2].removesuffix("Thanks. Bye. See you.\n")
-    assert_rows(cut.select("doc_id", "text"), enumerate([texts[0], own[1], without_phrase]))
+    without_phrase = [text.removesuffix("Thanks. Bye. See you.\n") for text in own[1:]]
+    assert_rows(cut.select("doc_id", "text"), enumerate([texts[0], *without_phrase]))
+
+
+def test_the_report_removes_and_counts_even_the_shortest_spans(spark, tmp_path):
+    texts = ["A. B. C.", "A. B. C.", "New. A. B. C. Other. A. B. C. End.", "A. B."]
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(
+        texts_without_repeated_sentences(spark, str(tmp_path)),
+        [(0, 0, 0, texts[0]), (1, 8, 1, ""), (2, 18, 2, "New. Other. End."), (3, 0, 0, texts[3])],
+    )
 
 
 def test_odd_rows(spark):
