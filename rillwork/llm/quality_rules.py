@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 
 from rillwork.llm.corpus import document_key, without
 from rillwork.llm.robust_covariance import (
+    RESOLUTION,
     chi_square_quantile,
     fit_robust_covariance,
-    squared_distance,
+    reweight,
+    with_distance,
 )
 from rillwork.llm.staging import stored, stores_result
 from rillwork.llm.statistics import share, text_statistics
 from rillwork.plans.joins import lookup_join
 
+# A repeat is two windows of three words.
+_WORDS_PER_REPEAT = 6
+
 
 @stores_result
 def judge_quality(
@@ -29,9 +34,10 @@ def judge_quality(
 
     `base_failed` marks texts with fewer than `min_words`, null and empty ones included, or with
     more than `max_repeat_percent` of their words in repeats. The others of each `lang` and
-    `source` (null is a value like any other) give a minimum covariance determinant estimate. A
-    row is `kept` if it passed the base rules and its Mahalanobis `distance` from that estimate is
-    not in the last `tail_probability` of a normal population.
+    `source` (null is a value like any other) give a reweighted minimum covariance determinant
+    estimate. A row is `kept` if it passed the base rules and its Mahalanobis `distance` from that
+    estimate is not in the last `tail_probability` of a normal population. The distance allows for
+    the text's own sampling error: one repeated line in three says less than thirty in ninety.
 
     A pair with fewer than `min_population` such rows is judged by its whole language, or failing
     that by the corpus. If even the corpus has fewer, the distance is null and the base rules decide
@@ -39,31 +45,35 @@ def judge_quality(
     length are taken whole, and an empty table gives an empty result.
     """
     carried = ["doc_id", "lang", "source", document_key().alias("document")]
-    features, min_deviations = zip(*_features())
+    features, errors = zip(*_features())
+    size = len(features)
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     measured = stored(text_statistics(docs, *carried)).withColumns(
         {
             "base_failed": (F.col("n_words") < min_words) | is_repetitive,
             "x": F.array(*features),
+            "error": F.array(*errors),
             "own": _population("lang", "source"),
         }
     )
 
     passed = measured.where(~F.col("base_failed"))
     nested = F.array("own", _population("lang"), _population())
-    members = passed.select("own", "x", F.posexplode(nested).alias("breadth", "population"))
+    populations = F.posexplode(nested).alias("breadth", "population")
+    members = passed.select("own", "x", "error", populations)
     chosen = stored(_narrowest_populations(members, min_population))
     points = lookup_join(members, chosen.select("population").distinct(), ["population"])
-    models = fit_robust_covariance(points, min_deviations)
+    limit = chi_square_quantile(1 - tail_probability, size) ** 0.5
+    tightest = fit_robust_covariance(points, [RESOLUTION] * size)
+    models = stored(reweight(points, tightest, size, limit))
 
     judged = lookup_join(measured, chosen, ["own"], "left")
     judged = lookup_join(judged, models, ["population"], "left")
-    limit = chi_square_quantile(1 - tail_probability, len(features)) ** 0.5
     is_outlier = F.coalesce(F.col("distance") > limit, F.lit(False))
     return (
-        judged.withColumn("distance", F.sqrt(squared_distance(len(features))))
+        with_distance(judged, size)
         .withColumn("kept", ~F.col("base_failed") & ~is_outlier)
-        .drop("x", "own", *models.columns)
+        .drop("x", "error", "own", *models.columns)
     )
 
 
@@ -72,18 +82,25 @@ def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
     return without(docs, judge_quality(docs, **options).where(~F.col("kept")))
 
 
-def _features() -> list[tuple[Column, float]]:
-    """List the statistics, made roughly symmetric, with the least deviation that each may have.
+def _features() -> list[tuple[Column, Column]]:
+    """List the statistics, made roughly symmetric, each with its standard error in the text.
 
-    Most good texts have no symbol and no repeat at all, yet a few do not make a text bad.
+    Counts are taken to follow Poisson's law. The logarithm of a count n then errs by 1 / sqrt(n),
+    and the root of a share of n draws by half of that. Non-letters come as whole numbers and
+    addresses, so their draws are words.
     """
+
+    def error(draws: Column) -> Column:
+        return 1 / F.sqrt(F.greatest(draws, F.lit(1)))
+
+    chars, words, lines = F.col("word_chars"), F.col("n_words"), F.col("n_lines")
     return [
-        (F.log1p(share("word_chars", "n_words")), 0.05),
-        (F.log1p(share("n_words", "n_lines")), 0.6),
-        (F.sqrt(share("n_symbols", "word_chars")), 0.035),
-        (F.sqrt(share("n_non_letters", "word_chars")), 0.07),
-        (F.sqrt(share("n_dup_lines", "n_lines")), 0.16),
-        (F.sqrt(share("n_repeat_words", "n_words")), 0.16),
+        (F.log1p(share("word_chars", "n_words")), error(chars)),
+        (F.log1p(share("n_words", "n_lines")), error(lines)),
+        (F.sqrt(share("n_symbols", "word_chars")), error(chars) / 2),
+        (F.sqrt(share("n_non_letters", "word_chars")), error(words) / 2),
+        (F.sqrt(share("n_dup_lines", "n_lines")), error(lines) / 2),
+        (F.sqrt(share("n_repeat_words", "n_words")), error(words / _WORDS_PER_REPEAT) / 2),
     ]
 
 

@@ -6,7 +6,7 @@ to the present estimate and estimate again (Rousseeuw and Van Driessen, Technome
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from rillwork.plans.joins import lookup_join
 # Coordinates are rounded to multiples of 1 / _GRID. Their sums are then exact in any order, and
 # a median has few distinct values to count.
 _GRID = 1024
+RESOLUTION = 1 / _GRID
 
 # Points are summed up in thin shells around the centre, so no population is ever sorted.
 _SHELLS_PER_DOUBLING = 16
@@ -30,7 +31,7 @@ def fit_robust_covariance(
     tolerance: float = 0.05,
     max_steps: int = 30,
 ) -> DataFrame:
-    """Return `population`, `centre`, `precision` and `log_det` for rows of `population` and `x`.
+    """Return the `centre`, `covariance`, `precision` and `log_det` of `x` in each `population`.
 
     `support` is the share of points that an estimate rests on. The squares of `min_deviations`
     are added to the covariance's diagonal, which keeps it invertible when most points agree in a
@@ -39,17 +40,63 @@ def fit_robust_covariance(
     pre-aggregated pass over all points.
     """
     size = len(min_deviations)
-    on_grid = _array(f"round(x[{i}] * {_GRID}) / {_GRID}" for i in range(size))
-    points = stored(points.selectExpr("population", f"{on_grid} AS x"))
+    points = stored(points.select("population", _on_grid(size).alias("x")))
     models = stored(_starting_models(points, min_deviations))
     for _ in range(max_steps):
         models = stored(_concentrate(points, models, min_deviations, support))
         if models.where(F.col("last_log_det") - F.col("log_det") > tolerance).isEmpty():
             break
-    best = F.min_by(F.struct("centre", "precision", "log_det"), F.struct("log_det", "start"))
+    model = F.struct("centre", "covariance", "precision", "log_det")
+    best = F.min_by(model, F.struct("log_det", "start"))
     return models.groupBy("population").agg(best.alias("best")).select("population", "best.*")
 
 
+def reweight(points: DataFrame, models: DataFrame, size: int, limit: float) -> DataFrame:
+    """Estimate `centre` and `covariance` again from all points within `limit` of their model.
+
+    This recovers the spread of a coordinate in which the closest points all agree. Only such a
+    coordinate gets a floor, the finest `error` of the population's average point, since the other
+    points may agree in it too.
+    """
+    near = with_distance(lookup_join(points, models, ["population"]), size)
+    # A filter would be pushed below the projection, and invert once for each term of the distance.
+    weight = (F.col("distance") <= limit).cast("int")
+    moments = _moments(size) | {"finest": f"round(array_min(error) * {_GRID}) / {_GRID}"}
+    means = (
+        near.select("population", "error", _on_grid(size).alias("x"), weight.alias("w"))
+        .groupBy("population")
+        .agg(*(F.expr(f"sum(w * {x}) / sum(w) AS {m}") for m, x in moments.items()))
+    )
+
+    def cell(i: int, j: int) -> str:
+        if i != j:
+            return _covariance(i, j)
+        floor = f"if(covariance[{i}][{i}] < {2 * RESOLUTION**2}D, finest * finest, 0D)"
+        return f"greatest({_covariance(i, i)}, {floor}) + {RESOLUTION**2}D"
+
+    centre = _array(f"m{i}" for i in range(size))
+    return lookup_join(means, models, ["population"]).selectExpr(
+        "population", f"{centre} AS centre", f"{_matrix(cell, size)} AS covariance"
+    )
+
+
+def with_distance(rows: DataFrame, size: int) -> DataFrame:
+    """Add the Mahalanobis `distance` of `x` under `centre` and `covariance`.
+
+    `error` holds the standard errors with which the row's own coordinates were measured. Their
+    squares are added to the variances, so a roughly measured point has to lie further out.
+    """
+
+    def cell(i: int, j: int) -> str:
+        return f"covariance[{i}][{j}]" + (f" + error[{i}] * error[{i}]" if i == j else "")
+
+    return (
+        rows.withColumn("precision", F.expr(_invert(_matrix(cell, size), size))["m"])
+        .withColumn("distance", F.sqrt(squared_distance(size)))
+        .drop("precision")
+    )
+
+
 def squared_distance(size: int) -> Column:
     """Return the squared Mahalanobis distance of `x` under `centre` and `precision`."""
     terms = (
@@ -77,18 +124,22 @@ def _chi_square_share(bound: float, degrees: int) -> float:
 
 
 def _starting_models(points: DataFrame, min_deviations: Sequence[float]) -> DataFrame:
-    """Start 1 is a ball around the medians. Start 0 finds all points equally near."""
+    """Start 1 is a ball around the medians, in quartile ranges. Start 0 finds all equally near."""
     size = len(min_deviations)
-    medians = _array(f"percentile(x[{i}], 0.5)" for i in range(size))
-    precision = _array(
-        _array(f"start * {(i == j) / deviation**2}D" for j in range(size))
-        for i, deviation in enumerate(min_deviations)
-    )
+    quartiles = _array(f"percentile(x[{i}], array(0.25, 0.5, 0.75))" for i in range(size))
+
+    def cell(i: int, j: int) -> str:
+        scale = f"greatest(q[{i}][2] - q[{i}][0], {min_deviations[i]}D)"
+        return f"start / pow({scale}, 2)" if i == j else "0D"
+
+    precision = _matrix(cell, size)
     return (
         points.groupBy("population")
-        .agg(F.expr(medians).alias("centre"))
+        .agg(F.expr(quartiles).alias("q"))
+        .selectExpr("*", "transform(q, own -> own[1]) AS centre")
         .selectExpr("*", "explode(array(0, 1)) AS start")
         .selectExpr("*", f"{precision} AS precision", "double('inf') AS log_det")
+        .drop("q")
     )
 
 
@@ -96,8 +147,7 @@ def _concentrate(
     points: DataFrame, models: DataFrame, min_deviations: Sequence[float], support: float
 ) -> DataFrame:
     size = len(min_deviations)
-    moments = {f"m{i}": f"x[{i}]" for i in range(size)}
-    moments |= {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in _triangle(size)}
+    moments = _moments(size)
     fit = ["population", "start", "last_log_det"]
     shell = F.floor(F.log2(squared_distance(size) + 2.0**-10) * _SHELLS_PER_DOUBLING)
     shells = (
@@ -119,16 +169,27 @@ def _concentrate(
 
     # The inner points of a normal population vary less than all of it, by this factor.
     widening = support / _chi_square_share(chi_square_quantile(support, size), size + 2)
-    covariance = _array(
-        _array(
-            f"{widening}D * (m{max(i, j)}_{min(i, j)} - m{i} * m{j}) + {(i == j) * deviation**2}D"
-            for j in range(size)
-        )
-        for i, deviation in enumerate(min_deviations)
+    covariance = _matrix(
+        lambda i, j: f"{widening}D * {_covariance(i, j)} + {(i == j) * min_deviations[i] ** 2}D",
+        size,
     )
     centre = _array(f"m{i}" for i in range(size))
-    swept = means.selectExpr(*fit, f"{centre} AS centre", f"{_invert(covariance, size)} AS swept")
-    return swept.selectExpr(*fit, "centre", "swept.m AS precision", "swept.log_det")
+    fitted = means.selectExpr(*fit, f"{centre} AS centre", f"{covariance} AS covariance")
+    swept = fitted.selectExpr("*", f"{_invert('covariance', size)} AS swept")
+    return swept.selectExpr(*fitted.columns, "swept.m AS precision", "swept.log_det")
+
+
+def _on_grid(size: int) -> Column:
+    return F.expr(_array(f"round(x[{i}] * {_GRID}) / {_GRID}" for i in range(size)))
+
+
+def _moments(size: int) -> dict[str, str]:
+    firsts = {f"m{i}": f"x[{i}]" for i in range(size)}
+    return firsts | {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in _triangle(size)}
+
+
+def _covariance(i: int, j: int) -> str:
+    return f"(m{max(i, j)}_{min(i, j)} - m{i} * m{j})"
 
 
 def _invert(matrix: str, size: int) -> str:
@@ -150,5 +211,9 @@ def _triangle(size: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(size) for j in range(i + 1)]
 
 
+def _matrix(cell: Callable[[int, int], str], size: int) -> str:
+    return _array(_array(cell(i, j) for j in range(size)) for i in range(size))
+
+
 def _array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"

@@ -82,6 +82,22 @@ def test_each_source_is_judged_by_its_own_standard(wary_spark):
     assert_rows(kept.select("doc_id", "text", "lang", "source"), rows)
 
 
+def test_mild_junk_is_rejected_only_where_the_source_has_none(spark):
+    # The texts are made up, and spoilt on purpose.
+    def tagged(seed, tags):
+        return prose(seed, 600).replace(" ", " #", tags)
+
+    def echoing(seed, echoes):
+        return prose(seed, 3000).replace("\n", "\nMore\n", echoes)
+
+    rows = [(n, prose(n, 600), "en", "news") for n in range(100)]
+    rows += [(n, tagged(n, n - 80), "en", "forum") for n in range(100, 200)]
+    rows += [(200, tagged(200, 3), "en", "news"), (201, echoing(201, 2), "en", "news")]
+    junk = [(300, tagged(300, 70), "en", "news"), (301, echoing(301, 40), "en", "news")]
+    rejected = judge_quality(corpus(spark, rows + junk)).where("NOT kept")
+    assert_rows(rejected.select("doc_id", "base_failed"), [(300, False), (301, False)])
+
+
 def test_the_base_rules_decide_alone_in_a_tiny_corpus(spark):
     fresh, echo = words_of(prose(0, 50)), "la " * 50
     texts = [opening + " ".join(fresh[skipped:]) for opening in ("", echo) for skipped in (0, 1)]
