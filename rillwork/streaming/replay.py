@@ -1,12 +1,8 @@
-"""Replaying a stored table through a streaming job, to backfill it or to rehearse its recovery."""
+"""Replaying a stored table through a streaming job, to backfill it or to try it out."""
 
 import math
-from collections.abc import Callable, Sequence
 from dataclasses import replace
-from enum import Enum
-from typing import Any
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +11,7 @@ from rillwork.plans.files import SharedPath
 from rillwork.plans.inspection import input_bytes
 from rillwork.plans.scratch import scratch_folder
 from rillwork.session import int_setting
-from rillwork.sinks.store import BatchId, Store, Table, Write
+from rillwork.sinks.store import Store
 from rillwork.streaming.job import StreamJob
 
 # A table is delivered in parts of about this many stored bytes, and in at least this many parts.
@@ -27,13 +23,6 @@ DEFAULT_MIN_DELIVERIES = 2
 _MAX_DELIVERIES = 256
 
 
-class Crash(Enum):
-    """A moment at which a rehearsal stops the job abruptly."""
-
-    BEFORE_COMMIT = "before its commit"
-    AFTER_COMMIT = "just after its commit"
-
-
 class Replay:
     """Delivers a table to the folder `inbox` part by part, and offers `output` and `progress`.
 
@@ -69,59 +58,21 @@ class Replay:
         target = self._root / "inbox" / f"delivery-{self._delivered:05d}"
         SharedPath(self._spark, part).rename_to(target)
 
-    def run(self, job: StreamJob, crashes: Sequence[Crash] = ()) -> Store:
-        """Run the job once per delivery, so that it has to resume each time, and end its input.
-
-        Each of the `crashes` strikes one commit in turn, and the job is restarted after it.
-        """
-        crashing, parts = CrashingStore(job.output, crashes), self.parts()
+    def run(self, job: StreamJob) -> Store:
+        """Run the job once per delivery, so that it has to resume each time, and end its input."""
+        parts = self.parts()
         for part in parts:
             self.deliver(part)
-            is_done = False
-            while not is_done:
-                # Each run gets a new job object, so it knows only what earlier runs have saved.
-                fresh = replace(job, output=crashing if crashes else job.output)
-                is_done = crashing.survives(fresh.finish if part == parts[-1] else fresh.catch_up)
+            self.resume(job, is_last=part == parts[-1])
         return job.output
 
-
-class CrashingStore(Store):
-    """Passes everything on to another store, but fails its first commits as told."""
-
-    def __init__(self, store: Store, crashes: Sequence[Crash]):
-        super().__init__(store.spark, store.retries)
-        self._store = store
-        self._crashes = list(crashes)
-
-    def survives(self, run: Callable[[], None]) -> bool:
-        """Run a job, and return False if a planned crash stopped it."""
-        planned = len(self._crashes)
-        try:
-            run()
-        except StreamingQueryException:
-            if len(self._crashes) == planned:
-                raise
-            return False
-        return True
-
-    def read(self, table: Table) -> DataFrame:
-        return self._store.read(table)
-
-    def holds(self, batch: BatchId) -> bool:
-        return self._store.holds(batch)
-
-    def stage(self, writes: Sequence[Write]) -> Any:
-        return self._store.stage(writes)
-
-    def publish(self, staged: Any, batch: BatchId | None) -> None:
-        crash = self._crashes.pop(0) if self._crashes else None
-        if crash is not Crash.BEFORE_COMMIT:
-            self._store.publish(staged, batch)
-        if crash:
-            raise RuntimeError(f"rehearsal: the job crashes {crash.value}")
-
-    def release(self, staged: Any) -> None:
-        self._store.release(staged)
+    def resume(self, job: StreamJob, is_last: bool) -> None:
+        """Process what has arrived with a new job object, which knows only what was saved."""
+        fresh = replace(job)
+        if is_last:
+            fresh.finish()
+        else:
+            fresh.catch_up()
 
 
 def _count_deliveries(rows: DataFrame) -> int:

@@ -2,15 +2,20 @@
 
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rillwork.sinks.folder import FolderStore
+from rillwork.sinks.store import Store
 from rillwork.sources.tables import SCHEMAS, table_path
 from rillwork.streaming.state import State
 
@@ -56,6 +61,21 @@ def saved_state(spark, feed, name):
     return State(FolderStore(spark, f"{feed.progress}/state")).read(name)
 
 
+def crash(job, after_commit):
+    """Run a job whose next commit fails, before or just after it is published."""
+    publish = job.output.publish
+
+    def fail(staged, batch):
+        if after_commit:
+            publish(staged, batch)
+        raise RuntimeError("planned crash")
+
+    # A database takes plain appends directly; here they go through staging and publishing too.
+    with patch.multiple(job.output, publish=fail, _apply=partial(Store._apply, job.output)):
+        with pytest.raises(StreamingQueryException, match="planned crash"):
+            job.catch_up()
+
+
 class Feed:
     """The input, output and progress folders of one streaming job."""
 

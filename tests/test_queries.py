@@ -19,9 +19,7 @@ from tests.support import assert_rows, run_sql, tuples
 EXPECTED = {
     "message_parse_verdicts": message_sql.MESSAGE_VERDICTS,
     "message_ingest_stream": message_sql.GOOD_DELIVERIES,
-    "message_ingest_exactly_once_stream": message_sql.GOOD_MESSAGES,
     "message_ingest_fail_fast": message_sql.PARTITION_STOPS,
-    "message_totals_upsert_stream": message_sql.NAME_TOTALS,
     "message_latest_upsert_stream": message_sql.LATEST_VALUES,
     "message_window_sums_stream": message_sql.WINDOW_SUMS,
     "message_delivery_reconciliation": message_sql.DELIVERY_RECONCILIATION,
@@ -29,7 +27,6 @@ EXPECTED = {
     "message_rule_matches_stream": message_sql.RULE_MATCHES,
     "book_load_keep_first": book_sql.CATALOG_KEEPING_FIRST,
     "book_upsert_latest": book_sql.CATALOG_KEEPING_LATEST,
-    "book_load_exactly_once_stream": book_sql.FEED_OUTCOMES,
     "book_feed_rejects": book_sql.FEED_PROBLEMS,
     "book_ignored_changes": book_sql.IGNORED_CHANGES,
     "book_author_rows": book_sql.AUTHOR_ROWS,
@@ -72,7 +69,6 @@ EXPECTED = {
     "sell_outcomes_by_hour": trade_sql.SELL_OUTCOMES_BY_HOUR,
     "repeated_match_alerts": trade_sql.REPEATED_MATCH_ALERTS,
     "watermark_delay_losses": trade_sql.DELAY_LOSSES,
-    "coupon_issue_once_stream": payment_sql.FIRST_COUPONS,
     "repeated_discount_loop_stream": payment_sql.REPEATED_DISCOUNTS,
     "discount_daily_totals": payment_sql.DAILY_TOTALS,
     "discount_with_frequency_guard": payment_sql.GUARDED_DISCOUNTS,

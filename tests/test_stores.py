@@ -17,8 +17,8 @@ from rillwork.sinks.folder import FolderStore
 from rillwork.sinks.store import BatchId, Table
 from rillwork.sources.bounded import from_records
 from rillwork.sources.tables import SCHEMAS
-from rillwork.streaming.replay import Crash, CrashingStore
-from tests.support import Feed, assert_rows, at, tuples
+from rillwork.streaming.job import StreamJob
+from tests.support import Feed, assert_rows, at, crash, tuples
 
 PAIRS = Table("pairs", "id bigint, label string", key=["id"])
 BY_LABEL = Table("by_label", "id bigint, label string", key=["label"])
@@ -178,11 +178,10 @@ def test_rules_load_from_a_database(spark, database_url):
 def test_delivery_guarantees_across_crashes(spark, store, tmp_path, build_job, table, copies):
     feed = Feed(tmp_path, "topic_messages")
     feed.add((0, 0, at(0), None, b"a,1"), (1, 0, at(0), None, b"a, 2"))
-    crashing = CrashingStore(store, [Crash.BEFORE_COMMIT, Crash.AFTER_COMMIT])
+    before, after = partial(crash, after_commit=False), partial(crash, after_commit=True)
 
-    for survives, visible in [(False, 0), (False, 1), (True, copies)]:
-        job = build_job(spark, str(feed.inbox), crashing, feed.progress)
-        assert crashing.survives(job.catch_up) is survives
+    for run, visible in [(before, 0), (after, 1), (StreamJob.catch_up, copies)]:
+        run(build_job(spark, str(feed.inbox), store, feed.progress))
         assert_rows(store.read(table).select("name", "value"), [("a", 1)] * visible)
         assert_rows(store.read(QUARANTINE), [(0, 1, b"a, 2", "not_integer")] * visible)
 

@@ -18,8 +18,8 @@ from rillwork.jobs.words import streams as words
 from rillwork.sources.bounded import from_records
 from rillwork.sources.tables import SCHEMAS
 from rillwork.streaming.patterns import PARTIAL_MATCHES
-from rillwork.streaming.replay import MIN_DELIVERIES_SETTING, Crash, CrashingStore
-from tests.support import Feed, assert_rows, at, run_sql, saved_state, tuples
+from rillwork.streaming.replay import MIN_DELIVERIES_SETTING
+from tests.support import Feed, assert_rows, at, crash, run_sql, saved_state, tuples
 
 
 def printed_lines(output, table):
@@ -35,12 +35,12 @@ def test_half_full_pairs_survive_restarts_and_redeliveries(spark, tmp_path):
     assert printed_lines(feed.output, readings.PRINTED_MEANS) == ["(1,4)", "(1,5)"]
 
 
-@pytest.mark.parametrize("crash", Crash)
-def test_a_crash_does_not_apply_a_batch_to_the_state_twice(spark, tmp_path, crash):
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_crash_does_not_apply_a_batch_to_the_state_twice(spark, tmp_path, after_commit):
     feed, build_job = Feed(tmp_path, "keyed_readings"), partial(readings.sum_readings, spark)
-    crashing = CrashingStore(feed.run(build_job, [(1, 1, 10)]).output, [crash])
+    feed.run(build_job, [(1, 1, 10)])
     feed.add((2, 1, 20))
-    assert not crashing.survives(build_job(str(feed.inbox), crashing, feed.progress).catch_up)
+    crash(build_job(*feed.locations), after_commit)
     job = feed.run(build_job, [(3, 1, 30)])
     sums = job.output.read(readings.RUNNING_SUMS)
     assert_rows(sums, [(1, 1, 1, 10), (2, 1, 2, 30), (3, 1, 3, 60)])
