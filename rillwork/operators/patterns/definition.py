@@ -35,12 +35,16 @@ class Stage:
 
     `where` reads the event's own columns. `given` reads this stage and earlier ones, each as a
     struct under its name. A missing condition accepts every event, and null accepts none.
+
+    `thresholds` may restate all of `given` as comparisons whose limits read one earlier stage
+    each, paired with the name of that stage.
     """
 
     name: str
     where: Expression | None = None
     given: Expression | Compare | None = None
     strict: bool = False
+    thresholds: tuple[tuple[str, Compare], ...] = ()
 
     @property
     def searches_by_context(self) -> bool:

@@ -9,8 +9,9 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql.types import NumericType
 
 from rillwork.functions.times import MAX_EPOCH_MS, MILLISECOND
 from rillwork.operators.patterns.definition import Compare, Pattern, Stage
-from rillwork.operators.patterns.matcher import Matcher
+from rillwork.operators.patterns.sweeping import Sweep
 from rillwork.operators.rules import (
     ConditionLanguage,
     InvalidRule,
@@ -30,11 +31,15 @@ from rillwork.operators.rules import (
     sql_of,
     tokens_of,
 )
+from rillwork.plans.concurrency import side_by_side
 from rillwork.sources.bounded import no_rows
 
 # Patterns become part of the query plan. This many with the same keys share one sort.
 PATTERNS_PER_PASS = 16
 
+# A pass ends in small jobs, during which the others keep the cluster busy.
+_PASSES_AT_ONCE = 4
+
 _TEXT_OR_FIELD = re.compile(r"'(?:[^']|'')*'|\b([^\W\d]\w*)\.([^\W\d]\w*)")
 _MIRRORED = {"<": ">", "<=": ">=", ">": "<", ">=": "<="}
 
@@ -69,23 +74,22 @@ class PatternTable:
         """
         events = f"array<{self._events.schema.simpleString()}>"
         schema = f"pattern_id bigint, outcome string, events {events}"
-        passes = (
-            matcher.attempts(self._events.dropna(subset=[*matcher.keys, *self._order])).select(
-                F.col("pattern").cast("long"),
-                "outcome",
-                F.array_compact(F.array(*matcher.stage_names)),
-            )
-            for matcher in self._matchers()
-        )
-        return reduce(DataFrame.union, passes, no_rows(self._events.sparkSession, schema))
-
-    def _matchers(self) -> Iterator[Matcher]:
+        spark, passes = self._events.sparkSession, []
+        sweeps = [partial(copy_context().run, sweep.attempts) for sweep in self._sweeps()]
+        for first in range(0, len(sweeps), _PASSES_AT_ONCE):
+            passes += side_by_side(spark, sweeps[first : first + _PASSES_AT_ONCE])
+        numbered = (rows.withColumn("pattern", F.col("pattern").cast("long")) for rows in passes)
+        return reduce(DataFrame.union, numbered, no_rows(spark, schema))
+
+    def _sweeps(self) -> Iterator[Sweep]:
         by_keys = defaultdict(list)
         for pattern_id, stored in self.patterns.valid.items():
             by_keys[stored.keys].append((str(pattern_id), stored.pattern))
         for keys, listed in by_keys.items():
+            events = self._events.dropna(subset=[*keys, *self._order])
             for first in range(0, len(listed), PATTERNS_PER_PASS):
-                yield Matcher(dict(listed[first : first + PATTERNS_PER_PASS]), keys, self._order)
+                patterns = dict(listed[first : first + PATTERNS_PER_PASS])
+                yield Sweep(events, patterns, keys, self._order)
 
     def _compile(self, definition: Mapping[str, Any]) -> StoredPattern:
         keys = set(definition.get("key_fields", []))
@@ -126,9 +130,15 @@ class PatternTable:
             return sql_of(tokens_of(flat_sql, fields))
 
         numbers = [f.name for f in self._events.schema if isinstance(f.dataType, NumericType)]
-        if len(given) == 1 and (solved := _solved(given[0], columns, numbers)):
-            return Stage(name, where, replace(solved, limit=qualified(solved.limit)), strict)
-        return Stage(name, where, qualified(_all_of(given)), strict)
+        stage = Stage(name, where, qualified(_all_of(given)), strict)
+        if not all(solved := [_solved(part, columns, numbers) for part in given]):
+            return stage
+        compares = [replace(compare, limit=qualified(compare.limit)) for compare in solved]
+        reads = [{earlier[flat][0] for flat in earlier.keys() & _leaves(part)} for part in given]
+        if all(len(depths) == 1 for depths in reads):
+            sources = (f"stage{n}" for [n] in reads)
+            stage = replace(stage, thresholds=tuple(zip(sources, compares)))
+        return replace(stage, given=compares[0]) if len(compares) == 1 else stage
 
 
 def _flattened(text: str, names: Sequence[str]) -> str:

@@ -70,7 +70,7 @@ class ThresholdScan:
         groups = np.append(np.cumsum(chunk["_opens_group"].to_numpy()), -1)
         is_probe = chunk["_probe"].is_valid().to_numpy()
         probes = np.flatnonzero(is_probe)
-        values, limits = self._ranks(chunk["_value"])
+        values, limits = self.ranks(chunk["_value"])
         hits = first_below(np.where(is_probe, _NEVER, values), probes + 1, limits[probes])
         found = groups[hits] == groups[probes]
         waits = ~found & (groups[probes] == groups[-2]) & more_to_come
@@ -96,12 +96,12 @@ class ThresholdScan:
             return pa.nulls(probes.num_rows, pa.int32())
         own, count = probes["_slice"].fill_null(0).to_numpy(), len(self.slice_extremes)
         extremes = self.slice_extremes.cast(probes["_value"].type)
-        values, limits = self._ranks(pa.chunked_array(extremes.chunks + probes["_value"].chunks))
+        values, limits = self.ranks(pa.chunked_array(extremes.chunks + probes["_value"].chunks))
         targets = first_below(values[:count], own + 1, limits[count:])
         exists = crossing & (targets <= np.asarray(self.last_slices)[own])
         return pa.array(targets, pa.int32(), mask=~exists)
 
-    def _ranks(self, column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    def ranks(self, column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """Rank a column as values and as limits, such that value < limit is the test to make."""
         ranks = pc.rank(column, tiebreaker="dense").to_numpy().astype(np.int64)
         if self.upward:

@@ -1,5 +1,8 @@
 """A table of patterns finds what DuckDB finds by joining events on the conditions as written."""
 
+import random
+from decimal import Decimal
+
 import pytest
 
 from rillwork.jobs.trades.patterns import TIME_ORDER
@@ -10,6 +13,9 @@ from rillwork.jobs.trades.stored_patterns import (
 )
 from rillwork.operators.patterns import Compare
 from rillwork.operators.patterns.stored import PatternTable
+from rillwork.operators.patterns.sweeping import STRETCH_ROWS_SETTING
+from rillwork.plans.timeline import Timeline
+from rillwork.session import using_settings
 from rillwork.sources.bounded import from_records, no_rows
 from rillwork.sources.tables import SCHEMAS, read_table
 from tests.awkward_tables import write_tables
@@ -78,6 +84,84 @@ def test_solved_conditions_match_as_joins_do_on_a_hot_key(wary_spark, awkward_di
     assert_rows(match_pattern_table(wary_spark, trades, rows, str(tmp_path)), expected)
 
 
+def test_patterns_with_the_same_keys_sort_the_events_once(spark, sample_dir, monkeypatch):
+    rows = read_table(spark, sample_dir, "custom_patterns")
+    table = PatternTable(rows, read_table(spark, sample_dir, "trade_events"), TIME_ORDER)
+    sorted_by, arrange = [], Timeline.of
+
+    def recorded(events, keys, *rest):
+        sorted_by.append(tuple(keys))
+        return arrange(events, keys, *rest)
+
+    monkeypatch.setattr(Timeline, "of", recorded)
+    assert not table.attempts().isEmpty()
+    assert sorted(sorted_by) == sorted({stored.keys for stored in table.patterns.valid.values()})
+
+
+def walked(trades, within_ms, stages):
+    """Yield the outcome and event ids of each attempt. Trades are (id, type, price, second)."""
+    for place, first in enumerate(trades):
+        if not stages[0][2](first, []):
+            continue
+        in_time = (t for t in trades[place + 1 :] if 1000 * (t[3] - first[3]) < (within_ms or 1e9))
+        path, outcome = [first], "matched"
+        for strict, _, fits in stages[1:]:
+            taken = next((trade for trade in in_time if strict or fits(trade, path)), None)
+            if not (taken and fits(taken, path)):
+                outcome = "broken" if taken else "timeout"
+                break
+            path.append(taken)
+        yield outcome, " ".join(str(trade[0]) for trade in path)
+
+
+@pytest.mark.parametrize("session, stretch_rows", [("spark", 7), ("wary_spark", 1000)])
+def test_attempts_end_alike_wherever_a_key_is_cut(request, tmp_path, session, stretch_rows):
+    def below(low, high):
+        return None not in (low[2], high[2]) and low[2] < high[2]
+
+    sell = "trade_type = 'sell'", lambda trade, path: trade[1] == "sell"
+    dearer = "price > s0.price", lambda trade, path: below(path[0], trade)
+    cheaper = "s1.price - price >= 0.005", lambda trade, path: below(trade, path[1])
+    between = f"{dearer[0]} AND {cheaper[0]}", lambda *at: dearer[1](*at) and cheaper[1](*at)
+    equal = "price = s0.price", lambda trade, path: trade[2] and trade[2] == path[0][2]
+    patterns = [
+        (None, [(False, *sell), (True, *sell), (False, *cheaper), (True, *sell)]),
+        (20_000, [(False, *sell), (False, *dearer), (False, *between)]),
+        (4_000, [(False, *sell), (True, *dearer), (False, *sell), (True, *cheaper)]),
+        (3_000, [(False, *sell), (False, *equal)]),
+    ]
+    chance, kinds, prices = random.Random(0), ["sell", "sell", "buy", None], [None, *range(1, 12)]
+    trades = [
+        (n, chance.choice(kinds), chance.choice(prices), chance.randrange(200)) for n in range(500)
+    ]
+    trades.sort(key=lambda trade: (trade[3], trade[0]))
+    accounts = [[t for t in trades if min(t[0] % 10, 2) == account] for account in range(3)]
+    tables = {
+        "trade_events": [
+            (n, account, kind, price and Decimal(price), at(second))
+            for account, own in enumerate(accounts)
+            for n, kind, price, second in own + own[::9]
+        ],
+        "custom_patterns": [
+            (number, ["account_id"], within_ms, [(f"s{n}", *s[:2]) for n, s in enumerate(stages)])
+            for number, (within_ms, stages) in enumerate(patterns)
+        ],
+    }
+    expected = [
+        (number, *attempt)
+        for number, pattern in enumerate(patterns)
+        for own in accounts
+        for attempt in walked(own, *pattern)
+    ]
+
+    spark, data_dir = request.getfixturevalue(session), write_tables(tmp_path, tables)
+    events, rows = (read_table(spark, data_dir, name) for name in tables)
+    with using_settings(spark, {STRETCH_ROWS_SETTING: str(stretch_rows)}):
+        attempts = PatternTable(rows, events, TIME_ORDER).attempts()
+    ids = "array_join(CAST(events.event_id AS array<string>), ' ')"
+    assert_rows(attempts.selectExpr("pattern_id", "outcome", ids), expected)
+
+
 @pytest.mark.parametrize(
     "condition, comparison",
     [
