@@ -219,6 +219,24 @@ def test_the_backtest_counts_how_attempts_end(spark, tmp_path):
     assert_rows(stored_pattern_backtest(spark, data_dir), expected)
 
 
+def test_the_backtest_runs_no_more_jobs_for_a_longer_pattern(spark, tmp_path_factory):
+    trades = [(number, 7, "sell", Decimal(number), at(number)) for number in range(9)]
+    context, jobs = spark.sparkContext, []
+    for length in 2, 6:
+        rises = [(f"s{n}", False, f"price > s{n - 1}.price") for n in range(1, length)]
+        patterns = [(1, ["account_id"], None, [("s0", False, None), *rises])]
+        folder = tmp_path_factory.mktemp("rises")
+        data_dir = write_tables(folder, {"trade_events": trades, "custom_patterns": patterns})
+        context.setLocalProperty("spark.jobGroup.id", data_dir)
+        try:
+            counts = tuples(stored_pattern_backtest(spark, data_dir))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert counts == [(1, None, 9, 10 - length, length - 1, 0)]
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(data_dir)))
+    assert 0 < jobs[1] <= jobs[0]
+
+
 @pytest.mark.parametrize("query", [stored_pattern_matches, stored_pattern_backtest])
 def test_without_patterns_the_result_is_empty(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
