@@ -22,6 +22,9 @@ from rillwork.llm.staging import stored, stores_result
 from rillwork.llm.suffix_dedup import remove_repeats
 from rillwork.llm.vocabulary import Vocabulary
 
+# Documents may share this many words in a row. In prose that is well under 400 bytes.
+MAX_SHARED_WORDS = 50
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them."""
@@ -34,12 +37,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_long_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out repeats of 400 bytes or more, and drop the documents that lose all their words.
+    """Cut out repeats of 400 bytes or more, and repeated passages of over 50 words.
 
-    `n_chars` follows the new text. Null and empty texts pass unchanged.
+    Documents that lose all their words are dropped, and `n_chars` follows the new text. Null and
+    empty texts pass unchanged.
     """
     others = F.struct(*map(quoted, docs.drop("text").columns)).alias("others")
-    cut = remove_repeats(docs.select("doc_id", "text", others))
+    cut = remove_repeats(docs.select("doc_id", "text", others), words=MAX_SHARED_WORDS + 1)
     is_whole = F.size("removed") == 0
     columns = {name: F.col(f"others.{quoted(name)}") for name in docs.columns}
     columns["text"] = F.col("text")

@@ -5,12 +5,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.llm.blocks import byte_strings
-from rillwork.llm.corpus import DOCUMENT_KEY_TYPE, attach
+from rillwork.llm.blocks import byte_strings, map_blocks
+from rillwork.llm.corpus import DOCUMENT_KEY_TYPE, attach, document_key, spread
 from rillwork.llm.cutting import cut_ranges, ranges_by_document
 from rillwork.llm.staging import in_mixed_groups, shuffle_join, stored, stores_result
 from rillwork.llm.suffix_index import STEM, SuffixIndex, elected_suffixes
 from rillwork.llm.suffixes import repeated_extents
+from rillwork.llm.word_codes import CODE_BYTES, text_ranges, word_codes
 from rillwork.plans.scratch import scratch_folder
 
 # A stem with more different contexts than this is not compared within one task.
@@ -19,12 +20,17 @@ MAX_CONTEXTS = 20_000
 _CONTEXTS_PER_LOT = 2000
 
 
-def remove_repeats(docs: DataFrame, window: int = 400, batches: int = 3) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 400, batches: int = 3, words: int | None = None
+) -> DataFrame:
     """Remove each byte covered by a `window`-byte string that also starts anywhere else.
 
     All occurrences go, also overlapping ones and those within one text; none spans two texts. The
     corpus passes through a temporary `SuffixIndex` in `batches` parts, which changes no result.
 
+    With `words`, every sequence of that many words that also stands anywhere else goes too, however
+    few its bytes and whatever white space is in it. Both kinds of repeat are judged on the input.
+
     Every row is returned as `cut_ranges` describes. Null texts and those shorter than a window are
     unchanged. Null ids are allowed. Rows that agree in id and text are one document, which does not
     repeat itself by being delivered twice. Texts of any length are taken whole, and an empty table
@@ -32,7 +38,13 @@ def remove_repeats(docs: DataFrame, window: int = 400, batches: int = 3) -> Data
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
-    return cut_ranges(docs, _index_and_match(docs, window, batches))
+    if words is not None and words < 2:
+        raise ValueError("a passage must have at least two words")
+    ranges = _index_and_match(docs, window, batches)
+    if words is not None:
+        both = ranges.union(_repeated_passages(docs, words, batches))
+        ranges = ranges_by_document(both.selectExpr("document", "inline(ranges)"))
+    return cut_ranges(docs, ranges)
 
 
 def remove_indexed_repeats(
@@ -53,6 +65,25 @@ def _index_and_match(docs: DataFrame, window: int, batches: int) -> DataFrame:
     return _repeated_ranges(docs, index, MAX_CONTEXTS)
 
 
+@stores_result
+def _repeated_passages(docs: DataFrame, words: int, batches: int) -> DataFrame:
+    """Index the texts as word codes, and carry the repeats among those back to the texts."""
+    number = F.xxhash64(document_key())
+    coded = map_blocks(
+        spread(docs.select(number.alias("number"), "text")),
+        lambda numbers, texts: (numbers, word_codes(texts)),
+        "doc_id bigint, text binary",
+    )
+    found = _index_and_match(stored(coded.distinct()), words * CODE_BYTES, batches)
+    texts = docs.select("doc_id", "text")
+    touched = texts.join(found.hint("shuffle_hash"), number == F.col("document.id"))
+    return map_blocks(
+        touched.select(document_key().alias("document"), "text", "ranges"),
+        lambda keys, texts, ranges: (keys, text_ranges(texts, ranges)),
+        found.schema.toNullable().simpleString(),
+    )
+
+
 def _repeated_ranges(docs: DataFrame, index: SuffixIndex, max_contexts: int) -> DataFrame:
     """Extend the index's matches to the exact bytes that repeat."""
     matches, context = index.matches(), [*STEM, "context"]

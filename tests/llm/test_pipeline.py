@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, cut_long_repeats, run
 from rillwork.llm.staging import stored
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, tuples
@@ -43,6 +43,21 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, library_ids):
     assert sorted(tuples(encoded.select("doc_id", "token_ids"))) == tokens
 
 
+def test_passages_of_over_fifty_words_go_however_few_their_bytes(spark):
+    letters = " ".join(word[0] for word in words_of(prose("letters", 51)))
+    gone, staying = [prose("over", 51), letters], prose("just", 50)
+    assert all(len(passage.encode()) < 390 for passage in [*gone, staying])
+    gone.append(prose("one long word", 100).replace(" ", "-").replace("\n", "-"))
+    frames = [(passage, gap) for passage in [*gone, staying] for gap in " \n"]
+    texts = [f"é{n}{gap}{passage}{gap}{n}é" for n, (passage, gap) in enumerate(frames)]
+    expected = [
+        (n, text.replace(passage, "") if passage in gone else text)
+        for n, (text, (passage, _)) in enumerate(zip(texts, frames))
+    ]
+    cut = cut_long_repeats(spark, corpus(spark, texts), "unused")
+    assert_rows(cut.select("doc_id", "text"), expected)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = run(spark, str(tmp_path))

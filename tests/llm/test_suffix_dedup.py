@@ -53,6 +53,38 @@ def test_exactly_the_covered_bytes_go(spark, window, batches):
     assert_cut(remove_repeats(corpus(spark, texts), window, batches), texts, window)
 
 
+def test_repeated_words_go_along_with_repeated_bytes(spark):
+    chance, window, n_words = random.Random(0), 60, 7
+    stock = prose("stock", 900).split()
+
+    def piece():
+        start = chance.randrange(len(stock))
+        return chance.choice([" ", " ", "\n\t"]).join(stock[start : start + chance.randint(3, 14)])
+
+    texts = [*ODD_TEXTS, *(" ".join(piece() for _ in range(3)) for _ in range(60))]
+    texts += ["a b c d e f g h", "x b c d e f g y", "k l m n o p q r", "k l m n o p q s"]
+    windows = []
+    for n, text in enumerate((text or "").encode() for text in texts):
+        words = list(re.finditer(rb"[^ \t-\r]+", text))
+        spans = [(first.start(), last.end()) for first, last in zip(words, words[n_words - 1 :])]
+        windows += [(tuple(text[start:end].split()), n, range(start, end)) for start, end in spans]
+        starts = range(len(text) - window + 1)
+        windows += [(text[at : at + window], n, range(at, at + window)) for at in starts]
+    times = Counter(content for content, _, _ in windows)
+    covered = {(n, at) for content, n, places in windows if times[content] > 1 for at in places}
+    kept = [
+        bytes(byte for at, byte in enumerate((text or "").encode()) if (n, at) not in covered)
+        for n, text in enumerate(texts)
+    ]
+
+    # Ids are null or shared by different texts, and some rows are delivered twice.
+    rows = [(n // 2 or None, n) for n in range(len(texts))]
+    rows += rows[-4:]
+    docs = with_clashing_columns(corpus(spark, [(doc_id, texts[n]) for doc_id, n in rows]))
+    cut = remove_repeats(docs, window, batches=1, words=n_words)
+    assert_rows(cut.select("doc_id", "kept_bytes"), [(doc_id, kept[n]) for doc_id, n in rows])
+
+
 def test_an_index_grows_over_restarts_in_few_levels(spark, wary_spark, tmp_path):
     texts, folder, shapes = patchwork(48), str(tmp_path / "an index's folder"), []
     for start in 0, 40, 80, 40:
