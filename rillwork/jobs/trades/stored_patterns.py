@@ -33,7 +33,7 @@ def match_pattern_table(
     store = open_store(spark, output)
     report_invalid_rules(table.patterns, store, "invalid_patterns")
 
-    listed = Outcome.MATCHED.of(table.attempts()).selectExpr(
+    listed = Outcome.MATCHED.of(table.attempts(events_of=[Outcome.MATCHED])).selectExpr(
         "pattern_id",
         "events[0].event_id AS match_id",
         "posexplode(events.event_id) AS (stage_no, event_id)",
@@ -61,7 +61,7 @@ def stored_pattern_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     problems = [(pattern_id, None) for pattern_id in table.patterns.valid]
     problems += [(skipped.rule_id, skipped.problem) for skipped in table.patterns.invalid]
     listed = from_records(spark, problems, "pattern_id bigint, problem string")
-    by_pattern = table.attempts().groupBy("pattern_id")
+    by_pattern = table.attempts(events_of=[]).groupBy("pattern_id")
     counts = by_pattern.agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("outcome") == Outcome.MATCHED.value).alias("matches"),

@@ -20,6 +20,7 @@ from pyspark.sql.types import NumericType
 
 from rillwork.functions.times import MAX_EPOCH_MS, MILLISECOND
 from rillwork.operators.patterns.definition import Compare, Pattern, Stage
+from rillwork.operators.patterns.paths import Outcome
 from rillwork.operators.patterns.sweeping import Sweep
 from rillwork.operators.rules import (
     ConditionLanguage,
@@ -67,21 +68,23 @@ class PatternTable:
             definitions.select("pattern_id", as_text), lambda text: self._compile(json.loads(text))
         )
 
-    def attempts(self) -> DataFrame:
+    def attempts(self, events_of: Collection[Outcome] = tuple(Outcome)) -> DataFrame:
         """Return the `pattern_id`, `outcome` and `events` of every attempt at a valid pattern.
 
         A pattern does not see the events with a null in one of its keys or in the order.
+        `events` is null unless the outcome is among `events_of`. Listing the events costs more
+        than finding them, so name only the outcomes whose events will be read.
         """
         events = f"array<{self._events.schema.simpleString()}>"
         schema = f"pattern_id bigint, outcome string, events {events}"
         spark, passes = self._events.sparkSession, []
-        sweeps = [partial(copy_context().run, sweep.attempts) for sweep in self._sweeps()]
+        sweeps = [partial(copy_context().run, sweep.attempts) for sweep in self._sweeps(events_of)]
         for first in range(0, len(sweeps), _PASSES_AT_ONCE):
             passes += side_by_side(spark, sweeps[first : first + _PASSES_AT_ONCE])
         numbered = (rows.withColumn("pattern", F.col("pattern").cast("long")) for rows in passes)
         return reduce(DataFrame.union, numbered, no_rows(spark, schema))
 
-    def _sweeps(self) -> Iterator[Sweep]:
+    def _sweeps(self, events_of: Collection[Outcome]) -> Iterator[Sweep]:
         by_keys = defaultdict(list)
         for pattern_id, stored in self.patterns.valid.items():
             by_keys[stored.keys].append((str(pattern_id), stored.pattern))
@@ -89,7 +92,7 @@ class PatternTable:
             events = self._events.dropna(subset=[*keys, *self._order])
             for first in range(0, len(listed), PATTERNS_PER_PASS):
                 patterns = dict(listed[first : first + PATTERNS_PER_PASS])
-                yield Sweep(events, patterns, keys, self._order)
+                yield Sweep(events, patterns, keys, self._order, events_of)
 
     def _compile(self, definition: Mapping[str, Any]) -> StoredPattern:
         keys = set(definition.get("key_fields", []))
@@ -131,6 +134,8 @@ class PatternTable:
 
         numbers = [f.name for f in self._events.schema if isinstance(f.dataType, NumericType)]
         stage = Stage(name, where, qualified(_all_of(given)), strict)
+        if strict:
+            given = [bound for part in given for bound in _as_inequalities(part)]
         if not all(solved := [_solved(part, columns, numbers) for part in given]):
             return stage
         compares = [replace(compare, limit=qualified(compare.limit)) for compare in solved]
@@ -163,6 +168,14 @@ def _conjuncts(condition: Tokens) -> list[Tokens]:
     return [conjunct for part in parts[::2] for conjunct in _conjuncts(part)]
 
 
+def _as_inequalities(condition: Tokens) -> list[Tokens]:
+    """Restate an equation as two inequalities, and leave any other condition as it is."""
+    sides = split_at(condition, ends_operand)
+    if len(sides) != 3 or sides[1] != ["="]:
+        return [condition]
+    return [[*sides[0], comparison, *sides[2]] for comparison in ("<=", ">=")]
+
+
 def _solved(
     condition: Tokens, columns: Collection[str], numbers: Collection[str]
 ) -> Compare | None:

@@ -3,11 +3,12 @@
 Spark has evaluated the conditions, so a stage is only a step from one row number to a later one.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rillwork.operators.patterns.paths import Outcome
 from rillwork.operators.threshold_scan import ThresholdScan, first_below
@@ -44,11 +45,28 @@ class Route:
     span: int | None
 
 
+def without_copies(
+    groups: Sequence[str], order: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Drop each sorted row that agrees with the one before it, and add the flag `_opens_group`."""
+    last = None
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([batch[:1] if last is None else last, batch])
+        opens = _changes(rows, groups)
+        opens[0] |= last is None
+        is_new, last = opens | _changes(rows, order), batch[-1:]
+        yield batch.append_column("_opens_group", pa.array(opens)).filter(is_new)
+
+
 class Stretch:
-    """Consecutive rows of sorted groups. A group is a whole key or a slice of a hot one."""
+    """Consecutive rows of sorted groups. A group is a whole key or a slice of a hot one.
+
+    `fields` names the column that holds each field of the events.
+    """
 
-    def __init__(self, rows: pa.RecordBatch, more_to_come: bool):
-        self._rows, self._size = rows, rows.num_rows
+    def __init__(self, rows: pa.RecordBatch, fields: Mapping[str, str], more_to_come: bool):
+        self._rows, self._size, self._encoded = rows, rows.num_rows, {}
+        self._events = pa.StructArray.from_arrays([rows[c] for c in fields.values()], list(fields))
         opens, sliced = self._flags("_opens_group"), self._flags("_sliced")
         firsts = np.union1d([0], np.flatnonzero(opens))
         sizes = np.diff(firsts, append=self._size)
@@ -56,16 +74,24 @@ class Stretch:
         self._key_goes_on = sliced | (more_to_come & (self._last == self._size - 1))
         self._entries = firsts[sliced[firsts] | ~opens[firsts]]
 
-    def follow(self, routes: Sequence[Route]) -> Iterator[pa.RecordBatch]:
+    def follow(
+        self, routes: Sequence[Route], events_of: Mapping[str, Collection[Outcome]]
+    ) -> Iterator[pa.RecordBatch]:
         """Yield the `pattern`, `outcome` and `events` of the attempts that start here.
 
         Those that may end in a later stretch are waiting. Rows without a pattern hold the events
         that waiting attempts, of this stretch or an earlier one, may need.
+
+        Attempts whose outcome is not among their route's `events_of` share one row per outcome,
+        which has no events and stands for as many attempts as `times` says.
         """
         needed = np.zeros(self._size, bool)
         for route in routes:
             paths, outcomes = self._attempts(route)
-            yield self._batch(route.name, outcomes, paths)
+            listed = np.isin(outcomes, [_WAITING, *map(_OUTCOMES.index, events_of[route.name])])
+            yield self._batch(route.name, outcomes[listed], paths[listed])
+            others, times = np.unique(outcomes[~listed], return_counts=True)
+            yield self._batch(route.name, others, np.empty((len(others), 0), int), times)
             waiting = paths[outcomes == _WAITING]
             needed[waiting[waiting >= 0]] = True
             needed |= self._open_to_earlier_attempts(route)
@@ -85,6 +111,9 @@ class Stretch:
             in_time = found <= ends[live]
             live, found = live[in_time], found[in_time]
             fits = self._flags(step.fits)[found]
+            for threshold in step.thresholds if step.strict else ():
+                values, limits = self._ranks(threshold)
+                fits &= values[found] < limits[paths[live, threshold.depth]]
             outcomes[live[~fits]] = _BROKEN
             live = live[fits]
             paths[live, depth] = found[fits]
@@ -121,8 +150,8 @@ class Stretch:
             taken = in_time & (begins if step.strict else self._flags(step.fits))
             if not step.strict and len(step.thresholds) < 2:
                 rows = np.flatnonzero(taken)
-                worst = 2 * len(rows) + 1
-                values = self._ranks(step.thresholds[0], rows)[0] if step.thresholds else 0
+                worst = 2 * self._size + 1
+                values = self._ranks(step.thresholds[0])[0][rows] if step.thresholds else 0
                 # The offset makes the running minimum start anew wherever a search may begin.
                 offsets = np.cumsum(begins)[rows] * (worst + 1)
                 best = np.minimum.accumulate(np.minimum(values, worst) - offsets)
@@ -147,27 +176,41 @@ class Stretch:
     def _flags(self, name: str) -> np.ndarray:
         return self._rows[name].fill_null(False).to_numpy(zero_copy_only=False)
 
-    def _ranks(
-        self, threshold: Threshold, rows: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Rank the values and limits of some or all rows, such that value < limit is the test."""
-        sides = self._rows.select([threshold.value, threshold.limit])
-        sides = sides if rows is None else sides.take(rows)
+    def _ranks(self, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
+        """Rank the values and limits of all rows, such that value < limit is the test."""
+        sides = tuple(dict.fromkeys([threshold.value, threshold.limit]))
+        if sides not in self._encoded:
+            numbers = pa.concat_arrays([self._rows[side] for side in sides])
+            self._encoded[sides] = numbers.dictionary_encode(null_encoding="encode")
+        distinct, places = self._encoded[sides].dictionary, self._encoded[sides].indices.to_numpy()
         scan = ThresholdScan(threshold.comparison[0] == ">", threshold.comparison[-1] == "=")
-        values, limits = scan.ranks(pa.chunked_array([pa.concat_arrays(sides.columns)]))
-        return values[: sides.num_rows], limits[sides.num_rows :]
+        values, limits = scan.ranks(pa.chunked_array([distinct]))
+        return values[places[: self._size]], limits[places[-self._size :]]
 
-    def _batch(self, name: str | None, outcomes: np.ndarray, paths: np.ndarray) -> pa.RecordBatch:
+    def _batch(
+        self, name: str | None, outcomes: np.ndarray, paths: np.ndarray, times: np.ndarray | int = 1
+    ) -> pa.RecordBatch:
         taken = paths >= 0
         offsets = np.append(0, np.cumsum(taken.sum(axis=1))).astype(np.int32)
         columns = {
             "pattern": pa.repeat(pa.scalar(name, pa.string()), len(paths)),
             "outcome": pa.array([outcome.value for outcome in _OUTCOMES]).take(outcomes),
-            "events": pa.ListArray.from_arrays(offsets, self._rows["_event"].take(paths[taken])),
+            "events": pa.ListArray.from_arrays(offsets, self._events.take(paths[taken])),
+            "times": np.full(len(paths), times, np.int32),
         }
         return pa.record_batch(columns)
 
 
+def _changes(rows: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    """Tell, for each row but the first, whether it differs from the one before in some column."""
+    changes = np.zeros(rows.num_rows - 1, bool)
+    for name in names:
+        before, after = rows[name][:-1], rows[name][1:]
+        one_null = pc.xor(before.is_null(), after.is_null())
+        changes |= pc.coalesce(pc.not_equal(before, after), one_null).to_numpy(zero_copy_only=False)
+    return changes
+
+
 def _first_below_all(
     tests: Sequence[tuple[np.ndarray, np.ndarray]], starts: np.ndarray, stops: np.ndarray
 ) -> np.ndarray:

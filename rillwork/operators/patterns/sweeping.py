@@ -6,7 +6,7 @@ that they could take. An attempt ends alike on any part of the events that inclu
 """
 
 import operator
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextvars import copy_context
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -14,16 +14,17 @@ from functools import partial, reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rillwork.functions.expressions import as_column, quoted
+from rillwork.functions.expressions import Expression, as_column, quoted
 from rillwork.functions.times import END_OF_TIME, Clock
-from rillwork.operators.patterns.definition import Pattern
+from rillwork.operators.patterns.definition import Compare, Pattern, Stage
 from rillwork.operators.patterns.matcher import Matcher
 from rillwork.operators.patterns.paths import Outcome, one_step
-from rillwork.operators.patterns.stretches import Route, Step, Stretch, Threshold
+from rillwork.operators.patterns.stretches import Route, Step, Stretch, Threshold, without_copies
 from rillwork.plans.concurrency import side_by_side
 from rillwork.plans.scratch import materialize_as_table
-from rillwork.plans.slicing import IS_HOT
+from rillwork.plans.slicing import IS_HOT, SLICE
 from rillwork.plans.timeline import Timeline
 from rillwork.session import int_setting
 
@@ -34,18 +35,22 @@ DEFAULT_STRETCH_ROWS = 2**17
 # Attempts are left over at the end of every slice, so slices are larger here than elsewhere.
 _SLICES_PER_TASK = 4
 
+_EXACT_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 @dataclass(frozen=True)
 class Sweep:
     """Matches patterns on a complete table of events, none of which has a null in the `order`.
 
     Time bounds are fixed lengths, and a stage name has the same place in every pattern that has it.
+    The events of an attempt are null unless its outcome is among `events_of`.
     """
 
     events: DataFrame
     patterns: Mapping[str, Pattern]
     keys: Sequence[str]
     order: Sequence[str]
+    events_of: Collection[Outcome] = tuple(Outcome)
 
     def attempts(self) -> DataFrame:
         """Return the `pattern`, `outcome` and `events` of every attempt."""
@@ -53,48 +58,79 @@ class Sweep:
         swept = {name: p for name, p in self.patterns.items() if name not in free}
         parts = [self._matched(free, self.events, None)] if free else []
         if swept:
-            followed = materialize_as_table(_with_strict_conditions(self._follow(swept), swept))
-            parts.append(followed.where(f"outcome <> '{Outcome.WAITING}'"))
+            followed = _with_strict_conditions(self._follow(swept), swept)
+            followed = materialize_as_table(_listing(followed, [*self.events_of, Outcome.WAITING]))
+            ended = followed.where(f"outcome <> '{Outcome.WAITING}'")
+            each = ended.withColumn("times", F.expr("explode(array_repeat(1, times))"))
+            parts.append(each.drop("times"))
             parts += self._finish(materialize_as_table(Outcome.WAITING.of(followed)))
-        return reduce(DataFrame.union, parts)
+        return _listing(reduce(DataFrame.union, parts), self.events_of)
 
     def _follow(self, patterns: Mapping[str, Pattern]) -> DataFrame:
         """Sort the events, evaluate the conditions, and follow the attempts stretch by stretch."""
         is_timed = any(pattern.bound is not None for pattern in patterns.values())
         clock = Clock.of(self.events, self.order[0]) if is_timed else None
-        routes, columns = [], {"_ticks": clock.ticks()} if clock else {}
+        routes, columns, by_text = [], {"_ticks": clock.ticks()} if clock else {}, {}
 
-        def added(column: Column) -> str:
-            columns[name := f"_input{len(columns)}"] = column
+        def added(expression: Expression) -> str:
+            name = f"_input{len(columns)}"
+            if isinstance(expression, str):
+                name = by_text.setdefault(expression, name)
+            columns[name] = as_column(expression)
             return name
 
+        def sides(stage: Stage, source: Stage, compare: Compare) -> list[Expression]:
+            if str(compare.limit).strip("() ") == f"{source.name}.{compare.column}":
+                return [quoted(compare.column)] * 2
+            value = F.when(stage.fits(), F.col(compare.column))
+            limit = F.when(source.fits(), as_column(compare.limit))
+            # As elements of one array, both sides get the type in which they are compared.
+            return [F.array(value, limit)[side] for side in range(2)]
+
         def step(pattern: Pattern, depth: int) -> Step:
             stage, thresholds = pattern.stages[depth], []
-            for source, compare in stage.thresholds if stage.searches_by_context else ():
+            for source, compare in stage.thresholds:
                 earlier = pattern.names.index(source)
-                value = F.when(stage.fits(), F.col(compare.column))
-                limit = F.when(pattern.stages[earlier].fits(), as_column(compare.limit))
-                # As elements of one array, both sides get the type in which they are compared.
-                value, limit = (added(F.array(value, limit)[side]) for side in range(2))
+                value, limit = map(added, sides(stage, pattern.stages[earlier], compare))
                 thresholds.append(Threshold(value, compare.comparison, limit, earlier))
-            return Step(added(stage.fits()), stage.strict, tuple(thresholds))
+            fits = added("true" if stage.where is None else stage.where)
+            return Step(fits, stage.strict, tuple(thresholds))
 
+        events_of = {}
         for name, pattern in patterns.items():
             steps = tuple(step(pattern, depth) for depth in range(len(pattern.stages)))
             span = None if pattern.bound is None else pattern.bound // clock.tick
             routes.append(Route(name, steps, span))
+            judged_later = any(map(_is_judged_later, pattern.stages))
+            events_of[name] = tuple(Outcome if judged_later else self.events_of)
 
         stages = [stage for pattern in patterns.values() for stage in pattern.stages]
         relevant = self.events.where(reduce(operator.or_, (stage.considers() for stage in stages)))
         line = Timeline.of(relevant, self.keys, self.order, _SLICES_PER_TASK)
+        fields = {name: added(quoted(name)) for name in self.events.columns}
+        types = [field.dataType for field in self.events.select(*self.keys, *self.order).schema]
+        if all(map(_is_equal_alike_in_arrow, types)):
+            # Comparing neighbours in the task takes a fraction of the time that windows do.
+            groups = [added(quoted(name)) for name in (*self.keys, SLICE)]
+            order = [added(quoted(name)) for name in self.order]
+            rows, records = line.sorted_deliveries(), partial(without_copies, groups, order)
+        else:
+            rows, records = line.sorted_groups("_opens_group"), iter
+            columns["_opens_group"] = F.col("_opens_group")
         event = F.struct(*map(quoted, self.events.columns))
+        result = rows.select(F.array(event).alias("events"))
+        result = result.selectExpr("'' AS pattern", "'' AS outcome", "events", "1 AS times")
         # An event stands in for every stage, so that it carries the limits that it would set.
-        rows = line.sorted_groups("_opens_group").withColumns({s.name: event for s in stages})
-        columns |= {"_sliced": F.expr(IS_HOT), "_event": event}
-        rows = rows.select("_opens_group", *(columns[name].alias(name) for name in columns))
+        rows = rows.withColumns({stage.name: event for stage in stages})
+        columns["_sliced"] = F.expr(IS_HOT)
+        rows = rows.select(*(columns[name].alias(name) for name in columns))
         size = max(int_setting(rows.sparkSession, STRETCH_ROWS_SETTING, DEFAULT_STRETCH_ROWS), 1)
-        result = rows.selectExpr("'' AS pattern", "'' AS outcome", "array(_event) AS events")
-        return rows.mapInArrow(partial(_follow_stretches, routes, size), result.schema.toNullable())
+
+        def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stretch in _stretches(records(batches), fields, size):
+                yield from filter(len, stretch.follow(routes, events_of))
+
+        return rows.mapInArrow(follow, result.schema.toNullable())
 
     def _finish(self, left_over: DataFrame) -> list[DataFrame]:
         """Run the waiting attempts anew from their first events, and start no others."""
@@ -130,19 +166,35 @@ def _searches_by_free_condition(pattern: Pattern) -> bool:
     return any(stage.searches_by_context and not stage.thresholds for stage in pattern.stages)
 
 
-def _follow_stretches(
-    routes: Sequence[Route], size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _is_judged_later(stage: Stage) -> bool:
+    """Tell whether Spark has to test the event of a strict stage after a task has taken it."""
+    return stage.strict and stage.given is not None and not stage.thresholds
+
+
+def _is_equal_alike_in_arrow(data_type: T.DataType) -> bool:
+    """Tell whether Arrow's equality is Spark's. For NaN, collations and nested values it is not."""
+    return isinstance(data_type, _EXACT_TYPES) or data_type == T.StringType()
+
+
+def _stretches(
+    batches: Iterator[pa.RecordBatch], fields: Mapping[str, str], size: int
+) -> Iterator[Stretch]:
     held, count = [], 0
     for batch in batches:
         held.append(batch)
         count += batch.num_rows
         while count > size:
             rows = pa.concat_batches(held)
-            yield from Stretch(rows[:size], more_to_come=True).follow(routes)
+            yield Stretch(rows[:size], fields, more_to_come=True)
             held, count = [rows[size:]], count - size
     if count:
-        yield from Stretch(pa.concat_batches(held), more_to_come=False).follow(routes)
+        yield Stretch(pa.concat_batches(held), fields, more_to_come=False)
+
+
+def _listing(attempts: DataFrame, outcomes: Collection[Outcome]) -> DataFrame:
+    """Keep the events of the attempts that have one of the outcomes."""
+    is_listed = F.col("outcome").isin([outcome.value for outcome in outcomes])
+    return attempts.withColumn("events", F.when(is_listed, F.col("events")))
 
 
 def _with_strict_conditions(followed: DataFrame, patterns: Mapping[str, Pattern]) -> DataFrame:
@@ -153,7 +205,7 @@ def _with_strict_conditions(followed: DataFrame, patterns: Mapping[str, Pattern]
         refused = [
             F.when((F.size("events") > depth) & ~stage.fits_context().eqNullSafe(True), depth)
             for depth, stage in enumerate(pattern.stages)
-            if stage.strict and stage.given is not None
+            if _is_judged_later(stage)
         ]
         if refused:
             refusals.append(F.when(F.col("pattern") == name, F.coalesce(*refused)))
@@ -164,4 +216,5 @@ def _with_strict_conditions(followed: DataFrame, patterns: Mapping[str, Pattern]
         "pattern",
         f"if(_refused IS NULL, outcome, '{Outcome.BROKEN}') AS outcome",
         "if(_refused IS NULL, events, slice(events, 1, _refused)) AS events",
+        "times",
     )

@@ -111,6 +111,12 @@ class Timeline:
         flagged = self._records.withColumn(first_flag, is_first)
         return flagged.sortWithinPartitions(*self._groups, *self.order)
 
+    def sorted_deliveries(self) -> DataFrame:
+        """Return keys and slices one after the other, in order, with copies next to each other."""
+        rows, groups = self.deliveries, self._groups
+        rows = rows.repartition(self.tasks, *groups) if self.tasks else rows.repartition(*groups)
+        return rows.sortWithinPartitions(*groups, *self.order)
+
     def running_sum(self, **values: Expression) -> "Timeline":
         """Sum each value over the key's rows up to and including this one. Nulls add nothing."""
         return self._scan(_RUNNING_SUM, values)

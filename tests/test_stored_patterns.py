@@ -11,7 +11,7 @@ from rillwork.jobs.trades.stored_patterns import (
     stored_pattern_backtest,
     stored_pattern_matches,
 )
-from rillwork.operators.patterns import Compare
+from rillwork.operators.patterns import Compare, Outcome, sweeping
 from rillwork.operators.patterns.stored import PatternTable
 from rillwork.operators.patterns.sweeping import STRETCH_ROWS_SETTING
 from rillwork.plans.timeline import Timeline
@@ -237,6 +237,48 @@ def test_the_backtest_runs_no_more_jobs_for_a_longer_pattern(spark, tmp_path_fac
     assert 0 < jobs[1] <= jobs[0]
 
 
+def test_the_backtest_stores_no_row_per_attempt(spark, tmp_path, monkeypatch):
+    trades = [(number, 7, "sell", Decimal(number // 2), at(number)) for number in range(1000)]
+    patterns = [
+        (1, *after_a_sell("price = sold.price", strict=True)),
+        (2, *after_a_sell("price - 1 >= sold.price", strict=True)),
+        (3, *after_a_sell("price > sold.price")),
+    ]
+    data_dir = write_tables(tmp_path, {"trade_events": trades, "custom_patterns": patterns})
+    tables, store = [], sweeping.materialize_as_table
+
+    def recorded(rows):
+        tables.append(store(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(sweeping, "materialize_as_table", recorded)
+    endings = {1: (500, 1, 499), 2: (499, 1, 500), 3: (998, 2, 0)}
+    expected = [(pattern_id, None, 1000, *counts) for pattern_id, counts in endings.items()]
+    assert_rows(stored_pattern_backtest(spark, data_dir), expected)
+    assert 0 < sum(table.count() for table in tables) <= 3 * len(patterns)
+
+
+@pytest.mark.parametrize(
+    "desk",
+    [
+        "id % 2",
+        "if(id % 2 = 0, 1.5D, if(id < 3, -0D, 0D))",
+        "collate(substring('abABab', id + 1, 1), 'UTF8_LCASE')",
+    ],
+)
+def test_keys_and_copies_span_batches_and_only_wanted_events_are_listed(spark, desk):
+    events = spark.range(6).selectExpr(f"{desk} AS desk", "id AS event_id", "id div 4 AS size")
+    stages = [("one", None, None), ("twin", True, "size = one.size")]
+    table = PatternTable(
+        definitions(spark, (["desk"], None, stages)), events.union(events), ["event_id"]
+    )
+    with using_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}):
+        attempts = table.attempts(events_of=[Outcome.MATCHED])
+    expected = [("matched", "[0, 2]"), ("matched", "[1, 3]")]
+    expected += [("broken", None), ("timeout", None)] * 2
+    assert_rows(attempts.selectExpr("outcome", "string(events.event_id)"), expected)
+
+
 @pytest.mark.parametrize("query", [stored_pattern_matches, stored_pattern_backtest])
 def test_without_patterns_the_result_is_empty(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
