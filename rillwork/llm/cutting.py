@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +20,17 @@ def ranges_by_document(ranges: DataFrame) -> DataFrame:
     return ranges.groupBy("document").agg(own.alias("ranges"))
 
 
+def covered_bytes() -> Column:
+    """Count the bytes in a document's sorted `ranges`, once each where ranges overlap."""
+
+    def add(seen: Column, own: Column) -> Column:
+        reach = F.greatest(seen["reach"], own["end"])
+        gained = reach - F.greatest(seen["reach"], own["start"])
+        return F.struct((seen["total"] + gained).alias("total"), reach.alias("reach"))
+
+    return F.aggregate("ranges", F.expr("struct(0L AS total, 0 AS reach)"), add)["total"]
+
+
 def cut_ranges(docs: DataFrame, ranges: DataFrame, min_bytes: int = 1) -> DataFrame:
     """Remove from `text` the bytes that `ranges_by_document` lists, and keep the other columns.
 

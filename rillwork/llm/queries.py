@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillwork.llm.bpe import decode, encode
-from rillwork.llm.corpus import read_corpus_table, text_or_empty
+from rillwork.llm.corpus import document_key, read_corpus_table, text_or_empty
+from rillwork.llm.cutting import covered_bytes
 from rillwork.llm.mixing import document_sizes, mix_sources
 from rillwork.llm.near_duplicates import near_duplicate_groups
 from rillwork.llm.neighbours import nearest_neighbours
@@ -12,12 +13,13 @@ from rillwork.llm.quality_classifier import quality_features, quality_score, tra
 from rillwork.llm.quality_rules import judge_quality
 from rillwork.llm.sentence_spans import remove_repeated_sentences
 from rillwork.llm.sharding import shuffle_into_shards
-from rillwork.llm.suffix_dedup import remove_repeats
+from rillwork.llm.suffix_dedup import find_repeated_passages, remove_repeats
 from rillwork.llm.vocabulary import Vocabulary
 
 SHARDS = 40
 RECORD_HEADER_BYTES = 16
 QUERY_ID_STEP = 50
+PASSAGE_WORDS = 51
 FOLDS = 5
 LEAST_GOOD_SCORE = 0.3
 
@@ -86,14 +88,27 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def long_repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all repeats of 400 bytes or more, and report what each document lost and kept."""
-    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+    """Remove all repeats of 400 bytes or more, and report what each document lost and kept.
+
+    A repeated passage of over 50 words may be too short to be removed. So `n_passage_bytes` tells
+    how much of the original text lies in such passages, whether they were removed or not.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    passages = find_repeated_passages(docs, PASSAGE_WORDS)
+    cut = remove_repeats(docs.select("doc_id", "text", document_key().alias("document")))
+    report = cut.select(
+        "document",
         "doc_id",
         (F.length("kept_bytes") + _removed_bytes()).alias("n_bytes"),
         _removed_bytes().alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    return (
+        report.join(passages.hint("shuffle_hash"), "document", "left")
+        .withColumn("n_passage_bytes", F.coalesce(covered_bytes(), F.lit(0)))
+        .drop("document", "ranges")
+    )
 
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

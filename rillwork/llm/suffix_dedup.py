@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.llm.blocks import byte_strings, map_blocks
-from rillwork.llm.corpus import DOCUMENT_KEY_TYPE, attach, document_key, spread
+from rillwork.llm.corpus import DOCUMENT_KEY_TYPE, attach
 from rillwork.llm.cutting import cut_ranges, ranges_by_document
 from rillwork.llm.staging import in_mixed_groups, shuffle_join, stored, stores_result
-from rillwork.llm.suffix_index import STEM, SuffixIndex, elected_suffixes
+from rillwork.llm.suffix_index import STEM, Spelling, SuffixIndex, elected_suffixes
 from rillwork.llm.suffixes import repeated_extents
 from rillwork.llm.word_codes import CODE_BYTES, text_ranges, word_codes
 from rillwork.plans.scratch import scratch_folder
@@ -54,37 +54,46 @@ def remove_indexed_repeats(
     return cut_ranges(docs, stores_result(_repeated_ranges)(docs, index, max_contexts))
 
 
+def find_repeated_passages(docs: DataFrame, words: int) -> DataFrame:
+    """Locate every sequence of `words` words that also stands anywhere else, and cut nothing.
+
+    These are the passages that `remove_repeats` takes out when given `words`, and odd input is
+    treated as it is there. Each document that holds any gets one row of `ranges_by_document`.
+    """
+    if words < 2:
+        raise ValueError("a passage must have at least two words")
+    found = _repeated_passages(docs, words, batches=1)
+    return ranges_by_document(found.selectExpr("document", "inline(ranges)"))
+
+
 @stores_result
-def _index_and_match(docs: DataFrame, window: int, batches: int) -> DataFrame:
+def _index_and_match(
+    docs: DataFrame, window: int, batches: int, spell: Spelling | None = None
+) -> DataFrame:
     spark = docs.sparkSession
     index = SuffixIndex(spark, scratch_folder(spark, "suffix-index"), window)
-    suffixes = stored(elected_suffixes(docs, window))
+    suffixes = stored(elected_suffixes(docs, window, spell))
     batch_of_document = F.pmod(F.xxhash64("document"), F.lit(batches))
     for batch in range(batches):
         index.add_suffixes(suffixes.where(batch_of_document == batch))
-    return _repeated_ranges(docs, index, MAX_CONTEXTS)
+    return _repeated_ranges(docs, index, MAX_CONTEXTS, spell)
 
 
 @stores_result
 def _repeated_passages(docs: DataFrame, words: int, batches: int) -> DataFrame:
     """Index the texts as word codes, and carry the repeats among those back to the texts."""
-    number = F.xxhash64(document_key())
-    coded = map_blocks(
-        spread(docs.select(number.alias("number"), "text")),
-        lambda numbers, texts: (numbers, word_codes(texts)),
-        "doc_id bigint, text binary",
-    )
-    found = _index_and_match(stored(coded.distinct()), words * CODE_BYTES, batches)
-    texts = docs.select("doc_id", "text")
-    touched = texts.join(found.hint("shuffle_hash"), number == F.col("document.id"))
+    found = _index_and_match(docs, words * CODE_BYTES, batches, word_codes)
+    touched = attach(docs.select("doc_id", "text"), found, "found", "inner")
     return map_blocks(
-        touched.select(document_key().alias("document"), "text", "ranges"),
+        touched.select("found.document", "text", "found.ranges"),
         lambda keys, texts, ranges: (keys, text_ranges(texts, ranges)),
         found.schema.toNullable().simpleString(),
     )
 
 
-def _repeated_ranges(docs: DataFrame, index: SuffixIndex, max_contexts: int) -> DataFrame:
+def _repeated_ranges(
+    docs: DataFrame, index: SuffixIndex, max_contexts: int, spell: Spelling | None = None
+) -> DataFrame:
     """Extend the index's matches to the exact bytes that repeat."""
     matches, context = index.matches(), [*STEM, "context"]
     place = F.struct("document", "start", "length", "lead")
@@ -96,7 +105,7 @@ def _repeated_ranges(docs: DataFrame, index: SuffixIndex, max_contexts: int) ->
     # bytes are fetched only where a stem has different contexts, which is at the ends of repeats.
     whole = shuffle_join(matches, contexts.where("recurs").select(*context), context)
     crowds = stored(contexts.groupBy(*STEM).agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    fetched = stored(_with_bytes(shuffle_join(contexts, crowds, STEM), docs))
+    fetched = stored(_with_bytes(shuffle_join(contexts, crowds, STEM), docs, spell))
     is_crowded = F.col("crowd") > max_contexts
     return ranges_by_document(
         whole.select("document", "start", "end")
@@ -105,12 +114,19 @@ def _repeated_ranges(docs: DataFrame, index: SuffixIndex, max_contexts: int) ->
     )
 
 
-def _with_bytes(contexts: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_bytes(contexts: DataFrame, docs: DataFrame, spell: Spelling | None) -> DataFrame:
     wanted = F.collect_list(F.struct("stem", "context", "crowd", "start", "length", "lead"))
     requests = stored(contexts.groupBy("document").agg(wanted.alias("wanted")))
+    texts = attach(docs.select("doc_id", "text"), requests, "request", "inner")
+    texts = texts.select("request.*", "text")
+    if spell:
+        texts = map_blocks(
+            texts.dropDuplicates(["document"]),
+            lambda keys, places, originals: (keys, places, spell(originals)),
+            f"{requests.schema.toNullable().toDDL()}, text binary",
+        )
     return (
-        attach(docs.select("doc_id", "text"), requests, "request", "inner")
-        .selectExpr("request.*", "CAST(text AS binary) AS bytes")
+        texts.selectExpr("document", "wanted", "CAST(text AS binary) AS bytes")
         .selectExpr("document", "inline(wanted)", "bytes")
         .withColumn("bytes", F.expr("substring(bytes, start + 1, length)"))
     )

@@ -11,7 +11,7 @@ so a passage in a third of all documents fills no bucket; the others go to a log
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
@@ -30,6 +30,9 @@ from rillwork.session import int_setting, using_settings
 
 STEM = ["head", "stem"]
 
+# Turns texts into the bytes that are searched in their place.
+Spelling = Callable[[pa.Array], pa.Array]
+
 _SUFFIXES = f"{SUFFIX_FIELDS}, document {DOCUMENT_KEY_TYPE}"
 _PLACE = ["context", "start", "end", "length", "lead", "document"]
 _TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
@@ -155,11 +158,12 @@ class SuffixIndex:
         self._manifest = manifest
 
 
-def elected_suffixes(docs: DataFrame, window: int) -> DataFrame:
+def elected_suffixes(docs: DataFrame, window: int, spell: Spelling | None = None) -> DataFrame:
     """Return the suffixes that stand for all windows of the documents."""
 
     def elect_block(keys: pa.Array, texts: pa.Array) -> list:
-        found = [elect_suffixes(text, window) for text in byte_strings(texts)]
+        spelt = spell(texts) if spell else texts
+        found = [elect_suffixes(text, window) for text in byte_strings(spelt)]
         owners = np.repeat(np.arange(len(found)), [len(own) for own in found])
         return [*np.concatenate(found).T, keys.take(owners)]
 

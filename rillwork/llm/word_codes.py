@@ -1,38 +1,40 @@
 """Spelling every word with equally many bytes, so that a window of bytes is a window of words."""
 
-import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from rillwork.llm.blocks import byte_strings
-from rillwork.llm.corpus import WORD
+from rillwork.llm.blocks import byte_strings, is_ascii_space
 
 # Each byte holds 7 bits of the word's hash. The eighth marks where a word begins.
 CODE_BYTES = 6
 
-_WORD = re.compile(WORD.encode())
-
 
 def word_codes(texts: pa.Array) -> pa.Array:
     """Return the codes of each text's words in a row. White space leaves no trace."""
+    pieces = pc.ascii_split_whitespace(texts)
+    is_word = pc.not_equal(pc.binary_length(pieces.flatten()), 0)
+    words = pieces.flatten().filter(is_word).dictionary_encode()
+    hashes = np.fromiter(map(xxh3_64_intdigest, byte_strings(words.dictionary)), "<u8")
+    codes = hashes.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES] & 0x7F
+    codes[:, 0] |= 0x80
 
-    def coded(text: bytes) -> bytes:
-        hashes = np.fromiter(map(xxh3_64_intdigest, text.split()), "<u8")
-        codes = hashes.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES] & 0x7F
-        codes[:, 0] |= 0x80
-        return codes.tobytes()
-
-    return pa.array(map(coded, byte_strings(texts)), pa.binary())
+    spelt = codes.take(words.indices.to_numpy(), axis=0).tobytes()
+    owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+    edges = np.searchsorted(owners, np.arange(len(texts) + 1)) * CODE_BYTES
+    return pa.array([spelt[start:end] for start, end in pairwise(edges.tolist())], pa.binary())
 
 
 def text_ranges(texts: pa.Array, code_ranges: pa.Array) -> list[list[tuple[int, int]]]:
     """Turn ranges of each text's codes into the byte ranges of the whole words that they cover."""
 
     def placed(text: bytes, ranges: list[dict]) -> list[tuple[int, int]]:
-        words = [word.span() for word in _WORD.finditer(text)]
+        is_space = is_ascii_space(np.frombuffer(b" " + text + b" ", np.uint8))
+        words = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2)
         whole = ((-(-own["start"] // CODE_BYTES), own["end"] // CODE_BYTES - 1) for own in ranges)
-        return [(words[first][0], words[last][1]) for first, last in whole]
+        return [(words.item(first, 0), words.item(last, 1)) for first, last in whole]
 
     return list(map(placed, byte_strings(texts), code_ranges.to_pylist()))

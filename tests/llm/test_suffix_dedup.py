@@ -30,6 +30,22 @@ def by_counting(texts, window):
     return results
 
 
+def passage_bytes_by_counting(texts, n_words):
+    """Return, per text, how many bytes lie in sequences of words that occur twice."""
+
+    def passages(text):
+        found = list(re.finditer(rb"[^ \t-\r]+", (text or "").encode()))
+        words = tuple(word[0] for word in found)
+        for at, (first, last) in enumerate(zip(found, found[n_words - 1 :])):
+            yield hash(words[at : at + n_words]), range(first.start(), last.end())
+
+    times = Counter(content for text in texts for content, _ in passages(text))
+    return [
+        len({at for content, places in passages(text) if times[content] > 1 for at in places})
+        for text in texts
+    ]
+
+
 def patchwork(window):
     """Texts pieced together from a common stock, in lengths around the window's."""
     chance = random.Random(window)
@@ -127,9 +143,29 @@ def test_an_empty_table_and_an_empty_index_remove_nothing(spark, tmp_path):
 
 def test_the_report_equals_counting(spark, sample_dir, sample_texts):
     results = by_counting(sample_texts.values(), 400)
+    passages = passage_bytes_by_counting(sample_texts.values(), 51)
     sizes = {doc_id: len(text.encode()) for doc_id, text in sample_texts.items()}
     expected = [
-        (doc_id, size, size - len(kept), n_spans, sha256(kept).hexdigest())
-        for (doc_id, size), (kept, n_spans) in zip(sizes.items(), results)
+        (doc_id, size, size - len(kept), n_spans, sha256(kept).hexdigest(), in_passages)
+        for (doc_id, size), (kept, n_spans), in_passages in zip(sizes.items(), results, passages)
     ]
     assert_rows(long_repeat_removals(spark, sample_dir), expected)
+
+
+def test_the_report_shows_passages_that_are_too_short_to_remove(spark, tmp_path):
+    # Made-up passages of 51 and 50 words, both well under 400 bytes.
+    over, within = " ".join(f"é{n}" for n in range(51)), " ".join(f"w{n}" for n in range(50))
+    rewrapped = over.replace(" ", "\r\n")
+    cases = [
+        (1, f"a {over} b", len(over.encode())),
+        (None, f"c {rewrapped} d", len(rewrapped.encode())),
+        (2, f"e {within} f", 0),
+        (3, f"g {within} h", 0),
+        (4, None, 0),
+    ]
+    cases += [cases[0], cases[2]]
+    docs = corpus(spark, [(doc_id, text) for doc_id, text, _ in cases])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    whole = [(doc_id, (text or "").encode(), n) for doc_id, text, n in cases]
+    expected = [(doc_id, len(text), 0, 0, sha256(text).hexdigest(), n) for doc_id, text, n in whole]
+    assert_rows(long_repeat_removals(spark, str(tmp_path)), expected)
