@@ -28,6 +28,7 @@ from rillwork.operators.frequency_rules import (
     rule_alerts,
 )
 from rillwork.operators.rules import RuleFunction
+from rillwork.plans.scratch import keep_on_disk
 from rillwork.sinks import Target, open_store
 from rillwork.sinks.store import Table, Write
 from rillwork.sources.streams import open_stream
@@ -149,7 +150,7 @@ def alert_by_compound_rule(
     counters = SharedCounters(compiled.count_columns, READABLE_FIELDS)
 
     def step(actions: DataFrame, state: State) -> list[Write]:
-        counted = _counted(actions, state, counters, *READABLE_FIELDS)
+        counted = _counted(actions, state, counters, *compiled.fields)
         return [compound_alerts_table(compiled).append(compiled.alerts(counted, "action_id"))]
 
     actions = open_stream(spark, source, "user_actions")
@@ -206,7 +207,7 @@ def _counted(
     """Return a row per new action and count, with its `period_count`."""
     arrivals = new_arrivals(actions, state, RECEIVING_ORDER)
     copies = counters.fan_out(arrivals.rows, *RECEIVING_ORDER, *carried)
-    events = Arrivals(copies, arrivals.watermark)
+    events = Arrivals(keep_on_disk(copies), arrivals.watermark)
     return continue_trailing_counts(events, state, RULE_COUNTER, counters.PERIOD)
 
 

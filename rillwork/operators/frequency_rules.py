@@ -148,7 +148,9 @@ class CompoundRule:
         language = ConditionLanguage(
             readable, *functions, counting, RuleFunction("fields", "names", key_of)
         )
-        return cls(language.compile(text, columns.values()), readable.columns, columns)
+        condition = language.compile(text, columns.values())
+        named = [name for name in readable.columns if name.lower() in condition.lower()]
+        return cls(condition, named, columns)
 
     def __post_init__(self):
         if not self.count_columns:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.plans.files import OwnedFolder, SharedPath
@@ -53,6 +54,17 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def keep_on_disk(rows: DataFrame) -> DataFrame:
+    """Have the first reader of rows leave them on the executors' disks, for the later readers.
+
+    Unlike a checkpoint, the copy is compressed and read column by column, and a lost part is
+    computed again. It lasts as long as a `scratch_folder` would.
+    """
+    if (scope := _scope.get()) is not None:
+        scope.callback(rows.unpersist)
+    return rows.persist(StorageLevel.DISK_ONLY)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for several readers, with a reliable checkpoint."""
     shared_folder(rows.sparkSession)

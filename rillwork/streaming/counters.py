@@ -77,7 +77,9 @@ def _carried_entries(rows: DataFrame, state: State, counter: Counter, now: int)
         return []
     due = logged.where(f"_at > {state.values['expired_until']} AND _at <= {now}")
     changing = rows.select(*counter.keys).union(due.select(*counter.keys))
-    return [due, state.read("balances", matching=changing).withColumn("_lane", F.lit(0))]
+    # Finding and slicing hot keys takes several passes, and each would repeat the lookup's join.
+    opening = materialize(state.read("balances", matching=changing))
+    return [due, opening.withColumn("_lane", F.lit(0))]
 
 
 def _log_expiries(
