frequency_rule_set_alerts: stop shuffling expiries

Symptom: A rule set shuffled over ten times the bytes of its input.
Evidence: Each action crossed the shuffle twice per distinct count, as an arrival and as an expiry: 20,220,000 rows and 431 MB for 2,022,000 actions.
Fix: For keys that fit one task, shuffle only the arrival and derive its expiry just before the sort. Hot keys are sliced as before, and the task count follows spark.sql.shuffle.partitions so that no task sorts more rows. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 886 -> 862 s, shuffle 4.60 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 4330 -> 3965 s, shuffle 27.54 -> 18.31 GB, spill 8.02 -> 8.01 GB, read 5.88 -> 5.88 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 1242 -> 1409 MB; with hot keys, at 1 GB of input CPU 920 -> 889 s, shuffle 4.98 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -8,6 +8,7 @@ A task that holds a whole key finds the expired events by looking back. The slic
 and the batches of a stream, cannot look into each other. For them an event is also entered as
 an expiry, at the time when it leaves the period, and the count is the balance of that ledger.
 So it is where keys differ in their period, since looking back would take a frame for each length.
+In a table, the task of such a key derives the expiries itself, so only arrivals are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -46,7 +47,7 @@ class Counter:
 
     def trailing_counts(self, events: DataFrame, **periods: Period) -> DataFrame:
         """Add, per named period, the number of events up to this one that are less than it old."""
-        line = self.balances(self.ledger(events, periods), periods)
+        line = self.balances(self.ledger(events, periods), periods, all_paired=True)
         return line.rows.where(IS_ARRIVAL).select(*events.columns, *periods)
 
     def alerts(self, events: DataFrame, period: Period, threshold: int) -> DataFrame:
@@ -131,8 +132,7 @@ class Counter:
 
     def expiry(self, events: DataFrame, period: Period) -> str:
         """Return SQL for the microsecond at which an event leaves a period."""
-        length = period if isinstance(period, str) else f"{period // MICROSECOND}L"
-        return f"{Clock.of(events, self.time).microseconds} + {length}"
+        return f"{Clock.of(events, self.time).microseconds} + {_length(period)}"
 
     def ledger(self, events: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
         """Enter each event as an arrival and as one expiry per period."""
@@ -144,14 +144,22 @@ class Counter:
         entries = events.selectExpr("*", f"explode(sequence(0, -{len(periods)})) AS _lane")
         return entries.selectExpr("*", f"{at} AS _at", "1 AS _weight", "true AS _paired")
 
-    def balances(self, entries: DataFrame, periods: Mapping[str, Period]) -> Timeline:
-        """Run through a ledger, adding each period's balance under the period's name."""
+    def balances(
+        self, entries: DataFrame, periods: Mapping[str, Period], all_paired: bool = False
+    ) -> Timeline:
+        """Run through a ledger, adding each period's balance under the period's name.
+
+        With `all_paired`, the entries are just those that `ledger` returned.
+        """
         line = Timeline.of(entries, self.keys, ["_at", "_lane", self.event_id])
         changes = {
             name: f"CASE _lane WHEN 0 THEN _weight WHEN -{number} THEN -_weight END"
             for number, name in enumerate(periods, start=1)
         }
         if any(isinstance(period, str) for period in periods.values()):
+            if all_paired:
+                line = line.where(f"{IS_HOT} OR {IS_ARRIVAL}")
+                line = line.adding_after_shuffle(lambda rows: _with_expiries(rows, periods))
             return line.running_sum(**changes)
 
         def expired_in_sight(period: timedelta) -> str:
@@ -162,3 +170,16 @@ class Counter:
         counts = {name: f"{quoted(name)} - {expired_in_sight(periods[name])}" for name in periods}
         line = line.where(f"{IS_HOT} OR NOT ({IS_EXPIRY} AND _paired IS TRUE)")
         return line.running_sum(**changes).with_columns(**counts)
+
+
+def _with_expiries(entries: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
+    """Follow each arrival of a whole key by its expiries. Hot keys have theirs already."""
+    lengths = ", ".join(map(_length, periods.values()))
+    delays = f"if({IS_HOT}, array(0L), array(0L, {lengths}))"
+    delayed = entries.selectExpr("*", f"posexplode({delays}) AS (_number, _delay)")
+    moved = {"_lane": F.expr(f"if({IS_HOT}, _lane, -_number)"), "_at": F.expr("_at + _delay")}
+    return delayed.withColumns(moved).drop("_number", "_delay")
+
+
+def _length(period: Period) -> str:
+    return period if isinstance(period, str) else f"{period // MICROSECOND}L"

@@ -5,7 +5,7 @@ reduces each slice of a hot key to one summary row, and hands every slice what t
 before or after it contribute. Chained scans share one shuffle and one sort of the rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -16,6 +16,7 @@ from rillwork.functions.expressions import Expression, as_column, quoted, quoted
 from rillwork.plans.scratch import materialize_as_table
 from rillwork.plans.skew import SLICES_PER_TASK
 from rillwork.plans.slicing import HOT_KEY, IS_HOT, SLICE, slice_hot_keys
+from rillwork.session import int_setting
 
 # Each scan of a sliced timeline reads its hot rows twice, so long chains are cut.
 _MAX_CHAINED_SCANS = 3
@@ -69,6 +70,7 @@ class Timeline:
     hot_ranges: tuple[range, ...]
     tasks: int | None
     scans: int = 0
+    add_rows: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def of(
@@ -105,6 +107,15 @@ class Timeline:
         columns = {name: as_column(value) for name, value in values.items()}
         return replace(self, deliveries=self.deliveries.withColumns(columns))
 
+    def adding_after_shuffle(self, add_rows: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        """Have the first scan derive further rows of whole keys between its shuffle and its sort.
+
+        Rows of hot keys must stay as they are. The number of tasks becomes fixed, since adaptive
+        execution would size them by the shuffled rows alone and give each more to sort.
+        """
+        partitions = int_setting(self.deliveries.sparkSession, "spark.sql.shuffle.partitions", 200)
+        return replace(self, add_rows=add_rows, tasks=self.tasks or partitions)
+
     def sorted_groups(self, first_flag: str) -> DataFrame:
         """Return keys and slices one after the other, in order, flagging the first row of each."""
         is_first = F.expr(f"row_number() OVER ({self._window}) = 1")
@@ -152,6 +163,7 @@ class Timeline:
         # With a fixed number of tasks, adaptive execution does not merge the slices again.
         rows = self.deliveries
         rows = rows.repartition(self.tasks, *self._groups) if self.tasks else rows
+        rows = self.add_rows(rows) if self.add_rows else rows
         flagged = rows.selectExpr("*", f"{is_copy} AS _is_copy")
         return flagged.where("NOT _is_copy").drop("_is_copy")
 

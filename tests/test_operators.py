@@ -46,6 +46,24 @@ def test_trailing_counts_of_hot_and_ordinary_keys_equal_counting_by_hand(wary_sp
     assert_rows(COUNTER.trailing_counts(rows, short=SECOND, long=30 * SECOND), expected)
 
 
+@pytest.mark.parametrize("session", ["spark", "wary_spark"])
+def test_periods_that_differ_by_key_equal_counting_by_hand(request, session):
+    rng = random.Random(7)
+    keys = rng.choices([0] * 20 + [None, *range(20)], k=700)
+    events = [(key, at(rng.randrange(90)), i, (key or 0) + 1) for i, key in enumerate(keys)]
+    schema = "key int, time timestamp, id int, seconds long"
+    rows = from_records(request.getfixturevalue(session), with_copies(rng, events), schema)
+
+    def count(event, factor):
+        period = factor * event[3] * SECOND
+        return sum(e[0] == event[0] and e <= event and event[1] - e[1] < period for e in events)
+
+    periods = {"short": "seconds * 1000000", "long": "seconds * 3000000"}
+    expected = [(*event, count(event, 1), count(event, 3)) for event in events]
+    assert_rows(COUNTER.trailing_counts(rows, **periods), expected)
+    assert_rows(COUNTER.trailing_counts(rows.where("id < 0"), **periods), [])
+
+
 def pair_means(spark, values):
     rows = from_records(spark, [(1, value) for value in values], "key int, value long", "id")
     return window_means(count_windows(rows, ["key"], "id", "value", [2])).select("mean")

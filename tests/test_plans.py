@@ -13,6 +13,7 @@ from rillwork.jobs.signals.rule_history import rule_patterns_by_source
 from rillwork.jobs.signals.timing import late_signals
 from rillwork.jobs.trades import matches
 from rillwork.jobs.words.reports import window_top_words, word_filter_union
+from tests.support import at, write_parquet
 
 KEYED_QUERIES = [
     action_trailing_counts,
@@ -62,3 +63,21 @@ def test_top_words_are_cut_down_before_their_shuffle(spark, sample_dir, plan_of)
 def test_a_rule_set_needs_no_frame_per_period(spark, sample_dir, plan_of):
     plan = plan_of(frequency_rule_set_alerts(spark, sample_dir))
     assert "RangeFrame" not in plan and plan.count(") Exchange") == 1
+
+
+def test_a_rule_set_shuffles_an_action_once_per_count(spark, tmp_path):
+    # Users and addresses are made up for the test.
+    taps = [(n, at(n), None, f"u{n % 5}", "here", None, "tap") for n in range(50)]
+    texts = [
+        (1, "user_actions", "event_count('10','second',fields('userid')) >= 2"),
+        (2, "user_actions", "event_count('1','minute',fields('ip')) >= 50"),
+    ]
+    write_parquet(tmp_path / "user_actions.parquet", "user_actions", taps)
+    write_parquet(tmp_path / "rule_texts.parquet", "rule_texts", texts)
+    alerts = frequency_rule_set_alerts(spark, str(tmp_path))
+    assert len(alerts.collect()) == 45 + 1
+
+    final_plan = alerts._jdf.queryExecution().executedPlan().executedPlan().plan()
+    shuffle = final_plan.collectLeaves().head().shuffle()
+    assert shuffle.metrics().apply("shuffleRecordsWritten").value() == len(taps) * len(texts)
+    assert "coalesced" not in final_plan.toString()
