@@ -84,7 +84,7 @@ def alert_on_frequency(
     length = _checked_period(fields, period, unit, threshold)
 
     def step(actions: DataFrame, state: State) -> list[Write]:
-        arrivals = new_arrivals(actions, state, RECEIVING_ORDER)
+        arrivals = new_arrivals(keep_on_disk(actions), state, RECEIVING_ORDER)
         counted = continue_trailing_counts(arrivals, state, KEY_COUNTER, length, granularity)
         alerts = counted.where(F.col("period_count") >= threshold)
         severe = F.col("period_count") >= severe_threshold

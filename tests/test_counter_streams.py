@@ -7,7 +7,7 @@ from rillwork.jobs.actions import streams as actions
 from rillwork.jobs.actions.history import compile_compound_rule
 from rillwork.operators.rules import RuleFunction
 from rillwork.plans.timeline import Timeline
-from tests.support import Feed, assert_rows, at
+from tests.support import Feed, assert_rows, at, crash
 
 BUSY_NETWORK = "action_name = 'tap' AND event_count('1','minute',network(ip)) >= 2"
 
@@ -77,3 +77,25 @@ def test_a_compound_rule_counts_null_fields_and_copies_across_batches(wary_spark
     alerts = job.output.read(actions.compound_alerts_table(rule))
     assert_rows(alerts, [(3, 2, "10.0.0"), (4, 2, ""), (6, 2, "10.0.0")])
     assert_rows(job.output.read(job.set_aside), SECOND_BATCH[:1])
+
+
+def test_frequency_alerts_read_a_batch_once(wary_spark, tmp_path):
+    feed = Feed(tmp_path, "user_actions")
+    build_job = partial(actions.alert_on_frequency, wary_spark)
+    for batch in FIRST_BATCH, SECOND_BATCH:
+        feed.add(*batch)
+        assert rows_read(build_job(*feed.locations)) == len(batch)
+
+
+def test_frequency_alerts_count_null_fields_and_copies_across_a_crash(wary_spark, tmp_path):
+    feed, kept = Feed(tmp_path, "user_actions"), kept_on_executors(wary_spark)
+    build_job = partial(actions.alert_on_frequency, wary_spark, threshold=2)
+    feed.run(build_job, FIRST_BATCH)
+    feed.add(*SECOND_BATCH)
+    crash(build_job(*feed.locations), after_commit=False)
+    assert kept_on_executors(wary_spark) <= kept
+
+    job = feed.run(build_job, [])
+    alerts = job.output.read(actions.ALERTS).select("action_id", "counter_key", "period_count")
+    assert_rows(alerts, [(3, "u:10.0.0.1:tap:", 2), (5, ":::", 2), (6, "u:10.0.0.1:tap:", 3)])
+    assert_rows(job.output.read(job.set_aside), [(at(30), 3, "u:10.0.0.1:tap:")])
